@@ -1,0 +1,44 @@
+"""Brings a reseller's order notices into the house layout and combines them with the house feed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.operators.cleaning import rename_columns, valid_orders
+from orderloom.operators.dedup import deduplicate
+from orderloom.operators.enrich import enrich
+from orderloom.schemas import MONTH_COLUMNS
+from orderloom.sources.tables import Table, write_table
+
+# The partner's column names and date pattern. Not every delivery has a memo.
+PARTNER_COLUMNS = {
+    "ord_no": "order_id",
+    "ord_day": "order_date",
+    "buyer": "customer_id",
+    "sku": "product_id",
+    "sku_title": "product_name",
+    "dept": "category",
+    "qty": "quantity",
+    "price_each": "unit_price",
+    "rebate": "discount",
+    "territory": "region",
+    "memo": "note",
+}
+PARTNER_DATE_FORMAT = "dd.MM.yyyy"
+
+
+def as_house_feed(partner: DataFrame) -> DataFrame:
+    """Return the partner's notices under the feed's column names; dates keep the partner's pattern."""
+    return rename_columns(partner, PARTNER_COLUMNS | {"sent_at": "received_at"})
+
+
+def consolidate(feed: DataFrame, partner: DataFrame, path: str) -> Table:
+    """Store one row per order of either source, by month, with the ``source`` it came from.
+
+    The house feed is trusted over the partner, and within a source the latest version wins. Both
+    questions are settled in one shuffle.
+    """
+    house = valid_orders(feed).withColumn("source", F.lit("feed"))
+    resold = valid_orders(as_house_feed(partner), PARTNER_DATE_FORMAT).withColumn("source", F.lit("partner"))
+    preference = [F.col("source") != "feed", F.desc("received_at")]
+    winners = deduplicate(house.unionByName(resold), ["order_id"], preference)
+    return write_table(enrich(winners), path, partition_by=MONTH_COLUMNS)
