@@ -10,7 +10,7 @@ baskets are only probed for pairs that turned up elsewhere. This is prefix filte
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import by_known_buyers, dated
@@ -45,15 +45,11 @@ class Baskets:
         lines = with_group_values(
             bought.distinct(), HotKeys.find(bought, BASKET), width=F.count(F.lit(1)), first_item=F.min("item")
         )
-        seen = Observation()
-        observed = lines.observe(
-            seen,
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("item") == F.col("first_item")).alias("baskets"),
-            F.count_if(F.col("width") > wide_above).alias("wide"),
+        meter = RowMeter(
+            lines, baskets=F.count_if(F.col("item") == F.col("first_item")), wide=F.count_if(F.col("width") > wide_above)
         )
-        stored = checkpoint(observed.drop("first_item"))
-        return cls(stored, seen.get["lines"], seen.get["baskets"], wide_above, seen.get["wide"] > 0)
+        stored = checkpoint(meter.rows.drop("first_item"))
+        return cls(stored, meter.count(), meter.measured["baskets"], wide_above, meter.measured["wide"] > 0)
 
     def is_wide(self) -> Column:
         """Return whether a line belongs to a wide basket."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import recency_frequency_spend
 from orderloom.functions.money import comparable, finite
+from orderloom.operators.inspection import RowMeter
 from orderloom.workspace import checkpoint
 
 _CELLS_PER_DEVIATION = 20
@@ -24,6 +25,17 @@ def _standardised_features(customers: DataFrame) -> list[Column] | None:
     return [(value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(logs, moments)]
 
 
+def _centres(cells: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """Return up to ``count`` cluster centres of the weighted ``cells``."""
+    meter = RowMeter(cells)
+    cells = checkpoint(meter.rows)
+    if meter.count() <= count:
+        return [cell.point for cell in cells.take(count)]
+    k_means = KMeans(k=count, seed=seed, weightCol="customers", maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT)
+    model = k_means.fit(cells.withColumn("features", array_to_vector("point")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
     """Add to each customer's recency, orders and revenue a ``segment``, numbered by rising spend.
 
@@ -36,11 +48,10 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 7) -> Dat
         return customers.withColumn("segment", F.lit(0))
 
     cells = customers.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in features)).agg(
-        array_to_vector(F.array(*map(F.avg, features))).alias("features"), F.count(F.lit(1)).alias("customers")
+        F.array(*map(F.avg, features)).alias("point"), F.count(F.lit(1)).alias("customers")
     )
-    k_means = KMeans(k=segments, seed=seed, weightCol="customers", maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT)
-    model = k_means.fit(checkpoint(cells.select("features", "customers")))
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
+    centres = _centres(cells.select("point", "customers"), segments, seed)
+    centres.sort(key=lambda centre: centre[::-1])
 
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(features, centre)) for centre in centres))
     return customers.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))

@@ -5,9 +5,10 @@ alternate until every component is a star around its least node. The number of p
 logarithm of the longest chain, and the number of edges never grows.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.inspection import RowMeter
 from orderloom.operators.skew import HotKeys, with_group_values
 from orderloom.sources.tables import write_table
 from orderloom.workspace import scratch_path
@@ -25,11 +26,9 @@ def _store(edges: DataFrame) -> tuple[DataFrame, int, bool]:
     A table serves better than a checkpoint here: it also resets Spark's size estimates, which
     otherwise multiply with every pass.
     """
-    seen = Observation()
-    distinct = edges.groupBy("node", "other").agg(F.max("moved").alias("moved"))
-    observed = distinct.observe(seen, F.count(F.lit(1)).alias("edges"), F.count_if("moved").alias("moved"))
-    stored = write_table(observed.drop("moved"), scratch_path(edges.sparkSession, "edges")).read()
-    return stored, seen.get["edges"], seen.get["moved"] > 0
+    meter = RowMeter(edges.groupBy("node", "other").agg(F.max("moved").alias("moved")), moved=F.count_if("moved"))
+    stored = write_table(meter.rows.drop("moved"), scratch_path(edges.sparkSession, "edges")).read()
+    return stored, meter.count(), meter.measured["moved"] > 0
 
 
 def _rewire(edges: DataFrame, edge_count: int) -> DataFrame:

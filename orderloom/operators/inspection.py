@@ -2,8 +2,10 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,21 +29,29 @@ class FrameInfo:
 
 
 class RowMeter:
-    """Counts rows while a job passes over them, which saves the scan that ``count()`` would take.
+    """Counts rows, and takes any further ``measures`` of them, while a job passes over them anyway.
 
-    Build the job on :attr:`rows`, run it, and only then ask for the count.
+    Build the job on :attr:`rows`, run it, and only then ask for the figures.
     """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, **measures: Column) -> None:
         self._source = rows
+        self._measures = [value.alias(name) for name, value in {"rows": F.count(F.lit(1)), **measures}.items()]
         self._observation = Observation()
-        self.rows = rows.observe(self._observation, F.count(F.lit(1)).alias("rows"))
+        self.rows = rows.observe(self._observation, *self._measures)
+
+    @cached_property
+    def measured(self) -> dict:
+        """The measures by name."""
+        try:
+            return self._observation.get
+        except Py4JJavaError:
+            # Spark discards an observation when it prunes steps whose output turned out empty.
+            return self._source.agg(*self._measures).first().asDict()
 
     def count(self) -> int:
         """Return the number of rows that passed."""
-        # Spark discards the measurement when it prunes a step whose output turned out empty.
-        measured = self._observation.get.get("rows")
-        return self._source.count() if measured is None else measured
+        return self.measured["rows"]
 
     def report(self, label: str) -> FrameInfo:
         """Log and return the schema and the number of rows that passed."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import latest_versions
@@ -26,11 +26,10 @@ def current_sales(feed: DataFrame) -> DataFrame:
 
 
 def _store_changes(table: Table, changes: DataFrame) -> None:
-    """Upsert ``changes``, keeping of each replaced row only the month that it leaves."""
-    old_month = F.struct(*(F.col(STORED)[name].alias(name) for name in MONTH_COLUMNS))
+    """Upsert ``changes``. Audit columns that they lack become null, and of a replaced row only its month is kept."""
+    old_month = StructType([table.schema[name] for name in MONTH_COLUMNS])
     stamped = changes.withColumn("ingestion_timestamp", F.col("received_at"))
-    slim = stamped.select(*table.schema.names, F.when(F.col(STORED).isNotNull(), old_month).alias(STORED))
-    upsert(table, checkpoint(slim), ORDER_KEY)
+    upsert(table, checkpoint(stamped.to(layout(table.schema, **{STORED: old_month}))), ORDER_KEY)
 
 
 def merge_feed(table: Table, feed: DataFrame) -> None:

@@ -9,10 +9,11 @@ may have one writer at a time.
 import json
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from orderloom.operators.inspection import RowMeter
 from orderloom.operators.joins import join_groups
 from orderloom.sources.markers import Marker
 from orderloom.sources.tables import Table, write_table
@@ -59,9 +60,9 @@ def _publish_pending(table: Table) -> None:
 
 
 def _replace_partitions(table: Table, rows: DataFrame, folders: Sequence[str]) -> None:
-    written = Observation()
-    _staging(table).overwrite(rows.observe(written, F.collect_set(_folder(table)).alias("folders")))
-    _pending(table).write(json.dumps(sorted(set(folders) - set(written.get["folders"]))))
+    written = RowMeter(rows, folders=F.collect_set(_folder(table)))
+    _staging(table).overwrite(written.rows)
+    _pending(table).write(json.dumps(sorted(set(folders) - set(written.measured["folders"]))))
     _publish_pending(table)
 
 
