@@ -6,8 +6,8 @@ The archive keeps CSV files as one row per line and JSON files as one row per fi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import shuffle_partitions
 from orderloom.schemas import ORDER_COLUMNS
+from orderloom.sources.json_files import DOCUMENT_SEPARATOR
 
 _ONLY_WHITE_SPACE = r"\A[\x00-\x20]+\z"
 # monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
@@ -35,6 +35,10 @@ def restore_csv_files(lines: DataFrame, folder: str) -> None:
 
 
 def restore_json_files(files: DataFrame, folder: str) -> None:
-    """Add every archived JSON body to ``folder`` as a file of its own."""
-    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_id")
-    spread.select("body").write.mode("append").option("maxRecordsPerFile", 1).text(folder)
+    """Add the archived JSON bodies to ``folder``, packed into JSON text sequences of even size.
+
+    A body holds a dozen orders, so a file for each would cost far more than its contents.
+    """
+    # A body that holds the separator is broken already, and must not fall into two that look sound.
+    body = F.replace("body", F.lit(DOCUMENT_SEPARATOR), F.lit("\x00"))
+    files.select(body).write.mode("append").text(folder, lineSep=DOCUMENT_SEPARATOR)

@@ -7,6 +7,9 @@ from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 from orderloom.schemas import RAW_ORDERS
 from orderloom.workspace import checkpoint
 
+# The record separator of JSON text sequences (RFC 7464). It cannot occur in valid JSON.
+DOCUMENT_SEPARATOR = "\x1e"
+
 # A body is parsed inside an envelope. Reaching the closing field proves that the body was a complete
 # document with nothing after it, which the parser does not check by itself.
 _ENVELOPE = "objects array<map<string,variant>>, _end_of_body boolean, _fault string"
@@ -57,8 +60,11 @@ def json_objects(files: DataFrame, body: str = "body") -> DataFrame:
 
 
 def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of JSON files without any schema; see :func:`json_objects`."""
-    return json_objects(spark.read.text(path, wholetext=True), "value")
+    """Read a folder of multi-line JSON files without any schema; see :func:`json_objects`.
+
+    A file is one body, or several with :data:`DOCUMENT_SEPARATOR` between them.
+    """
+    return json_objects(spark.read.text(path, lineSep=DOCUMENT_SEPARATOR), "value")
 
 
 def _kind(value: Column) -> Column:

@@ -185,6 +185,7 @@ def _awkward_json(rng):
         json.dumps([sound, sound])[:-20],
         json.dumps(sound) + " trailing",
         json.dumps([sound, 3]),
+        json.dumps(sound) + "\x1e" + json.dumps(sound),
         *("", "[]", "[{}]", "null", "upstream down"),
     ]
     return [{"file_id": n, "file_name": "f", "received_at": at("2024-01-01"), "body": body} for n, body in enumerate(bodies)]

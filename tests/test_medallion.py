@@ -1,5 +1,6 @@
 """The batch run from files to reports. The CSV lines are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from orderloom import Lake, Settings, aggregate_sales_by_category, aggregate_sales_by_region, run_medallion
 from orderloom.cli import main
 from orderloom.plans import silver
-from orderloom.plans.bronze import ingest_with_quarantine
+from orderloom.plans.bronze import ingest_json, ingest_with_quarantine
 from orderloom.plans.medallion import STAGES, layer_totals
 from orderloom.queries.ingestion import BRONZE_INGEST_UNSTAMPED_SQL, bronze_append
 from orderloom.sources.archive import is_data_line
 from orderloom.sources.datasets import load
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import HEADER, write_file
+from tests.samples import HEADER, order, write_file
 
 DELIVERY = [
     HEADER,
@@ -99,6 +100,18 @@ def test_settings_reach_the_jobs(spark, tmp_path):
     assert list(Path(lake.silver.path).rglob("*.orc"))
 
 
+def test_a_folder_of_json_files_loads_despite_broken_ones(lake):
+    def document(*order_ids):
+        orders = [order(order_id) for order_id in order_ids]
+        return json.dumps(orders if len(orders) > 1 else orders[0], indent=2, default=str)
+
+    files = {"one": document("a"), "many": document("b", None, "c"), "cut": document("d", "e")[:-9], "blank": ""}
+    for name, text in files.items():
+        write_file(f"{lake.json_landing}/{name}.json", text)
+    assert [info.row_count for info in ingest_json(lake)] == [4, 3]
+    assert_same_rows(lake.bronze.read().select("order_id"), [("a",), ("b",), ("c",)])
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, lake, awkward_dir):
     lines = load(spark, awkward_dir, "order_csv_lines")
     ingest_with_quarantine(lake, lines)
