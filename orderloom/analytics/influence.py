@@ -13,6 +13,9 @@ from orderloom.operators.inspection import RowMeter
 from orderloom.operators.skew import HotKeys, spread_join, with_group_values
 from orderloom.workspace import checkpoint
 
+# Iterations that are planned together shuffle the links once between them.
+_ITERATIONS_PER_PLAN = 10
+
 
 def _neighbour_counts(baskets: Baskets, lines: DataFrame) -> DataFrame:
     """Count each product's distinct neighbours without listing those in its widest basket."""
@@ -49,7 +52,7 @@ def influence_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85
     scores = checkpoint(products.rows)
     even_share = 1 / max(products.count(), 1)
     scores = scores.withColumn("score", F.lit(even_share))
-    for _ in range(iterations):
+    for step in range(1, iterations + 1):
         rates = scores.select("item", (F.col("score") / F.col("weight")).alias("rate"))
         inflows = spread_join(links, rates.toDF("partner", "rate"), hubs).select(
             "item", "weight", (F.col("weight") * F.col("rate")).alias("inflow")
@@ -62,5 +65,7 @@ def influence_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85
             F.sum("weight").alias("weight"),
             ((1 - damping) * even_share + damping * F.sum("inflow")).alias("score"),
         )
-        scores = checkpoint(scores)
+        # Relaying reads the scores several times, which would multiply the plan at every step.
+        if baskets.has_wide or step % _ITERATIONS_PER_PLAN == 0:
+            scores = checkpoint(scores)
     return neighbours.join(scores, "item").select(F.col("item").alias("product_id"), "linked_products", "score")

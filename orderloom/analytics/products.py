@@ -26,13 +26,19 @@ def product_dimension(orders: DataFrame) -> DataFrame:
     def newest(value: Column) -> Column:
         return F.max(F.when(value.isNotNull(), F.struct("order_date", "order_id", value.alias("value"))))["value"]
 
+    # Only the newest order of each way to describe a product can matter, and those are few.
+    description = ["product_id", "product_name", "category"]
+    described = orders.groupBy(F.xxhash64(*description), *description).agg(
+        F.max(F.struct("order_date", "order_id", "unit_price")).alias("newest"),
+        F.min("order_date").alias("first_sold"),
+    )
     name = non_empty("product_name")
-    return orders.groupBy("product_id").agg(
+    return described.select(*description, "newest.*", "first_sold").groupBy("product_id").agg(
         newest(name).alias("product_name"),
         newest(non_empty("category")).alias("category"),
         newest(F.col("unit_price")).alias("unit_price"),
         F.count_distinct(name).alias("name_count"),
-        F.min("order_date").alias("first_sold"),
+        F.min("first_sold").alias("first_sold"),
         F.max("order_date").alias("last_sold"),
     )
 

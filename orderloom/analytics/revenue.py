@@ -22,14 +22,26 @@ def revenue_cube(sales: DataFrame, dimensions: Sequence[str] = ("year", "categor
 
     ``rolled_up`` has one bit per dimension, the first being the highest, set where it is totalled over.
     That tells a subtotal from a group whose value really is null.
+
+    A plain cube would shuffle every order once per subset to count distinct customers. Here each
+    customer's cells are brought together first and only then multiplied, so that copies never travel.
     """
-    return sales.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    sums = [F.sum("orders").alias("orders"), F.sum("net_revenue").alias("net_revenue")]
+    cells = sales.withColumn("orders", F.lit(1)).groupBy("customer_id", *dimensions).agg(*sums)
+    subsets = cells.repartition("customer_id").withColumn(
+        "rolled_up", F.explode(F.lit(list(range(2 ** len(dimensions)))))
+    )
+    kept = (
+        F.when(F.col("rolled_up").bitwiseAND(1 << bit) == 0, F.col(name)).alias(name)
+        for bit, name in zip(reversed(range(len(dimensions))), dimensions)
+    )
+    per_customer = subsets.groupBy("customer_id", "rolled_up", *kept).agg(*sums)
+    return per_customer.groupBy("rolled_up", *dimensions).agg(
         F.sum("net_revenue").alias("total_net_revenue"),
-        F.count(F.lit(1)).alias("total_orders"),
-        F.avg("net_revenue").alias("avg_net_revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-    ).select("rolled_up", *dimensions, "total_net_revenue", "total_orders", "avg_net_revenue", "customers")
+        F.sum("orders").alias("total_orders"),
+        (F.sum("net_revenue") / F.sum("orders")).alias("avg_net_revenue"),
+        F.count("customer_id").alias("customers"),
+    )
 
 
 def monthly_growth(category_totals: DataFrame) -> DataFrame:

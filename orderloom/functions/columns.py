@@ -26,3 +26,8 @@ def all_filled(columns: Sequence[str]) -> Column:
 def names_where(conditions: dict[str, Column]) -> Column:
     """Return the names whose condition holds, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+
+
+def place_in_partition() -> Column:
+    """Return how many rows of its partition come before a row: the lower 33 bits of Spark's rising id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)

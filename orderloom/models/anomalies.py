@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import finite
-from orderloom.operators.running import sliced_running_totals
+from orderloom.operators.running import row_numbers
 from orderloom.operators.skew import HotKeys, spread_join
 from orderloom.workspace import checkpoint
 
@@ -89,6 +89,5 @@ def score_anomalies(orders: DataFrame) -> DataFrame:
 
 def review_queue(orders: DataFrame) -> DataFrame:
     """Return :func:`score_anomalies` with a ``review_rank`` over all orders, from 1 for the most unusual."""
-    scored = checkpoint(score_anomalies(orders))
-    ranked = sliced_running_totals(scored.withColumn("one", F.lit(1)), [], [F.desc("anomaly_score"), "order_id"], ["one"])
-    return ranked.select(*scored.columns, F.col("running_one").alias("review_rank"))
+    # Sorting samples its input first, and the checkpoint keeps that from scoring every order twice.
+    return row_numbers(checkpoint(score_anomalies(orders)), [F.desc("anomaly_score"), "order_id"], "review_rank")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import Baskets, product_pairs
-from orderloom.operators.running import running_totals, sliced_running_totals
+from orderloom.operators.running import row_numbers, running_totals
 from orderloom.operators.skew import HotKeys, spread_join
 from orderloom.workspace import checkpoint
 
@@ -35,10 +35,7 @@ def _unowned_best_sellers(owned: DataFrame, hot_items: HotKeys, count: int) -> D
     A customer's j-th missing product stands at place j, moved down by every product of theirs that has
     fewer than j missing ones above it. So the list is never walked, however much a customer owns.
     """
-    buyers = owned.groupBy("item").count().withColumn("place", F.lit(1))
-    chart = sliced_running_totals(buyers, [], [F.desc("count"), "item"], ["place"])
-    chart = checkpoint(chart.select("item", F.col("running_place").alias("place")))
-
+    chart = row_numbers(owned.groupBy("item").count(), [F.desc("count"), "item"], "place").drop("count")
     placed = checkpoint(spread_join(owned, chart, hot_items).select("customer_id", "place", F.lit(1).alias("owned")))
     missing_above = F.col("place") - F.col("running_owned")
     free_places = F.array(*(j + F.count_if(missing_above < j) for j in range(1, count + 1)))

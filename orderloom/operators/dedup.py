@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from orderloom.functions.columns import named
+from orderloom.operators.keys import group_window
 
 
 def _is_sortable(data_type: DataType) -> bool:
@@ -28,7 +29,7 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
     Spark applies the limit inside each input partition before it shuffles, so a key with any number of
     rows sends at most ``n`` of them from each partition.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    place = F.row_number().over(group_window(keys).orderBy(*order_by))
     return rows.withColumn("_place", place).filter(F.col("_place") <= n).drop("_place")
 
 
@@ -48,6 +49,16 @@ def deduplicate(
     return first_rows(rows, subset, [*order_by, *tie_breakers]) if tie_breakers else rows.distinct()
 
 
-def latest_versions(orders: DataFrame, arrival: str = "received_at") -> DataFrame:
+def latest_versions(orders: DataFrame, keys: Sequence[str] = ("order_id",), arrival: str = "received_at") -> DataFrame:
     """Keep the version of each order that arrived last."""
-    return deduplicate(orders, ["order_id"], [F.desc(arrival)])
+    return deduplicate(orders, keys, [F.desc(arrival)])
+
+
+def unseen_rows(delivery: DataFrame, seen: DataFrame) -> DataFrame:
+    """Return the distinct rows of ``delivery`` that ``seen`` lacks. Nulls equal each other.
+
+    Unlike ``subtract``, this collapses repeated rows before it shuffles them, and shuffles only once.
+    """
+    both = delivery.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
+    distinct = both.groupBy(*map(named, delivery.columns)).agg(F.max("_seen").alias("_seen"))
+    return distinct.filter(~F.col("_seen")).drop("_seen")

@@ -1,0 +1,57 @@
+"""Keys that sort fast, and lookups that leave most of a large table unread.
+
+Spark's sort compares the first eight bytes of the first key, and unpacks whole rows only where those
+tie. Ids such as ``SO-00B0127017`` nearly always do. A hash in front of the id does not, and it brings
+equal ids together just as well, which is all that windows and joins ask of a sort.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+# What deduplication and joins of :func:`keyed` orders go by. Steps that share it share one shuffle.
+ORDER_KEY = ("order_hash", "order_id")
+
+# Session setting: the most bytes of keys that may be sent to every executor to spare a shuffle.
+BROADCAST_BYTES_SETTING = "spark.orderloom.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_ENTRY = 32
+
+
+def keyed(orders: DataFrame) -> DataFrame:
+    """Add ``order_hash``, the first column of :data:`ORDER_KEY`."""
+    return orders.withColumn("order_hash", F.xxhash64("order_id"))
+
+
+def group_window(keys: Sequence[str]) -> WindowSpec:
+    """Return the window over all rows with equal ``keys``."""
+    if tuple(keys) == ORDER_KEY:
+        return Window.partitionBy(*keys)
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
+def key_bytes(keys: Sequence[str]) -> Column:
+    """Return the aggregate room that the ``keys`` of all rows would take in a broadcast."""
+    size = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
+    return F.coalesce(F.sum(size), F.lit(0))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Return whether keys of that many :func:`key_bytes` may be broadcast."""
+    return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def narrowed_to(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Return a part of ``stored`` that holds at least its rows with an ``order_id`` of ``delivery``.
+
+    This shuffles nothing, so a small delivery does not pay for moving a large table. Ids mostly rise
+    with time, and the range of those delivered lets the scan skip older files. If the ids are few
+    enough, they are broadcast too and only true matches are left.
+    """
+    ids = delivery.select("order_id")
+    least, greatest, size = ids.agg(F.min("order_id"), F.max("order_id"), key_bytes(["order_id"])).first()
+    in_range = stored.filter(F.col("order_id").between(least, greatest))
+    if fits_broadcast(stored.sparkSession, size):
+        return in_range.join(F.broadcast(ids), "order_id", "left_semi")
+    return in_range

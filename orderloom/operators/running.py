@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import place_in_partition
 from orderloom.operators.joins import join_groups
+from orderloom.operators.keys import group_window
 from orderloom.operators.skew import HotKeys
 from orderloom.workspace import checkpoint
 
@@ -55,11 +57,23 @@ def sliced_running_totals(
     return joined.select(*rows.columns, *added)
 
 
+def row_numbers(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which numbers all ``rows`` from 1 by ``order_by``, in one distributed sort."""
+    places = {"_slice": F.spark_partition_id(), name: place_in_partition()}
+    sliced = checkpoint(rows.orderBy(*order_by).withColumns(places))
+    earlier = Window.orderBy("_slice").rowsBetween(_FIRST, -1)
+    first_number = F.coalesce(F.sum("count").over(earlier), F.lit(0)) + 1
+    # One row per slice is broadcast.
+    starts = sliced.groupBy("_slice").count().select("_slice", first_number.alias("_start"))
+    numbered = sliced.join(F.broadcast(starts), "_slice")
+    return numbered.select(*rows.columns, (F.col("_start") + F.col(name)).alias(name))
+
+
 def running_totals(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<amount>`` where most groups are small: only hot groups pay for being sliced."""
-    so_far = _ordered(group_by, order_by).rowsBetween(_FIRST, Window.currentRow)
+    so_far = group_window(group_by).orderBy(*order_by).rowsBetween(_FIRST, Window.currentRow)
     running = {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
     hot = HotKeys.find(rows, group_by)
     if not hot:

@@ -7,10 +7,11 @@ are exact and the same whichever keys it finds.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_groups
+from orderloom.operators.keys import group_window
 
 # Session setting: the number of rows below which a key is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
@@ -87,7 +88,7 @@ def with_group_values(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> Da
     Ordinary groups take one window. Hot groups are aggregated instead and broadcast back, one row for
     each of the bounded number of hot keys, so their rows are never shuffled at all.
     """
-    group = Window.partitionBy(*hot.columns)
+    group = group_window(hot.columns)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
     if not hot:
         return rows.withColumns(windowed)

@@ -11,7 +11,7 @@ from orderloom.plans.lake import Lake
 from orderloom.schemas import REQUIRED_COLUMNS
 from orderloom.sources.archive import is_data_line
 from orderloom.sources.csv_files import parse_csv_line, read_csv
-from orderloom.sources.json_files import bind_fields, read_json_objects
+from orderloom.sources.json_files import bind_fields, read_json_files
 from orderloom.sources.tables import Table
 from orderloom.workspace import checkpoint, run_together
 
@@ -34,7 +34,7 @@ def ingest_csv(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
 
 def ingest_json(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
     """Load the lake's JSON landing folder into bronze. Broken files are passed over."""
-    return load_bronze(bind_fields(read_json_objects(lake.spark, lake.json_landing)), lake.bronze, mode)
+    return load_bronze(bind_fields(read_json_files(lake.spark, lake.json_landing)), lake.bronze, mode)
 
 
 def ingest_with_quarantine(lake: Lake, lines: DataFrame) -> None:

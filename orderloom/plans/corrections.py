@@ -1,5 +1,7 @@
 """Applies late and corrected orders to a stored sales table without rebuilding it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -7,12 +9,14 @@ from pyspark.sql.types import DataType, StructType
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import latest_versions
 from orderloom.operators.enrich import enrich
+from orderloom.operators.keys import ORDER_KEY, keyed, narrowed_to
 from orderloom.schemas import CLEAN_ORDERS, DERIVED_COLUMNS, MONTH_COLUMNS, ORDER_COLUMNS, layout
-from orderloom.sources.merging import STORED, match_stored, upsert
+from orderloom.sources.merging import replace_rows, settled_rows
 from orderloom.sources.tables import Table
 from orderloom.workspace import checkpoint
 
-ORDER_KEY = ("order_id",)
+# The struct column that holds what is stored for an order, or null if the order is new.
+STORED = "stored"
 
 
 def sales_table(spark: SparkSession, path: str, **audit_columns: DataType) -> Table:
@@ -21,15 +25,36 @@ def sales_table(spark: SparkSession, path: str, **audit_columns: DataType) -> Ta
 
 
 def current_sales(feed: DataFrame) -> DataFrame:
-    """Return the valid version of each order that was received last, enriched."""
-    return enrich(latest_versions(valid_orders(feed)))
+    """Return the valid version of each order that was received last, keyed and enriched."""
+    return enrich(latest_versions(keyed(valid_orders(feed)), ORDER_KEY))
+
+
+def beside_stored(orders: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add :data:`STORED` to keyed ``orders``: the ``columns`` of the row in ``stored`` with the same id."""
+    return orders.join(keyed(stored).select(*ORDER_KEY, F.struct(*columns).alias(STORED)), list(ORDER_KEY), "left")
 
 
-def _store_changes(table: Table, changes: DataFrame) -> None:
-    """Upsert ``changes``. Audit columns that they lack become null, and of a replaced row only its month is kept."""
-    old_month = StructType([table.schema[name] for name in MONTH_COLUMNS])
-    stamped = changes.withColumn("ingestion_timestamp", F.col("received_at"))
-    upsert(table, checkpoint(stamped.to(layout(table.schema, **{STORED: old_month}))), ORDER_KEY)
+def match_feed(table: Table, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return the feed's current orders, each beside the month and the ``columns`` that ``table`` has for it."""
+    wanted = [*MONTH_COLUMNS, *columns]
+    stored = settled_rows(table)
+    if stored is None:
+        nothing = F.lit(None).cast(StructType([table.schema[name] for name in wanted]))
+        return current_sales(feed).withColumn(STORED, nothing)
+    return beside_stored(current_sales(feed), narrowed_to(stored, feed), wanted)
+
+
+def store_changes(table: Table, changes: DataFrame) -> None:
+    """Store checkpointed orders in place of those stored beside them. Audit columns that they lack become null.
+
+    An order whose month changes is moved by rewriting both months together, so that a failure can
+    never leave it in both or in neither.
+    """
+    stored = F.col(STORED)
+    months = (F.struct(*MONTH_COLUMNS), F.struct(*(stored[name].alias(name) for name in MONTH_COLUMNS)))
+    outgoing = changes.filter(stored.isNotNull()).select("order_id", F.inline(F.array_distinct(F.array(*months))))
+    incoming = changes.withColumn("ingestion_timestamp", F.col("received_at")).to(table.schema)
+    replace_rows(table, outgoing, incoming, ["order_id"])
 
 
 def merge_feed(table: Table, feed: DataFrame) -> None:
@@ -39,9 +64,10 @@ def merge_feed(table: Table, feed: DataFrame) -> None:
     table has an ``action`` column, it records ``inserted`` or ``updated``.
     """
     stored = F.col(STORED)
-    same_values = F.struct(*ORDER_COLUMNS) == F.struct(*(stored[name].alias(name) for name in ORDER_COLUMNS))
-    changes = match_stored(table, current_sales(feed), ORDER_KEY).filter(~same_values)
-    _store_changes(table, changes.withColumn("action", F.when(stored.isNull(), "inserted").otherwise("updated")))
+    is_repeat = F.struct(*MONTH_COLUMNS, *ORDER_COLUMNS).eqNullSafe(stored)
+    changes = match_feed(table, feed, ORDER_COLUMNS).filter(~is_repeat)
+    action = F.when(stored.isNull(), "inserted").otherwise("updated")
+    store_changes(table, checkpoint(changes.withColumn("action", action)))
 
 
 def backfill_month(table: Table, feed: DataFrame, year: int, month: int) -> None:
@@ -50,8 +76,12 @@ def backfill_month(table: Table, feed: DataFrame, year: int, month: int) -> None
     An order belongs to the month if its stored or its current version is dated in it, so corrections
     into and out of the month are both applied. If the table has a ``refreshed`` column, it marks them.
     """
-    stored = F.col(STORED)
+    sales = settled_rows(table)
+    if sales is None:
+        raise FileNotFoundError(f"there is no table to backfill at {table.path}")
     is_in_month = (F.col("year") == year) & (F.col("month") == month)
-    was_in_month = (stored["year"] == year) & (stored["month"] == month)
-    changes = match_stored(table, current_sales(feed), ORDER_KEY).filter(is_in_month | was_in_month)
-    _store_changes(table, changes.withColumn("refreshed", F.lit(True)))
+    was_in_month = (F.col(STORED)["year"] == year) & (F.col(STORED)["month"] == month)
+    delivered_for_month = enrich(valid_orders(feed)).filter(is_in_month).select("order_id")
+    suspects = checkpoint(sales.filter(is_in_month).select("order_id").union(delivered_for_month))
+    orders = beside_stored(current_sales(narrowed_to(feed, suspects)), narrowed_to(sales, suspects), MONTH_COLUMNS)
+    store_changes(table, checkpoint(orders.filter(is_in_month | was_in_month).withColumn("refreshed", F.lit(True))))

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
-from orderloom.operators.cleaning import validate_not_null
+from orderloom.operators.cleaning import valid_orders
+from orderloom.operators.dedup import deduplicate
+from orderloom.operators.enrich import add_revenue_columns
+from orderloom.operators.keys import ORDER_KEY, keyed, narrowed_to
 from orderloom.operators.totals import CATEGORY_KEY, customer_summary
-from orderloom.plans.corrections import current_sales
-from orderloom.plans.silver import silver_rows
+from orderloom.plans.corrections import STORED, beside_stored, current_sales
 from orderloom.schemas import CUSTOMER_SUMMARY, ORDER_COLUMNS, layout
 from orderloom.sources.merging import LOAD_NO, accumulate
 from orderloom.sources.tables import Table
@@ -19,6 +21,7 @@ CUSTOMER_BUCKETS = 8
 # An order counts exactly below 1e15, far above any real one; beyond that it counts as infinite.
 _ORDER_AMOUNT = DecimalType(27, 12)
 _TOTAL_AMOUNT = DecimalType(37, 12)
+_POSTED_COLUMNS = (*CATEGORY_KEY, "net_revenue")
 
 
 def customer_bucket(buckets: int) -> Column:
@@ -51,20 +54,19 @@ class CategoryLedger:
         totals = self._sum_up(sales.withColumn("sign", F.lit(1)))
         self.table.overwrite(totals.withColumns({"opening_orders": F.col("orders"), LOAD_NO: F.lit(0).cast("long")}))
 
-    def post(self, changes: DataFrame, replaced: str, load_no: int) -> None:
-        """Add the sales rows in ``changes`` and take out the rows in their struct column ``replaced``."""
-        names = [*CATEGORY_KEY, "net_revenue"]
-        old = F.col(replaced)
-        entry = F.struct(*names, F.lit(1).alias("sign"))
-        reversal = F.struct(*(old[name].alias(name) for name in names), F.when(old.isNotNull(), -1).alias("sign"))
+    def post(self, changes: DataFrame, load_no: int) -> None:
+        """Add the sales rows in ``changes``, and take out the stored versions beside them."""
+        old = F.col(STORED)
+        entry = F.struct(*_POSTED_COLUMNS, F.lit(1).alias("sign"))
+        taken_back = (old[name].alias(name) for name in _POSTED_COLUMNS)
+        reversal = F.struct(*taken_back, F.when(old.isNotNull(), -1).alias("sign"))
         entries = changes.select(F.inline(F.array(entry, reversal))).filter(F.col("sign").isNotNull())
         combine = dict.fromkeys(self._MEASURES, operator.add)
         accumulate(self.table, self._sum_up(entries), CATEGORY_KEY, combine, load_no)
 
     def post_feed(self, feed: DataFrame, counted: DataFrame, load_no: int) -> None:
         """Post the feed's current orders; ``counted`` holds the sales rows that the ledger has so far."""
-        earlier = counted.select("order_id", F.struct(*CATEGORY_KEY, "net_revenue").alias("earlier"))
-        self.post(current_sales(feed).join(earlier, "order_id", "left"), "earlier", load_no)
+        self.post(beside_stored(current_sales(feed), narrowed_to(counted, feed), _POSTED_COLUMNS), load_no)
 
     def totals(self) -> DataFrame:
         """Return the groups that have orders, with ``order_change`` since the ledger was opened."""
@@ -123,8 +125,10 @@ class CustomerLedger:
 
     def post_feed(self, feed: DataFrame, counted: DataFrame, load_no: int) -> None:
         """Fold in the feed's valid orders, except those whose ``order_id`` is in ``counted`` already."""
-        orders = silver_rows(validate_not_null(feed.select(*ORDER_COLUMNS)))
-        added = self._sum_up(orders.join(counted, "order_id", "left_anti"))
+        orders = deduplicate(keyed(valid_orders(feed.select(*ORDER_COLUMNS))), ORDER_KEY)
+        # Spark would move an anti join ahead of deduplication, and with it all copies of an order to one task.
+        unknown = beside_stored(orders, narrowed_to(counted, feed), ["order_hash"]).filter(F.col(STORED).isNull())
+        added = self._sum_up(add_revenue_columns(unknown))
         increments = added.withColumn("added_orders", F.col("total_orders"))
         accumulate(self.table, increments, ("customer_id", "bucket"), self._COMBINE, load_no)
 

@@ -8,6 +8,7 @@ function does so independently, in DuckDB's dialect, and the tests hold the two
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +29,16 @@ TOPICS = (
 )
 
 
-def catalogue() -> dict[str, Query]:
-    """Return all queries by name."""
-    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """Return the public functions that ``module`` defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def catalogue() -> dict[str, Query]:
+    """Return all queries by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {name: query for module in modules for name, query in queries_in(module).items()}

@@ -17,7 +17,7 @@ from orderloom.schemas import ACCOUNTING_ORDERS, RAW_ORDERS, REQUIRED_COLUMNS, l
 from orderloom.sources.archive import restore_csv_files, restore_json_files
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.datasets import load
-from orderloom.sources.json_files import describe_fields, read_json_objects
+from orderloom.sources.json_files import describe_fields, read_json_files
 from orderloom.sources.tables import Table
 from orderloom.workspace import scratch_path
 
@@ -93,7 +93,7 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields of the JSON order files, their types and how often each is filled."""
     folder = scratch_path(spark, "json")
     restore_json_files(load(spark, data_dir, "order_json_files"), folder)
-    return describe_fields(read_json_objects(spark, folder))
+    return describe_fields(read_json_files(spark, folder))
 
 
 JSON_SCHEMA_INFERENCE_SQL = f"""

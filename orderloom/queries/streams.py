@@ -15,12 +15,13 @@ from orderloom.plans.running_tables import CategoryLedger
 from orderloom.queries.ingestion import BRONZE_INGEST_UNSTAMPED_SQL
 from orderloom.queries.medallion import CUSTOMER_SUMMARY_SQL, TOP_PRODUCTS_SQL
 from orderloom.queries.sql_parts import COMPLETE, LATEST_VERSIONS, NET, ORDER, TOTALS, VALID_FEED
-from orderloom.schemas import RAW_ORDERS
+from orderloom.schemas import RAW_ORDERS, REQUIRED_COLUMNS
 from orderloom.sources.archive import restore_csv_files
 from orderloom.sources.csv_files import stream_csv
 from orderloom.sources.datasets import load
 from orderloom.sources.tables import Table
 from orderloom.streaming import intake, monitors
+from orderloom.streaming.matching import PartnerMatcher
 from orderloom.streaming.runner import catch_up, replay, split_by_time
 from orderloom.streaming.sessions import SessionTracker
 from orderloom.streaming.silver import keep_sales_current, live_sales_table
@@ -29,6 +30,7 @@ from orderloom.workspace import scratch_path
 FEED_CUTS = (date(2024, 7, 1),)
 BOOKED_CUTS = (date(2022, 7, 1),)
 
+_AMOUNTS = ("quantity", "unit_price", "discount")
 _TIME_COLUMNS = {
     "order_feed": "received_at",
     "order_csv_lines": "received_at",
@@ -37,8 +39,10 @@ _TIME_COLUMNS = {
 }
 
 
-def _deliveries(spark: SparkSession, data_dir: str, table: str, cuts: Sequence[date]) -> list[DataFrame]:
-    return split_by_time(load(spark, data_dir, table), _TIME_COLUMNS[table], cuts)
+def _deliveries(spark: SparkSession, data_dir: str, table: str, cuts: Sequence[date], *needed: str) -> list[DataFrame]:
+    """Return the deliveries of a table; with ``needed``, only those columns of it are sent."""
+    parts = split_by_time(load(spark, data_dir, table), _TIME_COLUMNS[table], cuts)
+    return [rows.select(*needed or rows.columns) for rows in parts]
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, cuts: Sequence[date] = FEED_CUTS) -> DataFrame:
@@ -58,7 +62,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str, cuts: Sequence[date]
     folder = scratch_path(spark, "stream")
     versions = Table(spark, f"{folder}/versions", RAW_ORDERS)
     job = partial(intake.append_new_versions, versions=versions)
-    replay(job, folder, _deliveries(spark, data_dir, "order_feed", cuts))
+    replay(job, folder, _deliveries(spark, data_dir, "order_feed", cuts, *RAW_ORDERS.names))
     return versions.read()
 
 
@@ -93,7 +97,8 @@ def stream_region_windows(spark: SparkSession, data_dir: str, cuts: Sequence[dat
     folder = scratch_path(spark, "stream")
     windows = monitors.region_windows_table(spark, f"{folder}/windows")
     job = partial(monitors.keep_region_windows, windows=windows)
-    replay(job, folder, _deliveries(spark, data_dir, "order_feed", cuts))
+    needed = (*REQUIRED_COLUMNS, "discount", "region", "received_at")
+    replay(job, folder, _deliveries(spark, data_dir, "order_feed", cuts, *needed))
     return windows.read().drop(*windows.partition_by)
 
 
@@ -109,7 +114,7 @@ def stream_customer_summary(spark: SparkSession, data_dir: str, cuts: Sequence[d
     folder = scratch_path(spark, "stream")
     summary = monitors.live_customers_table(spark, f"{folder}/customers")
     job = partial(monitors.keep_customer_summary, summary=summary)
-    replay(job, folder, _deliveries(spark, data_dir, "booked_orders", cuts))
+    replay(job, folder, _deliveries(spark, data_dir, "booked_orders", cuts, "customer_id", "order_date", *_AMOUNTS))
     return summary.read().drop(*summary.partition_by)
 
 
@@ -121,7 +126,7 @@ def stream_top_products(spark: SparkSession, data_dir: str, cuts: Sequence[date]
     folder = scratch_path(spark, "stream")
     leaders = Table(spark, f"{folder}/top-products")
     job = partial(monitors.keep_top_products, leaders=leaders)
-    replay(job, folder, _deliveries(spark, data_dir, "booked_orders", cuts))
+    replay(job, folder, _deliveries(spark, data_dir, "booked_orders", cuts, "product_id", "product_name", *_AMOUNTS))
     return leaders.read()
 
 
@@ -132,7 +137,8 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str, cuts: Sequence[
     """Group each customer's incoming orders into bursts that half an hour of silence separates."""
     folder = scratch_path(spark, "stream")
     tracker = SessionTracker(spark, folder)
-    replay(tracker.track, folder, _deliveries(spark, data_dir, "order_feed", cuts))
+    feed = _deliveries(spark, data_dir, "order_feed", cuts, "customer_id", "order_id", "received_at")
+    replay(tracker.track, folder, feed)
     return tracker.sessions()
 
 
@@ -150,10 +156,11 @@ GROUP BY customer_id, nth"""
 def stream_partner_match(spark: SparkSession, data_dir: str, cuts: Sequence[date] = FEED_CUTS) -> DataFrame:
     """Match the partner's order notices with the house feed as both stream in."""
     folder = scratch_path(spark, "stream")
-    matches = Table(spark, f"{folder}/matches", intake.PARTNER_MATCHES)
-    streams = (_deliveries(spark, data_dir, table, cuts) for table in ("order_feed", "partner_orders"))
-    replay(partial(intake.append_partner_matches, matches=matches), folder, *streams)
-    return matches.read()
+    matcher = PartnerMatcher(spark, folder)
+    feed = _deliveries(spark, data_dir, "order_feed", cuts, "order_id", "received_at")
+    partner = _deliveries(spark, data_dir, "partner_orders", cuts, "ord_no", "sent_at")
+    replay(matcher.track, folder, feed, partner)
+    return matcher.matches()
 
 
 STREAM_PARTNER_MATCH_SQL = """

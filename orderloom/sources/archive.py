@@ -6,12 +6,11 @@ The archive keeps CSV files as one row per line and JSON files as one row per fi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import place_in_partition
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.json_files import DOCUMENT_SEPARATOR
 
 _ONLY_WHITE_SPACE = r"\A[\x00-\x20]+\z"
-# monotonically_increasing_id() keeps a row's place within its partition in the lower 33 bits.
-_PLACE_IN_PARTITION = (1 << 33) - 1
 
 
 def is_data_line() -> Column:
@@ -29,9 +28,10 @@ def restore_csv_files(lines: DataFrame, folder: str) -> None:
     text = F.col("line_text")
     # Spark's reader drops a line of only white space; in quotes it is kept as the same single field.
     record = F.when(text.rlike(_ONLY_WHITE_SPACE), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
-    opens_file = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) == 0
-    header = F.when(opens_file, ",".join(ORDER_COLUMNS))
-    lines.filter(is_data_line()).select(F.concat_ws("\n", header, record)).write.mode("append").text(folder)
+    header = F.when(place_in_partition() == 0, ",".join(ORDER_COLUMNS))
+    text_lines = lines.filter(is_data_line()).select(F.concat_ws("\n", header, record))
+    # A task must write a single file whatever the session says, as a second one would lack its header.
+    text_lines.write.mode("append").option("maxRecordsPerFile", 0).text(folder)
 
 
 def restore_json_files(files: DataFrame, folder: str) -> None:

@@ -2,18 +2,26 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
-
-from orderloom.schemas import RAW_ORDERS
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from orderloom.schemas import RAW_ORDERS, layout
 from orderloom.workspace import checkpoint
 
 # The record separator of JSON text sequences (RFC 7464). It cannot occur in valid JSON.
 DOCUMENT_SEPARATOR = "\x1e"
 
-# A body is parsed inside an envelope. Reaching the closing field proves that the body was a complete
-# document with nothing after it, which the parser does not check by itself.
-_ENVELOPE = "objects array<map<string,variant>>, _end_of_body boolean, _fault string"
-_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_fault"}
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _LEADING_FILLER = "\ufeff \t\r\n"
 
 
@@ -23,100 +31,122 @@ def read_json(
     """Read a JSON file or folder, inferring nested columns too unless ``schema`` is given.
 
     Files with one object per line need ``multi_line=False``; otherwise only their first object is read.
-    For deliveries that may be broken or loosely typed, use :func:`read_json_objects`.
+    For deliveries that may be broken or loosely typed, use :func:`read_json_files` and :func:`bind_fields`.
     """
     return spark.read.json(path, schema, multiLine=multi_line)
 
 
-def _last_value_per_key(fields: Column) -> Column:
-    keys, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
-    unique = F.array_distinct(keys)
-    last = F.transform(unique, lambda key: F.element_at(values, F.array_position(keys, key).cast("int")))
-    return F.when(F.size(unique) == F.size(fields), fields).otherwise(F.map_from_arrays(unique, last))
+def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of multi-line JSON files as one unparsed ``body`` per row.
 
+    A file is one body, or several with :data:`DOCUMENT_SEPARATOR` between them.
+    """
+    return spark.read.text(path, lineSep=DOCUMENT_SEPARATOR).toDF("body")
 
-def json_objects(files: DataFrame, body: str = "body") -> DataFrame:
-    """Return one row per object in the column ``body``, as a map ``fields`` from key to untyped value.
+
+def _objects(files: DataFrame, object_type: DataType) -> DataFrame:
+    """Replace ``body`` by one row per ``object`` in it.
 
     A body counts whole or not at all: one that is cut off, or is anything but an object or an array of
-    objects, gives no rows. A key that an object repeats keeps its last value.
+    objects, gives no rows.
     """
-    text = F.ltrim(body, F.lit(_LEADING_FILLER))
+    text = F.ltrim("body", F.lit(_LEADING_FILLER))
     as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    enveloped = F.concat(F.lit('{"objects":'), as_array, F.lit(',"_end_of_body":true}'))
+    # A body is parsed inside an envelope. Reaching the closing field proves that the body was a complete
+    # document with nothing after it, which the parser does not check by itself.
+    enveloped = F.concat(F.lit('{"objects":'), as_array, F.lit(',"end_of_body":true}'))
+    envelope = layout(objects=ArrayType(object_type), end_of_body=BooleanType(), fault=StringType())
+    others = files.drop("body").columns
     # Unpacking with a generator keeps the filter below from parsing every body a second time.
     parsed = files.select(
-        text.startswith("{").alias("_single"),
-        F.inline(F.array(F.from_json(enveloped, _ENVELOPE, _PARSER_OPTIONS))),
+        *others,
+        text.startswith("{").alias("is_single"),
+        F.inline(F.array(F.from_json(enveloped, envelope, _PARSER_OPTIONS))),
     )
     is_sound = (
-        F.col("_end_of_body")
-        & F.col("_fault").isNull()
-        & (~F.col("_single") | (F.size("objects") == 1))
-        & F.forall("objects", lambda fields: fields.isNotNull())
+        F.col("end_of_body")
+        & F.col("fault").isNull()
+        & (~F.col("is_single") | (F.size("objects") == 1))
+        & (F.size(F.array_compact("objects")) == F.size("objects"))
     )
-    objects = parsed.filter(is_sound).select(F.explode("objects").alias("fields"))
-    return objects.select(_last_value_per_key(F.col("fields")).alias("fields"))
+    return parsed.select(*others, F.explode(F.when(is_sound, F.col("objects"))).alias("object"))
+
 
+def _typed(field: StructField) -> Column:
+    value = F.col("object")[field.name]
+    converted = value.try_cast(field.dataType)
+    if isinstance(field.dataType, IntegralType):
+        return F.when(F.schema_of_variant(value) == "BIGINT", converted)
+    if isinstance(field.dataType, NumericType):
+        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), converted)
+    return converted
 
-def read_json_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of multi-line JSON files without any schema; see :func:`json_objects`.
 
-    A file is one body, or several with :data:`DOCUMENT_SEPARATOR` between them.
+def bind_fields(files: DataFrame, schema: StructType = RAW_ORDERS) -> DataFrame:
+    """Replace each ``body`` by its objects in the columns of ``schema``, matching keys by exact name.
+
+    A missing key gives null. So does a number column whose value is text, or is not a number of the
+    column's kind and size; the object's other values are unaffected. A repeated key keeps its last value.
     """
-    return json_objects(spark.read.text(path, lineSep=DOCUMENT_SEPARATOR), "value")
+    # Neither text nor a variant can fail to parse, so only broken syntax marks a body as faulty.
+    lenient = {field.name: VariantType() for field in schema if not isinstance(field.dataType, StringType)}
+    objects = _objects(files, layout(schema, **lenient))
+    return objects.select(*objects.drop("object").columns, *(_typed(field).alias(field.name) for field in schema))
+
 
+def _last_value_per_key(fields: Column) -> Column:
+    keys, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+    unique = F.array_distinct(keys)
+    last = F.transform(unique, lambda key: F.element_at(values, F.array_position(keys, key).cast("int")))
+    return F.when(F.size(unique) == F.size(fields), fields).otherwise(F.map_from_arrays(unique, last))
 
-def _kind(value: Column) -> Column:
-    """Return what a JSON value is written as: bigint, double, boolean, string, array, struct or null."""
-    written_as = F.schema_of_variant(value)
+
+def _kind(written_as: Column) -> Column:
+    """Name a variant's schema as bigint, double, boolean, string, array or struct; null for a JSON null."""
     family = F.lower(F.regexp_extract(written_as, r"^[A-Z]+", 0))
+    # Integers too long for 64 bits come as decimals of at least 19 digits and no fraction.
+    is_long_integer = written_as.rlike(r"\((19|[23]\d),0\)")
     return (
-        F.when(family == "decimal", F.when(written_as.rlike(r"\((19|[23]\d),0\)"), "bigint").otherwise("double"))
+        F.when(family == "decimal", F.when(is_long_integer, "bigint").otherwise("double"))
         .when(family == "object", "struct")
         .when(family != "void", family)
     )
 
 
-def _typed(field: StructField) -> Column:
-    value = F.try_element_at("fields", F.lit(field.name))
-    converted = value.try_cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", converted)
-    if isinstance(field.dataType, NumericType):
-        return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), converted)
-    return converted
-
-
-def bind_fields(objects: DataFrame, schema: StructType = RAW_ORDERS) -> DataFrame:
-    """Turn objects into the columns of ``schema``, matching keys by exact name.
+def count_fields(files: DataFrame) -> DataFrame:
+    """Count, per value of the columns beside ``body``, the ``entries`` of each top-level key by ``kind``.
 
-    A missing key gives null. So does a number column whose value is text, or is not a number of the
-    column's kind and size; the object's other values are unaffected.
+    Each object is also counted under exactly one key in ``objects``, an empty one under a null key, so
+    that the number of objects needs no second scan. The result is checkpointed.
     """
-    return objects.select(*(_typed(field).alias(field.name) for field in schema))
+    objects = _objects(files, MapType(StringType(), VariantType()))
+    others = objects.drop("object").columns
+    entry = F.posexplode_outer(_last_value_per_key(F.col("object"))).alias("place", "field_name", "value")
+    by_schema = (
+        objects.select(*others, entry)
+        .groupBy(*others, "field_name", F.schema_of_variant("value").alias("written_as"))
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"))
+    )
+    return checkpoint(by_schema.withColumn("kind", _kind(F.col("written_as"))).drop("written_as"))
 
 
-def describe_fields(objects: DataFrame) -> DataFrame:
-    """Return every top-level key with its type, how many objects fill it and how many objects there are.
+def field_measures() -> list[Column]:
+    """Return the aggregates ``data_type`` and ``filled_count`` of one key's rows in :func:`count_fields`.
 
     Integers mixed with fractions are doubles. Any other mix, and a key that is always null, is a string.
     """
-    entries = objects.select(F.posexplode_outer("fields").alias("place", "field_name", "value"))
-    # Each object, even an empty one, has exactly one first entry; this counts objects in the same scan.
-    kinds = entries.groupBy("field_name", _kind(F.col("value")).alias("kind")).agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"),
-    )
-    kinds = checkpoint(kinds)
     kind = F.col("kind")
     data_type = (
-        F.when(F.count(kind) == 1, F.max(kind))
+        F.when(F.min(kind) == F.max(kind), F.max(kind))
         .when(F.bool_and(kind.isin("bigint", "double")), "double")
         .otherwise("string")
     )
-    described = kinds.filter(F.col("field_name").isNotNull()).groupBy("field_name").agg(
-        data_type.alias("data_type"),
-        F.sum(F.when(kind.isNotNull(), F.col("entries")).otherwise(0)).alias("filled_count"),
-    )
-    return described.withColumn("object_count", kinds.agg(F.sum("objects")).scalar())
+    filled = F.sum(F.when(kind.isNotNull(), F.col("entries")).otherwise(0))
+    return [data_type.alias("data_type"), filled.alias("filled_count")]
+
+
+def describe_fields(files: DataFrame) -> DataFrame:
+    """Return every top-level key with its type, how many objects fill it and how many objects there are."""
+    counts = count_fields(files.select("body"))
+    described = counts.filter(F.col("field_name").isNotNull()).groupBy("field_name").agg(*field_measures())
+    return described.withColumn("object_count", counts.agg(F.sum("objects")).scalar())

@@ -1,4 +1,4 @@
-"""Row-level changes to partitioned tables of plain files, rewriting only the partitions they touch.
+"""Row-level changes to partitioned tables of plain files, rewriting only the partitions that lose a row.
 
 Plain files have no transactions, and Spark replaces partitions one after the other. So the new
 contents are first staged inside the table's folder and marked as pending. If the application dies
@@ -15,61 +15,45 @@ from pyspark.sql.types import IntegralType
 
 from orderloom.operators.inspection import RowMeter
 from orderloom.operators.joins import join_groups
+from orderloom.operators.keys import fits_broadcast, key_bytes
 from orderloom.sources.markers import Marker
-from orderloom.sources.tables import Table, write_table
+from orderloom.sources.tables import FILE_FORMATS, Table, write_table
 from orderloom.workspace import checkpoint
 
-STORED = "stored"
 LOAD_NO = "load_no"
 
-_FILE_FORMATS = ("parquet", "orc")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _staging(table: Table) -> Table:
-    return Table(table.spark, f"{table.path}/_pending/rows", table.schema)
+    return Table(table.spark, f"{table.path}/_pending/rows", table.schema, table.partition_by, table.fmt)
 
 
 def _pending(table: Table) -> Marker:
     return Marker(table.spark, f"{table.path}/_pending/emptied_partitions")
 
 
-def _folder(table: Table, prefix: str = "") -> Column:
+def partition_folder(table: Table) -> Column:
     """Return the partition of a row by its folder name, such as ``year=2024/month=6``."""
-    values = (F.coalesce(F.col(prefix + name).cast("string"), F.lit(_NULL_PARTITION)) for name in table.partition_by)
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in zip(table.partition_by, values)))
-
-
-def _touched_folders(table: Table, changes: DataFrame) -> list[str]:
-    """Return the partitions that ``changes`` enter or leave; there are at most as many as the table has."""
-    sides = [_folder(table)]
-    if STORED in changes.columns:
-        sides.append(F.when(F.col(STORED).isNotNull(), _folder(table, f"{STORED}.")))
-    return sorted(set().union(*changes.agg(*map(F.collect_set, sides)).first()))
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in table.partition_by)
+    return F.format_string("/".join(f"{name}=%s" for name in table.partition_by), *values)
 
 
 def _publish_pending(table: Table) -> None:
     pending = _pending(table)
     if emptied := pending.read():
         staged = _staging(table).read()
-        table.overwrite_partitions(staged)
+        table.overwrite_partitions(staged, gather=False)
         # Spark replaces only partitions that receive rows; one that lost all of them is written empty.
         for folder in json.loads(emptied):
             write_table(staged.drop(*table.partition_by).limit(0), f"{table.path}/{folder}", fmt=table.fmt)
         pending.write("")
 
 
-def _replace_partitions(table: Table, rows: DataFrame, folders: Sequence[str]) -> None:
-    written = RowMeter(rows, folders=F.collect_set(_folder(table)))
-    _staging(table).overwrite(written.rows)
-    _pending(table).write(json.dumps(sorted(set(folders) - set(written.measured["folders"]))))
-    _publish_pending(table)
-
-
 def settled_rows(table: Table) -> DataFrame | None:
     """Return the table's rows after completing an interrupted merge, or None before its first write."""
     numbered = all(isinstance(table.schema[name].dataType, IntegralType) for name in table.partition_by)
-    if table.fmt not in _FILE_FORMATS or not table.partition_by or not numbered:
+    if table.fmt not in FILE_FORMATS or not table.partition_by or not numbered:
         raise ValueError("merging needs a Parquet or ORC table that is partitioned by integer columns")
     if not table.exists():
         return None
@@ -77,35 +61,54 @@ def settled_rows(table: Table) -> DataFrame | None:
     return table.read()
 
 
-def match_stored(table: Table, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the struct ``stored``: the table's row with the same non-null ``keys``, or null if there is none."""
-    stored = settled_rows(table)
-    if stored is None:
-        return incoming.withColumn(STORED, F.lit(None).cast(table.schema))
-    return incoming.join(stored.select(*keys, F.struct("*").alias(STORED)), list(keys), "left")
+def replace_partitions(table: Table, rows: DataFrame, folders: Sequence[str]) -> None:
+    """Make ``rows``, which may be read from the table itself, the whole contents of the given partitions."""
+    written = RowMeter(rows, folders=F.collect_set(partition_folder(table)))
+    _staging(table).overwrite(written.rows)
+    _pending(table).write(json.dumps(sorted(set(folders) - set(written.measured["folders"]))))
+    _publish_pending(table)
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Take out the stored rows whose ``keys`` occur in ``groups`` and put ``rows`` in.
+def _without(
+    table: Table, stored: DataFrame, outgoing: DataFrame, keys: Sequence[str]
+) -> tuple[list[str], DataFrame]:
+    """Return the partitions that ``outgoing`` names, at most all that the table has, and their other rows."""
+    folders, size = outgoing.agg(F.collect_set(partition_folder(table)), key_bytes(keys)).first()
+    leaving = outgoing.select(*keys)
+    if fits_broadcast(table.spark, size):
+        leaving = F.broadcast(leaving)
+    return folders, join_groups(stored.filter(partition_folder(table).isin(folders)), leaving, keys, "left_anti")
 
-    ``groups`` is read twice and should be checkpointed. Its partition columns must cover every
-    partition that gains or loses a row.
+
+def replace_rows(table: Table, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
+    """Take out the stored rows whose ``keys`` occur in ``outgoing``, and put ``incoming`` in.
+
+    The partitions that ``outgoing`` names are rewritten. Before that, incoming rows of other partitions
+    are simply appended, so they cost the same however large the table is. A caller that runs again
+    after a failure must therefore look up afresh which rows are new. Both inputs are read more than
+    once and should be checkpointed.
     """
     stored = settled_rows(table)
     if stored is None:
-        table.overwrite(rows)
-    elif touched := _touched_folders(table, groups):
-        kept = join_groups(stored.filter(_folder(table).isin(touched)), groups.select(*keys), keys, "left_anti")
-        _replace_partitions(table, kept.unionByName(rows.select(*kept.columns)), touched)
-
+        table.overwrite(incoming)
+        return
+    folders, kept = _without(table, stored, outgoing, keys)
+    is_rewritten = partition_folder(table).isin(folders)
+    table.append(incoming.filter(~is_rewritten))
+    if folders:
+        replace_partitions(table, kept.unionByName(incoming.filter(is_rewritten)), folders)
 
-def upsert(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
-    """Replace or add one row per key. Repeating an upsert changes nothing.
 
-    ``changes`` is read several times and should be checkpointed. If a row can move to another
-    partition, it must carry the ``stored`` column from :func:`match_stored`.
-    """
-    replace_groups(table, changes, changes, keys)
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Replace or add one row per key, where a key never changes partition. Repeating it changes nothing."""
+    stored = settled_rows(table)
+    if stored is None:
+        table.overwrite(rows)
+        return
+    rows = checkpoint(rows)
+    folders, kept = _without(table, stored, rows, keys)
+    if folders:
+        replace_partitions(table, kept.unionByName(rows), folders)
 
 
 def accumulate(
@@ -125,12 +128,15 @@ def accumulate(
     if stored is None:
         table.overwrite(increments.withColumn(LOAD_NO, F.lit(load_no).cast("long")))
         return
-    increments = checkpoint(increments)
-    if not (touched := _touched_folders(table, increments)):
+    reached = RowMeter(increments, folders=F.collect_set(partition_folder(table)))
+    increments = checkpoint(reached.rows)
+    if not (folders := reached.measured["folders"]):
         return
     key = F.struct(*keys).alias("key")
-    old_rows = stored.filter(_folder(table).isin(touched)).select(key, F.struct(*combine, LOAD_NO).alias("old"))
-    paired = old_rows.join(increments.select(key, F.struct(*combine).alias("new")), "key", "full")
+    touched = stored.filter(partition_folder(table).isin(folders))
+    paired = touched.select(key, F.struct(*combine, LOAD_NO).alias("old")).join(
+        increments.select(key, F.struct(*combine).alias("new")), "key", "full"
+    )
     old, new = F.col("old"), F.col("new")
     stays = new.isNull() | (old[LOAD_NO] >= load_no)
     measures = (
@@ -138,4 +144,4 @@ def accumulate(
         for name, merge in combine.items()
     )
     last_load = F.when(stays, old[LOAD_NO]).otherwise(load_no).alias(LOAD_NO)
-    _replace_partitions(table, paired.select("key.*", *measures, last_load).to(table.schema), touched)
+    replace_partitions(table, paired.select("key.*", *measures, last_load).to(table.schema), folders)

@@ -4,10 +4,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
+from orderloom.schemas import layout
 from orderloom.sources.markers import Marker
 
+# Formats whose tables are plain folders of files. Others, such as Delta, keep their schema themselves.
+FILE_FORMATS = ("parquet", "orc")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -29,21 +34,29 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the table's current rows."""
-        return self._conform(self.spark.read.load(self.path, self.fmt, self.schema))
+        declared = self.schema if self.fmt in (*FILE_FORMATS, "json", "csv") else None
+        return self._conform(self.spark.read.load(self.path, self.fmt, declared))
 
     def overwrite(self, rows: DataFrame) -> "Table":
         """Replace the whole table, including partitions that ``rows`` does not reach."""
         return self.write(rows, "overwrite")
 
-    def overwrite_partitions(self, rows: DataFrame) -> "Table":
+    def overwrite_partitions(self, rows: DataFrame, gather: bool = True) -> "Table":
         """Replace the partitions that ``rows`` reaches and leave the others alone."""
-        return self.write(rows, "overwrite", dynamic=True)
+        return self.write(rows, "overwrite", dynamic=True, gather=gather)
+
+    def append(self, rows: DataFrame) -> "Table":
+        """Add ``rows`` and leave those already stored alone."""
+        return self.write(rows, "append")
 
-    def write(self, rows: DataFrame, mode: str, dynamic: bool = False) -> "Table":
-        """Store ``rows`` in one of Spark's save modes."""
+    def write(self, rows: DataFrame, mode: str, dynamic: bool = False, gather: bool = True) -> "Table":
+        """Store ``rows`` in one of Spark's save modes.
+
+        A shuffle gathers each partition into few files, yet splits a dominant one over many tasks. Rows
+        that come grouped by partition already can do without it, with ``gather=False``.
+        """
         rows = self._conform(rows)
-        if self.partition_by:
-            # Gathers each partition into few files, yet splits a dominant partition over many tasks.
+        if self.partition_by and gather:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         writer.save(self.path, self.fmt, mode, list(self.partition_by) or None)
@@ -55,6 +68,32 @@ class Table:
         return rows.select(*self.schema.names)
 
 
+class BatchTable:
+    """A table that grows by one folder per numbered batch. A batch that is run again replaces its own."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._schema = schema
+        self._table = Table(spark, path, layout(schema, batch=LongType()), ("batch",))
+
+    def exists(self) -> bool:
+        """Return whether any batch has been stored."""
+        return self._table.exists()
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Make ``rows`` the contents of ``batch``."""
+        self._folder(batch).overwrite(rows)
+
+    def read(self, before: int | None = None, only: int | None = None) -> DataFrame:
+        """Return the rows of all batches, of those ``before`` a number, or of ``only`` one."""
+        if only is not None:
+            return self._folder(only).read()
+        rows = self._table.read()
+        return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
+
+    def _folder(self, batch: int) -> Table:
+        return Table(self._table.spark, f"{self._table.path}/batch={batch}", self._schema)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
     """Return the current rows of the table at ``path``."""
     return Table(spark, path, schema, fmt=fmt).read()

@@ -2,5 +2,6 @@
 
 Each job takes streaming DataFrames and returns a configured writer, which
 :func:`orderloom.streaming.runner.start` runs under a checkpoint. Orders arrive months late and all of
-them must count, so no job sets a watermark; state lives in RocksDB or in the stored tables.
+them must count, so no job sets a watermark. Totals are kept as Spark's streaming state. What has to be
+remembered per order is as large as the data itself, and is kept in stored tables instead.
 """

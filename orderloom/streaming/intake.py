@@ -1,70 +1,35 @@
-"""Append-only streaming jobs. Spark's file sink commits each batch exactly once across restarts."""
+"""Append-only streaming jobs: files into bronze, and order versions without their repeats."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType, TimestampType
 
-from orderloom.functions.dates import MICROS_PER_SECOND, time_slot
 from orderloom.operators.cleaning import validate_not_null
+from orderloom.operators.dedup import deduplicate, unseen_rows
 from orderloom.operators.enrich import add_ingestion_timestamp
-from orderloom.schemas import ORDER_COLUMNS, layout
+from orderloom.operators.keys import narrowed_to
+from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.tables import Table
 
-MATCH_WINDOW_SECONDS = 48 * 3600
-PARTNER_MATCHES = layout(
-    order_id=StringType(), received_at=TimestampType(), sent_at=TimestampType(), delay_seconds=LongType()
-)
-
-
-def _append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
-    return rows.writeStream.format(table.fmt).option("path", table.path).partitionBy(*table.partition_by)
 
+def append_to_bronze(raw: DataFrame, bronze: Table) -> DataStreamWriter:
+    """Append the rows that have all required columns, stamped with the time of their batch.
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row of ``stream`` the first time it is seen.
-
-    Streaming deduplication shuffles every copy of a row to one task. Collapsing copies within each
-    input batch first keeps a sender that is stuck on one row from flooding that task.
+    Spark's file sink commits each batch exactly once across restarts.
     """
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
-
-
-def append_to_bronze(raw: DataFrame, bronze: Table) -> DataStreamWriter:
-    """Append the rows that have all required columns, stamped with the time of their batch."""
-    return _append_to(bronze, add_ingestion_timestamp(validate_not_null(raw)))
+    rows = add_ingestion_timestamp(validate_not_null(raw))
+    return rows.writeStream.format(bronze.fmt).option("path", bronze.path).partitionBy(*bronze.partition_by)
 
 
 def append_new_versions(feed: DataFrame, versions: Table) -> DataStreamWriter:
-    """Append each version of a complete order once, however often and however late it is re-sent."""
-    return _append_to(versions, first_arrivals(validate_not_null(feed).select(*ORDER_COLUMNS)))
+    """Append each version of a complete order once, however often and however late it is re-sent.
 
+    The table is its own memory: a batch adds what the table lacks, so a replayed batch adds nothing.
+    """
 
-def append_partner_matches(
-    feed: DataFrame, partner: DataFrame, matches: Table, window_seconds: int = MATCH_WINDOW_SECONDS
-) -> DataStreamWriter:
-    """Append each partner notice that follows a delivery of its order within the window, with the delay.
+    def add_unseen(batch: DataFrame, _: int) -> None:
+        if versions.exists():
+            versions.append(unseen_rows(batch, narrowed_to(versions.read(), batch)))
+        else:
+            versions.append(deduplicate(batch))
 
-    The streams meet on order id and time slot. A notice looks into its own slot and the one before, so
-    an order that is re-sent all year is spread over tasks and compared only with nearby notices.
-    """
-    deliveries = first_arrivals(validate_not_null(feed.select("order_id", "received_at"), ["order_id"]))
-    notices = partner.select(F.col("ord_no").alias("order_id"), "sent_at")
-    notices = first_arrivals(validate_not_null(notices, ["order_id"]))
-    sent_slot = time_slot(F.col("sent_at"), window_seconds)
-    nearby = deliveries.withColumn("slot", time_slot(F.col("received_at"), window_seconds)).join(
-        notices.withColumn("slot", F.explode(F.array(sent_slot - 1, sent_slot))), ["order_id", "slot"]
-    )
-    delay = F.unix_micros("sent_at") - F.unix_micros("received_at")
-    matched = nearby.filter(delay.between(0, window_seconds * MICROS_PER_SECOND))
-    delay_seconds = F.floor(delay / MICROS_PER_SECOND).alias("delay_seconds")
-    return _append_to(matches, matched.select("order_id", "received_at", "sent_at", delay_seconds))
+    return validate_not_null(feed).select(*ORDER_COLUMNS).writeStream.foreachBatch(add_unseen)

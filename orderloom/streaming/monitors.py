@@ -21,7 +21,6 @@ from orderloom.plans.running_tables import CUSTOMER_BUCKETS, customer_bucket
 from orderloom.schemas import CUSTOMER_SUMMARY, layout
 from orderloom.sources.merging import upsert
 from orderloom.sources.tables import Table
-from orderloom.workspace import checkpoint
 
 _REGION_WINDOWS = layout(
     window_start=TimestampType(),
@@ -34,9 +33,7 @@ _REGION_WINDOWS = layout(
 
 
 def _upsert_changed(totals: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
-    return totals.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: upsert(table, checkpoint(changed), keys)
-    )
+    return totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: upsert(table, changed, keys))
 
 
 def region_windows_table(spark: SparkSession, path: str) -> Table:

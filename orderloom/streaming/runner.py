@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Jobs of one session start one at a time, or one could take away the defaults that another is reading.
+_STARTING = Lock()
 
 
 @contextmanager
@@ -39,7 +42,7 @@ def start(spark: SparkSession, job: DataStreamWriter, checkpoint_path: str, **tr
     """Start ``job`` or resume it from ``checkpoint_path``; ``trigger`` is as in ``DataStreamWriter.trigger``."""
     if trigger:
         job = job.trigger(**trigger)
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _STARTING, _defaults(spark, _STATE_DEFAULTS):
         return job.option("checkpointLocation", checkpoint_path).start()
 
 

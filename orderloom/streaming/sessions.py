@@ -14,20 +14,21 @@ from orderloom.functions.dates import MICROS_PER_SECOND, month_number, time_slot
 from orderloom.operators.cleaning import validate_not_null
 from orderloom.operators.skew import HotKeys, spread_join
 from orderloom.schemas import layout
-from orderloom.sources.merging import replace_groups, settled_rows
-from orderloom.sources.tables import Table
+from orderloom.sources.merging import replace_rows, settled_rows
+from orderloom.sources.tables import BatchTable, Table
 from orderloom.workspace import checkpoint
 
 SESSION_GAP_SECONDS = 30 * 60
 
 _SESSION_KEY = ("customer_id", "session_start")
+_SLOT_KEY = ("customer_id", "slot")
 _SESSIONS = layout(
     customer_id=StringType(),
     session_start=TimestampType(),
     session_end=TimestampType(),
     row_count=LongType(),
     order_count=LongType(),
-    start_month=IntegerType(),
+    end_month=IntegerType(),
 )
 _ACTIVITY = layout(
     customer_id=StringType(),
@@ -36,7 +37,6 @@ _ACTIVITY = layout(
     first_at=TimestampType(),
     last_at=TimestampType(),
     row_count=LongType(),
-    batch=LongType(),
 )
 
 
@@ -48,6 +48,10 @@ def _within_gap(earlier: Column | str, later: Column | str, gap_seconds: int) ->
     return F.unix_micros(later) - F.unix_micros(earlier) <= gap_seconds * MICROS_PER_SECOND
 
 
+def _utc_month(instant: Column) -> Column:
+    return month_number(utc_day(instant))
+
+
 def order_activity(feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Condense the feed to one row per customer, order and time slot.
 
@@ -61,37 +65,43 @@ def order_activity(feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
     )
 
 
+def _with_session_start(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    in_time = Window.partitionBy("customer_id").orderBy("first_at")
+    silent_since = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens_at = F.when(_within_gap(silent_since, "first_at", gap_seconds), None).otherwise(F.col("first_at"))
+    return spans.withColumn("opens_at", opens_at).withColumn("session_start", F.max("opens_at").over(in_time))
+
+
+def _sum_up(activity: DataFrame) -> DataFrame:
+    return activity.groupBy(*_SESSION_KEY).agg(
+        F.max("last_at").alias("session_end"),
+        F.sum("row_count").alias("row_count"),
+        F.count_distinct("order_id").alias("order_count"),
+    )
+
+
 def sessionize(activity: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Return the sessions in :func:`order_activity`, which is read more than once.
 
-    Session borders are found among a customer's slots, whose number the calendar limits.
+    An ordinary customer takes one shuffle. For a hot one, session borders are found among their slots,
+    whose number the calendar limits, and are then handed back to the activity wherever it lies.
     """
-    slot_key = ["customer_id", "slot"]
-    in_time = Window.partitionBy("customer_id").orderBy("slot")
-    continues = _within_gap(F.lag("last_at").over(in_time), "first_at", gap_seconds)
-    slots = (
-        activity.groupBy(*slot_key)
-        .agg(*_time_span())
-        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("first_at")))
-        .select(*slot_key, F.max("opens_at").over(in_time).alias("session_start"))
-    )
-    return (
-        spread_join(activity, slots, HotKeys.find(activity, slot_key))
-        .groupBy(*_SESSION_KEY)
-        .agg(
-            F.max("last_at").alias("session_end"),
-            F.sum("row_count").alias("row_count"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
-    )
+    hot = HotKeys.find(activity, ["customer_id"])
+    if not hot:
+        return _sum_up(_with_session_start(activity, gap_seconds))
+    sessions = _sum_up(_with_session_start(activity.filter(~hot.matches()), gap_seconds))
+    heavy = activity.filter(hot.matches())
+    slots = _with_session_start(heavy.groupBy(*_SLOT_KEY).agg(*_time_span()), gap_seconds)
+    placed = spread_join(heavy, slots.select(*_SLOT_KEY, "session_start"), HotKeys.find(heavy, _SLOT_KEY))
+    return sessions.union(_sum_up(placed))
 
 
 class SessionTracker:
     """The session table and the activity behind it, both under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS) -> None:
-        self._activity = Table(spark, f"{folder}/activity", _ACTIVITY, ("batch",))
-        self._sessions = Table(spark, f"{folder}/sessions", _SESSIONS, ("start_month",))
+        self._activity = BatchTable(spark, f"{folder}/activity", _ACTIVITY)
+        self._sessions = Table(spark, f"{folder}/sessions", _SESSIONS, ("end_month",))
         self._gap = gap_seconds
 
     def track(self, feed: DataFrame) -> DataStreamWriter:
@@ -100,27 +110,38 @@ class SessionTracker:
 
     def sessions(self) -> DataFrame:
         """Return all sessions so far, those still open included."""
-        return self._sessions.read().drop("start_month")
+        return self._sessions.read().drop("end_month")
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch of the feed. A replay overwrites its own activity and finds the same sessions."""
-        self._activity.overwrite_partitions(order_activity(batch, self._gap).withColumn("batch", F.lit(batch_id)))
-        activity = self._activity.read()
+        self._activity.store(order_activity(batch, self._gap), batch_id)
+        arrived = self._activity.read(only=batch_id)
         stored = settled_rows(self._sessions)
         if stored is None:
-            self._sessions.overwrite(self._sessions_in(activity))
+            self._sessions.overwrite(self._sessions_in(arrived))
             return
 
-        arrived = activity.filter(F.col("batch") == batch_id).groupBy("customer_id").agg(*_time_span())
-        is_near = _within_gap("session_end", "first_at", self._gap) & _within_gap("last_at", "session_start", self._gap)
-        reopened = checkpoint(stored.join(arrived, "customer_id").filter(is_near).select(*stored.columns))
-        spans = arrived.union(reopened.select("customer_id", "session_start", "session_end"))
-        reach = spans.groupBy("customer_id").agg(*_time_span()).toDF("customer_id", "since", "until")
-        affected = spread_join(activity, reach, HotKeys.find(activity, ["customer_id"]))
-        affected = affected.filter(F.col("first_at").between(F.col("since"), F.col("until")))
-        fresh = checkpoint(self._sessions_in(checkpoint(affected.drop("since", "until"))))
-        replace_groups(self._sessions, reopened.unionByName(fresh), fresh, _SESSION_KEY)
+        reopened = checkpoint(self._reached(stored, arrived))
+        earlier = checkpoint(self._earlier_activity(reopened, batch_id))
+        fresh = checkpoint(self._sessions_in(earlier.unionByName(arrived)))
+        replace_rows(self._sessions, reopened, fresh, _SESSION_KEY)
+
+    def _reached(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        """Return the stored sessions within a gap of their customer's new activity. Older months stay unread."""
+        first_month = _utc_month(F.timestamp_seconds(F.unix_seconds(F.min("first_at")) - self._gap))
+        recent = stored.filter(F.col("end_month") >= arrived.agg(first_month).scalar())
+        ends_near = _within_gap("session_end", "first_at", self._gap)
+        starts_near = _within_gap("last_at", "session_start", self._gap)
+        spans = arrived.groupBy("customer_id").agg(*_time_span())
+        return recent.join(spans, "customer_id").filter(ends_near & starts_near).select(*stored.columns)
+
+    def _earlier_activity(self, sessions: DataFrame, batch_id: int) -> DataFrame:
+        """Return the activity of earlier batches in ``sessions``, which for each customer follow one another."""
+        span = [F.min("session_start").alias("since"), F.max("session_end").alias("until")]
+        slots = sessions.agg(*span).select(*(time_slot(F.col(end), self._gap) for end in ("since", "until")))
+        nearby = self._activity.read(before=batch_id).filter(F.col("slot").between(*slots.first()))
+        theirs = spread_join(nearby, sessions.groupBy("customer_id").agg(*span), HotKeys.find(nearby, ["customer_id"]))
+        return theirs.filter(F.col("first_at").between(F.col("since"), F.col("until"))).drop("since", "until")
 
     def _sessions_in(self, activity: DataFrame) -> DataFrame:
-        start_month = month_number(utc_day(F.col("session_start")))
-        return sessionize(activity, self._gap).withColumn("start_month", start_month)
+        return sessionize(activity, self._gap).withColumn("end_month", _utc_month(F.col("session_end")))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import TimestampType
 
-from orderloom.plans.corrections import ORDER_KEY, current_sales, sales_table
+from orderloom.plans.corrections import STORED, match_feed, sales_table, store_changes
 from orderloom.plans.running_tables import CategoryLedger
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.merging import STORED, match_stored, upsert
 from orderloom.sources.tables import Table
 from orderloom.workspace import checkpoint
 
@@ -20,23 +19,21 @@ def live_sales_table(spark: SparkSession, path: str) -> Table:
 
 def _precedence(prefix: str = "") -> Column:
     """Return a value that is least for the version that ``latest_versions`` would keep."""
-    parts = [-F.unix_micros(prefix + "received_at")]
-    for name in ORDER_COLUMNS:
-        parts += [F.col(prefix + name).isNull(), F.col(prefix + name)]
-    return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
+    values = "".join(f", {prefix}{name} IS NULL, {prefix}{name}" for name in ORDER_COLUMNS)
+    return F.expr(f"struct(-unix_micros({prefix}received_at){values})")
 
 
 def merge_batch(batch: DataFrame, batch_id: int, sales: Table, ledger: CategoryLedger | None = None) -> None:
     """Store the versions in ``batch`` that outrank the stored ones; a replayed batch has none.
 
     The ledger is posted first. If the job stops between the two steps, the replay finds the same
-    changes, and the ledger recognises the batch number and skips them.
+    changes or fewer, and the ledger recognises the batch number and skips them.
     """
-    outranks = F.col(STORED).isNull() | (_precedence() < _precedence(f"{STORED}."))
-    changes = checkpoint(match_stored(sales, current_sales(batch), ORDER_KEY).filter(outranks))
+    matched = match_feed(sales, batch, [*ORDER_COLUMNS, "received_at", "net_revenue"])
+    changes = checkpoint(matched.filter(F.col(STORED).isNull() | (_precedence() < _precedence(f"{STORED}."))))
     if ledger:
-        ledger.post(changes, STORED, load_no=batch_id + 1)
-    upsert(sales, changes, ORDER_KEY)
+        ledger.post(changes, load_no=batch_id + 1)
+    store_changes(sales, changes)
 
 
 def keep_sales_current(feed: DataFrame, sales: Table, ledger: CategoryLedger | None = None) -> DataStreamWriter:

@@ -10,10 +10,13 @@ import pyarrow.parquet as pq
 from orderloom.sources.datasets import INPUT_TABLES, input_path
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result):
     """Return a DataFrame or Arrow table as tuples, with timestamps as UTC instants."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def _sort_key(row):
@@ -50,7 +53,7 @@ def run_sql(sql, data_dir):
 
 def assert_matches_sql(result, sql, data_dir):
     """Assert that ``result`` has the columns, types and rows that ``sql`` gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert [str(kind).split("[")[0] for kind in actual.schema.types] == [
         str(kind).split("[")[0] for kind in expected.schema.types

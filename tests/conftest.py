@@ -2,16 +2,22 @@ import os
 
 import pytest
 
-from orderloom.operators.skew import HOT_KEY_ROWS_SETTING
 from orderloom.plans.lake import Lake
 from orderloom.session import build_session
 from orderloom.settings import Settings
+from tests.running import AS_ON_A_CLUSTER
 from tests.samples import awkward_tables, write_input_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    conf = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # No test runs long enough for the JVM's optimising compiler to earn back its time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("orderloom-tests", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -37,14 +43,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Make small inputs take the plans of large ones: hot keys, many partitions, no automatic broadcast."""
-    configure(
-        {
-            HOT_KEY_ROWS_SETTING: "5",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(AS_ON_A_CLUSTER)
 
 
 @pytest.fixture

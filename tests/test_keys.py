@@ -1,0 +1,28 @@
+"""Lookups by order id find every match, whichever way they narrow the search."""
+
+import pytest
+
+from orderloom.operators.dedup import unseen_rows
+from orderloom.operators.keys import BROADCAST_BYTES_SETTING, narrowed_to
+from tests.comparing import assert_same_rows
+from tests.samples import NAN
+
+
+def ids(spark, *order_ids):
+    return spark.createDataFrame([(order_id,) for order_id in order_ids], "order_id string")
+
+
+@pytest.mark.parametrize(("room", "expected"), [("1000", "bd"), ("50", "bcd")])
+def test_a_delivery_is_broadcast_only_if_it_fits_and_otherwise_narrows_by_range(spark, configure, room, expected):
+    configure({BROADCAST_BYTES_SETTING: room})
+    assert_same_rows(narrowed_to(ids(spark, *"abcde"), ids(spark, "d", None, "b", "b")), ids(spark, *expected))
+
+
+def test_a_delivery_without_ids_leaves_nothing_to_look_at(spark):
+    assert narrowed_to(ids(spark, "a", None), ids(spark, None)).isEmpty()
+
+
+def test_unseen_rows_are_distinct_and_null_and_nan_equal_themselves(spark):
+    schema = "`a.b` string, c double"
+    delivery = spark.createDataFrame([(None, NAN), ("", None), ("", 0.0), ("", 0.0)], schema)
+    assert_same_rows(unseen_rows(delivery, spark.createDataFrame([(None, NAN), ("", None)], schema)), [("", 0.0)])

@@ -12,7 +12,7 @@ from orderloom.operators.enrich import add_ingestion_timestamp
 from orderloom.plans.corrections import backfill_month, merge_feed, sales_table
 from orderloom.plans.running_tables import CategoryLedger, CustomerLedger
 from orderloom.schemas import RAW_ORDERS
-from orderloom.sources.merging import upsert
+from orderloom.sources import merging
 from tests.comparing import assert_same_rows
 from tests.samples import NAN, feed, order, sales
 
@@ -28,8 +28,8 @@ def dying_while_publishing(monkeypatch):
     """Let the next merge die when it has replaced the touched partitions by a single one of their rows."""
     publish = Table.overwrite_partitions
 
-    def die(table, rows):
-        publish(table, rows.dropDuplicates(list(table.partition_by)))
+    def die(table, rows, **options):
+        publish(table, rows.dropDuplicates(list(table.partition_by)), **options)
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -89,6 +89,21 @@ def test_the_next_merge_completes_one_that_died_while_publishing(table, correcti
     assert_same_rows(table.read().select("order_id", "month", "action"), MERGED)
 
 
+def test_the_next_merge_completes_one_that_died_between_appending_and_rewriting(table, corrections, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(merging, "replace_partitions", lambda *_: 1 / 0)
+        merge_feed(table, corrections)
+    merge_feed(table, corrections)
+    assert_same_rows(table.read().select("order_id", "month", "action"), MERGED)
+
+
+def test_new_orders_are_added_without_rewriting_their_month(spark, table):
+    june = files_of(table, 6)
+    merge_feed(table, feed(spark, order("new", order_date=JUNE)))
+    assert june < files_of(table, 6)
+    assert table.read().filter("month = 6").count() == 3
+
+
 def test_the_silver_table_of_a_lake_takes_corrections(spark, lake):
     lake.silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"), order("b"))))
     merge_feed(lake.silver, feed(spark, order("a", quantity=5)))
@@ -115,7 +130,7 @@ def test_backfill_takes_orders_into_and_out_of_the_month_only(spark, table):
 
 def test_merging_refuses_partition_folders_named_by_free_text(spark, tmp_path):
     with pytest.raises(ValueError, match="integer columns"):
-        upsert(Table(spark, str(tmp_path), RAW_ORDERS, ("region",)), feed(spark), ["order_id"])
+        merging.upsert(Table(spark, str(tmp_path), RAW_ORDERS, ("region",)), feed(spark), ["order_id"])
 
 
 @pytest.mark.parametrize("slip", [NAN, float("inf"), 1e14])

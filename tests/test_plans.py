@@ -7,8 +7,8 @@ import pytest
 from orderloom.operators.enrich import add_ingestion_timestamp
 from orderloom.plans.silver import silver_rows
 from orderloom.sources.datasets import load
+from tests.running import QUERIES
 from tests.samples import order, sales
-from tests.test_queries import QUERIES
 
 
 @pytest.fixture

@@ -2,12 +2,12 @@
 
 import inspect
 
+import pyarrow as pa
 import pytest
 
-from orderloom.queries import catalogue
 from tests.comparing import assert_matches_sql
+from tests.running import AS_ON_A_CLUSTER, QUERIES, started_together
 
-QUERIES = catalogue()
 # Estimates and models have no one right answer; test_sketches.py and test_models.py cover them.
 WITHOUT_SQL = {
     "approx_distinct_customers",
@@ -23,32 +23,46 @@ WITHOUT_SQL = {
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
-def check(spark, name, data_dir):
+def assert_as_stated(name, result, data_dir):
     statements = vars(inspect.getmodule(QUERIES[name]))
-    result = QUERIES[name](spark, data_dir)
     if unstamped := statements.get(f"{name.upper()}_UNSTAMPED_SQL"):
-        assert result.dtypes[-1] == ("ingestion_timestamp", "timestamp")
-        assert result.filter("ingestion_timestamp IS NULL").isEmpty()
-        assert_matches_sql(result.drop("ingestion_timestamp"), unstamped, data_dir)
+        assert result.column_names[-1] == "ingestion_timestamp"
+        assert pa.types.is_timestamp(result["ingestion_timestamp"].type)
+        assert result["ingestion_timestamp"].null_count == 0
+        assert_matches_sql(result.drop_columns("ingestion_timestamp"), unstamped, data_dir)
     else:
         assert_matches_sql(result, statements[f"{name.upper()}_SQL"], data_dir)
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, small_dir):
+    yield from started_together(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    settings = AS_ON_A_CLUSTER | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
+    yield from started_together(request, spark, awkward_dir, settings)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    yield from started_together(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_matches_sql_on_sample_tables(on_sample_tables, small_dir, name):
+    assert_as_stated(name, on_sample_tables(name), small_dir)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_tables_in_another_time_zone(spark, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    check(spark, name, awkward_dir)
+def test_matches_sql_on_awkward_tables_in_another_time_zone(on_awkward_tables, awkward_dir, name):
+    assert_as_stated(name, on_awkward_tables(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_empty_tables(spark, empty_dir, name):
+def test_copes_with_empty_tables(on_empty_tables, empty_dir, name):
     if name in WITHOUT_SQL:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+        assert on_empty_tables(name).num_rows == 0
     else:
-        check(spark, name, empty_dir)
+        assert_as_stated(name, on_empty_tables(name), empty_dir)

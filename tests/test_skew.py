@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import component_roots
 from orderloom.operators.joins import join_groups
-from orderloom.operators.running import exact_percentiles, running_totals, sliced_running_totals
+from orderloom.operators.running import exact_percentiles, row_numbers, running_totals, sliced_running_totals
 from orderloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, spread_join, with_group_values
 from tests.comparing import assert_same_rows
 from tests.samples import NAN
@@ -69,6 +69,13 @@ def test_running_totals_equal_a_window_without_gathering_hot_groups(skewed):
     assert busiest_task_share(added) < 0.4
 
 
+def test_row_numbers_equal_a_window_without_gathering_the_rows(skewed):
+    in_order = [F.desc("key"), "id"]
+    numbered = row_numbers(skewed, in_order, "place")
+    assert_same_rows(numbered, skewed.withColumn("place", F.row_number().over(Window.orderBy(*in_order))))
+    assert busiest_task_share(numbered) < 0.25
+
+
 def test_nan_reaches_later_running_totals_only(spark):
     amounts = [1.0] * 40 + [NAN] + [1.0] * 40
     rows = spark.createDataFrame(list(enumerate(amounts)), "place int, amount double")

@@ -11,7 +11,7 @@ from orderloom.schemas import ACCOUNTING_ORDERS, MONTH_COLUMNS, RAW_ORDERS
 from orderloom.sources.archive import is_data_line, restore_csv_files
 from orderloom.sources.csv_files import parse_csv_line
 from orderloom.sources.datasets import load
-from orderloom.sources.json_files import bind_fields, describe_fields, json_objects
+from orderloom.sources.json_files import bind_fields, describe_fields
 from tests.comparing import assert_same_rows
 from tests.samples import HEADER, NAN, order, sales, write_file
 
@@ -49,7 +49,8 @@ def test_csv_under_a_schema_with_dates_and_decimals(spark, tmp_path):
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_restored_files_read_like_their_lines(spark, awkward_dir, tmp_path, partitions):
+def test_restored_files_read_like_their_lines(spark, configure, awkward_dir, tmp_path, partitions):
+    configure({"spark.sql.files.maxRecordsPerFile": "7"})
     lines = load(spark, awkward_dir, "order_csv_lines")
     restore_csv_files(lines.repartition(partitions, "line_no"), str(tmp_path))
     parsed = lines.filter(is_data_line()).select(parse_csv_line(F.col("line_text")).alias("row")).select("row.*")
@@ -67,30 +68,33 @@ def test_json_lines(spark, tmp_path):
     assert_same_rows(read_json(spark, path, RAW_ORDERS, multi_line=False).select("quantity"), [(1,), (2,)])
 
 
-def objects_in(spark, *bodies):
-    return json_objects(spark.createDataFrame([(body,) for body in bodies], "body string"))
+def json_files(spark, *bodies):
+    return spark.createDataFrame([(body,) for body in bodies], "body string")
 
 
 def test_a_broken_json_file_gives_no_rows_at_all(spark):
-    broken = ['[{"a": 1}, {"a"', '{"a": 1} x', '{"a": 1}, {"a": 2}', '[{"a": 1}]]', '[{"a": 1}, 2]', "{'a': 1}", "7", " "]
-    assert objects_in(spark, *broken).count() == 0
+    cut_or_overlong = ['[{"a": 1}, {"a"', '{"a": 1} x', '{"a": 1}, {"a": 2}', '[{"a": 1}]]']
+    not_objects = ['[{"a": 1}, 2]', '[{"a": 1}, null]', '[{"a": 1}, [{"a": 2}]]', "{'a': 1}", "7", " "]
+    files = json_files(spark, *cut_or_overlong, *not_objects)
+    assert bind_fields(files).count() == describe_fields(files).count() == 0
 
 
 def test_json_values_of_the_wrong_kind_become_null(spark):
-    objects = objects_in(
+    files = json_files(
         spark,
-        '﻿ {"order_id": 7, "quantity": "2", "unit_price": 3, "discount": "0.1"}',
+        '\ufeff {"order_id": 7, "quantity": "2", "unit_price": 3, "discount": "0.1"}',
         '[{"order_id": "\\u00e9", "quantity": 2.5, "unit_price": 1e2, "discount": true}]',
         '{"order_id": "first", "order_id": "", "Quantity": 1, "unit_price": null}',
+        '{"order_id": "nested", "quantity": [1], "unit_price": {"eur": 1}, "discount": "NaN"}',
     )
-    expected = [("7", None, 3.0, None), ("é", None, 100.0, None), ("", None, None, None)]
-    assert_same_rows(bind_fields(objects).select("order_id", "quantity", "unit_price", "discount"), expected)
+    expected = [("7", None, 3.0, None), ("é", None, 100.0, None), ("", None, None, None), ("nested", None, None, None)]
+    assert_same_rows(bind_fields(files).select("order_id", "quantity", "unit_price", "discount"), expected)
 
 
 def test_json_fields_are_typed_by_how_they_are_written(spark):
-    objects = objects_in(spark, '[{"big": 99999999999999999999, "whole": 1.0, "twice": "x", "twice": []}, {}]')
+    files = json_files(spark, '[{"big": 99999999999999999999, "whole": 1.0, "twice": "x", "twice": []}, {}]')
     expected = [("big", "bigint", 1, 2), ("whole", "double", 1, 2), ("twice", "array", 1, 2)]
-    assert_same_rows(describe_fields(objects), expected)
+    assert_same_rows(describe_fields(files), expected)
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "orc"])

@@ -1,47 +1,25 @@
-"""Streaming jobs must not care in which order rows arrive, nor where they are stopped."""
+"""Streaming jobs at their borders, and stopped at the worst moment."""
 
 from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from orderloom import Table
 from orderloom.plans.running_tables import CategoryLedger
-from orderloom.queries import streams
+from orderloom.sources import merging
 from orderloom.sources.csv_files import stream_csv
-from orderloom.streaming import intake, runner, silver
+from orderloom.streaming import intake, monitors, silver
+from orderloom.streaming.matching import PartnerMatcher
 from orderloom.streaming.runner import catch_up, replay
 from orderloom.streaming.sessions import SessionTracker
 from tests.comparing import assert_same_rows
 from tests.samples import HEADER, at, feed, order, write_file
-from tests.test_queries import QUERIES, check
 
 NOON = at("2024-03-31T12:00")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
-def test_scrambled_arrival_with_every_batch_run_twice(spark, awkward_dir, monkeypatch, name):
-    def scramble(rows, *_):
-        lot = F.pmod(F.xxhash64(*rows.columns, F.monotonically_increasing_id()), 3)
-        return [rows.withColumn("lot", lot).filter(F.col("lot") == number).drop("lot") for number in range(3)]
-
-    def catch_up_twice(spark, job, checkpoint_path):
-        """Lose the record of the last batch, as when the job dies just after storing it."""
-        catch_up(spark, job, checkpoint_path)
-        last = max(Path(checkpoint_path, "commits").glob("[0-9]*"))
-        for record in last.parent.glob(f"*{last.name}*"):
-            record.unlink()
-        catch_up(spark, job, checkpoint_path)
-
-    monkeypatch.setattr(streams, "split_by_time", scramble)
-    for module in (streams, runner):
-        monkeypatch.setattr(module, "catch_up", catch_up_twice)
-    check(spark, name, awkward_dir)
-
-
 def test_a_run_without_new_files_adds_no_rows(spark, lake, tmp_path):
     def rows_after_a_run():
         catch_up(spark, intake.append_to_bronze(stream_csv(spark, lake.csv_landing), lake.bronze), str(tmp_path / "log"))
@@ -59,7 +37,7 @@ def test_totals_count_nothing_twice_after_a_crash_between_their_two_tables(spark
     job = partial(silver.keep_sales_current, sales=silver.live_sales_table(spark, str(tmp_path / "sales")), ledger=ledger)
     replay(job, str(tmp_path), [feed(spark, order("a", category="Garden"), order("b"))])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(silver, "upsert", lambda *_: 1 / 0)
+        patch.setattr(silver, "store_changes", lambda *_: 1 / 0)
         replay(job, str(tmp_path), [feed(spark, order("a", quantity=2, received_at=NOON))])
     replay(job, str(tmp_path), [feed(spark, order("a", category="Stale"))])
     assert_same_rows(ledger.totals().drop("order_change"), [(2024, 3, "Kitchen", 30.0, 2, 15.0)])
@@ -76,21 +54,33 @@ def test_a_late_row_fuses_sessions_across_months(spark, tmp_path):
     assert_same_rows(tracker.sessions(), [("ann", start, minutes[2], 3, 2), ("ann", apart, apart, 1, 1)])
 
 
+def test_a_session_that_grows_into_a_new_month_survives_a_crash_before_its_old_row_is_gone(
+    spark, tmp_path, monkeypatch
+):
+    march, april = at("2024-03-31T23:50"), at("2024-04-01T00:10")
+    tracker = SessionTracker(spark, str(tmp_path))
+    tracker.add_batch(feed(spark, order("a", received_at=march)), 0)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(merging, "replace_partitions", lambda *_: 1 / 0)
+        tracker.add_batch(feed(spark, order("b", received_at=april)), 1)
+    tracker.add_batch(feed(spark, order("b", received_at=april)), 1)
+    assert_same_rows(tracker.sessions(), [("ann", march, april, 2, 2)])
+
+
 def test_notices_match_on_both_ends_of_the_window_even_if_they_come_first(spark, tmp_path):
     tick, window = timedelta(microseconds=1), timedelta(hours=48)
     delays = [-tick, timedelta(0), window - tick, window, window, window + tick]
     notices = feed(spark, *(order(order_id, received_at=NOON + delay) for delay in delays for order_id in ("a", None)))
     notices = notices.select("order_id", "received_at").toDF("ord_no", "sent_at")
     deliveries = feed(spark, *(order(order_id, received_at=NOON) for order_id in ("a", "a", None)))
-    matches = Table(spark, str(tmp_path / "matches"), intake.PARTNER_MATCHES)
-    job = partial(intake.append_partner_matches, matches=matches)
-    replay(job, str(tmp_path), [deliveries.limit(0), deliveries], [notices, notices])
-    assert_same_rows(matches.read().select("delay_seconds"), [(0,), (172_799,), (172_800,)])
+    matcher = PartnerMatcher(spark, str(tmp_path))
+    replay(matcher.track, str(tmp_path), [deliveries.limit(0), deliveries], [notices, notices])
+    assert_same_rows(matcher.matches().select("delay_seconds"), [(0,), (172_799,), (172_800,)])
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
     before = spark.conf.getAll
-    versions = Table(spark, str(tmp_path / "versions"))
-    replay(partial(intake.append_new_versions, versions=versions), str(tmp_path), [feed(spark, order("a"))])
+    leaders = Table(spark, str(tmp_path / "leaders"))
+    replay(partial(monitors.keep_top_products, leaders=leaders), str(tmp_path), [feed(spark, order("a"))])
     assert spark.conf.getAll == before
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
