@@ -67,6 +67,40 @@ def monthly_growth(category_totals: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Explain the change in each category's revenue from one year to the next. The five parts add up to it.
+
+    A product sold in only one of the two years counts as new or lost. For the others, last year's units,
+    mean price and mean discount are replaced by this year's in that order, and each step is one effect.
+    """
+    totals = [F.sum(name).alias(name) for name in ("quantity", "gross_revenue", "net_revenue")]
+    years = dated(sales).groupBy("category", "product_id", "year").agg(F.struct(*totals).alias("now"))
+    year_before = years.select("category", "product_id", (F.col("year") + 1).alias("year"), F.col("now").alias("then"))
+    # A struct as key matches a null category with itself.
+    key = F.struct("category", "product_id", "year").alias("key")
+    products = years.select(key, "now").join(year_before.select(key, "then"), "key", "full")
+
+    now, then = F.col("now"), F.col("then")
+    old, new = then["net_revenue"], now["net_revenue"]
+    at_new_volume = F.coalesce(old * F.try_divide(now["quantity"], then["quantity"]), old)
+    at_new_price = F.coalesce(old * ratio(now["gross_revenue"], then["gross_revenue"]), at_new_volume)
+    stays = now.isNotNull() & then.isNotNull()
+    parts = {
+        "previous_net": old,
+        "volume_effect": F.when(stays, at_new_volume - old),
+        "price_effect": F.when(stays, at_new_price - at_new_volume),
+        "discount_effect": F.when(stays, new - at_new_price),
+        "new_products": F.when(then.isNull(), new),
+        "lost_products": F.when(now.isNull(), -old),
+        "net_revenue": new,
+    }
+    bridge = products.groupBy("key.category", "key.year").agg(
+        ((F.count(now) > 0) & (F.count(then) > 0)).alias("has_both_years"),
+        *(F.coalesce(F.sum(part), F.lit(0.0)).alias(name) for name, part in parts.items()),
+    )
+    return bridge.filter("has_both_years").drop("has_both_years")
+
+
 def daily_region_revenue(sales: DataFrame) -> DataFrame:
     """Return ``net_revenue`` per ``region`` and ``sales_day`` that has orders."""
     days = dated(sales).groupBy("region", F.col("order_date").alias("sales_day"))

@@ -6,13 +6,16 @@ from collections.abc import Sequence
 
 from orderloom.plans.analysis import analyse
 from orderloom.plans.bronze import ingest_csv, ingest_json
+from orderloom.plans.corrections import merge_feed
 from orderloom.plans.lake import Lake
+from orderloom.plans.maintenance import compact
 from orderloom.plans.medallion import STAGES, run_medallion
-from orderloom.plans.silver import transform
+from orderloom.plans.silver import store_totals, transform
 from orderloom.queries import catalogue
+from orderloom.schemas import ORDER_FEED
 from orderloom.session import build_session
 from orderloom.settings import Settings
-from orderloom.sources.tables import write_table
+from orderloom.sources.tables import read_table, write_table
 
 _LOADERS = {"csv": ingest_csv, "json": ingest_json}
 
@@ -24,8 +27,10 @@ def _open_lake(arguments: argparse.Namespace) -> Lake:
         settings = Settings.under(arguments.root)
     else:
         raise SystemExit("say where the layers are with --root or --settings")
-    conf = {"spark.sql.shuffle.partitions": settings.shuffle_partitions} if settings.shuffle_partitions else {}
-    return Lake(build_session(settings.app_name, conf), settings)
+    spark = build_session(settings.app_name)
+    if settings.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", settings.shuffle_partitions)
+    return Lake(spark, settings)
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -36,6 +41,12 @@ def _run(arguments: argparse.Namespace) -> None:
     run_medallion(_open_lake(arguments), arguments.run_id, arguments.until, _LOADERS[arguments.source])
 
 
+def _merge(arguments: argparse.Namespace) -> None:
+    lake = _open_lake(arguments)
+    merge_feed(lake.silver, read_table(lake.spark, arguments.feed, schema=ORDER_FEED))
+    store_totals(lake)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = catalogue()[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:
@@ -74,6 +85,13 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
     command.set_defaults(action=_run)
 
+    command = commands.add_parser("merge", parents=[lake], help="apply new and corrected orders to silver")
+    command.add_argument("feed", help="Parquet table of the ten order columns and received_at")
+    command.set_defaults(action=_merge)
+
+    command = commands.add_parser("compact", parents=[lake], help="merge the small files of silver")
+    command.set_defaults(action=lambda arguments: compact(_open_lake(arguments).silver))
+
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=catalogue(), metavar="name")
     command.add_argument("data_dir", help="folder of the input tables")

@@ -29,6 +29,11 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(time_slot(instant, SECONDS_PER_DAY).cast("int"))
 
 
+def utc_month(instant: Column) -> Column:
+    """Return the first day of the UTC calendar month of ``instant``."""
+    return F.trunc(utc_day(instant), "month")
+
+
 def month_number(day: Column) -> Column:
     """Return a number that rises by one from each calendar month to the next."""
     return F.year(day) * 12 + F.month(day) - 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import finite
 from orderloom.operators.running import row_numbers
-from orderloom.operators.skew import HotKeys, spread_join
+from orderloom.operators.skew import lookup_join
 from orderloom.workspace import checkpoint
 
 # The peers against which each number is judged; where there are two, the greater surprise counts.
@@ -68,8 +68,7 @@ def score_anomalies(orders: DataFrame) -> DataFrame:
         {"home_orders": F.max("area_orders").over(customer)} | {name: F.sum(name).over(customer) for name in customer_sums}
     )
     products = _aggregate(measured, ["product_id"], _moments("product"))
-    compared = spread_join(measured, products, HotKeys.find(measured, ["product_id"]))
-    compared = spread_join(compared, customers, HotKeys.find(measured, customer_area))
+    compared = lookup_join(lookup_join(measured, customers, customer_area), products, ["product_id"])
 
     scores = {
         f"{aspect}_score": F.coalesce(

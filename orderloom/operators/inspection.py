@@ -31,7 +31,9 @@ class FrameInfo:
 class RowMeter:
     """Counts rows, and takes any further ``measures`` of them, while a job passes over them anyway.
 
-    Build the job on :attr:`rows`, run it, and only then ask for the figures.
+    Build the job on :attr:`rows`, run it, and only then ask for the figures. They are exact if no shuffle
+    follows the meter. Ahead of one, work that is redone for a lost executor counts again, so such
+    figures are for logs only.
     """
 
     def __init__(self, rows: DataFrame, **measures: Column) -> None:

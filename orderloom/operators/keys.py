@@ -9,14 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from orderloom.functions.columns import named
 
 # What deduplication and joins of :func:`keyed` orders go by. Steps that share it share one shuffle.
 ORDER_KEY = ("order_hash", "order_id")
 
-# Session setting: the most bytes of keys that may be sent to every executor to spare a shuffle.
+# Session setting: the most bytes that may be sent to every executor to spare a shuffle.
 BROADCAST_BYTES_SETTING = "spark.orderloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_ENTRY = 32
+_BYTES_PER_ROW = 24
+_BYTES_PER_FIELD = 8
 
 
 def keyed(orders: DataFrame) -> DataFrame:
@@ -31,14 +35,15 @@ def group_window(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
-def key_bytes(keys: Sequence[str]) -> Column:
-    """Return the aggregate room that the ``keys`` of all rows would take in a broadcast."""
-    size = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
+def broadcast_bytes(rows: DataFrame) -> Column:
+    """Return the aggregate that measures how much room ``rows`` would take in a broadcast."""
+    texts = (named(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, NumericType))
+    size = F.octet_length(F.concat_ws("", *texts)) + (_BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns))
     return F.coalesce(F.sum(size), F.lit(0))
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Return whether keys of that many :func:`key_bytes` may be broadcast."""
+    """Return whether rows of that many :func:`broadcast_bytes` may be broadcast."""
     return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
@@ -50,7 +55,7 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     enough, they are broadcast too and only true matches are left.
     """
     ids = delivery.select("order_id")
-    least, greatest, size = ids.agg(F.min("order_id"), F.max("order_id"), key_bytes(["order_id"])).first()
+    least, greatest, size = ids.agg(F.min("order_id"), F.max("order_id"), broadcast_bytes(ids)).first()
     in_range = stored.filter(F.col("order_id").between(least, greatest))
     if fits_broadcast(stored.sparkSession, size):
         return in_range.join(F.broadcast(ids), "order_id", "left_semi")

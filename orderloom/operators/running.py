@@ -1,4 +1,4 @@
-"""Running totals and exact percentiles for groups of any size.
+"""Running totals, row numbers, neighbours and exact percentiles for groups of any size.
 
 A plain window sorts a whole group in one task. Here the sorted rows are cut into slices of even size,
 each slice is summed on its own, and only the slice totals are carried from one to the next.
@@ -83,6 +83,25 @@ def running_totals(
     return ordinary.unionByName(heavy.select(*ordinary.columns))
 
 
+def with_neighbour(
+    rows: DataFrame, hot: HotKeys, order_by: Sequence[Column | str], offset: int, **values: Column
+) -> DataFrame:
+    """Add the ``values`` of the row ``offset`` places further on in the group, or nulls if there is none.
+
+    Groups go by the key columns of ``hot``. The rows of hot groups are numbered and joined on their
+    numbers, which are all different.
+    """
+    in_order = group_window(hot.columns).orderBy(*order_by)
+    shifted = {name: F.lead(value, offset).over(in_order) for name, value in values.items()}
+    if not hot:
+        return rows.withColumns(shifted)
+    heavy = row_numbers(rows.filter(hot.matches()), [*hot.columns, *order_by], "_number")
+    neighbours = heavy.withColumns(values | {"_number": F.col("_number") - offset})
+    place = [*hot.columns, "_number"]
+    joined = join_groups(heavy, neighbours.select(*place, *values), place, "left").drop("_number")
+    return rows.filter(~hot.matches()).withColumns(shifted).unionByName(joined)
+
+
 def exact_percentiles(rows: DataFrame, group_by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """Return per group its ``row_count`` n and, as ``p<percent>``, the value at place ceil(percent*n/100).
 

@@ -10,8 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.inspection import RowMeter
 from orderloom.operators.joins import join_groups
-from orderloom.operators.keys import group_window
+from orderloom.operators.keys import broadcast_bytes, fits_broadcast, group_window
+from orderloom.workspace import checkpoint
 
 # Session setting: the number of rows below which a key is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
@@ -82,6 +84,19 @@ def spread_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return join_groups(salted, copied, [*hot.columns, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join as :func:`spread_join` does, but leave ``rows`` where they are if ``lookup`` turns out small.
+
+    Spark cannot foresee the size of a computed table, and would start shuffling ``rows`` before it
+    knows. So ``lookup`` is computed and measured first.
+    """
+    meter = RowMeter(lookup, size=broadcast_bytes(lookup))
+    lookup = checkpoint(meter.rows)
+    if fits_broadcast(rows.sparkSession, meter.measured["size"]):
+        return join_groups(rows, F.broadcast(lookup), keys, how)
+    return spread_join(rows, lookup, HotKeys.find(rows, keys), how)
+
+
 def with_group_values(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
     """Add to every row the ``aggregates`` of its group, grouping by the key columns of ``hot``.
 

@@ -9,8 +9,8 @@ from orderloom.operators.enrich import add_ingestion_timestamp
 from orderloom.operators.inspection import FrameInfo, RowMeter
 from orderloom.plans.lake import Lake
 from orderloom.schemas import REQUIRED_COLUMNS
-from orderloom.sources.archive import is_data_line
-from orderloom.sources.csv_files import parse_csv_line, read_csv
+from orderloom.sources.archive import parsed_lines
+from orderloom.sources.csv_files import read_csv
 from orderloom.sources.json_files import bind_fields, read_json_files
 from orderloom.sources.tables import Table
 from orderloom.workspace import checkpoint, run_together
@@ -44,8 +44,7 @@ def ingest_with_quarantine(lake: Lake, lines: DataFrame) -> None:
     sender can fix it. Lines are parsed once, and each ends up in exactly one of the two tables.
     """
     rejected = ~all_filled(REQUIRED_COLUMNS)
-    fields = F.inline(F.array(parse_csv_line(F.col("line_text"))))
-    parsed = lines.filter(is_data_line()).select("file_id", "line_no", "line_text", fields)
+    parsed = parsed_lines(lines.select("file_id", "line_no", "line_text"))
     judged = checkpoint(parsed.withColumn("line_text", F.when(rejected, F.col("line_text"))))
     null_columns = names_where({name: F.col(name).isNull() for name in REQUIRED_COLUMNS})
     run_together(

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.running import running_totals
-from orderloom.operators.skew import HotKeys, spread_join, with_group_values
+from orderloom.operators.skew import HotKeys, lookup_join, with_group_values
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.archive import is_data_line
+from orderloom.sources.csv_files import header_names
 from orderloom.workspace import checkpoint
 
 _FINGERPRINT = ("lines", "digest_a", "digest_b")
@@ -15,7 +16,7 @@ _HEADER_STATUSES = ("bad", "reordered", "ok")
 
 def _header_grade() -> Column:
     """Return a line's place in ``_HEADER_STATUSES``; only line 1 can be better than bad."""
-    names = F.transform(F.split(F.lower("line_text"), ","), lambda name: F.trim(name))
+    names = header_names(F.col("line_text"))
     grade = F.when(names == F.lit(list(ORDER_COLUMNS)), 2).when(F.sort_array(names) == F.lit(sorted(ORDER_COLUMNS)), 1)
     return F.coalesce(F.when(F.col("line_no") == 1, grade), F.lit(0))
 
@@ -46,7 +47,7 @@ def audit_csv_files(lines: DataFrame) -> DataFrame:
     files = checkpoint(_summarise(lines, F.col("line_no")))
     with_gaps = files.filter("has_gaps").select("file_id")
     if not with_gaps.isEmpty():
-        their_lines = spread_join(lines, with_gaps, HotKeys.find(lines, ["file_id"]), "left_semi")
+        their_lines = lookup_join(lines, with_gaps, ["file_id"], "left_semi")
         numbered = running_totals(checkpoint(their_lines.withColumn("line", F.lit(1))), ["file_id"], ["line_no"], ["line"])
         files = checkpoint(files.filter(~F.col("has_gaps")).union(_summarise(numbered, F.col("running_line"))))
     compared = with_group_values(files, HotKeys.find(files, _FINGERPRINT), original=F.min("file_id"))

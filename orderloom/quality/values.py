@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import plain_form
 from orderloom.operators.running import exact_percentiles
-from orderloom.operators.skew import HotKeys, spread_join, with_group_values
+from orderloom.operators.skew import HotKeys, lookup_join, with_group_values
 from orderloom.workspace import checkpoint
 
 
@@ -28,11 +28,8 @@ def label_spellings(orders: DataFrame, fields: Sequence[str] = ("category", "reg
 def price_outliers(orders: DataFrame, factor: float = 4.0) -> DataFrame:
     """Return the orders priced more than ``factor`` times above or below their product's lower median."""
     medians = exact_percentiles(orders, ["product_id"], "unit_price", [50])
-    priced = spread_join(
-        orders.select("order_id", "product_id", "unit_price"),
-        medians.select("product_id", F.col("p50").alias("usual_price")),
-        HotKeys.find(orders, ["product_id"]),
-    )
+    usual_prices = medians.select("product_id", F.col("p50").alias("usual_price"))
+    priced = lookup_join(orders.select("order_id", "product_id", "unit_price"), usual_prices, ["product_id"])
     price, usual = F.col("unit_price"), F.col("usual_price")
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     return priced.withColumn("direction", direction).filter(F.col("direction").isNotNull())

@@ -20,6 +20,8 @@ TOPICS = (
     "medallion",
     "updates",
     "quality",
+    "repairs",
+    "monitoring",
     "revenue",
     "products",
     "customers",

@@ -12,7 +12,17 @@ from pyspark.sql.types import IntegerType, StructType, TimestampType
 
 from orderloom.plans.bronze import ingest_csv, ingest_json, ingest_with_quarantine, load_bronze
 from orderloom.plans.lake import Lake
-from orderloom.queries.sql_parts import COMPLETE, CSV_FIELDS, CSV_ORDERS, ORDER, real_day
+from orderloom.queries.sql_parts import (
+    COMPLETE,
+    CSV_FIELDS,
+    CSV_ORDERS,
+    JSON_ENTRIES,
+    JSON_OBJECTS,
+    JSON_ORDERS,
+    JSON_TYPE,
+    ORDER,
+    real_day,
+)
 from orderloom.schemas import ACCOUNTING_ORDERS, RAW_ORDERS, REQUIRED_COLUMNS, layout
 from orderloom.sources.archive import restore_csv_files, restore_json_files
 from orderloom.sources.csv_files import read_csv
@@ -70,23 +80,7 @@ def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read()
 
 
-_JSON_OBJECTS = """(
-    SELECT unnest(objects) AS o
-    FROM (SELECT CASE json_type(doc) WHEN 'ARRAY' THEN json_extract(doc, '$[*]') ELSE [doc] END AS objects
-          FROM (SELECT try_cast(body AS JSON) AS doc FROM order_json_files WHERE json_valid(body)))
-    WHERE list_bool_and([coalesce(json_type(o) = 'OBJECT', false) FOR o IN objects]))"""
-JSON_INGEST_UNSTAMPED_SQL = f"""
-FROM (SELECT o ->> 'order_id' AS order_id, o ->> 'order_date' AS order_date, o ->> 'customer_id' AS customer_id,
-             o ->> 'product_id' AS product_id, o ->> 'product_name' AS product_name, o ->> 'category' AS category,
-             CASE WHEN json_type(o, 'quantity') IN ('BIGINT', 'UBIGINT')
-                  THEN try_cast(o ->> 'quantity' AS INT) END AS quantity,
-             CASE WHEN json_type(o, 'unit_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                  THEN try_cast(o ->> 'unit_price' AS DOUBLE) END AS unit_price,
-             CASE WHEN json_type(o, 'discount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                  THEN try_cast(o ->> 'discount' AS DOUBLE) END AS discount,
-             o ->> 'region' AS region
-      FROM {_JSON_OBJECTS})
-WHERE {COMPLETE}"""
+JSON_INGEST_UNSTAMPED_SQL = f"SELECT {ORDER} FROM {JSON_ORDERS} WHERE {COMPLETE}"
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +91,9 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JSON_SCHEMA_INFERENCE_SQL = f"""
-WITH objects AS {_JSON_OBJECTS},
-entries AS (SELECT key AS field_name, nullif(replace(type, 'UBIGINT', 'BIGINT'), 'NULL') AS kind
-            FROM objects, json_each(o))
-SELECT field_name,
-       CASE WHEN bool_and(kind = 'BIGINT') THEN 'bigint' WHEN bool_and(kind IN ('BIGINT', 'DOUBLE')) THEN 'double'
-            WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' WHEN bool_and(kind = 'ARRAY') THEN 'array'
-            WHEN bool_and(kind = 'OBJECT') THEN 'struct' ELSE 'string' END AS data_type,
-       count(kind) AS filled_count, (SELECT count(*) FROM objects) AS object_count
-FROM entries GROUP BY field_name"""
+SELECT field_name, {JSON_TYPE} AS data_type, count(kind) AS filled_count,
+       (SELECT count(*) FROM {JSON_OBJECTS}) AS object_count
+FROM {JSON_ENTRIES} GROUP BY field_name"""
 
 
 def bronze_append(

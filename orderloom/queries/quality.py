@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.partner import as_house_feed
+from orderloom.plans.channels import as_house_feed
 from orderloom.quality import feed, files, values
-from orderloom.queries.sql_parts import COMPLETE, ORDER, PARTNER_AS_FEED, POSITIVE, RECEIVED_DAY, real_day
+from orderloom.queries.sql_parts import COMPLETE, ORDER, PARTNER_AS_FEED, POSITIVE, RECEIVED_DAY, real_day, spellings
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.datasets import load
 
@@ -102,15 +102,7 @@ def label_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.label_spellings(load(spark, data_dir, "order_feed"))
 
 
-LABEL_CLEANUP_SQL = r"""
-WITH labels AS (
-    SELECT field, raw_label, count(*) AS row_count,
-           trim(regexp_replace(lower(nfc_normalize(raw_label)), '[ \t\x{a0}]+', ' ', 'g'), ' ') AS plain
-    FROM (UNPIVOT (SELECT category, region FROM order_feed) ON category, region INTO NAME field VALUE raw_label)
-    GROUP BY field, raw_label)
-SELECT field, raw_label,
-       first(raw_label) OVER (PARTITION BY field, plain ORDER BY row_count DESC, raw_label) AS clean_label, row_count
-FROM labels WHERE plain <> ''"""
+LABEL_CLEANUP_SQL = spellings("order_feed")
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,28 @@ FROM months m JOIN months e ON m.category IS NOT DISTINCT FROM e.category AND e.
 GROUP BY m.category, m.year, m.month, m.net"""
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's change in yearly revenue into volume, price, discount, new and lost products."""
+    return revenue.revenue_bridge(booked_sales(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""
+WITH products AS (
+    SELECT category, product_id, year + later AS year,
+           sum(quantity) FILTER (later = 1) AS u0, sum(gross_revenue) FILTER (later = 1) AS g0,
+           sum(net_revenue) FILTER (later = 1) AS n0, sum(quantity) FILTER (later = 0) AS u1,
+           sum(gross_revenue) FILTER (later = 0) AS g1, sum(net_revenue) FILTER (later = 0) AS n1,
+           CASE WHEN u0 = 0 THEN n0 ELSE n0 * u1 / u0 END AS at_volume,
+           CASE WHEN round(g0, 4) = 0 THEN at_volume ELSE n0 * g1 / g0 END AS at_price
+    FROM (SELECT *, unnest([0, 1]) AS later FROM {BOOKED_SALES} WHERE order_date IS NOT NULL)
+    GROUP BY category, product_id, year + later)
+SELECT category, year, sum(n0) AS previous_net, coalesce(sum(at_volume - n0) FILTER (u1 NOT NULL), 0) AS volume_effect,
+       coalesce(sum(at_price - at_volume) FILTER (u1 NOT NULL), 0) AS price_effect,
+       coalesce(sum(n1 - at_price), 0) AS discount_effect, coalesce(sum(n1) FILTER (u0 IS NULL), 0) AS new_products,
+       coalesce(-sum(n0) FILTER (u1 IS NULL), 0) AS lost_products, sum(n1) AS net_revenue
+FROM products GROUP BY ALL HAVING count(u0) > 0 AND count(u1) > 0"""
+
+
 def region_moving_revenue(
     spark: SparkSession, data_dir: str, start: date = date(2021, 1, 1), end: date = date(2023, 12, 31)
 ) -> DataFrame:

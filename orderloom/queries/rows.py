@@ -7,7 +7,7 @@ from orderloom.operators.cleaning import cast_and_clean, rename_columns, valid_o
 from orderloom.operators.dedup import deduplicate, latest_versions
 from orderloom.operators.enrich import add_date_parts, add_revenue_columns, enrich
 from orderloom.operators.inspection import profile
-from orderloom.plans.partner import PARTNER_COLUMNS
+from orderloom.plans.channels import PARTNER_COLUMNS
 from orderloom.queries.sql_parts import (
     BOOKED_SALES,
     COMPLETE,

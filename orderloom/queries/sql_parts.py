@@ -47,14 +47,57 @@ LATEST_VERSIONS = one_per_order(VALID_FEED, LATEST_FIRST)
 PARTNER_AS_FEED = f"(FROM partner_orders AS partner({ORDER}, received_at))"
 
 CSV_FIELDS = r"""(
-    SELECT file_id, line_no, line_text,
+    SELECT file_id, line_no, line_text, received_at,
            [nullif(CASE WHEN field LIKE '"%"' THEN regexp_replace(field[2:-2], '\\(["\\])', '\1', 'g')
                         ELSE field END, '')
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"\\]|\\.)*"|[^,]*),', 1)] AS f
     FROM order_csv_lines WHERE line_no <> 1 AND line_text <> '')"""
-CSV_ORDERS = rf"""(
-    SELECT file_id, line_no, line_text, f[1] AS order_id, f[2] AS order_date, f[3] AS customer_id,
+
+
+def csv_orders(fields: str = CSV_FIELDS) -> str:
+    """Return SQL that reads the order columns, by position, from the list ``f`` of a line's ``fields``."""
+    return rf"""(
+    SELECT file_id, line_no, line_text, received_at, f[1] AS order_id, f[2] AS order_date, f[3] AS customer_id,
            f[4] AS product_id, f[5] AS product_name, f[6] AS category,
            CASE WHEN regexp_full_match(f[7], '[+-]?\d+') THEN try_cast(f[7] AS INT) END AS quantity,
            try_cast(f[8] AS DOUBLE) AS unit_price, try_cast(f[9] AS DOUBLE) AS discount, f[10] AS region
-    FROM {CSV_FIELDS})"""
+    FROM {fields})"""
+
+
+CSV_ORDERS = csv_orders()
+
+JSON_OBJECTS = """(
+    SELECT received_at, unnest(objects) AS o
+    FROM (SELECT received_at, CASE json_type(doc) WHEN 'ARRAY' THEN json_extract(doc, '$[*]') ELSE [doc] END AS objects
+          FROM (SELECT received_at, try_cast(body AS JSON) AS doc FROM order_json_files WHERE json_valid(body)))
+    WHERE list_bool_and([coalesce(json_type(o) = 'OBJECT', false) FOR o IN objects]))"""
+JSON_ORDERS = f"""(
+    SELECT o ->> 'order_id' AS order_id, o ->> 'order_date' AS order_date, o ->> 'customer_id' AS customer_id,
+           o ->> 'product_id' AS product_id, o ->> 'product_name' AS product_name, o ->> 'category' AS category,
+           CASE WHEN json_type(o, 'quantity') IN ('BIGINT', 'UBIGINT')
+                THEN try_cast(o ->> 'quantity' AS INT) END AS quantity,
+           CASE WHEN json_type(o, 'unit_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN try_cast(o ->> 'unit_price' AS DOUBLE) END AS unit_price,
+           CASE WHEN json_type(o, 'discount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                THEN try_cast(o ->> 'discount' AS DOUBLE) END AS discount,
+           o ->> 'region' AS region, received_at
+    FROM {JSON_OBJECTS})"""
+JSON_ENTRIES = f"""(
+    SELECT received_at, key AS field_name, nullif(replace(type, 'UBIGINT', 'BIGINT'), 'NULL') AS kind
+    FROM {JSON_OBJECTS}, json_each(o))"""
+JSON_TYPE = """CASE WHEN bool_and(kind = 'BIGINT') THEN 'bigint'
+    WHEN bool_and(kind IN ('BIGINT', 'DOUBLE')) THEN 'double' WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
+    WHEN bool_and(kind = 'ARRAY') THEN 'array' WHEN bool_and(kind = 'OBJECT') THEN 'struct' ELSE 'string' END"""
+
+
+def spellings(table: str) -> str:
+    """Return SQL for the categories and regions of ``table``, each with the commonest spelling of its kind."""
+    return rf"""
+WITH labels AS (
+    SELECT field, raw_label, count(*) AS row_count,
+           trim(regexp_replace(lower(nfc_normalize(raw_label)), '[ \t\x{{a0}}]+', ' ', 'g'), ' ') AS plain
+    FROM (UNPIVOT (SELECT category, region FROM {table}) ON category, region INTO NAME field VALUE raw_label)
+    GROUP BY field, raw_label)
+SELECT field, raw_label,
+       first(raw_label) OVER (PARTITION BY field, plain ORDER BY row_count DESC, raw_label) AS clean_label, row_count
+FROM labels WHERE plain <> ''"""

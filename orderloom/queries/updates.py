@@ -1,4 +1,4 @@
-"""Changing stored tables: merges, backfills, refreshed totals and a second source."""
+"""Changing stored tables: further channels, merges, backfills, refreshed totals, history and retention."""
 
 from datetime import datetime, timezone
 
@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
+from orderloom.operators.cleaning import valid_orders
+from orderloom.plans import history
+from orderloom.plans.channels import consolidate, valid_partner_orders
 from orderloom.plans.corrections import backfill_month, current_sales, merge_feed, sales_table
-from orderloom.plans.partner import consolidate
+from orderloom.plans.maintenance import anonymise_customers, idle_customers
 from orderloom.plans.running_tables import CategoryLedger, CustomerLedger
 from orderloom.queries.sql_parts import (
     BOOKED_SALES,
+    CSV_ORDERS,
     CUSTOMER_TOTALS,
     DERIVED,
+    JSON_ORDERS,
     LATEST_FIRST,
     LATEST_VERSIONS,
     LEAST_VERSIONS,
@@ -25,15 +30,20 @@ from orderloom.queries.sql_parts import (
     real_day,
 )
 from orderloom.schemas import ORDER_COLUMNS
+from orderloom.sources.archive import parsed_lines
 from orderloom.sources.datasets import booked_sales, load
+from orderloom.sources.json_files import bind_fields
+from orderloom.sources.tables import write_table
 from orderloom.workspace import scratch_path
 
 
 def partner_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one table from the house feed and the partner's notices; the feed wins where both have an order."""
-    feed, partner = load(spark, data_dir, "order_feed"), load(spark, data_dir, "partner_orders")
-    combined = consolidate(feed, partner, scratch_path(spark, "combined"))
-    return combined.read().select(*ORDER_COLUMNS, "net_revenue", "source")
+    channels = {
+        "feed": valid_orders(load(spark, data_dir, "order_feed")),
+        "partner": valid_partner_orders(load(spark, data_dir, "partner_orders")),
+    }
+    return consolidate(channels, scratch_path(spark, "combined")).read().select(*ORDER_COLUMNS, "net_revenue", "source")
 
 
 _VALID_NOTICES = cleaned(PARTNER_AS_FEED, real_day("order_date", r"\d\d\.\d\d\.\d{4}", "%d.%m.%Y"))
@@ -42,6 +52,26 @@ PARTNER_CONSOLIDATION_SQL = f"""
 SELECT {ORDER}, net_revenue, source FROM {one_per_order(_BOTH_SOURCES, "source, " + LATEST_FIRST)}"""
 
 
+def all_channel_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one sales table from the feed, the CSV files, the JSON files and the partner, trusted in that order."""
+    channels = {
+        "feed": valid_orders(load(spark, data_dir, "order_feed")),
+        "csv": valid_orders(parsed_lines(load(spark, data_dir, "order_csv_lines"))),
+        "json": valid_orders(bind_fields(load(spark, data_dir, "order_json_files").select("received_at", "body"))),
+        "partner": valid_partner_orders(load(spark, data_dir, "partner_orders")),
+    }
+    return consolidate(channels, scratch_path(spark, "combined")).read()
+
+
+_CHANNELS = {"feed": VALID_FEED, "csv": cleaned(CSV_ORDERS), "json": cleaned(JSON_ORDERS), "partner": _VALID_NOTICES}
+_ALL_SOURCES = " UNION ALL ".join(
+    f"SELECT {ORDER}, received_at, '{name}' AS source FROM {rows}" for name, rows in _CHANNELS.items()
+)
+ALL_CHANNEL_SILVER_SQL = f"""
+SELECT * EXCLUDE (source), source
+FROM {one_per_order(f"({_ALL_SOURCES})", f"list_position({list(_CHANNELS)}, source), {LATEST_FIRST}")}"""
+
+
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new and corrected orders into a table of the booked ones, noting what happened to each."""
     table = sales_table(spark, scratch_path(spark, "sales"), action=StringType())
@@ -107,3 +137,32 @@ CUSTOMER_SUMMARY_REFRESH_SQL = f"""
 SELECT customer_id, {CUSTOMER_TOTALS}, count(received_at) AS added_orders
 FROM (FROM {BOOKED_SALES} UNION ALL BY NAME FROM {LEAST_VERSIONS} ANTI JOIN booked_orders USING (order_id))
 GROUP BY ALL"""
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every order with the period in which it was current, to look up past states."""
+    versions = history.order_history(load(spark, data_dir, "order_feed"))
+    return write_table(versions, scratch_path(spark, "history")).read()
+
+
+ORDER_HISTORY_SQL = f"""
+WITH arrivals AS (
+    SELECT *, struct_pack({ORDER}) AS version FROM {VALID_FEED}
+    QUALIFY row_number() OVER (PARTITION BY order_id, received_at ORDER BY {ORDER}) = 1)
+SELECT {ORDER}, received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY order_id ORDER BY received_at) AS valid_to
+FROM (FROM arrivals
+      QUALIFY version IS DISTINCT FROM lag(version) OVER (PARTITION BY order_id ORDER BY received_at))"""
+
+
+def idle_customer_anonymisation(spark: SparkSession, data_dir: str, retention_days: int = 730) -> DataFrame:
+    """Store the booked orders, then move those of customers idle for two years to the anonymous account."""
+    table = sales_table(spark, scratch_path(spark, "sales")).overwrite(booked_sales(spark, data_dir))
+    anonymise_customers(table, idle_customers(table.read(), retention_days))
+    return table.read()
+
+
+IDLE_CUSTOMER_ANONYMISATION_SQL = f"""
+SELECT * REPLACE (CASE WHEN max(order_date) OVER () - max(order_date) OVER (PARTITION BY customer_id) > 730
+                       THEN 'AC-WALKIN' ELSE customer_id END AS customer_id)
+FROM {BOOKED_SALES}"""

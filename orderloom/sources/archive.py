@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import place_in_partition
 from orderloom.schemas import ORDER_COLUMNS
+from orderloom.sources.csv_files import parse_csv_line
 from orderloom.sources.json_files import DOCUMENT_SEPARATOR
 
 _ONLY_WHITE_SPACE = r"\A[\x00-\x20]+\z"
@@ -18,6 +19,12 @@ def is_data_line() -> Column:
     return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Return the data lines of archived CSV files, with the order columns read from each added."""
+    # Unpacking with a generator keeps later filters from parsing a line once more per column.
+    return lines.filter(is_data_line()).select("*", F.inline(F.array(parse_csv_line(F.col("line_text")))))
+
+
 def restore_csv_files(lines: DataFrame, folder: str) -> None:
     """Add the data lines of archived CSV files to ``folder``, packed into CSV files of even size.
 

@@ -12,6 +12,7 @@ from orderloom.functions.dates import ISO_DAY
 from orderloom.schemas import RAW_ORDERS
 
 _DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "dateFormat": ISO_DAY}
+_FIELD_AND_COMMA = r'("(?:[^"\\]++|\\.)*+"|[^,]*),'
 
 
 def read_csv(
@@ -24,7 +25,8 @@ def read_csv(
     """Read a CSV file or folder under ``schema``, by default that of raw orders.
 
     Headers are skipped unread, so a file with reordered columns loads shifted. With ``strict_header``
-    such a file fails the job instead. ``options`` go to Spark's reader, for example ``dateFormat``.
+    such a file fails the job instead. ``options`` go to Spark's reader, for example ``dateFormat``,
+    or ``multiLine`` if quoted values may hold line breaks.
     """
     reader = spark.read.options(**_DIALECT | options)
     return reader.csv(path, schema or RAW_ORDERS, header=True, enforceSchema=not strict_header)
@@ -38,3 +40,13 @@ def stream_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 def parse_csv_line(line: Column, schema: StructType = RAW_ORDERS) -> Column:
     """Return one line as a struct, by the rules of :func:`read_csv`."""
     return F.from_csv(line, schema.simpleString(), _DIALECT)
+
+
+def header_names(line: Column) -> Column:
+    """Return the column names in a header line, in lower case and without spaces around them."""
+    return F.transform(F.split(F.lower(line), ","), lambda name: F.trim(name))
+
+
+def raw_fields(line: Column) -> Column:
+    """Return the fields of one line as they are written, quotes and escapes included."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)

@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 
 from orderloom.operators.inspection import RowMeter
 from orderloom.operators.joins import join_groups
-from orderloom.operators.keys import fits_broadcast, key_bytes
+from orderloom.operators.keys import broadcast_bytes, fits_broadcast
 from orderloom.sources.markers import Marker
 from orderloom.sources.tables import FILE_FORMATS, Table, write_table
 from orderloom.workspace import checkpoint
@@ -48,6 +48,8 @@ def _publish_pending(table: Table) -> None:
         for folder in json.loads(emptied):
             write_table(staged.drop(*table.partition_by).limit(0), f"{table.path}/{folder}", fmt=table.fmt)
         pending.write("")
+        # The staged copy has served, and gives its room back.
+        write_table(table.spark.range(0), _staging(table).path)
 
 
 def settled_rows(table: Table) -> DataFrame | None:
@@ -73,8 +75,8 @@ def _without(
     table: Table, stored: DataFrame, outgoing: DataFrame, keys: Sequence[str]
 ) -> tuple[list[str], DataFrame]:
     """Return the partitions that ``outgoing`` names, at most all that the table has, and their other rows."""
-    folders, size = outgoing.agg(F.collect_set(partition_folder(table)), key_bytes(keys)).first()
     leaving = outgoing.select(*keys)
+    folders, size = outgoing.agg(F.collect_set(partition_folder(table)), broadcast_bytes(leaving)).first()
     if fits_broadcast(table.spark, size):
         leaving = F.broadcast(leaving)
     return folders, join_groups(stored.filter(partition_folder(table).isin(folders)), leaving, keys, "left_anti")

@@ -48,7 +48,7 @@ def _within_gap(earlier: Column | str, later: Column | str, gap_seconds: int) ->
     return F.unix_micros(later) - F.unix_micros(earlier) <= gap_seconds * MICROS_PER_SECOND
 
 
-def _utc_month(instant: Column) -> Column:
+def _month_partition(instant: Column) -> Column:
     return month_number(utc_day(instant))
 
 
@@ -128,7 +128,7 @@ class SessionTracker:
 
     def _reached(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         """Return the stored sessions within a gap of their customer's new activity. Older months stay unread."""
-        first_month = _utc_month(F.timestamp_seconds(F.unix_seconds(F.min("first_at")) - self._gap))
+        first_month = _month_partition(F.timestamp_seconds(F.unix_seconds(F.min("first_at")) - self._gap))
         recent = stored.filter(F.col("end_month") >= arrived.agg(first_month).scalar())
         ends_near = _within_gap("session_end", "first_at", self._gap)
         starts_near = _within_gap("last_at", "session_start", self._gap)
@@ -144,4 +144,4 @@ class SessionTracker:
         return theirs.filter(F.col("first_at").between(F.col("since"), F.col("until"))).drop("since", "until")
 
     def _sessions_in(self, activity: DataFrame) -> DataFrame:
-        return sessionize(activity, self._gap).withColumn("end_month", _utc_month(F.col("session_end")))
+        return sessionize(activity, self._gap).withColumn("end_month", _month_partition(F.col("session_end")))

@@ -81,6 +81,7 @@ _IDS = ["", " ", "a", "A", "b", "c", "d", "e", "é", "\uff5e", "\U0001f600"]
 _NAMES = [None, "", "Tin Mug", "tin mug", 'Oak "Plus", 12', "Tin Lamp", "ミロカ 7", "x" * 3000]
 _LABELS = [None, "", " ", "Café Gear", "Cafe\u0301 Gear", "CAFÉ\u00a0GEAR", " café \t gear", "Cafe Gear", "Toys"]
 _BAD_DAYS = [None, "", "2024-02-30", "2024-6-1", "2024-06-01 00:00:00", " 2024-06-01", "2024-06-01\n", "31.02.2024"]
+_BAD_DAYS += ["06/07/2024", "20240601", "2024-12-1"]
 _PRICES = [0.1, 0.2, 0.3, 2.5, 10.0, 10.0, 10.0, 40.0, 40.01, 100.0]
 _DISCOUNTS = [0.0, 0.0, 0.1, 0.25, 0.3, 1.0, 1.7, -0.05]
 
@@ -148,6 +149,7 @@ def _awkward_csv(rng):
         ",,,,,,,,,",
     ]
     swapped = ",".join(ORDER_COLUMNS[::-1])
+    shuffled = "memo, Unit_Price ,product_id,quantity,customer_id,order_date,order_id"
     files = [
         enumerate([HEADER, *lines[10:], *odd], start=1),
         enumerate([" " + HEADER.upper(), *lines[:3]], start=1),
@@ -158,6 +160,7 @@ def _awkward_csv(rng):
         enumerate([swapped, *lines[:3], ""], start=1),
         enumerate(["", *lines[3:10]], start=1),
         enumerate([HEADER + ",order_id"], start=1),
+        enumerate([shuffled, 'x,2.5,"p,1",2,c,2024-06-01,"s\\"1"', "", "x,2.5,p,2,c,2024-06-01"], start=1),
         *([(1, HEADER)] for _ in range(6)),
     ]
     for file_id, numbered in enumerate(files):
@@ -188,7 +191,9 @@ def _awkward_json(rng):
         json.dumps(sound) + "\x1e" + json.dumps(sound),
         *("", "[]", "[{}]", "null", "upstream down"),
     ]
-    return [{"file_id": n, "file_name": "f", "received_at": at("2024-01-01"), "body": body} for n, body in enumerate(bodies)]
+    for file_id, body in enumerate(bodies):
+        received_at = at("2024-01-31T23:30") + timedelta(days=10 * file_id)
+        yield {"file_id": file_id, "file_name": "f", "received_at": received_at, "body": body}
 
 
 def awkward_tables(seed):
@@ -200,5 +205,5 @@ def awkward_tables(seed):
         "booked_orders": _awkward_booked(rng),
         "partner_orders": list(notices),
         "order_csv_lines": list(_awkward_csv(rng)),
-        "order_json_files": _awkward_json(rng),
+        "order_json_files": list(_awkward_json(rng)),
     }

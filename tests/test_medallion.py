@@ -15,7 +15,7 @@ from orderloom.queries.ingestion import BRONZE_INGEST_UNSTAMPED_SQL, bronze_appe
 from orderloom.sources.archive import is_data_line
 from orderloom.sources.datasets import load
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import HEADER, order, write_file
+from tests.samples import HEADER, feed, order, write_file
 
 DELIVERY = [
     HEADER,
@@ -131,6 +131,16 @@ def test_the_three_commands_build_the_lake(lake, tmp_path):
     assert lake.gold("top_customers").read().count() == 2
 
 
+def test_the_merge_command_corrects_silver_and_its_totals(spark, lake, tmp_path):
+    root = ["--root", str(tmp_path / "lake")]
+    main(["run", *root, "--until", "totals"])
+    feed(spark, order("2", region="Hills"), order("6")).write.parquet(str(tmp_path / "feed"))
+    main(["merge", *root, str(tmp_path / "feed")])
+    main(["compact", *root])
+    regions = lake.sales_by_region.read().select("region", "total_net_revenue")
+    assert_same_rows(regions, [("Coast", 27.0), ("Hills", 10.0)])
+
+
 def test_the_query_command_stores_a_result(spark, small_dir, tmp_path):
     main(["query", "top_customers", small_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20

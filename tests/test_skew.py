@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import component_roots
 from orderloom.operators.joins import join_groups
-from orderloom.operators.running import exact_percentiles, row_numbers, running_totals, sliced_running_totals
-from orderloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, spread_join, with_group_values
+from orderloom.operators.keys import BROADCAST_BYTES_SETTING
+from orderloom.operators.running import (
+    exact_percentiles,
+    row_numbers,
+    running_totals,
+    sliced_running_totals,
+    with_neighbour,
+)
+from orderloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup_join, spread_join, with_group_values
 from tests.comparing import assert_same_rows
 from tests.samples import NAN
 
@@ -56,6 +63,25 @@ def test_spread_join_shares_a_hot_key_between_tasks(skewed):
     assert busiest_task_share(spread_join(skewed, lookup, HotKeys.find(skewed, ["key"]))) < 0.25
 
 
+@pytest.mark.parametrize(("room", "is_broadcast"), [("1000", False), ("1000000", True)])
+def test_a_lookup_is_broadcast_only_if_it_fits(skewed, configure, capsys, room, is_broadcast):
+    configure({BROADCAST_BYTES_SETTING: room})
+    lookup = skewed.groupBy("key").count()
+    joined = lookup_join(skewed, lookup, ["key"])
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert_same_rows(joined, join_groups(skewed, lookup, ["key"]))
+    assert busiest_task_share(joined) < 0.25
+
+
+@pytest.mark.parametrize("offset", [-1, 2])
+def test_neighbours_equal_a_window_without_gathering_hot_groups(skewed, offset):
+    added = with_neighbour(skewed, HotKeys.find(skewed, ["key"]), ["id"], offset, other=F.col("id") * 2)
+    window = Window.partitionBy("key").orderBy("id")
+    assert_same_rows(added, skewed.withColumn("other", F.lead(F.col("id") * 2, offset).over(window)))
+    assert busiest_task_share(added) < 0.25
+
+
 def test_group_values_equal_a_window_without_gathering_hot_groups(skewed):
     added = with_group_values(skewed, HotKeys.find(skewed, ["key"]), total=F.sum("id"))
     assert_same_rows(added, skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key"))))

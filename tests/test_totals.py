@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import orderloom
+from orderloom.analytics.revenue import revenue_bridge
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import NAN, order, sales
 
@@ -78,3 +79,15 @@ def test_products_tie_despite_summation_noise_and_null_totals_rank_last(spark, t
 def test_tied_customers_are_cut_by_id(spark):
     summary = orderloom.customer_summary(sales(spark, *(order(name, customer_id=name) for name in "baCc")))
     assert rows_of(orderloom.top_customers(summary, 3).select("customer_id", "position")) == [("C", 1), ("a", 2), ("b", 3)]
+
+
+def test_each_cause_of_a_change_in_revenue_lands_in_its_own_part_of_the_bridge(spark):
+    before = [order("o", order_date="2023-05-01", product_id=product) for product in ("more", "dearer", "sale", "gone")]
+    after = [
+        order("o", product_id="more", quantity=3),
+        order("o", product_id="dearer", unit_price=17.0),
+        order("o", product_id="sale", discount=0.25),
+        order("o", product_id="fresh", unit_price=4.0),
+    ]
+    expected = [("Kitchen", 2024, 40.0, 20.0, 7.0, -2.5, 4.0, -10.0, 58.5)]
+    assert_same_rows(revenue_bridge(sales(spark, *before, *after)), expected)
