@@ -55,6 +55,12 @@ class Baskets:
         """Return whether a line belongs to a wide basket."""
         return F.col("width") > self.wide_above
 
+    def ordinary_pairs(self) -> DataFrame:
+        """Return each line of a basket that is not wide, once for every other product in it as ``partner``."""
+        lines = self.lines.filter(F.col("width").between(2, self.wide_above))
+        partners = lines.select(*BASKET, F.col("item").alias("partner"))
+        return lines.join(partners, BASKET).filter(F.col("item") != F.col("partner"))
+
     def widest(self, lines: DataFrame, per: list[str], n: int) -> DataFrame:
         """Return for each value of ``per`` its lines in the ``n`` widest of its wide baskets."""
         return first_rows(lines.filter(self.is_wide()), per, [F.desc("width"), *BASKET], n)

@@ -37,9 +37,8 @@ def _neighbour_counts(baskets: Baskets, lines: DataFrame) -> DataFrame:
 def influence_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Return each linked product's number of neighbours and its score; the scores add up to 1."""
     lines = baskets.lines.filter(F.col("width") > 1)
-    ordinary, wide = lines.filter(~baskets.is_wide()), lines.filter(baskets.is_wide())
-    met = baskets.meet(ordinary, ordinary).filter(F.col("item") != F.col("partner"))
-    counted_links = RowMeter(met.groupBy("item", "partner").agg(F.count(F.lit(1)).alias("weight")))
+    wide = lines.filter(baskets.is_wide())
+    counted_links = RowMeter(baskets.ordinary_pairs().groupBy("item", "partner").agg(F.count(F.lit(1)).alias("weight")))
     links = checkpoint(counted_links.rows)
     hubs = HotKeys.find(links, ["partner"], counted_links.count())
     if baskets.has_wide:
@@ -52,19 +51,18 @@ def influence_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85
     scores = checkpoint(products.rows)
     even_share = 1 / max(products.count(), 1)
     scores = scores.withColumn("score", F.lit(even_share))
+
+    rate = (F.col("score") / F.col("weight")).alias("rate")
+    inflow = (F.col("weight") * F.col("rate")).alias("inflow")
+    score = ((1 - damping) * even_share + damping * F.sum("inflow")).alias("score")
     for step in range(1, iterations + 1):
-        rates = scores.select("item", (F.col("score") / F.col("weight")).alias("rate"))
-        inflows = spread_join(links, rates.toDF("partner", "rate"), hubs).select(
-            "item", "weight", (F.col("weight") * F.col("rate")).alias("inflow")
-        )
+        rates = scores.select("item", rate)
+        inflows = spread_join(links, rates.toDF("partner", "rate"), hubs).select("item", "weight", inflow)
         if baskets.has_wide:
             relayed = with_group_values(spread_join(wide, rates, hot_items), hot_baskets, gathered=F.sum("rate"))
             inflows = inflows.union(relayed.select("item", F.col("width") - 1, F.col("gathered") - F.col("rate")))
         # Links are symmetric, so the weights that lead in add up to those that lead out.
-        scores = inflows.groupBy("item").agg(
-            F.sum("weight").alias("weight"),
-            ((1 - damping) * even_share + damping * F.sum("inflow")).alias("score"),
-        )
+        scores = inflows.groupBy("item").agg(F.sum("weight").alias("weight"), score)
         # Relaying reads the scores several times, which would multiply the plan at every step.
         if baskets.has_wide or step % _ITERATIONS_PER_PLAN == 0:
             scores = checkpoint(scores)

@@ -4,44 +4,64 @@ Only products that a rule leads to are scored, so the work grows with purchases
 times products.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.analytics.baskets import Baskets, product_pairs
+from orderloom.analytics.baskets import BASKET, Baskets
+from orderloom.operators.keys import group_window
 from orderloom.operators.running import row_numbers, running_totals
-from orderloom.operators.skew import HotKeys, spread_join
+from orderloom.operators.skew import HotKeys, lookup_join, spread_join
 from orderloom.workspace import checkpoint
 
 # Added to a product's basket count, so that two coincidences of a rare product make no strong rule.
 _CAUTION = 5
+_MIN_BASKETS = 2
+
+
+def _votes(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item", "partner").agg(
+        F.sum(1 / (F.col("width") - 1)).alias("votes"), F.count(F.lit(1)).alias("shared")
+    )
 
 
 def companion_rules(baskets: Baskets, min_confidence: float = 0.02) -> DataFrame:
-    """Return how often a basket with ``item`` also holds ``companion``, where that is often enough to matter."""
-    rules = (
-        F.struct(
-            F.col(f"product_{given}").alias("item"),
-            F.col(f"product_{then}").alias("companion"),
-            (F.col("pair_baskets") / (F.col(f"baskets_{given}") + _CAUTION)).alias("confidence"),
+    """Return the ``partner`` products that get at least ``min_confidence`` of the votes of an ``item``.
+
+    Each basket of an item has one vote, shared evenly by its other products. So an item has at most
+    1 / ``min_confidence`` rules, and wide baskets alone can never make one. They are therefore not
+    paired up, only probed for the pairs that ordinary baskets bring within reach.
+    """
+    most_from_wide = 1 / baskets.wide_above
+    if min_confidence <= most_from_wide:
+        raise ValueError(f"min_confidence must be above {most_from_wide}")
+    voters = baskets.lines.groupBy("item").agg((F.count(F.lit(1)) + _CAUTION).alias("voters"))
+    rules = lookup_join(_votes(baskets.ordinary_pairs()), voters, ["item"])
+    confidence = F.col("votes") / F.col("voters")
+    if baskets.has_wide:
+        wide = baskets.lines.filter(baskets.is_wide())
+        rules = checkpoint(rules.filter(confidence >= min_confidence - most_from_wide))
+        probes = spread_join(wide, rules.select("item", "partner"), HotKeys.find(wide, ["item"]))
+        found = probes.join(wide.withColumnRenamed("item", "partner"), [*BASKET, "partner"], "left_semi")
+        rules = rules.unionByName(_votes(found), allowMissingColumns=True).groupBy("item", "partner").agg(
+            F.sum("votes").alias("votes"), F.sum("shared").alias("shared"), F.max("voters").alias("voters")
         )
-        for given, then in ("ab", "ba")
-    )
-    return product_pairs(baskets).select(F.inline(F.array(*rules))).filter(F.col("confidence") >= min_confidence)
+    strong = rules.filter((confidence >= min_confidence) & (F.col("shared") >= _MIN_BASKETS))
+    return strong.select("item", "partner", confidence.alias("confidence"))
 
 
-def _unowned_best_sellers(owned: DataFrame, hot_items: HotKeys, count: int) -> DataFrame:
+def _unowned_best_sellers(owned: DataFrame, count: int) -> DataFrame:
     """Return for each customer the ``count`` products with most buyers that they lack, with each one's ``place``.
 
     A customer's j-th missing product stands at place j, moved down by every product of theirs that has
     fewer than j missing ones above it. So the list is never walked, however much a customer owns.
     """
     chart = row_numbers(owned.groupBy("item").count(), [F.desc("count"), "item"], "place").drop("count")
-    placed = checkpoint(spread_join(owned, chart, hot_items).select("customer_id", "place", F.lit(1).alias("owned")))
+    placed = lookup_join(owned, chart, ["item"]).select("customer_id", "place", F.lit(1).alias("owned"))
     missing_above = F.col("place") - F.col("running_owned")
     free_places = F.array(*(j + F.count_if(missing_above < j) for j in range(1, count + 1)))
     customers = running_totals(placed, ["customer_id"], ["place"], ["owned"]).groupBy("customer_id")
-    wanted = checkpoint(customers.agg(free_places.alias("places"))).select("customer_id", F.explode("places").alias("place"))
-    return spread_join(wanted, chart, HotKeys.find(wanted, ["place"]))
+    wanted = checkpoint(customers.agg(free_places.alias("places")))
+    return lookup_join(wanted.select("customer_id", F.explode("places").alias("place")), chart, ["place"])
 
 
 def recommend_products(history: DataFrame, count: int = 10) -> DataFrame:
@@ -51,18 +71,17 @@ def recommend_products(history: DataFrame, count: int = 10) -> DataFrame:
     """
     baskets = Baskets.of(history)
     owned = checkpoint(baskets.lines.select("customer_id", "item").distinct())
-    hot_items = HotKeys.find(owned, ["item"], baskets.line_count)
-    suggested = spread_join(owned, companion_rules(baskets), hot_items).select(
-        "customer_id", F.col("companion").alias("item"), "confidence"
+    suggested = lookup_join(owned, companion_rules(baskets), ["item"]).select(
+        "customer_id", F.col("partner").alias("item"), "confidence"
     )
     candidates = (
-        suggested.unionByName(_unowned_best_sellers(owned, hot_items, count), allowMissingColumns=True)
+        suggested.unionByName(_unowned_best_sellers(owned, count), allowMissingColumns=True)
         .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
         .groupBy("customer_id", "item")
         .agg(F.sum("confidence").alias("support"), F.min("place").alias("place"), F.count("owned").alias("owned"))
         .filter(F.col("owned") == 0)
     )
     preference = [F.col("support").cast("float").desc(), F.asc_nulls_last("place"), "item"]
-    position = F.row_number().over(Window.partitionBy("customer_id").orderBy(*preference))
+    position = F.row_number().over(group_window(["customer_id"]).orderBy(*preference))
     ranked = candidates.select("customer_id", position.alias("position"), F.col("item").alias("product_id"))
     return ranked.filter(F.col("position") <= count)

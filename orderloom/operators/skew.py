@@ -73,8 +73,8 @@ def spread_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     """Join ``rows`` to a ``lookup`` with few rows per key, salting the hot keys over all tasks.
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task sends
-    each row to the same place. ``how`` may not keep unmatched lookup rows, and both sides must have the
-    same key types. Null keys match each other.
+    each row to the same place; ``rows`` should therefore not be mostly copies of one row. ``how`` may
+    not keep unmatched lookup rows, and both sides must have the same key types. Null keys match each other.
     """
     if not hot:
         return join_groups(rows, lookup, hot.columns, how)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import Baskets, frequent_sets, product_pairs
 from orderloom.analytics.influence import influence_rank
+from orderloom.models.recommendations import companion_rules
 from orderloom.schemas import WALK_IN_ACCOUNT
 from tests.comparing import assert_same_rows
 from tests.samples import order, sales
@@ -57,6 +58,18 @@ def test_influence(baskets):
     assert_same_rows(influence_rank(baskets), [(item, neighbours[item], score) for item, score in scores.items()])
 
 
+def test_rules_count_the_votes_of_wide_baskets_without_pairing_them(spark):
+    contents = [*CONTENTS, *[list("ab")] * 4, *[list("vw")] * 2, *[list("cde")] * 6]
+    bought = (order("o", customer_id=str(buyer), product_id=item) for buyer, items in enumerate(contents) for item in items)
+    votes, voters = Counter(), Counter(item for items in contents for item in items)
+    for items in contents:
+        votes.update({pair: 1 / (len(items) - 1) for pair in permutations(items, 2)})
+    confidences = {pair: total / (voters[pair[0]] + 5) for pair, total in votes.items()}
+    expected = [(*pair, confidence) for pair, confidence in confidences.items() if confidence >= 0.171]
+    assert len(expected) >= 4
+    assert_same_rows(companion_rules(Baskets.of(sales(spark, *bought), wide_above=6), 0.171), expected)
+
+
 def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
     catalogue = 150_000
     small = sales(spark, *(order("o", customer_id=buyer, product_id=item) for buyer in "ab" for item in "123"))
