@@ -45,9 +45,8 @@ class Baskets:
         lines = with_group_values(
             bought.distinct(), HotKeys.find(bought, BASKET), width=F.count(F.lit(1)), first_item=F.min("item")
         )
-        meter = RowMeter(
-            lines, baskets=F.count_if(F.col("item") == F.col("first_item")), wide=F.count_if(F.col("width") > wide_above)
-        )
+        opens_basket = F.col("item") == F.col("first_item")
+        meter = RowMeter(lines, baskets=F.count_if(opens_basket), wide=F.count_if(F.col("width") > wide_above))
         stored = checkpoint(meter.rows.drop("first_item"))
         return cls(stored, meter.count(), meter.measured["baskets"], wide_above, meter.measured["wide"] > 0)
 

@@ -61,7 +61,8 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
         "m_score": comparable(F.col("total_net_revenue")),
     }
     stacked = customers.unpivot([], [merit.alias(name) for name, merit in merits.items()], "score", "merit")
-    borders = {row["score"]: row for row in exact_percentiles(stacked, ["score"], "merit", _QUINTILES).take(len(merits))}
+    quintiles = exact_percentiles(stacked, ["score"], "merit", _QUINTILES)
+    borders = {row["score"]: row for row in quintiles.take(len(merits))}
 
     def score(name: str) -> Column:
         passed = [merits[name] > borders[name][f"p{percent}"] for percent in _QUINTILES] if borders else []

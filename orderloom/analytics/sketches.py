@@ -67,10 +67,11 @@ def frequent_products(orders: DataFrame, min_share: float = 0.005, tolerance: fl
     counters = ceil(_COUNTER_ERROR / tolerance)
     cut = min_share - tolerance
     lane = F.pmod(F.spark_partition_id(), F.lit(isqrt(shuffle_partitions(orders.sparkSession)) * 4))
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {counters})")
     lanes = (
         validate_not_null(orders.select("product_id"), ["product_id"])
         .groupBy(lane.alias("lane"))
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count(F.lit(1)).alias("rows"))
+        .agg(sketch.alias("sketch"), F.count(F.lit(1)).alias("rows"))
     )
     # Grouping by a constant yields no row for an empty table, where merging nothing would fail.
     merged = lanes.groupBy(F.lit(True).alias("all")).agg(

@@ -17,7 +17,7 @@ def composed(text: Column) -> Column:
 
 def plain_form(label: Column) -> Column:
     """Return ``label`` without its differences in case, spacing and Unicode form. Accents stay."""
-    return F.trim(F.regexp_replace(F.lower(composed(label)), "[ \t ]+", " "))
+    return F.trim(F.regexp_replace(F.lower(composed(label)), r"[ \t\u00a0]+", " "))
 
 
 def words(text: Column) -> Column:

@@ -64,9 +64,9 @@ def score_anomalies(orders: DataFrame) -> DataFrame:
     customer_area = ["customer_id", "area"]
     customer_sums = _moments("customer")
     customer = Window.partitionBy("customer_id")
-    customers = _aggregate(measured, customer_area, customer_sums | {"area_orders": F.count(F.lit(1))}).withColumns(
-        {"home_orders": F.max("area_orders").over(customer)} | {name: F.sum(name).over(customer) for name in customer_sums}
-    )
+    areas = _aggregate(measured, customer_area, customer_sums | {"area_orders": F.count(F.lit(1))})
+    over_all_areas = {name: F.sum(name).over(customer) for name in customer_sums}
+    customers = areas.withColumns(over_all_areas | {"home_orders": F.max("area_orders").over(customer)})
     products = _aggregate(measured, ["product_id"], _moments("product"))
     compared = lookup_join(lookup_join(measured, customers, customer_area), products, ["product_id"])
 

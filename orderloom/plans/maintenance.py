@@ -10,8 +10,8 @@ from orderloom.sources.merging import partition_folder, replace_partitions, sett
 from orderloom.sources.tables import Table
 
 
-def compact(table: Table, usual_file_bytes: int = 32 * 1024 * 1024) -> list[str]:
-    """Rewrite the partitions that have over twice the files that their size calls for, and return them.
+def compact(table: Table, small_file_bytes: int = 4 * 1024 * 1024) -> list[str]:
+    """Rewrite the partitions that consist mostly of small files, three at least, and return them.
 
     Every merge appends a few files, and in time opening them costs readers more than reading them. The
     choice is made from a listing of the files alone.
@@ -20,10 +20,12 @@ def compact(table: Table, usual_file_bytes: int = 32 * 1024 * 1024) -> list[str]
     if stored is None:
         return []
     files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table.path)
-    folder = F.array_join(F.slice(F.split("path", "/"), -len(table.partition_by) - 1, len(table.partition_by)), "/")
-    needed = F.ceil(F.sum("length") / usual_file_bytes)
-    sizes = files.groupBy(folder.alias("folder")).agg((F.count(F.lit(1)) > 2 * needed).alias("is_scattered"))
-    folders = sizes.filter("is_scattered").agg(F.sort_array(F.collect_list("folder"))).first()[0]
+    depth = len(table.partition_by)
+    folder = F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/").alias("folder")
+    small_files = F.count_if(F.col("length") < small_file_bytes)
+    is_scattered = (small_files >= 3) & (small_files * 2 > F.count(F.lit(1)))
+    scattered = files.groupBy(folder).agg(is_scattered.alias("is_scattered")).filter("is_scattered")
+    folders = scattered.agg(F.sort_array(F.collect_list("folder"))).first()[0]
     if folders:
         replace_partitions(table, stored.filter(partition_folder(table).isin(folders)), folders)
     return folders

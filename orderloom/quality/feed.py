@@ -37,11 +37,12 @@ def _quality_rules() -> dict[str, Column]:
 def daily_rule_failures(feed: DataFrame) -> DataFrame:
     """Return per UTC arrival day and rule how many rows break it. All rules share one scan."""
     rules = _quality_rules()
+    failed_rows = (F.count_if(broken).alias(rule) for rule, broken in rules.items())
     days = (
         _with_received_day(feed)
         .withColumn("order_day", parse_day(F.col("order_date")))
         .groupBy("received_day")
-        .agg(F.count(F.lit(1)).alias("checked_rows"), *(F.count_if(broken).alias(rule) for rule, broken in rules.items()))
+        .agg(F.count(F.lit(1)).alias("checked_rows"), *failed_rows)
     )
     failures = days.unpivot(["received_day", "checked_rows"], list(rules), "rule", "failed_rows")
     share = F.col("failed_rows") / F.col("checked_rows")
@@ -95,8 +96,9 @@ def conflicting_orders(feed: DataFrame) -> DataFrame:
 
 def arrival_lags(feed: DataFrame) -> DataFrame:
     """Return per order month how many orders first arrived how long after their date, in :data:`LAG_BANDS`."""
-    dated = feed.select("order_id", parse_day(F.col("order_date")).alias("order_date"), "received_at")
-    first = first_rows(validate_not_null(dated, ["order_id", "order_date"]), ["order_id"], ["received_at", "order_date"])
+    arrivals = feed.select("order_id", parse_day(F.col("order_date")).alias("order_date"), "received_at")
+    usable = validate_not_null(arrivals, ["order_id", "order_date"])
+    first = first_rows(usable, ["order_id"], ["received_at", "order_date"])
     lag = F.datediff(utc_day(F.col("received_at")), "order_date")
     band = F.coalesce(*(F.when(lag <= limit, name) for name, limit in LAG_BANDS.items()), F.lit("later"))
     bands = (

@@ -47,8 +47,8 @@ def audit_csv_files(lines: DataFrame) -> DataFrame:
     files = checkpoint(_summarise(lines, F.col("line_no")))
     with_gaps = files.filter("has_gaps").select("file_id")
     if not with_gaps.isEmpty():
-        their_lines = lookup_join(lines, with_gaps, ["file_id"], "left_semi")
-        numbered = running_totals(checkpoint(their_lines.withColumn("line", F.lit(1))), ["file_id"], ["line_no"], ["line"])
+        their_lines = checkpoint(lookup_join(lines, with_gaps, ["file_id"], "left_semi"))
+        numbered = running_totals(their_lines.withColumn("line", F.lit(1)), ["file_id"], ["line_no"], ["line"])
         files = checkpoint(files.filter(~F.col("has_gaps")).union(_summarise(numbered, F.col("running_line"))))
     compared = with_group_values(files, HotKeys.find(files, _FINGERPRINT), original=F.min("file_id"))
     return compared.select(

@@ -40,7 +40,8 @@ CLEAN_SALES_SQL = f"FROM {cleaned('order_feed', keep=POSITIVE)}"
 
 def revenue_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every booked order's revenue before and after discount."""
-    return add_revenue_columns(load(spark, data_dir, "booked_orders")).select("order_id", "gross_revenue", "net_revenue")
+    orders = add_revenue_columns(load(spark, data_dir, "booked_orders"))
+    return orders.select("order_id", "gross_revenue", "net_revenue")
 
 
 REVENUE_COLUMNS_SQL = f"SELECT order_id, gross_revenue, net_revenue FROM {BOOKED_SALES}"

@@ -27,7 +27,8 @@ def cleaned(table: str, day: str = real_day("order_date"), keep: str = f"{COMPLE
 
 def one_per_order(rows: str, preference: str = ORDER) -> str:
     """Return SQL for the first of each order's ``rows``, with revenue and date parts."""
-    return f"(SELECT *, {DERIVED} FROM {rows} QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {preference}) = 1)"
+    is_first = f"row_number() OVER (PARTITION BY order_id ORDER BY {preference}) = 1"
+    return f"(SELECT *, {DERIVED} FROM {rows} QUALIFY {is_first})"
 
 
 def best_products(sales: str) -> str:

@@ -144,12 +144,13 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str, cuts: Sequence[
 
 STREAM_CUSTOMER_SESSIONS_SQL = """
 WITH marked AS (
-    SELECT customer_id, order_id, received_at,
-           epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY customer_id ORDER BY received_at) AS pause
-    FROM order_feed WHERE order_id IS NOT NULL AND customer_id IS NOT NULL)
+    SELECT customer_id, order_id, received_at, epoch_us(received_at) - lag(epoch_us(received_at)) OVER in_time AS pause
+    FROM order_feed WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+    WINDOW in_time AS (PARTITION BY customer_id ORDER BY received_at))
 SELECT customer_id, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS row_count,
        count(DISTINCT order_id) AS order_count
-FROM (SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY customer_id ORDER BY received_at) AS nth FROM marked)
+FROM (SELECT *, count(*) FILTER (pause > 1800e6) OVER (PARTITION BY customer_id ORDER BY received_at) AS nth
+      FROM marked)
 GROUP BY customer_id, nth"""
 
 

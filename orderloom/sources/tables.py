@@ -1,5 +1,6 @@
 """Stored tables addressed by path, in any format that the session can read and write."""
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,6 +60,9 @@ class Table:
         if self.partition_by and gather:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+        if mode == "append":
+            # Under the default number, a commit would also publish the files that a killed append left.
+            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
         writer.save(self.path, self.fmt, mode, list(self.partition_by) or None)
         return self
 

@@ -20,7 +20,8 @@ def rows_of(result):
 
 
 def _sort_key(row):
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    others = (value for value in row if not isinstance(value, float))
+    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in others]
     return exact, [math.inf if math.isnan(value) else round(value, 6) for value in row if isinstance(value, float)]
 
 

@@ -164,9 +164,9 @@ def _awkward_csv(rng):
         *([(1, HEADER)] for _ in range(6)),
     ]
     for file_id, numbered in enumerate(files):
-        received_at = at("2024-06-28") + timedelta(days=file_id)
+        delivery = {"file_id": file_id, "file_name": "f", "received_at": at("2024-06-28") + timedelta(days=file_id)}
         for line_no, text in numbered:
-            yield {"file_id": file_id, "line_no": line_no, "file_name": "f", "received_at": received_at, "line_text": text}
+            yield delivery | {"line_no": line_no, "line_text": text}
 
 
 def _awkward_json(rng):

@@ -20,10 +20,15 @@ CONTENTS += [list("avwxyz"), list("vwxyz"), list("uvwxy"), ["lonely"]]
 SUPPORT = Counter(subset for items in CONTENTS for size in range(1, 11) for subset in combinations(items, size))
 
 
+def orders_for(contents):
+    return [order("o", customer_id=str(buyer), product_id=p) for buyer, items in enumerate(contents) for p in items]
+
+
 @pytest.fixture(scope="module", params=[1, 4, 64], ids="wide above {}".format)
 def baskets(spark, request):
-    bought = [order("o", customer_id=str(buyer), product_id=item) for buyer, items in enumerate(CONTENTS) for item in items]
-    ignored = [order("o", product_id=item, **odd) for item in "ab" for odd in ({"order_date": None}, {"customer_id": WALK_IN_ACCOUNT})]
+    bought = orders_for(CONTENTS)
+    in_no_basket = ({"order_date": None}, {"customer_id": WALK_IN_ACCOUNT})
+    ignored = [order("o", product_id=item, **odd) for item in "ab" for odd in in_no_basket]
     return Baskets.of(sales(spark, *bought, *bought[:9], *ignored), request.param)
 
 
@@ -32,7 +37,8 @@ def test_pairs(baskets):
     for pair, together in SUPPORT.items():
         if len(pair) == 2 and together >= 2:
             first, second = SUPPORT[pair[:1]], SUPPORT[pair[1:]]
-            expected.append((*pair, together, first, second, together / first, together * len(CONTENTS) / first / second))
+            lift = together * len(CONTENTS) / first / second
+            expected.append((*pair, together, first, second, together / first, lift))
     assert_same_rows(product_pairs(baskets), expected)
 
 
@@ -60,21 +66,20 @@ def test_influence(baskets):
 
 def test_rules_count_the_votes_of_wide_baskets_without_pairing_them(spark):
     contents = [*CONTENTS, *[list("ab")] * 4, *[list("vw")] * 2, *[list("cde")] * 6]
-    bought = (order("o", customer_id=str(buyer), product_id=item) for buyer, items in enumerate(contents) for item in items)
     votes, voters = Counter(), Counter(item for items in contents for item in items)
     for items in contents:
         votes.update({pair: 1 / (len(items) - 1) for pair in permutations(items, 2)})
     confidences = {pair: total / (voters[pair[0]] + 5) for pair, total in votes.items()}
     expected = [(*pair, confidence) for pair, confidence in confidences.items() if confidence >= 0.171]
     assert len(expected) >= 4
-    assert_same_rows(companion_rules(Baskets.of(sales(spark, *bought), wide_above=6), 0.171), expected)
+    assert_same_rows(companion_rules(Baskets.of(sales(spark, *orders_for(contents)), wide_above=6), 0.171), expected)
 
 
 def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
     catalogue = 150_000
     small = sales(spark, *(order("o", customer_id=buyer, product_id=item) for buyer in "ab" for item in "123"))
     small = small.select("customer_id", "order_date", "product_id")
-    bulk = spark.range(catalogue).select(F.lit("wholesaler"), F.make_date(*map(F.lit, (2024, 1, 1))), F.col("id").cast("string"))
+    bulk = spark.range(catalogue).selectExpr("'wholesaler'", "DATE '2024-01-01'", "string(id)")
     baskets = Baskets.of(small.union(bulk))
 
     assert [row.pair_baskets for row in product_pairs(baskets).collect()] == [3, 3, 3]

@@ -91,8 +91,8 @@ def test_a_restart_repairs_a_failure_in_the_middle_of_writing_silver(lake, monke
 
 
 def test_settings_reach_the_jobs(spark, tmp_path):
-    settings = Settings.under(str(tmp_path), table_format="orc", date_format="dd/MM/yyyy", top_products=1, money_scale=2)
-    lake = Lake(spark, settings)
+    unusual = {"table_format": "orc", "date_format": "dd/MM/yyyy", "top_products": 1, "money_scale": 2}
+    lake = Lake(spark, Settings.under(str(tmp_path), **unusual))
     write_file(f"{lake.csv_landing}/a.csv", HEADER, "1,02/03/2024,a,p,n,k,3,0.1,0,r", "2,09/03/2024,a,q,n,k,1,0.6,0,r")
     run_medallion(lake)
     assert lake.gold("monthly_trend").read().collect() == [(2024, 3, 0.9)]

@@ -111,7 +111,8 @@ def test_the_silver_table_of_a_lake_takes_corrections(spark, lake):
 
 
 def test_backfill_takes_orders_into_and_out_of_the_month_only(spark, table):
-    days = {"january": JANUARY, "may": JUNE, "june": "2024-07-01", "other june": JUNE, "late": JUNE, "next": "2024-07-02"}
+    days = {"january": JANUARY, "may": JUNE, "june": "2024-07-01", "other june": JUNE}
+    days |= {"late": JUNE, "next": "2024-07-02"}
     history = feed(spark, *(order(name, order_date=day, quantity=2) for name, day in days.items()))
     expected = [
         ("january", 1, 1, False),

@@ -52,7 +52,8 @@ def test_products_get_their_most_frequent_labels(spark, awkward_dir):
         return f"""(SELECT {column} FROM booked_orders o WHERE o.product_id = p.product_id AND {column} <> ''
                     GROUP BY {column} ORDER BY count(*) DESC, {column} LIMIT 1)"""
 
-    labels = f"""SELECT product_id, {commonest("product_name")} AS product_name, {commonest("category")} AS known_category
+    labels = f"""SELECT product_id, {commonest("product_name")} AS product_name,
+                        {commonest("category")} AS known_category
                  FROM (SELECT DISTINCT product_id FROM booked_orders) p"""
     assert_matches_sql(models.category_from_name(spark, awkward_dir).drop("predicted_category"), labels, awkward_dir)
 
@@ -64,7 +65,8 @@ def predictions_for(spark, products):
 
 @pytest.mark.parametrize("own_category", ["Lamps", "Mugs", "Unheard of", None])
 def test_a_products_own_category_has_no_say(spark, own_category):
-    others = {f"mug {n}": (f"Tin mug {n}", "Mugs") for n in range(3)} | {f"lamp {n}": ("Oak lamp", "Lamps") for n in range(2)}
+    others = {f"mug {n}": (f"Tin mug {n}", "Mugs") for n in range(3)}
+    others |= {f"lamp {n}": ("Oak lamp", "Lamps") for n in range(2)}
     assert predictions_for(spark, others | {"it": ("Large LAMP", own_category)})["it"] == "Lamps"
     assert predictions_for(spark, others | {"it": ("???", own_category)})["it"] == "Mugs"
 

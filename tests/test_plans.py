@@ -5,10 +5,11 @@ import re
 import pytest
 
 from orderloom.operators.enrich import add_ingestion_timestamp
+from orderloom.plans.corrections import match_feed
 from orderloom.plans.silver import silver_rows
-from orderloom.sources.datasets import load
+from orderloom.sources.datasets import booked_sales, load
 from tests.running import QUERIES
-from tests.samples import order, sales
+from tests.samples import feed, order, sales
 
 
 @pytest.fixture
@@ -45,7 +46,8 @@ def test_one_scan_of_only_the_needed_columns(spark, small_dir, plan_of, name, co
 
 
 def test_league_tables_are_cut_before_they_meet_in_one_task(spark, small_dir, plan_of):
-    assert re.search(r"SinglePartition.*\n.*WindowGroupLimit.*Partial", plan_of(QUERIES["top_products"](spark, small_dir)))
+    products = plan_of(QUERIES["top_products"](spark, small_dir))
+    assert re.search(r"SinglePartition.*\n.*WindowGroupLimit.*Partial", products)
     customers = plan_of(QUERIES["top_customers"](spark, small_dir))
     assert "TakeOrderedAndProject" in customers and "SinglePartition" not in customers
 
@@ -54,6 +56,22 @@ def test_reconciliation_joins_on_the_partitioning_that_deduplication_left(spark,
     assert plan_of(QUERIES["partner_reconciliation"](spark, small_dir)).count("Exchange") == 2
 
 
+def test_a_small_feed_is_merged_without_shuffling_the_stored_table(spark, small_dir, lake, plan_of):
+    lake.silver.overwrite(add_ingestion_timestamp(booked_sales(spark, small_dir)))
+    plan = plan_of(match_feed(lake.silver, feed(spark, order("SO-7"), order("SO-9")), ["quantity"]))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(order_id,SO-7\).*LessThanOrEqual\(order_id,SO-9\)", plan)
+    assert "ReadSchema: struct<order_id:string,quantity:int>" in plan
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_large_feed_is_thinned_out_and_shuffled_once_for_a_merge(spark, small_dir, lake, plan_of):
+    lake.silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"))))
+    plan = plan_of(match_feed(lake.silver, load(spark, small_dir, "order_feed"), []))
+    assert plan.count("Exchange") == 2
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_reading_a_month_of_silver_skips_the_other_partitions(spark, lake, plan_of):
     lake.silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"))))
     assert re.search(r"PartitionFilters: \[.*month#\d+ = 3", plan_of(lake.silver.read().filter("month = 3")))

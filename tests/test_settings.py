@@ -8,7 +8,8 @@ from tests.samples import write_file
 
 
 def test_a_file_overrides_only_what_it_names(tmp_path):
-    path = write_file(tmp_path / "s.yaml", "about: {name: nightly}", "storage: {gold_path: /reports}", "top_products: 3")
+    lines = ["about: {name: nightly}", "storage: {gold_path: /reports}", "top_products: 3"]
+    path = write_file(tmp_path / "s.yaml", *lines)
     assert Settings.from_yaml(path, "/lake") == Settings("/lake/bronze", "/lake/silver", "/reports", top_products=3)
 
 

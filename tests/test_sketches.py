@@ -72,5 +72,6 @@ def test_frequent_products(spark, data_dir):
 def test_frequent_products_among_far_more_products_than_counters(spark):
     lot = F.col("id") % 10_000
     product = F.when(lot < 50, "on the limit").when(lot < 89, "too rare").when(lot < 3_400, "best seller")
-    orders = spark.range(400_000, numPartitions=24).select(product.otherwise(F.col("id").cast("string")).alias("product_id"))
+    product = product.otherwise(F.col("id").cast("string"))
+    orders = spark.range(400_000, numPartitions=24).select(product.alias("product_id"))
     assert_frequent(rows_of(frequent_products(orders)), dict(rows_of(orders.groupBy("product_id").count())))

@@ -52,7 +52,8 @@ def test_a_sample_is_enough_to_find_a_hot_key(spark, configure):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, skewed, how):
-    lookup = spark.createDataFrame([(None, "none"), (None, "twice"), (7, "cold"), (-5, "unused")], "key long, name string")
+    names = [(None, "none"), (None, "twice"), (7, "cold"), (-5, "unused")]
+    lookup = spark.createDataFrame(names, "key long, name string")
     spread = spread_join(skewed, lookup, HotKeys.find(skewed, ["key"]), how)
     assert_same_rows(spread, join_groups(skewed, lookup, ["key"], how))
 
@@ -111,7 +112,7 @@ def test_nan_reaches_later_running_totals_only(spark):
 
 def test_percentiles_are_values_at_exact_places(spark):
     groups = {None: [float(n // 3) for n in range(301)] + [NAN] * 4, "pair": [-1.0, 5.0], "single": [2.0]}
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "k string, v double")
+    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "k string, v double")
     percents = [1, 50, 51, 99, 100]
     expected = [
         (key, len(values), *(values[-(-percent * len(values) // 100) - 1] for percent in percents))

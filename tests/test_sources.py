@@ -104,6 +104,13 @@ def test_overwrite_replaces_and_append_adds(spark, tmp_path, fmt):
     assert_same_rows(read_table(spark, str(tmp_path), fmt), [(10,), (11,), (11,), (12,)])
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, tmp_path):
+    table = write_table(spark.range(1), str(tmp_path))
+    finished_task = tmp_path / "_temporary" / "0" / "task_202403050000_0001_m_000000"
+    spark.range(1, 2).write.parquet(str(finished_task))
+    assert_same_rows(table.append(spark.range(1, 2)).read(), [(0,), (1,)])
+
+
 def test_partitioned_table_keeps_column_order_and_undated_rows(spark, tmp_path):
     rows = sales(spark, order("a"), order("b", order_date=None))
     stored = write_table(rows, str(tmp_path), partition_by=MONTH_COLUMNS).read()

@@ -22,7 +22,8 @@ NOON = at("2024-03-31T12:00")
 
 def test_a_run_without_new_files_adds_no_rows(spark, lake, tmp_path):
     def rows_after_a_run():
-        catch_up(spark, intake.append_to_bronze(stream_csv(spark, lake.csv_landing), lake.bronze), str(tmp_path / "log"))
+        job = intake.append_to_bronze(stream_csv(spark, lake.csv_landing), lake.bronze)
+        catch_up(spark, job, str(tmp_path / "log"))
         return lake.bronze.read().count()
 
     delivery = [HEADER, "1,2024-01-31,ann,kettle,Kettle,Kitchen,3,10,0.5,Coast"]
@@ -34,7 +35,8 @@ def test_a_run_without_new_files_adds_no_rows(spark, lake, tmp_path):
 
 def test_totals_count_nothing_twice_after_a_crash_between_their_two_tables(spark, tmp_path, monkeypatch):
     ledger = CategoryLedger(spark, str(tmp_path / "totals"))
-    job = partial(silver.keep_sales_current, sales=silver.live_sales_table(spark, str(tmp_path / "sales")), ledger=ledger)
+    sales = silver.live_sales_table(spark, str(tmp_path / "sales"))
+    job = partial(silver.keep_sales_current, sales=sales, ledger=ledger)
     replay(job, str(tmp_path), [feed(spark, order("a", category="Garden"), order("b"))])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(silver, "store_changes", lambda *_: 1 / 0)

@@ -21,7 +21,11 @@ def shop(spark):
 
 
 def test_totals_by_month_and_category(shop):
-    expected = [(2024, 1, "Kitchen", 15.0, 1, 15.0), (2024, 2, "Kitchen", 35.0, 2, 17.5), (None, None, None, -2.0, 1, -2.0)]
+    expected = [
+        (2024, 1, "Kitchen", 15.0, 1, 15.0),
+        (2024, 2, "Kitchen", 35.0, 2, 17.5),
+        (None, None, None, -2.0, 1, -2.0),
+    ]
     assert_same_rows(orderloom.aggregate_sales_by_category(shop), expected)
 
 
@@ -78,7 +82,8 @@ def test_products_tie_despite_summation_noise_and_null_totals_rank_last(spark, t
 
 def test_tied_customers_are_cut_by_id(spark):
     summary = orderloom.customer_summary(sales(spark, *(order(name, customer_id=name) for name in "baCc")))
-    assert rows_of(orderloom.top_customers(summary, 3).select("customer_id", "position")) == [("C", 1), ("a", 2), ("b", 3)]
+    leaders = orderloom.top_customers(summary, 3).select("customer_id", "position")
+    assert rows_of(leaders) == [("C", 1), ("a", 2), ("b", 3)]
 
 
 def test_each_cause_of_a_change_in_revenue_lands_in_its_own_part_of_the_bridge(spark):
