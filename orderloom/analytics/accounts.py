@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.cleaning import by_known_buyers, validate_not_null
 from orderloom.operators.components import component_roots
 from orderloom.operators.skew import HotKeys, with_group_values
+from orderloom.operators.totals import customer_summary
 
 
 def linked_accounts(feed: DataFrame) -> DataFrame:
@@ -26,3 +27,20 @@ def linked_accounts(feed: DataFrame) -> DataFrame:
         F.coalesce("group_id", "customer_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
+
+
+def merged_summary(sales: DataFrame, groups: DataFrame) -> DataFrame:
+    """Summarise ``sales`` per customer, counting each of the :func:`linked_accounts` ``groups`` as one.
+
+    Accounts are summed up on their own first, so that the join sees one row for each and no orders.
+    """
+    accounts = customer_summary(sales.drop("order_id")).join(groups, "customer_id", "left")
+    orders, revenue = F.sum("total_orders"), F.sum("total_net_revenue")
+    return accounts.groupBy(F.coalesce("group_id", "customer_id").alias("customer_id")).agg(
+        F.count(F.lit(1)).alias("ordering_accounts"),
+        orders.alias("total_orders"),
+        revenue.alias("total_net_revenue"),
+        (revenue / orders).alias("avg_order_value"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )

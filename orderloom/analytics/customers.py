@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_number
 from orderloom.functions.money import comparable
 from orderloom.operators.cleaning import dated
+from orderloom.operators.keys import group_window
 from orderloom.operators.running import exact_percentiles, running_totals
 from orderloom.schemas import MONTH_COLUMNS, WALK_IN_ACCOUNT
 from orderloom.workspace import checkpoint
@@ -77,7 +78,7 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
         dated(sales)
         .groupBy("customer_id", F.trunc("order_date", "month").alias("active_month"))
         .agg(F.sum("net_revenue").alias("net_revenue"))
-        .withColumn("cohort_month", F.min("active_month").over(Window.partitionBy("customer_id")))
+        .withColumn("cohort_month", F.min("active_month").over(group_window(["customer_id"])))
     )
     months_since = month_number(F.col("active_month")) - month_number(F.col("cohort_month"))
     cells = months.groupBy("cohort_month", months_since.alias("months_since")).agg(
@@ -104,7 +105,7 @@ def revenue_by_buyer_kind(sales: DataFrame) -> DataFrame:
     )
     kind = (
         F.when(F.col("customer_id") == WALK_IN_ACCOUNT, "anonymous")
-        .when(F.col("order_date") == F.min("order_date").over(Window.partitionBy("customer_id")), "new")
+        .when(F.col("order_date") == F.min("order_date").over(group_window(["customer_id"])), "new")
         .otherwise("returning")
     )
     return (

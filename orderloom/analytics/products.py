@@ -7,8 +7,8 @@ from orderloom.functions.dates import month_number
 from orderloom.functions.money import REVENUE_DECIMALS, comparable, ratio
 from orderloom.functions.text import non_empty
 from orderloom.operators.cleaning import dated
-from orderloom.operators.dedup import first_rows
 from orderloom.operators.joins import join_groups
+from orderloom.operators.keys import group_window
 from orderloom.operators.ranking import rank_by_revenue
 from orderloom.operators.running import sliced_running_totals
 from orderloom.operators.totals import CATEGORY_KEY
@@ -43,17 +43,26 @@ def product_dimension(orders: DataFrame) -> DataFrame:
     )
 
 
+def _daily_prices(orders: DataFrame) -> DataFrame:
+    """Return per product and day with orders the ``units`` sold and the price of most orders, the lowest on ties."""
+    votes = dated(orders).groupBy("product_id", "order_date", "unit_price").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")
+    )
+    winner = F.min(F.struct(-F.col("orders"), "unit_price"))["unit_price"]
+    day = ["product_id", "order_date"]
+    days = votes.groupBy(F.xxhash64(*day), *day).agg(winner.alias("unit_price"), F.sum("units").alias("units"))
+    return days.select(*day, "unit_price", "units")
+
+
 def price_history(orders: DataFrame) -> DataFrame:
     """Return each product's prices as periods from ``valid_from`` up to, but excluding, ``valid_to``.
 
     A day's price is that of most of its orders, the lowest on ties, so single slips open no period.
     Days are settled first; a product's window then holds at most one row per calendar day.
     """
-    votes = dated(orders).groupBy("product_id", "order_date", "unit_price").count()
-    days = first_rows(votes, ["product_id", "order_date"], [F.desc("count"), "unit_price"])
     timeline = Window.partitionBy("product_id").orderBy("order_date")
     lifetime = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = days.withColumns(
+    changes = _daily_prices(orders).withColumns(
         {
             "days_left": F.count(F.lit(1)).over(lifetime) - F.row_number().over(timeline) + 1,
             "unchanged": F.lag("unit_price").over(timeline).eqNullSafe(F.col("unit_price")),
@@ -68,6 +77,25 @@ def price_history(orders: DataFrame) -> DataFrame:
     )
 
 
+def price_change_effects(orders: DataFrame, span_days: int = 28) -> DataFrame:
+    """Return each change in :func:`price_history` with the units sold in the ``span_days`` before it and from it on.
+
+    A change is left out until the orders reach to the end of its span, since its sales would look too low.
+    """
+    timeline = group_window(["product_id"]).orderBy("day_number")
+    days = _daily_prices(orders).withColumn("day_number", F.unix_date("order_date"))
+    compared = days.select(
+        "product_id",
+        F.col("order_date").alias("changed_on"),
+        F.lag("unit_price").over(timeline).alias("old_price"),
+        F.col("unit_price").alias("new_price"),
+        F.coalesce(F.sum("units").over(timeline.rangeBetween(-span_days, -1)), F.lit(0)).alias("units_before"),
+        F.sum("units").over(timeline.rangeBetween(0, span_days - 1)).alias("units_after"),
+    )
+    span_is_over = F.date_add("changed_on", span_days - 1) <= orders.agg(F.max("order_date")).scalar()
+    return compared.filter((F.col("old_price") != F.col("new_price")) & span_is_over)
+
+
 def category_leaders(sales: DataFrame, top_n: int = 3) -> DataFrame:
     """Return the products ranked up to ``top_n`` in each month and category, with their share of it."""
     products = sales.groupBy(*CATEGORY_KEY, "product_id").agg(F.sum("net_revenue").alias("total_net_revenue"))

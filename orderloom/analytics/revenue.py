@@ -11,6 +11,7 @@ from orderloom.functions.money import net_revenue, ratio
 from orderloom.operators.cleaning import dated, valid_orders
 from orderloom.operators.dedup import deduplicate
 from orderloom.operators.joins import join_groups
+from orderloom.operators.keys import group_window
 from orderloom.operators.running import exact_percentiles
 
 # The deepest discount of each band. Discounts below 0, above 1 or NaN are "out_of_range".
@@ -153,7 +154,7 @@ def restatements(feed: DataFrame) -> DataFrame:
     """
     arrivals = valid_orders(feed).withColumn("arrived", month_number(utc_day(F.col("received_at"))))
     closing = deduplicate(arrivals, ["order_id", "arrived"], [F.desc("received_at")])
-    superseded = F.lead("arrived").over(Window.partitionBy("order_id").orderBy("arrived"))
+    superseded = F.lead("arrived").over(group_window(["order_id"]).orderBy("arrived"))
     own_month = month_number(F.col("order_date"))
     versions = closing.select(
         "order_date",

@@ -1,23 +1,27 @@
-"""Command line: run the batch jobs or a ready-made query."""
+"""Command line: run the batch jobs, a streaming job or a ready-made query."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 
 from orderloom.plans.analysis import analyse
-from orderloom.plans.bronze import ingest_csv, ingest_json
+from orderloom.plans.bronze import ingest_checked_csv, ingest_csv, ingest_json
 from orderloom.plans.corrections import merge_feed
 from orderloom.plans.lake import Lake
 from orderloom.plans.maintenance import compact
 from orderloom.plans.medallion import STAGES, run_medallion
 from orderloom.plans.silver import store_totals, transform
+from orderloom.plans.star import StarSchema
+from orderloom.quality.files import audit_csv_files
 from orderloom.queries import catalogue
 from orderloom.schemas import ORDER_FEED
 from orderloom.session import build_session
 from orderloom.settings import Settings
+from orderloom.sources.archive import read_csv_lines
 from orderloom.sources.tables import read_table, write_table
+from orderloom.streaming.jobs import JOBS, run_job
 
-_LOADERS = {"csv": ingest_csv, "json": ingest_json}
+_LOADERS = {"csv": ingest_csv, "checked-csv": ingest_checked_csv, "json": ingest_json}
 
 
 def _open_lake(arguments: argparse.Namespace) -> Lake:
@@ -33,6 +37,14 @@ def _open_lake(arguments: argparse.Namespace) -> Lake:
     return Lake(spark, settings)
 
 
+def _audit(arguments: argparse.Namespace) -> None:
+    lake = _open_lake(arguments)
+    lines = read_csv_lines(lake.spark, lake.csv_landing)
+    files = lines.select("file_id", "file_name").distinct().join(audit_csv_files(lines), "file_id")
+    report = lake.gold("csv_file_audit", files.schema).overwrite(files).read()
+    report.filter("header_status <> 'ok' OR duplicate_of IS NOT NULL").orderBy("file_id").show(truncate=False)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     _LOADERS[arguments.source](_open_lake(arguments), "append" if arguments.append else "overwrite")
 
@@ -47,6 +59,11 @@ def _merge(arguments: argparse.Namespace) -> None:
     store_totals(lake)
 
 
+def _star(arguments: argparse.Namespace) -> None:
+    lake = _open_lake(arguments)
+    StarSchema(lake).load(lake.silver.read())
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = catalogue()[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:
@@ -70,6 +87,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
+    command = commands.add_parser("audit", parents=[lake], help="check the CSV landing folder before loading it")
+    command.set_defaults(action=_audit)
+
     command = commands.add_parser("ingest", parents=[lake, files], help="load the landing folder into bronze")
     command.add_argument("--append", action="store_true", help="add to bronze instead of replacing it")
     command.set_defaults(action=_ingest)
@@ -92,6 +112,14 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("compact", parents=[lake], help="merge the small files of silver")
     command.set_defaults(action=lambda arguments: compact(_open_lake(arguments).silver))
 
+    command = commands.add_parser("star", parents=[lake], help="publish silver in gold as facts and dimensions")
+    command.set_defaults(action=_star)
+
+    command = commands.add_parser("stream", parents=[lake], help="run a streaming job on the landing folders")
+    command.add_argument("job", choices=JOBS)
+    command.add_argument("--every", help="keep running at an interval such as '5 minutes', instead of catching up once")
+    command.set_defaults(action=lambda arguments: run_job(_open_lake(arguments), arguments.job, arguments.every))
+
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=catalogue(), metavar="name")
     command.add_argument("data_dir", help="folder of the input tables")

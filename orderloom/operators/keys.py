@@ -24,8 +24,8 @@ _BYTES_PER_FIELD = 8
 
 
 def keyed(orders: DataFrame) -> DataFrame:
-    """Add ``order_hash``, the first column of :data:`ORDER_KEY`."""
-    return orders.withColumn("order_hash", F.xxhash64("order_id"))
+    """Add ``order_hash``, the first column of :data:`ORDER_KEY`, unless ``orders`` has it already."""
+    return orders if "order_hash" in orders.columns else orders.withColumn("order_hash", F.xxhash64("order_id"))
 
 
 def group_window(keys: Sequence[str]) -> WindowSpec:

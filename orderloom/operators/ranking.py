@@ -21,9 +21,19 @@ def rank_by_revenue(totals: DataFrame, *within: str, top_n: int | None = None) -
     return ranked if top_n is None else ranked.filter(F.col("rank") <= top_n)
 
 
+def _contenders(totals: DataFrame, top_n: int) -> DataFrame:
+    """Drop the totals below the ``top_n``-th, if the list is too long for Spark to do so ahead of ranking."""
+    if top_n <= int(totals.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return totals
+    revenue = F.coalesce(comparable(F.col("total_net_revenue")), F.lit(float("-inf")))
+    cut = totals.orderBy(revenue.desc()).limit(top_n).agg(F.min(revenue)).scalar()
+    return totals.filter(revenue >= cut)
+
+
 def top_products_by_revenue(sales: DataFrame, top_n: int = 10, money_scale: int | None = None) -> DataFrame:
     """Return the products ranked up to ``top_n``, best first. Ties at the cut all stay."""
-    return rank_by_revenue(aggregate_sales_by_product(sales, money_scale), top_n=top_n).orderBy("rank")
+    products = _contenders(aggregate_sales_by_product(sales, money_scale), top_n)
+    return rank_by_revenue(products, top_n=top_n).orderBy("rank")
 
 
 def rank_regions(region_totals: DataFrame) -> DataFrame:

@@ -8,12 +8,13 @@ from orderloom.operators.cleaning import validate_not_null
 from orderloom.operators.enrich import add_ingestion_timestamp
 from orderloom.operators.inspection import FrameInfo, RowMeter
 from orderloom.plans.lake import Lake
+from orderloom.quality.repairs import realign_columns
 from orderloom.schemas import REQUIRED_COLUMNS
-from orderloom.sources.archive import parsed_lines
+from orderloom.sources.archive import parsed_lines, read_csv_lines
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.json_files import bind_fields, read_json_files
 from orderloom.sources.tables import Table
-from orderloom.workspace import checkpoint, run_together
+from orderloom.workspace import checkpoint
 
 
 def load_bronze(raw: DataFrame, bronze: Table, mode: str = "overwrite") -> list[FrameInfo]:
@@ -21,6 +22,8 @@ def load_bronze(raw: DataFrame, bronze: Table, mode: str = "overwrite") -> list[
 
     Returns schema and row count before and after the check. ``raw`` is scanned once.
     """
+    if bronze.is_stream_sink():
+        raise ValueError(f"{bronze.path} is written by a streaming job; deliver the files to that job instead")
     delivered = RowMeter(raw)
     validated = RowMeter(validate_not_null(delivered.rows))
     bronze.write(add_ingestion_timestamp(validated.rows), mode)
@@ -37,18 +40,25 @@ def ingest_json(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
     return load_bronze(bind_fields(read_json_files(lake.spark, lake.json_landing)), lake.bronze, mode)
 
 
-def ingest_with_quarantine(lake: Lake, lines: DataFrame) -> None:
+def ingest_with_quarantine(
+    lake: Lake, lines: DataFrame, mode: str = "overwrite", by_header: bool = False
+) -> list[FrameInfo]:
     """Load numbered CSV ``lines`` into bronze and keep the rejected ones in the quarantine table.
 
-    A rejected line is stored with its file, its number and the required columns it lacks, so that the
-    sender can fix it. Lines are parsed once, and each ends up in exactly one of the two tables.
+    A rejected line is stored as it was sent, with its file, its number and the required columns it lacks,
+    so that the sender can fix it. Lines are parsed once, and each ends up in exactly one of the two tables.
+    Fields bind by position or, with ``by_header``, by the names in their file's header.
     """
     rejected = ~all_filled(REQUIRED_COLUMNS)
-    parsed = parsed_lines(lines.select("file_id", "line_no", "line_text"))
-    judged = checkpoint(parsed.withColumn("line_text", F.when(rejected, F.col("line_text"))))
+    lines = lines.select("file_id", "file_name", "line_no", "line_text", F.col("line_text").alias("as_sent"))
+    parsed = parsed_lines(realign_columns(lines) if by_header else lines)
+    judged = checkpoint(parsed.withColumn("line_text", F.when(rejected, F.col("as_sent"))).drop("as_sent"))
     null_columns = names_where({name: F.col(name).isNull() for name in REQUIRED_COLUMNS})
-    run_together(
-        lake.spark,
-        lambda: load_bronze(judged, lake.bronze),
-        lambda: lake.quarantine.overwrite(judged.filter(rejected).withColumn("null_columns", null_columns)),
-    )
+    counts = load_bronze(judged, lake.bronze, mode)
+    lake.quarantine.write(judged.filter(rejected).withColumn("null_columns", null_columns), mode)
+    return counts
+
+
+def ingest_checked_csv(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
+    """Load the lake's CSV landing folder by the names in its headers, and quarantine the lines that still fail."""
+    return ingest_with_quarantine(lake, read_csv_lines(lake.spark, lake.csv_landing), mode, by_header=True)

@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import names_where
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import deduplicate
 from orderloom.operators.keys import ORDER_KEY, keyed
 from orderloom.operators.running import with_neighbour
 from orderloom.operators.skew import HotKeys
+from orderloom.plans.corrections import STORED, beside_stored, current_sales
 from orderloom.schemas import ORDER_COLUMNS
 
 
@@ -33,3 +35,21 @@ def as_of(history: DataFrame, instant: datetime) -> DataFrame:
     """Return the orders of an :func:`order_history` as they were known at ``instant``."""
     has_ended = F.col("valid_to").isNotNull() & (F.col("valid_to") <= instant)
     return history.filter((F.col("valid_from") <= instant) & ~has_ended).select(*ORDER_COLUMNS)
+
+
+def changes_since(feed: DataFrame, instant: datetime) -> DataFrame:
+    """Return what a copy of the sales table that was taken at ``instant`` needs in order to be current.
+
+    Each such order comes once, in its latest version, as ``inserted`` or as ``updated`` with the columns
+    that differ. ``revenue_change`` adds up to the difference between the copy's revenue and today's.
+    """
+    copied = current_sales(feed.filter(F.col("received_at") <= instant))
+    old = F.col(STORED)
+    differing = names_where({name: ~F.col(name).eqNullSafe(old[name]) for name in ORDER_COLUMNS})
+    orders = beside_stored(current_sales(feed), copied, [*ORDER_COLUMNS, "net_revenue"]).select(
+        *ORDER_COLUMNS,
+        F.when(old.isNull(), "inserted").otherwise("updated").alias("action"),
+        F.when(old.isNotNull(), differing).alias("changed_columns"),
+        (F.col("net_revenue") - F.coalesce(old["net_revenue"], F.lit(0.0))).alias("revenue_change"),
+    )
+    return orders.filter(~F.col("changed_columns").eqNullSafe(""))

@@ -18,6 +18,9 @@ class Lake:
         self.settings = settings
         self.csv_landing = f"{bronze}/csv/sales"
         self.json_landing = f"{bronze}/json/sales"
+        self.feed_landing = f"{bronze}/parquet/order_feed"
+        self.booked_landing = f"{bronze}/parquet/booked_orders"
+        self.partner_landing = f"{bronze}/parquet/partner_orders"
         self.bronze = Table(spark, f"{bronze}/sales", schemas.BRONZE_SALES, fmt=fmt)
         self.quarantine = Table(spark, f"{bronze}/quarantine", schemas.QUARANTINED_LINES, fmt=fmt)
         self.silver = Table(spark, f"{silver}/sales", schemas.SILVER_SALES, schemas.MONTH_COLUMNS, fmt)
@@ -30,6 +33,10 @@ class Lake:
         """Return a new, empty lake in the shared scratch folder."""
         return cls(spark, Settings.under(scratch_path(spark, "lake")))
 
-    def gold(self, name: str, schema: StructType | None = None) -> Table:
+    def live_folder(self, job: str) -> str:
+        """Return the folder in which the streaming ``job`` keeps its tables and its checkpoint."""
+        return f"{self.settings.silver_path}/live/{job}"
+
+    def gold(self, name: str, schema: StructType | None = None, partition_by: tuple[str, ...] = ()) -> Table:
         """Return the report table ``name``."""
-        return Table(self.spark, f"{self.settings.gold_path}/{name}", schema, fmt=self.settings.table_format)
+        return Table(self.spark, f"{self.settings.gold_path}/{name}", schema, partition_by, self.settings.table_format)

@@ -17,11 +17,12 @@ from orderloom.sources.merging import LOAD_NO, accumulate
 from orderloom.sources.tables import Table
 
 CUSTOMER_BUCKETS = 8
+# What the category totals need to know of an order.
+POSTED_COLUMNS = (*CATEGORY_KEY, "net_revenue")
 
 # An order counts exactly below 1e15, far above any real one; beyond that it counts as infinite.
 _ORDER_AMOUNT = DecimalType(27, 12)
 _TOTAL_AMOUNT = DecimalType(37, 12)
-_POSTED_COLUMNS = (*CATEGORY_KEY, "net_revenue")
 
 
 def customer_bucket(buckets: int) -> Column:
@@ -57,8 +58,8 @@ class CategoryLedger:
     def post(self, changes: DataFrame, load_no: int) -> None:
         """Add the sales rows in ``changes``, and take out the stored versions beside them."""
         old = F.col(STORED)
-        entry = F.struct(*_POSTED_COLUMNS, F.lit(1).alias("sign"))
-        taken_back = (old[name].alias(name) for name in _POSTED_COLUMNS)
+        entry = F.struct(*POSTED_COLUMNS, F.lit(1).alias("sign"))
+        taken_back = (old[name].alias(name) for name in POSTED_COLUMNS)
         reversal = F.struct(*taken_back, F.when(old.isNotNull(), -1).alias("sign"))
         entries = changes.select(F.inline(F.array(entry, reversal))).filter(F.col("sign").isNotNull())
         combine = dict.fromkeys(self._MEASURES, operator.add)
@@ -66,7 +67,7 @@ class CategoryLedger:
 
     def post_feed(self, feed: DataFrame, counted: DataFrame, load_no: int) -> None:
         """Post the feed's current orders; ``counted`` holds the sales rows that the ledger has so far."""
-        self.post(beside_stored(current_sales(feed), narrowed_to(counted, feed), _POSTED_COLUMNS), load_no)
+        self.post(beside_stored(current_sales(feed), narrowed_to(counted, feed), POSTED_COLUMNS), load_no)
 
     def totals(self) -> DataFrame:
         """Return the groups that have orders, with ``order_change`` since the ledger was opened."""

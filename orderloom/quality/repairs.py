@@ -1,4 +1,4 @@
-"""Repairs that recover orders which the plain load would shift, leave undated or split over spellings.
+"""Repairs that recover orders which the plain load would shift, leave undated or unlabelled, or misfile.
 
 Each returns its input with the faulty values put right, so it can stand ahead of any job.
 """
@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.columns import all_of
+from orderloom.functions.columns import all_of, names_where
 from orderloom.functions.dates import parse_day, utc_day
+from orderloom.functions.text import non_empty
+from orderloom.operators.cleaning import by_known_buyers, validate_not_null
+from orderloom.operators.dedup import first_rows
 from orderloom.operators.skew import lookup_join
 from orderloom.quality.values import label_spellings
 from orderloom.schemas import ORDER_COLUMNS, REQUIRED_COLUMNS
@@ -63,3 +66,29 @@ def standardise_labels(orders: DataFrame, fields: Sequence[str] = ("category", "
         mapped = lookup_join(orders, mapping, [field], "left")
         orders = mapped.withColumn(field, F.col("clean_label")).drop("clean_label")
     return orders
+
+
+def _usual_label(orders: DataFrame, key: str, label: str) -> DataFrame:
+    """Return as ``usual`` the commonest non-empty ``label`` of each ``key``, the least on ties."""
+    votes = validate_not_null(orders, [key]).filter(F.col(label) != "").groupBy(key, label).count()
+    return first_rows(votes, [key], [F.desc("count"), label]).select(key, F.col(label).alias("usual"))
+
+
+def fill_labels(orders: DataFrame) -> DataFrame:
+    """Give a null or empty name or category the usual one of its product, and a region that of its customer.
+
+    Walk-in buyers have no usual region. ``missing_labels`` names the labels that an order lacked, whether
+    or not they could be filled, and is empty for the others, which are passed on without a join.
+    """
+    teachers = {
+        "product_name": ("product_id", orders),
+        "category": ("product_id", orders),
+        "region": ("customer_id", by_known_buyers(orders)),
+    }
+    marked = orders.withColumn("missing_labels", names_where({label: non_empty(label).isNull() for label in teachers}))
+    is_whole = F.col("missing_labels") == ""
+    lacking = marked.filter(~is_whole)
+    for label, (key, known) in teachers.items():
+        offered = lookup_join(lacking, _usual_label(known, key, label), [key], "left")
+        lacking = offered.withColumn(label, F.coalesce(non_empty(label), "usual", label)).drop("usual")
+    return marked.filter(is_whole).unionByName(lacking)

@@ -1,13 +1,16 @@
-"""Finds misspelt labels and implausible prices."""
+"""Finds misspelt labels, dominant values and implausible prices."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.analytics.products import price_history
 from orderloom.functions.text import plain_form
+from orderloom.operators.dedup import first_rows
 from orderloom.operators.running import exact_percentiles
 from orderloom.operators.skew import HotKeys, lookup_join, with_group_values
+from orderloom.operators.temporal import as_of_join
 from orderloom.workspace import checkpoint
 
 
@@ -25,6 +28,27 @@ def label_spellings(orders: DataFrame, fields: Sequence[str] = ("category", "reg
     return mapped.select("field", "raw_label", "clean_label", "row_count")
 
 
+def dominant_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return for each of the text ``columns`` its exact number of values and the commonest, least first on ties.
+
+    Null counts as a value, as it does in a shuffle. A high ``top_share`` warns against joining or
+    partitioning on the column, and shows up a placeholder or a stuck sender.
+    """
+    values = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value").count()
+    sizes = values.groupBy("column_name").agg(
+        F.sum("count").alias("row_count"), F.count(F.lit(1)).alias("distinct_values"), F.max("count").alias("count")
+    )
+    # One row per column is broadcast, and spares sorting all values but the commonest.
+    leaders = first_rows(values.join(F.broadcast(sizes), ["column_name", "count"]), ["column_name"], ["value"])
+    return leaders.select(
+        "column_name",
+        "row_count",
+        "distinct_values",
+        F.col("value").alias("top_value"),
+        (F.col("count") / F.col("row_count")).alias("top_share"),
+    )
+
+
 def price_outliers(orders: DataFrame, factor: float = 4.0) -> DataFrame:
     """Return the orders priced more than ``factor`` times above or below their product's lower median."""
     medians = exact_percentiles(orders, ["product_id"], "unit_price", [50])
@@ -33,3 +57,15 @@ def price_outliers(orders: DataFrame, factor: float = 4.0) -> DataFrame:
     price, usual = F.col("unit_price"), F.col("usual_price")
     direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
     return priced.withColumn("direction", direction).filter(F.col("direction").isNotNull())
+
+
+def against_house_prices(orders: DataFrame, house_orders: DataFrame) -> DataFrame:
+    """Set another channel's ``orders`` against the price that ``house_orders`` show for the product on that day.
+
+    ``overcharge`` is what the order came to above the house price, before discount; negative if it was
+    cheaper. It is null if the house had not sold the product by then, or the order is undated.
+    """
+    prices = price_history(house_orders).select("product_id", "valid_from", F.col("unit_price").alias("house_price"))
+    amounts = checkpoint(orders.select("order_id", "order_date", "product_id", "quantity", "unit_price"))
+    overcharge = F.col("quantity") * (F.col("unit_price") - F.col("house_price"))
+    return as_of_join(amounts, prices, "product_id", "order_date").withColumn("overcharge", overcharge)

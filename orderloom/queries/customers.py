@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analytics import accounts, customers, sketches
-from orderloom.queries.sql_parts import BOOKED_SALES
+from orderloom.analytics import accounts, customers, lifecycle, sketches
+from orderloom.plans.corrections import current_sales
+from orderloom.queries.sql_parts import BOOKED_SALES, CUSTOMER_TOTALS, LATEST_VERSIONS
 from orderloom.sources.datasets import booked_sales, load
 from orderloom.sources.tables import write_table
 from orderloom.workspace import scratch_path
 
 _DATED_SALES = f"(FROM {BOOKED_SALES} WHERE order_date IS NOT NULL)"
+_KNOWN_BUYERS_SALES = f"(FROM {_DATED_SALES} WHERE customer_id <> 'AC-WALKIN')"
 _LAST_DAY = "(SELECT max(order_date) FROM booked_orders)"
 
 
@@ -57,6 +59,48 @@ JOIN (SELECT customer_id, min(order_date) AS first_day FROM booked_orders GROUP
 GROUP BY ALL"""
 
 
+def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's number of known buyers by those who are new, retained, won back and lapsed."""
+    return lifecycle.monthly_movements(booked_sales(spark, data_dir))
+
+
+CUSTOMER_LIFECYCLE_SQL = f"""
+WITH active AS (
+    SELECT customer_id, date_trunc('month', order_date)::DATE AS month, sum(net_revenue) AS spent
+    FROM {_KNOWN_BUYERS_SALES} GROUP BY 1, 2),
+earlier AS (SELECT customer_id, (month + INTERVAL 1 MONTH)::DATE AS month, spent AS spent_before FROM active),
+starts AS (SELECT customer_id, min(month) AS first_month FROM active GROUP BY customer_id)
+SELECT month, count(spent) AS active_customers, count(*) FILTER (month = first_month) AS new_customers,
+       count(spent + spent_before) AS retained_customers,
+       count(*) FILTER (month > first_month AND spent_before IS NULL) AS reactivated_customers,
+       count(*) FILTER (spent IS NULL) AS lapsed_customers,
+       coalesce(sum(spent_before) FILTER (spent IS NULL), 0) AS lapsed_revenue
+FROM active FULL JOIN earlier USING (customer_id, month) JOIN starts USING (customer_id)
+WHERE month <= {_LAST_DAY} GROUP BY month"""
+
+
+def second_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how many first-time buyers are back after how many days, with and without a first discount."""
+    return lifecycle.second_purchase_curve(load(spark, data_dir, "booked_orders"))
+
+
+SECOND_PURCHASE_CURVE_SQL = f"""
+WITH buyers AS (
+    SELECT bool_or(discount > 0 OR isnan(discount)) FILTER (order_date = first_day) AS started_with_discount,
+           min(order_date) FILTER (order_date > first_day) - first_day AS back_after,
+           coalesce(back_after, {_LAST_DAY} - first_day) AS watched
+    FROM (SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_day FROM {_KNOWN_BUYERS_SALES})
+    GROUP BY customer_id, first_day),
+steps AS (
+    SELECT started_with_discount, days, count(*) FILTER (watched >= days) AS waiting_customers,
+           count(*) FILTER (back_after = days) AS returning_customers
+    FROM (SELECT DISTINCT started_with_discount, back_after::INT AS days FROM buyers WHERE back_after IS NOT NULL)
+    JOIN buyers USING (started_with_discount) GROUP BY ALL)
+SELECT *, 1 - product(1 - returning_customers / waiting_customers)
+              OVER (PARTITION BY started_with_discount ORDER BY days) AS share_back
+FROM steps"""
+
+
 def repurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the time between each customer's purchases and flag those who are overdue."""
     return customers.repurchase_gaps(load(spark, data_dir, "booked_orders"))
@@ -116,3 +160,16 @@ reach(customer_id, origin) AS (
     UNION SELECT there, origin FROM reach JOIN links ON customer_id = here WHERE origin < there)
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT customer_id, min(origin) AS group_id FROM reach GROUP BY customer_id)"""
+
+
+def linked_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the feed's current orders per buyer, with linked accounts merged under the least of them."""
+    feed = load(spark, data_dir, "order_feed")
+    return accounts.merged_summary(current_sales(feed), accounts.linked_accounts(feed))
+
+
+LINKED_CUSTOMER_SUMMARY_SQL = f"""
+SELECT coalesce(group_id, account) AS customer_id, count(DISTINCT account) AS ordering_accounts, {CUSTOMER_TOTALS}
+FROM (SELECT * RENAME (customer_id AS account) FROM {LATEST_VERSIONS})
+LEFT JOIN ({LINKED_CUSTOMER_ACCOUNTS_SQL}) linked ON linked.customer_id = account
+GROUP BY 1"""

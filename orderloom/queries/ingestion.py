@@ -63,7 +63,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV lines into bronze and return those set aside, with their origin and missing columns."""
     lake = Lake.scratch(spark)
     ingest_with_quarantine(lake, load(spark, data_dir, "order_csv_lines"))
-    return lake.quarantine.read()
+    return lake.quarantine.read().drop("file_name")
 
 
 _NULL_NAMES = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in REQUIRED_COLUMNS)

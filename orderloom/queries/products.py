@@ -43,6 +43,25 @@ SELECT product_id, min(order_date) AS valid_from,
 FROM runs GROUP BY product_id, unit_price, run"""
 
 
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the units that a product sold in the four weeks after each price change against the four before."""
+    return products.price_change_effects(load(spark, data_dir, "booked_orders"))
+
+
+PRICE_CHANGE_IMPACT_SQL = f"""
+WITH changes AS (
+    SELECT product_id, valid_from AS changed_on,
+           lag(unit_price) OVER (PARTITION BY product_id ORDER BY valid_from) AS old_price, unit_price AS new_price
+    FROM ({PRODUCT_PRICE_HISTORY_SQL}) QUALIFY old_price IS NOT NULL)
+SELECT product_id, changed_on, old_price, new_price,
+       coalesce(sum(quantity) FILTER (order_date < changed_on), 0)::BIGINT AS units_before,
+       (sum(quantity) FILTER (order_date >= changed_on))::BIGINT AS units_after
+FROM changes JOIN booked_orders USING (product_id)
+WHERE order_date BETWEEN changed_on - 28 AND changed_on + 27
+  AND changed_on + 27 <= (SELECT max(order_date) FROM booked_orders)
+GROUP BY ALL"""
+
+
 def category_month_top_products(spark: SparkSession, data_dir: str, top_n: int = 3) -> DataFrame:
     """List the best-selling products of every category in every month, with their share of its revenue."""
     return products.category_leaders(booked_sales(spark, data_dir), top_n)

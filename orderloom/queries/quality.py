@@ -2,11 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans.channels import as_house_feed
-from orderloom.quality import feed, files, values
-from orderloom.queries.sql_parts import COMPLETE, ORDER, PARTNER_AS_FEED, POSITIVE, RECEIVED_DAY, real_day, spellings
+from orderloom.operators.cleaning import valid_orders
+from orderloom.operators.dedup import latest_versions
+from orderloom.plans.channels import as_house_feed, valid_partner_orders
+from orderloom.plans.corrections import current_sales
+from orderloom.quality import feed, files, orders, values
+from orderloom.queries.sql_parts import (
+    BOOKED_SALES,
+    COMPLETE,
+    LATEST_FIRST,
+    LATEST_VERSIONS,
+    ORDER,
+    PARTNER_AS_FEED,
+    POSITIVE,
+    RECEIVED_DAY,
+    VALID_FEED,
+    VALID_NOTICES,
+    one_per_order,
+    real_day,
+    spellings,
+)
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.datasets import load
+from orderloom.sources.datasets import booked_sales, load
+
+_KEY_COLUMNS = ("order_id", "order_date", "customer_id", "product_id", "category", "region")
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +154,62 @@ SELECT order_id,
        f.quantity AS feed_quantity, p.quantity AS partner_quantity,
        f.unit_price AS feed_price, p.unit_price AS partner_price
 FROM (FROM order_feed {_LATEST_AMOUNTS}) f FULL JOIN (FROM {PARTNER_AS_FEED} {_LATEST_AMOUNTS}) p USING (order_id)"""
+
+
+def partner_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each of the partner's orders against the price that the house charged for the product on that day."""
+    notices = latest_versions(valid_partner_orders(load(spark, data_dir, "partner_orders")))
+    return values.against_house_prices(notices, current_sales(load(spark, data_dir, "order_feed")))
+
+
+PARTNER_PRICE_CHECK_SQL = f"""
+WITH house AS (
+    SELECT product_id, order_date, unit_price FROM {LATEST_VERSIONS} GROUP BY product_id, order_date, unit_price
+    QUALIFY row_number() OVER (PARTITION BY product_id, order_date ORDER BY count(*) DESC, unit_price) = 1)
+SELECT *, quantity * (unit_price - house_price) AS overcharge
+FROM (SELECT order_id, order_date, product_id, quantity, unit_price,
+             (SELECT arg_max(h.unit_price, h.order_date) FROM house h
+              WHERE h.product_id = p.product_id AND h.order_date <= p.order_date) AS house_price
+      FROM {one_per_order(VALID_NOTICES, LATEST_FIRST)} p)"""
+
+
+def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find booked orders that repeat a purchase of the same buyer on the same day under another number."""
+    return orders.double_entries(booked_sales(spark, data_dir))
+
+
+SUSPECTED_DOUBLE_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_date, product_id, quantity, unit_price, net_revenue,
+       min(order_id) OVER (PARTITION BY customer_id, order_date, product_id, quantity, unit_price) AS repeats_order
+FROM {BOOKED_SALES} WHERE customer_id <> 'AC-WALKIN' AND order_date IS NOT NULL
+QUALIFY order_id <> repeats_order"""
+
+
+def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of order numbers that are neither booked nor valid in the feed, to ask for them again."""
+    booked = load(spark, data_dir, "booked_orders").select("order_id")
+    return orders.number_gaps(booked.union(valid_orders(load(spark, data_dir, "order_feed")).select("order_id")))
+
+
+ORDER_NUMBER_GAPS_SQL = rf"""
+WITH numbered AS (
+    SELECT DISTINCT regexp_replace(order_id, '\d{{1,18}}$', '') AS series,
+           regexp_extract(order_id, '\d{{1,18}}$')::BIGINT AS n
+    FROM (SELECT order_id FROM booked_orders UNION SELECT order_id FROM {VALID_FEED})
+    WHERE regexp_matches(order_id, '\d$'))
+SELECT series, n + 1 AS first_missing, next_n - 1 AS last_missing, next_n - n - 1 AS missing_orders
+FROM (SELECT *, lead(n) OVER (PARTITION BY series ORDER BY n) AS next_n FROM numbered) WHERE next_n > n + 1"""
+
+
+def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each key column of the feed how many values it has and how much of the feed the commonest holds."""
+    return values.dominant_values(load(spark, data_dir, "order_feed"), _KEY_COLUMNS)
+
+
+KEY_SKEW_PROFILE_SQL = " UNION ALL ".join(
+    f"""
+(SELECT '{name}' AS column_name, (sum(count(*)) OVER ())::BIGINT AS row_count, count(*) OVER () AS distinct_values,
+        {name} AS top_value, count(*) / row_count AS top_share
+ FROM order_feed GROUP BY {name} ORDER BY top_share DESC, top_value NULLS FIRST LIMIT 1)"""
+    for name in _KEY_COLUMNS
+)

@@ -7,7 +7,7 @@ from orderloom.functions.dates import parse_day
 from orderloom.operators.totals import aggregate_sales
 from orderloom.plans.bronze import load_bronze
 from orderloom.plans.lake import Lake
-from orderloom.quality.repairs import realign_columns, repair_dates, standardise_labels
+from orderloom.quality.repairs import fill_labels, realign_columns, repair_dates, standardise_labels
 from orderloom.queries.sql_parts import (
     BOOKED_SALES,
     COMPLETE,
@@ -62,6 +62,26 @@ SELECT order_id, received_at, order_date AS date_as_sent,
 FROM order_feed WHERE order_date IS NOT NULL AND {real_day("order_date")} IS NULL"""
 
 
+def missing_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in the names, categories and regions that booked orders lack, from the product's and buyer's others."""
+    return fill_labels(load(spark, data_dir, "booked_orders"))
+
+
+_TEACHERS = {
+    "product_name": "t.product_id = o.product_id",
+    "category": "t.product_id = o.product_id",
+    "region": "t.customer_id = o.customer_id AND t.customer_id <> 'AC-WALKIN'",
+}
+_FILLED = ", ".join(
+    f"""coalesce(nullif({label}, ''), (SELECT {label} FROM booked_orders t WHERE {same_key} AND {label} <> ''
+                                       GROUP BY {label} ORDER BY count(*) DESC, {label} LIMIT 1), {label}) AS {label}"""
+    for label, same_key in _TEACHERS.items()
+)
+_LACKED = ", ".join(f"CASE WHEN coalesce(o.{label}, '') = '' THEN '{label}' END" for label in _TEACHERS)
+MISSING_LABEL_REPAIR_SQL = f"""
+SELECT * REPLACE ({_FILLED}), concat_ws(',', {_LACKED}) AS missing_labels FROM booked_orders o"""
+
+
 def standardised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the booked orders by category and region, with all spellings of a label counted as one."""
     sales = booked_sales(spark, data_dir).select("category", "region", "net_revenue")

@@ -46,6 +46,7 @@ VALID_FEED = cleaned("order_feed")
 LEAST_VERSIONS = one_per_order(VALID_FEED, f"{ORDER}, received_at")
 LATEST_VERSIONS = one_per_order(VALID_FEED, LATEST_FIRST)
 PARTNER_AS_FEED = f"(FROM partner_orders AS partner({ORDER}, received_at))"
+VALID_NOTICES = cleaned(PARTNER_AS_FEED, real_day("order_date", r"\d\d\.\d\d\.\d{4}", "%d.%m.%Y"))
 
 CSV_FIELDS = r"""(
     SELECT file_id, line_no, line_text, received_at,

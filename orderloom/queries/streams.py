@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.lake import Lake
-from orderloom.plans.running_tables import CategoryLedger
 from orderloom.queries.ingestion import BRONZE_INGEST_UNSTAMPED_SQL
 from orderloom.queries.medallion import CUSTOMER_SUMMARY_SQL, TOP_PRODUCTS_SQL
+from orderloom.queries.quality import DAILY_QUALITY_CHECKS_SQL
 from orderloom.queries.sql_parts import COMPLETE, LATEST_VERSIONS, NET, ORDER, TOTALS, VALID_FEED
 from orderloom.schemas import RAW_ORDERS, REQUIRED_COLUMNS
 from orderloom.sources.archive import restore_csv_files
@@ -24,7 +24,7 @@ from orderloom.streaming import intake, monitors
 from orderloom.streaming.matching import PartnerMatcher
 from orderloom.streaming.runner import catch_up, replay, split_by_time
 from orderloom.streaming.sessions import SessionTracker
-from orderloom.streaming.silver import keep_sales_current, live_sales_table
+from orderloom.streaming.silver import CategoryTracker, keep_sales_current, live_sales_table
 from orderloom.workspace import scratch_path
 
 FEED_CUTS = (date(2024, 7, 1),)
@@ -83,10 +83,9 @@ STREAM_SILVER_UPSERT_SQL = f"SELECT * EXCLUDE (received_at), received_at FROM {L
 def stream_category_totals(spark: SparkSession, data_dir: str, cuts: Sequence[date] = FEED_CUTS) -> DataFrame:
     """Keep monthly category totals current from the order stream, taking back what corrections replace."""
     folder = scratch_path(spark, "stream")
-    ledger = CategoryLedger(spark, f"{folder}/category-totals")
-    job = partial(keep_sales_current, sales=live_sales_table(spark, f"{folder}/sales"), ledger=ledger)
-    replay(job, folder, _deliveries(spark, data_dir, "order_feed", cuts))
-    return ledger.totals().drop("order_change")
+    tracker = CategoryTracker(spark, folder)
+    replay(tracker.track, folder, _deliveries(spark, data_dir, "order_feed", cuts))
+    return tracker.totals()
 
 
 STREAM_CATEGORY_TOTALS_SQL = f"SELECT year, month, category, {TOTALS} FROM {LATEST_VERSIONS} GROUP BY ALL"
@@ -109,6 +108,18 @@ FROM (SELECT *, floor(epoch(received_at) / 21600) - unnest([0, 1, 2, 3]) AS quar
 GROUP BY quarter, region"""
 
 
+def stream_quality_checks(spark: SparkSession, data_dir: str, cuts: Sequence[date] = FEED_CUTS) -> DataFrame:
+    """Keep the daily counts of broken quality rules current, so that a faulty sender shows within the day."""
+    folder = scratch_path(spark, "stream")
+    failures = monitors.rule_failures_table(spark, f"{folder}/rule-failures")
+    job = partial(monitors.keep_rule_failures, failures=failures)
+    replay(job, folder, _deliveries(spark, data_dir, "order_feed", cuts))
+    return failures.read().drop(*failures.partition_by)
+
+
+STREAM_QUALITY_CHECKS_SQL = DAILY_QUALITY_CHECKS_SQL
+
+
 def stream_customer_summary(spark: SparkSession, data_dir: str, cuts: Sequence[date] = BOOKED_CUTS) -> DataFrame:
     """Keep every customer's summary current as accepted orders stream in."""
     folder = scratch_path(spark, "stream")

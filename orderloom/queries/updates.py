@@ -10,8 +10,10 @@ from orderloom.operators.cleaning import valid_orders
 from orderloom.plans import history
 from orderloom.plans.channels import consolidate, valid_partner_orders
 from orderloom.plans.corrections import backfill_month, current_sales, merge_feed, sales_table
+from orderloom.plans.lake import Lake
 from orderloom.plans.maintenance import anonymise_customers, idle_customers
 from orderloom.plans.running_tables import CategoryLedger, CustomerLedger
+from orderloom.plans.star import StarSchema
 from orderloom.queries.sql_parts import (
     BOOKED_SALES,
     CSV_ORDERS,
@@ -22,12 +24,11 @@ from orderloom.queries.sql_parts import (
     LATEST_VERSIONS,
     LEAST_VERSIONS,
     ORDER,
-    PARTNER_AS_FEED,
     TOTALS,
     VALID_FEED,
+    VALID_NOTICES,
     cleaned,
     one_per_order,
-    real_day,
 )
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.archive import parsed_lines
@@ -46,8 +47,7 @@ def partner_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate(channels, scratch_path(spark, "combined")).read().select(*ORDER_COLUMNS, "net_revenue", "source")
 
 
-_VALID_NOTICES = cleaned(PARTNER_AS_FEED, real_day("order_date", r"\d\d\.\d\d\.\d{4}", "%d.%m.%Y"))
-_BOTH_SOURCES = f"(SELECT *, 'feed' AS source FROM {VALID_FEED} UNION ALL SELECT *, 'partner' FROM {_VALID_NOTICES})"
+_BOTH_SOURCES = f"(SELECT *, 'feed' AS source FROM {VALID_FEED} UNION ALL SELECT *, 'partner' FROM {VALID_NOTICES})"
 PARTNER_CONSOLIDATION_SQL = f"""
 SELECT {ORDER}, net_revenue, source FROM {one_per_order(_BOTH_SOURCES, "source, " + LATEST_FIRST)}"""
 
@@ -63,7 +63,7 @@ def all_channel_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidate(channels, scratch_path(spark, "combined")).read()
 
 
-_CHANNELS = {"feed": VALID_FEED, "csv": cleaned(CSV_ORDERS), "json": cleaned(JSON_ORDERS), "partner": _VALID_NOTICES}
+_CHANNELS = {"feed": VALID_FEED, "csv": cleaned(CSV_ORDERS), "json": cleaned(JSON_ORDERS), "partner": VALID_NOTICES}
 _ALL_SOURCES = " UNION ALL ".join(
     f"SELECT {ORDER}, received_at, '{name}' AS source FROM {rows}" for name, rows in _CHANNELS.items()
 )
@@ -155,6 +155,38 @@ FROM (FROM arrivals
       QUALIFY version IS DISTINCT FROM lag(version) OVER (PARTITION BY order_id ORDER BY received_at))"""
 
 
+def order_change_feed(
+    spark: SparkSession, data_dir: str, copied_at: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """List the inserts and updates that bring a copy of the sales table, taken at ``copied_at``, up to date."""
+    return history.changes_since(load(spark, data_dir, "order_feed"), copied_at)
+
+
+_COPIED_FEED = f"(FROM {VALID_FEED} WHERE received_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')"
+_CHANGED = ", ".join(f"CASE WHEN n.{name} IS DISTINCT FROM o.{name} THEN '{name}' END" for name in ORDER_COLUMNS)
+ORDER_CHANGE_FEED_SQL = f"""
+SELECT {ORDER}, action, changed_columns, revenue_change
+FROM (SELECT n.*, CASE WHEN o.order_id IS NULL THEN 'inserted' ELSE 'updated' END AS action,
+             CASE WHEN o.order_id IS NOT NULL THEN concat_ws(',', {_CHANGED}) END AS changed_columns,
+             n.net_revenue - coalesce(o.net_revenue, 0) AS revenue_change
+      FROM {LATEST_VERSIONS} n LEFT JOIN {one_per_order(_COPIED_FEED, LATEST_FIRST)} o ON n.order_id = o.order_id)
+WHERE action = 'inserted' OR changed_columns <> ''"""
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the booked orders as facts with customer, product and date dimensions, and return the facts."""
+    star = StarSchema(Lake.scratch(spark))
+    star.load(booked_sales(spark, data_dir))
+    return star.facts.read()
+
+
+SALES_STAR_SCHEMA_SQL = f"""
+SELECT order_id, strftime(order_date, '%Y%m%d')::INT AS date_key,
+       dense_rank() OVER (ORDER BY customer_id) AS customer_key, dense_rank() OVER (ORDER BY product_id) AS product_key,
+       region, quantity, gross_revenue, net_revenue, year, month
+FROM {BOOKED_SALES}"""
+
+
 def idle_customer_anonymisation(spark: SparkSession, data_dir: str, retention_days: int = 730) -> DataFrame:
     """Store the booked orders, then move those of customers idle for two years to the anonymous account."""
     table = sales_table(spark, scratch_path(spark, "sales")).overwrite(booked_sales(spark, data_dir))

@@ -98,5 +98,5 @@ CUSTOMER_SUMMARY = layout(
     last_order_date=DateType(),
 )
 QUARANTINED_LINES = layout(
-    file_id=LongType(), line_no=IntegerType(), line_text=StringType(), null_columns=StringType()
+    file_id=LongType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType(), null_columns=StringType()
 )

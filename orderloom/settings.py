@@ -16,7 +16,8 @@ class Settings:
 
     ``table_format`` is any Spark data source, such as ``parquet``, ``orc`` or, where the session has
     it, ``delta``. ``money_scale`` makes revenue sums exact at that many decimals; by default they are
-    plain floating-point sums. ``shuffle_partitions`` is left to the cluster unless given.
+    plain floating-point sums. With ``max_rejected_share``, a run stops before it touches silver if a larger
+    part of the delivery lacks required columns. ``shuffle_partitions`` is left to the cluster unless given.
     """
 
     bronze_path: str
@@ -25,6 +26,7 @@ class Settings:
     table_format: str = "parquet"
     date_format: str = ISO_DAY
     money_scale: int | None = None
+    max_rejected_share: float | None = None
     top_products: int = 10
     top_customers: int = 20
     app_name: str = "orderloom"
@@ -33,6 +35,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.bronze_path.rstrip("/") == self.silver_path.rstrip("/"):
             raise ValueError("bronze_path and silver_path must differ: both hold a table named sales")
+        if self.max_rejected_share is not None and not 0 <= self.max_rejected_share <= 1:
+            raise ValueError("max_rejected_share must be a fraction from 0 to 1")
 
     @classmethod
     def under(cls, root: str, **overrides: object) -> "Settings":

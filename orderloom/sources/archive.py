@@ -1,19 +1,48 @@
-"""Restores archived deliveries to a landing folder, so that they can be loaded again.
+"""Deliveries in their archived form: CSV files as one row per numbered line, JSON files as one row each.
 
-The archive keeps CSV files as one row per line and JSON files as one row per file.
+Audits, repairs and the quarantine work on this form. A landing folder can be read in it, and archived
+deliveries can be restored to a landing folder to be loaded again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import place_in_partition
-from orderloom.schemas import ORDER_COLUMNS
+from orderloom.operators.running import row_numbers
+from orderloom.operators.skew import lookup_join
+from orderloom.schemas import CSV_ARCHIVE, ORDER_COLUMNS
 from orderloom.sources.csv_files import parse_csv_line
 from orderloom.sources.json_files import DOCUMENT_SEPARATOR
+from orderloom.workspace import checkpoint
 
 _ONLY_WHITE_SPACE = r"\A[\x00-\x20]+\z"
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of CSV files as numbered lines. Files are numbered from 1 in the order of their arrival.
+
+    A large file is read in blocks by many tasks. Each task numbers its own lines, and only the line
+    counts of the blocks are brought together to tell where in the file each block begins.
+    """
+    origin = (f"_metadata.file_{detail}" for detail in ("path", "name", "modification_time", "block_start"))
+    text = spark.read.text(path).select(*origin, F.col("value").alias("line_text"))
+    lines = checkpoint(text.withColumn("place", place_in_partition()))
+
+    block = ["file_path", "file_block_start"]
+    arrival = ["file_modification_time", "file_path"]
+    blocks = checkpoint(
+        lines.groupBy("file_modification_time", *block).agg(
+            F.count(F.lit(1)).alias("lines"), F.min("place").alias("first_place")
+        )
+    )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    first_line_no = F.sum("lines").over(in_file) - F.col("lines") + 1
+    files = row_numbers(blocks.select(*arrival).distinct(), arrival, "file_id")
+    shifts = blocks.join(files, arrival).select(*block, "file_id", (first_line_no - F.col("first_place")).alias("shift"))
+    numbered = lookup_join(lines, shifts, block).withColumn("line_no", F.col("place") + F.col("shift"))
+    return numbered.withColumnRenamed("file_modification_time", "received_at").to(CSV_ARCHIVE)
+
+
 def is_data_line() -> Column:
     """Return whether an archived CSV line is neither its file's header nor empty."""
     return (F.col("line_no") != 1) & (F.col("line_text") != "")

@@ -33,6 +33,10 @@ class Table:
         """Return whether the table has been written."""
         return Marker(self.spark, self.path).exists()
 
+    def is_stream_sink(self) -> bool:
+        """Return whether Spark's file sink writes the table. Readers then see only the files that it has logged."""
+        return Marker(self.spark, f"{self.path}/_spark_metadata").exists()
+
     def read(self) -> DataFrame:
         """Return the table's current rows."""
         declared = self.schema if self.fmt in (*FILE_FORMATS, "json", "csv") else None

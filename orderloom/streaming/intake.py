@@ -8,7 +8,7 @@ from orderloom.operators.dedup import deduplicate, unseen_rows
 from orderloom.operators.enrich import add_ingestion_timestamp
 from orderloom.operators.keys import narrowed_to
 from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.tables import Table
+from orderloom.sources.tables import FILE_FORMATS, Table
 
 
 def append_to_bronze(raw: DataFrame, bronze: Table) -> DataStreamWriter:
@@ -16,6 +16,8 @@ def append_to_bronze(raw: DataFrame, bronze: Table) -> DataStreamWriter:
 
     Spark's file sink commits each batch exactly once across restarts.
     """
+    if bronze.fmt in FILE_FORMATS and bronze.exists() and not bronze.is_stream_sink():
+        raise ValueError(f"{bronze.path} holds batch loads, which streaming into it would hide from readers")
     rows = add_ingestion_timestamp(validate_not_null(raw))
     return rows.writeStream.format(bronze.fmt).option("path", bronze.path).partitionBy(*bronze.partition_by)
 

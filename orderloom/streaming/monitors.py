@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, TimestampType
 
 from orderloom.functions.dates import utc_day
 from orderloom.functions.money import net_revenue
@@ -18,6 +18,7 @@ from orderloom.operators.enrich import add_revenue_columns
 from orderloom.operators.ranking import rank_by_revenue
 from orderloom.operators.totals import aggregate_sales_by_product, customer_summary
 from orderloom.plans.running_tables import CUSTOMER_BUCKETS, customer_bucket
+from orderloom.quality.feed import daily_rule_failures
 from orderloom.schemas import CUSTOMER_SUMMARY, layout
 from orderloom.sources.merging import upsert
 from orderloom.sources.tables import Table
@@ -30,6 +31,14 @@ _REGION_WINDOWS = layout(
     net_revenue=DoubleType(),
     year=IntegerType(),
 )
+_RULE_FAILURES = layout(
+    received_day=DateType(),
+    rule=StringType(),
+    checked_rows=LongType(),
+    failed_rows=LongType(),
+    failed_share=DoubleType(),
+    year=IntegerType(),
+)
 
 
 def _upsert_changed(totals: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
@@ -55,6 +64,17 @@ def keep_region_windows(
     return _upsert_changed(totals.withColumns(bounds).drop("window"), windows, ["window_start", "region"])
 
 
+def rule_failures_table(spark: SparkSession, path: str) -> Table:
+    """Return the table that :func:`keep_rule_failures` fills."""
+    return Table(spark, path, _RULE_FAILURES, ("year",))
+
+
+def keep_rule_failures(feed: DataFrame, failures: Table) -> DataStreamWriter:
+    """Track per arrival day how many raw rows break each quality rule."""
+    days = daily_rule_failures(feed).withColumn("year", F.year("received_day"))
+    return _upsert_changed(days, failures, ["received_day", "rule"])
+
+
 def live_customers_table(spark: SparkSession, path: str) -> Table:
     """Return the table that :func:`keep_customer_summary` fills."""
     return Table(spark, path, layout(CUSTOMER_SUMMARY, bucket=IntegerType()), ("bucket",))

@@ -66,10 +66,12 @@ def order_activity(feed: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> D
 
 
 def _with_session_start(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    in_time = Window.partitionBy("customer_id").orderBy("first_at")
+    """Add ``session_start``, and leave the rows partitioned by customer, ready to be summed up where they lie."""
+    together = spans.repartition("customer_id").withColumn("sort_key", F.xxhash64("customer_id"))
+    in_time = Window.partitionBy("sort_key", "customer_id").orderBy("first_at")
     silent_since = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens_at = F.when(_within_gap(silent_since, "first_at", gap_seconds), None).otherwise(F.col("first_at"))
-    return spans.withColumn("opens_at", opens_at).withColumn("session_start", F.max("opens_at").over(in_time))
+    return together.withColumn("opens_at", opens_at).withColumn("session_start", F.max("opens_at").over(in_time))
 
 
 def _sum_up(activity: DataFrame) -> DataFrame:

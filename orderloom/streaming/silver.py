@@ -1,45 +1,90 @@
-"""Keeps the sales table, and the category totals with it, current from the order stream."""
+"""Keeps the sales table and the category totals current from the order stream.
+
+A version that is read later may well have been received earlier, so both jobs hold each order in a
+batch against the version that they already have.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
-from orderloom.plans.corrections import STORED, match_feed, sales_table, store_changes
-from orderloom.plans.running_tables import CategoryLedger
-from orderloom.schemas import ORDER_COLUMNS
-from orderloom.sources.tables import Table
+from orderloom.operators.dedup import latest_versions
+from orderloom.operators.enrich import enrich
+from orderloom.operators.keys import ORDER_KEY, keyed, narrowed_to
+from orderloom.plans.corrections import STORED, beside_stored, current_sales, match_feed, sales_table, store_changes
+from orderloom.plans.running_tables import POSTED_COLUMNS, CategoryLedger
+from orderloom.schemas import CATEGORY_TOTALS, CLEAN_ORDERS, ORDER_COLUMNS, SILVER_SALES, layout
+from orderloom.sources.tables import BatchTable, Table
 from orderloom.workspace import checkpoint
 
+_VERSION_COLUMNS = (*ORDER_COLUMNS, "received_at")
+_REPLACED = StructType([SILVER_SALES[name] for name in POSTED_COLUMNS])
+_JOURNAL = layout(CLEAN_ORDERS, received_at=TimestampType(), **{STORED: _REPLACED})
+
+
+def _precedence(version: Column) -> Column:
+    """Return a value that is least for the version that ``latest_versions`` would keep."""
+    with_nulls_last = (part for name in ORDER_COLUMNS for part in (version[name].isNull(), version[name]))
+    parts = [-F.unix_micros(version["received_at"]), *with_nulls_last]
+    return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
+
+
+def _is_new_or_outranks_stored() -> Column:
+    stored = F.col(STORED)
+    return stored.isNull() | (_precedence(F.struct(*_VERSION_COLUMNS)) < _precedence(stored))
+
 
 def live_sales_table(spark: SparkSession, path: str) -> Table:
     """Return a sales table that keeps each row's ``received_at``, to hold late copies against."""
     return sales_table(spark, path, received_at=TimestampType())
 
 
-def _precedence(prefix: str = "") -> Column:
-    """Return a value that is least for the version that ``latest_versions`` would keep."""
-    values = "".join(f", {prefix}{name} IS NULL, {prefix}{name}" for name in ORDER_COLUMNS)
-    return F.expr(f"struct(-unix_micros({prefix}received_at){values})")
+def merge_batch(batch: DataFrame, sales: Table) -> None:
+    """Store the versions in ``batch`` that outrank the stored ones; a replayed batch has none."""
+    if sales.exists():
+        changes = match_feed(sales, batch, _VERSION_COLUMNS).filter(_is_new_or_outranks_stored())
+        store_changes(sales, checkpoint(changes))
+    else:
+        sales.overwrite(current_sales(batch))
+
+
+def keep_sales_current(feed: DataFrame, sales: Table) -> DataStreamWriter:
+    """Upsert the latest valid version of every order into a :func:`live_sales_table`."""
+    return feed.writeStream.foreachBatch(lambda batch, _: merge_batch(batch, sales))
 
 
-def merge_batch(batch: DataFrame, batch_id: int, sales: Table, ledger: CategoryLedger | None = None) -> None:
-    """Store the versions in ``batch`` that outrank the stored ones; a replayed batch has none.
+class CategoryTracker:
+    """The monthly category totals and the journal behind them, both under ``folder``.
 
-    The ledger is posted first. If the job stops between the two steps, the replay finds the same
-    changes or fewer, and the ledger recognises the batch number and skips them.
+    The journal has a row for every version that was once counted, beside the amounts that it replaced.
+    It is only ever added to, so a correction costs one row however old its order is.
     """
-    matched = match_feed(sales, batch, [*ORDER_COLUMNS, "received_at", "net_revenue"])
-    changes = checkpoint(matched.filter(F.col(STORED).isNull() | (_precedence() < _precedence(f"{STORED}."))))
-    if ledger:
-        ledger.post(changes, load_no=batch_id + 1)
-    store_changes(sales, changes)
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._journal = BatchTable(spark, f"{folder}/journal", _JOURNAL)
+        self._ledger = CategoryLedger(spark, f"{folder}/totals")
 
-def keep_sales_current(feed: DataFrame, sales: Table, ledger: CategoryLedger | None = None) -> DataStreamWriter:
-    """Upsert the latest valid version of every order into a :func:`live_sales_table`.
+    def track(self, feed: DataFrame) -> DataStreamWriter:
+        """Return the job that adds each batch's orders and takes back the versions that they replace."""
+        return feed.writeStream.foreachBatch(self.add_batch)
 
-    With a ``ledger``, each batch also adds its orders to the category totals and takes back the
-    versions that they replace.
-    """
-    return feed.writeStream.foreachBatch(lambda batch, batch_id: merge_batch(batch, batch_id, sales, ledger))
+    def totals(self) -> DataFrame:
+        """Return the totals of the months and categories that have orders now."""
+        return self._ledger.totals().select(*CATEGORY_TOTALS.names)
+
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one batch. A replay writes the same journal rows, and the ledger knows their batch number."""
+        self._journal.store(self._changes(batch, batch_id), batch_id)
+        self._ledger.post(enrich(self._journal.read(only=batch_id)), load_no=batch_id + 1)
+
+    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        arrived = current_sales(batch)
+        if not self._journal.exists():
+            return arrived.withColumn(STORED, F.lit(None).cast(_REPLACED))
+        earlier = keyed(narrowed_to(self._journal.read(before=batch_id), batch))
+        counted = enrich(latest_versions(earlier, ORDER_KEY))
+        changes = beside_stored(arrived, counted, counted.columns).filter(_is_new_or_outranks_stored())
+        stored = F.col(STORED)
+        replaced = F.struct(*(stored[name].alias(name) for name in POSTED_COLUMNS))
+        return changes.withColumn(STORED, F.when(stored.isNotNull(), replaced))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import latest_versions, valid_orders
-from orderloom.plans.history import as_of, order_history
+from orderloom.plans.history import as_of, changes_since, order_history
 from orderloom.sources.datasets import load
 from orderloom.workspace import checkpoint
 from tests.comparing import assert_same_rows
@@ -25,3 +25,18 @@ def test_a_repeat_starts_no_version_but_a_return_to_an_old_one_does(spark):
     raw = feed(spark, *(order("a", quantity=quantity, received_at=day) for quantity, day in zip([1, 1, 2, 1], days)))
     expected = [(1, days[0], days[2]), (2, days[2], days[3]), (1, days[3], None)]
     assert_same_rows(order_history(raw).select("quantity", "valid_from", "valid_to"), expected)
+
+
+def test_the_change_feed_leaves_out_repeats_and_corrections_that_were_taken_back(spark):
+    copied_at, april, may = at("2024-03-05T12:00"), at("2024-04-01"), at("2024-05-01")
+    raw = feed(
+        spark,
+        *(order(name) for name in ("repeated", "taken back", "corrected")),
+        order("repeated", received_at=april),
+        order("taken back", quantity=9, received_at=april),
+        order("taken back", received_at=may),
+        order("corrected", quantity=3, region=None, received_at=may),
+        order("new", received_at=may),
+    )
+    changes = changes_since(raw, copied_at).select("order_id", "action", "changed_columns", "revenue_change")
+    assert_same_rows(changes, [("corrected", "updated", "quantity,region", 20.0), ("new", "inserted", None, 10.0)])

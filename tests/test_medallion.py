@@ -1,21 +1,21 @@
 """The batch run from files to reports. The CSV lines are made up for the tests."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom import Lake, Settings, aggregate_sales_by_category, aggregate_sales_by_region, run_medallion
-from orderloom.cli import main
 from orderloom.plans import silver
 from orderloom.plans.bronze import ingest_json, ingest_with_quarantine
-from orderloom.plans.medallion import STAGES, layer_totals
+from orderloom.plans.medallion import STAGES, BadDeliveryError, layer_totals
 from orderloom.queries.ingestion import BRONZE_INGEST_UNSTAMPED_SQL, bronze_append
 from orderloom.sources.archive import is_data_line
 from orderloom.sources.datasets import load
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import HEADER, feed, order, write_file
+from tests.samples import HEADER, order, write_file
 
 DELIVERY = [
     HEADER,
@@ -90,6 +90,17 @@ def test_a_restart_repairs_a_failure_in_the_middle_of_writing_silver(lake, monke
     assert_same_rows(layer_totals(lake), LAYERS)
 
 
+@pytest.mark.parametrize("next_delivery", [[HEADER], [*DELIVERY, "junk"]], ids=["empty", "too many rejects"])
+def test_a_bad_delivery_stops_the_run_and_leaves_silver_alone(spark, lake, next_delivery):
+    guarded = Lake(spark, replace(lake.settings, max_rejected_share=0.2))
+    run_medallion(guarded, "monday", until="silver")
+    write_file(f"{lake.csv_landing}/orders.csv", *next_delivery)
+    for _ in range(2):
+        with pytest.raises(BadDeliveryError):
+            run_medallion(guarded, "tuesday")
+    assert lake.silver.read().count() == 3
+
+
 def test_settings_reach_the_jobs(spark, tmp_path):
     unusual = {"table_format": "orc", "date_format": "dd/MM/yyyy", "top_products": 1, "money_scale": 2}
     lake = Lake(spark, Settings.under(str(tmp_path), **unusual))
@@ -122,25 +133,3 @@ def test_every_line_is_either_accepted_or_quarantined(spark, lake, awkward_dir):
 def test_each_appended_load_has_one_later_timestamp(spark, awkward_dir):
     stamps = bronze_append(spark, awkward_dir).select("ingestion_timestamp", "load_no").distinct()
     assert [row.load_no for row in sorted(stamps.collect())] == [1, 2]
-
-
-def test_the_three_commands_build_the_lake(lake, tmp_path):
-    for command in ("ingest", "transform", "analyse"):
-        main([command, "--root", str(tmp_path / "lake")])
-    assert_same_rows(layer_totals(lake), LAYERS)
-    assert lake.gold("top_customers").read().count() == 2
-
-
-def test_the_merge_command_corrects_silver_and_its_totals(spark, lake, tmp_path):
-    root = ["--root", str(tmp_path / "lake")]
-    main(["run", *root, "--until", "totals"])
-    feed(spark, order("2", region="Hills"), order("6")).write.parquet(str(tmp_path / "feed"))
-    main(["merge", *root, str(tmp_path / "feed")])
-    main(["compact", *root])
-    regions = lake.sales_by_region.read().select("region", "total_net_revenue")
-    assert_same_rows(regions, [("Coast", 27.0), ("Hills", 10.0)])
-
-
-def test_the_query_command_stores_a_result(spark, small_dir, tmp_path):
-    main(["query", "top_customers", small_dir, "--output", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 20

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom import cast_and_clean
-from orderloom.quality.repairs import realign_columns, repair_dates, standardise_labels
+from orderloom.quality.repairs import fill_labels, realign_columns, repair_dates, standardise_labels
+from orderloom.schemas import WALK_IN_ACCOUNT
 from orderloom.sources.archive import parsed_lines
 from orderloom.sources.datasets import load
 from tests.comparing import assert_same_rows
@@ -56,3 +57,23 @@ def test_labels_take_their_commonest_spelling_and_no_order_is_lost(spark):
     regions = ["Coast", "Coast", " COAST", "Côast", " ", None]
     repaired = standardise_labels(feed(spark, *(order("a", region=region) for region in regions)))
     assert_same_rows(repaired.groupBy("region").count(), [("Coast", 3), ("Côast", 1), (None, 2)])
+
+
+def test_only_missing_labels_are_filled_and_walk_in_buyers_have_no_usual_region(spark):
+    anonymous = {"customer_id": WALK_IN_ACCOUNT}
+    raw = feed(
+        spark,
+        order("whole"),
+        order("odd one out", category="Toys", **anonymous),
+        order("blank", category="", region=None),
+        order("stranger", product_id=None, category=None, region="", **anonymous),
+        order("no teacher", product_id=None),
+    )
+    expected = [
+        ("whole", "Kitchen", "Coast", ""),
+        ("odd one out", "Toys", "Coast", ""),
+        ("blank", "Kitchen", "Coast", "category,region"),
+        ("stranger", None, "", "category,region"),
+        ("no teacher", "Kitchen", "Coast", ""),
+    ]
+    assert_same_rows(fill_labels(raw).select("order_id", "category", "region", "missing_labels"), expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom import read_csv, read_json, read_table, write_table
 from orderloom.schemas import ACCOUNTING_ORDERS, MONTH_COLUMNS, RAW_ORDERS
-from orderloom.sources.archive import is_data_line, restore_csv_files
+from orderloom.sources.archive import is_data_line, read_csv_lines, restore_csv_files
 from orderloom.sources.csv_files import parse_csv_line
 from orderloom.sources.datasets import load
 from orderloom.sources.json_files import bind_fields, describe_fields
@@ -57,6 +57,20 @@ def test_restored_files_read_like_their_lines(spark, configure, awkward_dir, tmp
     assert_same_rows(read_csv(spark, str(tmp_path)), parsed)
 
 
+@pytest.mark.parametrize("block_bytes", ["100", "1000000"])
+def test_lines_keep_their_numbers_however_files_are_cut_into_blocks(spark, configure, tmp_path, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.openCostInBytes": "0"})
+    files = {"a.csv": [HEADER, *(f"line {n}" if n % 7 else "" for n in range(60))], "b.csv": [HEADER, "x" * 350, "end"]}
+    for name, lines in files.items():
+        write_file(tmp_path / name, *lines)
+    expected = [
+        (file_id, line_no, name, text)
+        for file_id, (name, lines) in enumerate(files.items(), start=1)
+        for line_no, text in enumerate(lines, start=1)
+    ]
+    assert_same_rows(read_csv_lines(spark, str(tmp_path)).drop("received_at"), expected)
+
+
 def test_json_inference_widens_types_and_keeps_nesting(spark, tmp_path):
     inferred = read_json(spark, write_file(tmp_path / "a.json", '[{"n": 1, "s": "x"},', '{"n": 2.5, "t": [1]}]'))
     assert inferred.dtypes == [("n", "double"), ("s", "string"), ("t", "array<bigint>")]

@@ -15,7 +15,7 @@ from orderloom.streaming.matching import PartnerMatcher
 from orderloom.streaming.runner import catch_up, replay
 from orderloom.streaming.sessions import SessionTracker
 from tests.comparing import assert_same_rows
-from tests.samples import HEADER, at, feed, order, write_file
+from tests.samples import HEADER, NAN, at, feed, order, write_file
 
 NOON = at("2024-03-31T12:00")
 
@@ -34,15 +34,34 @@ def test_a_run_without_new_files_adds_no_rows(spark, lake, tmp_path):
 
 
 def test_totals_count_nothing_twice_after_a_crash_between_their_two_tables(spark, tmp_path, monkeypatch):
-    ledger = CategoryLedger(spark, str(tmp_path / "totals"))
-    sales = silver.live_sales_table(spark, str(tmp_path / "sales"))
-    job = partial(silver.keep_sales_current, sales=sales, ledger=ledger)
-    replay(job, str(tmp_path), [feed(spark, order("a", category="Garden"), order("b"))])
+    tracker = silver.CategoryTracker(spark, str(tmp_path))
+    replay(tracker.track, str(tmp_path), [feed(spark, order("a", category="Garden"), order("b"))])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(silver, "store_changes", lambda *_: 1 / 0)
-        replay(job, str(tmp_path), [feed(spark, order("a", quantity=2, received_at=NOON))])
-    replay(job, str(tmp_path), [feed(spark, order("a", category="Stale"))])
-    assert_same_rows(ledger.totals().drop("order_change"), [(2024, 3, "Kitchen", 30.0, 2, 15.0)])
+        patch.setattr(CategoryLedger, "post", lambda *_, **__: 1 / 0)
+        replay(tracker.track, str(tmp_path), [feed(spark, order("a", quantity=2, received_at=NOON))])
+    replay(tracker.track, str(tmp_path), [feed(spark, order("a", category="Stale"))])
+    assert_same_rows(tracker.totals(), [(2024, 3, "Kitchen", 30.0, 2, 15.0)])
+
+
+def test_a_second_correction_takes_back_the_first_and_rewrites_no_earlier_batch(spark, tmp_path):
+    tracker = silver.CategoryTracker(spark, str(tmp_path))
+    tracker.add_batch(feed(spark, order("a", unit_price=NAN)), 0)
+    first_files = set((tmp_path / "journal").rglob("*.parquet"))
+    for batch_id, day in ((1, "2024-04-01"), (2, "2024-05-01")):
+        tracker.add_batch(feed(spark, order("a", order_date=day, received_at=at(f"{day}T08:00"))), batch_id)
+    assert_same_rows(tracker.totals(), [(2024, 5, "Kitchen", 10.0, 1, 10.0)])
+    assert first_files < set((tmp_path / "journal").rglob("*.parquet"))
+
+
+def test_the_sales_table_is_whole_after_a_crash_between_adding_and_correcting(spark, tmp_path, monkeypatch):
+    sales = silver.live_sales_table(spark, str(tmp_path / "sales"))
+    silver.merge_batch(feed(spark, order("a")), sales)
+    batch = feed(spark, order("a", quantity=2, received_at=NOON), order("b", order_date="2024-05-01"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(merging, "replace_partitions", lambda *_: 1 / 0)
+        silver.merge_batch(batch, sales)
+    silver.merge_batch(batch, sales)
+    assert_same_rows(sales.read().select("order_id", "quantity", "month"), [("a", 2, 3), ("b", 1, 5)])
 
 
 def test_a_late_row_fuses_sessions_across_months(spark, tmp_path):

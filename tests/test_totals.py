@@ -74,7 +74,9 @@ def test_exact_sums_still_count_nan_and_huge_amounts(spark):
 
 
 @pytest.mark.parametrize(("top_n", "expected"), [(0, []), (1, [1, 1]), (2, [1, 1]), (3, [1, 1, 3]), (9, [1, 1, 3, 4])])
-def test_products_tie_despite_summation_noise_and_null_totals_rank_last(spark, top_n, expected):
+@pytest.mark.parametrize("short_list", ["1000", "0"])
+def test_products_tie_despite_summation_noise_and_null_totals_rank_last(spark, configure, short_list, top_n, expected):
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": short_list})
     prices = [("split", 0.1), ("split", 0.2), ("whole", 0.3), ("less", 0.2999), ("unpriced", None)]
     rows = sales(spark, *(order("a", product_id=product, unit_price=price) for product, price in prices))
     assert [row.rank for row in orderloom.top_products_by_revenue(rows, top_n).collect()] == expected
