@@ -79,29 +79,44 @@ class Baskets:
         return dealt.join(copies, [*keys, "lane"]).drop("lane")
 
 
+def _listed_pairs(baskets: Baskets, lines: DataFrame) -> DataFrame:
+    """Pair the ``lines`` that share a basket and a stem, the lesser product as ``item``."""
+    return baskets.meet(lines, lines, ("stem",)).filter(F.col("item") < F.col("partner"))
+
+
+def _probed_pairs(candidates: DataFrame, spared: DataFrame, wide_lines: DataFrame) -> DataFrame:
+    """Return the ``candidates`` once for every wide basket that holds both products and was ``spared`` by one."""
+    item, partner = F.col("item"), F.col("partner")
+    either_way = candidates.union(candidates.select("stem", "partner", "item"))
+    present = wide_lines.withColumnRenamed("item", "partner")
+    found = either_way.join(spared, ["stem", "item"]).join(present, [*BASKET, "stem", "partner"], "left_semi")
+    return found.withColumns({"item": F.least(item, partner), "partner": F.greatest(item, partner)}).distinct()
+
+
+def _pairs_around_wide_baskets(baskets: Baskets, lines: DataFrame, min_baskets: int) -> DataFrame:
+    """Pair ``lines`` up, except in each set's widest baskets, which are probed for the pairs found elsewhere.
+
+    Among the baskets that two sets share, the narrowest has ``min_baskets - 1`` wider ones, so it is spared
+    by neither set. Every frequent pair is therefore found at least once in the lines that are left.
+    """
+    spared = checkpoint(baskets.widest(lines, ["stem", "item"], min_baskets - 1))
+    pairs = checkpoint(_listed_pairs(baskets, lines.join(spared, [*BASKET, "stem", "item"], "left_anti")))
+    candidates = pairs.select("stem", "item", "partner").distinct()
+    return pairs.unionByName(_probed_pairs(candidates, spared, lines.filter(baskets.is_wide())))
+
+
 def _extend(baskets: Baskets, lines: DataFrame, min_baskets: int) -> DataFrame:
     """Join sets that differ only in their last item into sets that are one larger.
 
     A line says that its basket holds the products in ``stem`` and ``item``. The result has a line for
     every basket of every larger set that is in ``min_baskets`` baskets, and some lines of rarer sets.
     """
-    item, partner = F.col("item"), F.col("partner")
-    place = [*BASKET, "stem", "item"]
     if baskets.has_wide:
-        # Among the baskets that two sets share, the narrowest has min_baskets - 1 wider ones, so it is
-        # spared by neither set: every frequent pair is found at least once in the lines that are left.
-        spared = checkpoint(baskets.widest(lines, ["stem", "item"], min_baskets - 1))
-        listed = lines.join(spared, place, "left_anti")
-        pairs = checkpoint(baskets.meet(listed, listed, ("stem",)).filter(item < partner))
-        candidates = pairs.select("stem", "item", "partner").distinct()
-        either_way = candidates.union(candidates.select("stem", "partner", "item"))
-        present = lines.filter(baskets.is_wide()).withColumnRenamed("item", "partner")
-        probed = either_way.join(spared, ["stem", "item"]).join(present, [*BASKET, "stem", "partner"], "left_semi")
-        ordered = probed.withColumns({"item": F.least(item, partner), "partner": F.greatest(item, partner)})
-        pairs = pairs.unionByName(ordered.distinct())
+        pairs = _pairs_around_wide_baskets(baskets, lines, min_baskets)
     else:
-        pairs = baskets.meet(lines, lines, ("stem",)).filter(item < partner)
-    return pairs.select(*BASKET, "width", F.array_append("stem", item).alias("stem"), partner.alias("item"))
+        pairs = _listed_pairs(baskets, lines)
+    longer_stem = F.array_append("stem", F.col("item")).alias("stem")
+    return pairs.select(*BASKET, "width", longer_stem, F.col("partner").alias("item"))
 
 
 def _single_products(baskets: Baskets) -> DataFrame:
@@ -126,31 +141,37 @@ def product_pairs(baskets: Baskets, min_baskets: int = 2) -> DataFrame:
     return pairs.withColumns({"confidence": confidence, "lift": confidence * baskets.basket_count / F.col("baskets_b")})
 
 
+def _next_level(baskets: Baskets, lines: DataFrame, min_baskets: int) -> tuple[DataFrame, int]:
+    """Return the lines of the frequent sets that are one larger, with their number of ``baskets``, and count them."""
+    larger = RowMeter(_extend(baskets, lines, min_baskets))
+    candidates = checkpoint(larger.rows)
+    hot_sets = HotKeys.find(candidates, ["stem", "item"], larger.count())
+    counted = with_group_values(candidates, hot_sets, baskets=F.count(F.lit(1)))
+    frequent = RowMeter(counted.filter(F.col("baskets") >= min_baskets))
+    return checkpoint(frequent.rows), frequent.count()
+
+
+def _with_maximal(sets: DataFrame) -> DataFrame:
+    """Add whether a set is in no larger one. If it is in any, it is in one that has just one more member."""
+    members = F.col("members")
+    one_smaller = F.explode(F.transform(members, lambda product: F.array_remove(members, product)))
+    contained = sets.select(one_smaller.alias("members"), F.lit(True).alias("contained")).distinct()
+    return sets.join(contained, "members", "left").withColumn("maximal", F.col("contained").isNull())
+
+
 def frequent_sets(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Return all sets of two or more products that are in at least ``min_baskets`` baskets.
 
     Sets grow by one product per pass, from those that were frequent in the pass before, until none is
     left. A set is ``maximal`` if no larger frequent set contains it.
     """
-    identity = ["stem", "item"]
-    lines, levels, lines_left = _single_products(baskets), [], True
-    while lines_left:
-        larger = RowMeter(_extend(baskets, lines, min_baskets))
-        candidates = checkpoint(larger.rows)
-        hot = HotKeys.find(candidates, identity, larger.count())
-        counted = with_group_values(candidates, hot, baskets=F.count(F.lit(1)))
-        frequent = RowMeter(counted.filter(F.col("baskets") >= min_baskets))
-        level = checkpoint(frequent.rows)
+    lines, levels = _single_products(baskets), []
+    while True:
+        level, line_count = _next_level(baskets, lines, min_baskets)
         levels.append(level.select(F.array_append("stem", F.col("item")).alias("members"), "baskets"))
-        lines, lines_left = level.drop("baskets"), frequent.count() > 0
-
-    sets = reduce(DataFrame.union, levels).distinct()
-    members = F.col("members")
-    one_smaller = F.explode(F.transform(members, lambda product: F.array_remove(members, product)))
-    contained = sets.select(one_smaller.alias("members"), F.lit(True).alias("contained")).distinct()
-    return sets.join(contained, "members", "left").select(
-        F.array_join(members, ",").alias("products"),
-        F.size(members).alias("set_size"),
-        "baskets",
-        F.col("contained").isNull().alias("maximal"),
+        if line_count == 0:
+            break
+        lines = level.drop("baskets")
+    return _with_maximal(reduce(DataFrame.union, levels).distinct()).select(
+        F.array_join("members", ",").alias("products"), F.size("members").alias("set_size"), "baskets", "maximal"
     )

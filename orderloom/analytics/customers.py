@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import month_number
 from orderloom.functions.money import comparable
 from orderloom.operators.cleaning import dated
-from orderloom.operators.keys import group_window
 from orderloom.operators.running import exact_percentiles, running_totals
+from orderloom.operators.windows import group_window
 from orderloom.schemas import MONTH_COLUMNS, WALK_IN_ACCOUNT
 from orderloom.workspace import checkpoint
 

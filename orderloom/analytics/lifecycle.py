@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import by_known_buyers, dated
-from orderloom.operators.keys import group_window
+from orderloom.operators.windows import group_window
 
 _ACTIVE_STATES = ("new", "retained", "reactivated")
 

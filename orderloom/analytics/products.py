@@ -8,10 +8,10 @@ from orderloom.functions.money import REVENUE_DECIMALS, comparable, ratio
 from orderloom.functions.text import non_empty
 from orderloom.operators.cleaning import dated
 from orderloom.operators.joins import join_groups
-from orderloom.operators.keys import group_window
 from orderloom.operators.ranking import rank_by_revenue
 from orderloom.operators.running import sliced_running_totals
 from orderloom.operators.totals import CATEGORY_KEY
+from orderloom.operators.windows import group_window
 
 # A product is in a class if those ranked before it hold less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}

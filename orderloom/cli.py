@@ -2,13 +2,14 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from orderloom.plans.analysis import analyse
 from orderloom.plans.bronze import ingest_checked_csv, ingest_csv, ingest_json
-from orderloom.plans.corrections import merge_feed
+from orderloom.plans.corrections import backfill_month, merge_feed
 from orderloom.plans.lake import Lake
-from orderloom.plans.maintenance import compact
+from orderloom.plans.maintenance import anonymise_customers, anonymise_idle_customers, compact
 from orderloom.plans.medallion import STAGES, run_medallion
 from orderloom.plans.silver import store_totals, transform
 from orderloom.plans.star import StarSchema
@@ -21,6 +22,8 @@ from orderloom.sources.archive import read_csv_lines
 from orderloom.sources.tables import read_table, write_table
 from orderloom.streaming.jobs import JOBS, run_job
 
+Action = Callable[[Lake, argparse.Namespace], object]
+
 _LOADERS = {"csv": ingest_csv, "checked-csv": ingest_checked_csv, "json": ingest_json}
 
 
@@ -37,33 +40,51 @@ def _open_lake(arguments: argparse.Namespace) -> Lake:
     return Lake(spark, settings)
 
 
-def _audit(arguments: argparse.Namespace) -> None:
-    lake = _open_lake(arguments)
+def _audit(lake: Lake, _: argparse.Namespace) -> None:
     lines = read_csv_lines(lake.spark, lake.csv_landing)
     files = lines.select("file_id", "file_name").distinct().join(audit_csv_files(lines), "file_id")
     report = lake.gold("csv_file_audit", files.schema).overwrite(files).read()
     report.filter("header_status <> 'ok' OR duplicate_of IS NOT NULL").orderBy("file_id").show(truncate=False)
 
 
-def _ingest(arguments: argparse.Namespace) -> None:
-    _LOADERS[arguments.source](_open_lake(arguments), "append" if arguments.append else "overwrite")
+def _ingest(lake: Lake, arguments: argparse.Namespace) -> None:
+    _LOADERS[arguments.source](lake, "append" if arguments.append else "overwrite")
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    run_medallion(_open_lake(arguments), arguments.run_id, arguments.until, _LOADERS[arguments.source])
+def _run(lake: Lake, arguments: argparse.Namespace) -> None:
+    run_medallion(lake, arguments.run_id, arguments.until, _LOADERS[arguments.source])
 
 
-def _merge(arguments: argparse.Namespace) -> None:
-    lake = _open_lake(arguments)
+def _merge(lake: Lake, arguments: argparse.Namespace) -> None:
     merge_feed(lake.silver, read_table(lake.spark, arguments.feed, schema=ORDER_FEED))
     store_totals(lake)
 
 
-def _star(arguments: argparse.Namespace) -> None:
-    lake = _open_lake(arguments)
+def _first_of_month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+def _backfill(lake: Lake, arguments: argparse.Namespace) -> None:
+    feed = read_table(lake.spark, arguments.feed, schema=ORDER_FEED)
+    backfill_month(lake.silver, feed, arguments.month.year, arguments.month.month)
+    store_totals(lake)
+
+
+def _anonymise(lake: Lake, arguments: argparse.Namespace) -> None:
+    if arguments.customers:
+        anonymise_customers(lake.silver, read_table(lake.spark, arguments.customers))
+    else:
+        anonymise_idle_customers(lake.silver, arguments.idle_days)
+
+
+def _star(lake: Lake, _: argparse.Namespace) -> None:
     StarSchema(lake).load(lake.silver.read())
 
 
+def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
+    run_job(lake, arguments.job, arguments.every)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     result = catalogue()[arguments.name](build_session(), arguments.data_dir)
     if arguments.output:
@@ -78,54 +99,50 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", help="folder that holds bronze/, silver/ and gold/")
-    lake.add_argument("--settings", help="YAML settings file")
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("--source", choices=_LOADERS, default="csv", help="kind of files to load")
-
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     commands = parser.add_subparsers(required=True)
-
-    command = commands.add_parser("audit", parents=[lake], help="check the CSV landing folder before loading it")
-    command.set_defaults(action=_audit)
-
-    command = commands.add_parser("ingest", parents=[lake, files], help="load the landing folder into bronze")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--source", choices=_LOADERS, default="csv", help="kind of files to load")
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("feed", help="Parquet table of the ten order columns and received_at")
+
+    def on_lake(name: str, action: Action, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=purpose)
+        added.add_argument("--root", help="folder that holds bronze/, silver/ and gold/")
+        added.add_argument("--settings", help="YAML settings file")
+        added.set_defaults(action=lambda arguments: action(_open_lake(arguments), arguments))
+        return added
+
+    on_lake("audit", _audit, "check the CSV landing folder before loading it")
+    command = on_lake("ingest", _ingest, "load the landing folder into bronze", files)
     command.add_argument("--append", action="store_true", help="add to bronze instead of replacing it")
-    command.set_defaults(action=_ingest)
-
-    command = commands.add_parser("transform", parents=[lake], help="rebuild silver and its totals from bronze")
-    command.set_defaults(action=lambda arguments: transform(_open_lake(arguments)))
-
-    command = commands.add_parser("analyse", parents=[lake], help="store the standing reports in gold")
-    command.set_defaults(action=lambda arguments: analyse(_open_lake(arguments)))
+    on_lake("transform", lambda lake, _: transform(lake), "rebuild silver and its totals from bronze")
+    on_lake("analyse", lambda lake, _: analyse(lake), "store the standing reports in gold")
+    on_lake("star", _star, "publish silver in gold as facts and dimensions")
 
-    command = commands.add_parser("run", parents=[lake, files], help="ingest, transform and analyse")
+    command = on_lake("run", _run, "ingest, transform and analyse", files)
     command.add_argument("--run-id", help="name of the run; starting it again resumes it")
     command.add_argument("--until", choices=STAGES, default=STAGES[-1], help="last stage to run")
-    command.set_defaults(action=_run)
 
-    command = commands.add_parser("merge", parents=[lake], help="apply new and corrected orders to silver")
-    command.add_argument("feed", help="Parquet table of the ten order columns and received_at")
-    command.set_defaults(action=_merge)
+    on_lake("merge", _merge, "apply new and corrected orders to silver", feed)
+    command = on_lake("backfill", _backfill, "bring one month of silver up to date", feed)
+    command.add_argument("month", type=_first_of_month, help="such as 2024-06")
+    on_lake("compact", lambda lake, _: compact(lake.silver), "merge the small files of silver")
 
-    command = commands.add_parser("compact", parents=[lake], help="merge the small files of silver")
-    command.set_defaults(action=lambda arguments: compact(_open_lake(arguments).silver))
+    command = on_lake("anonymise", _anonymise, "move customers' orders in silver to the walk-in account")
+    whose = command.add_mutually_exclusive_group(required=True)
+    whose.add_argument("--customers", help="Parquet table with their customer_id")
+    whose.add_argument("--idle-days", type=int, help="all who have not ordered for more than this many days")
 
-    command = commands.add_parser("star", parents=[lake], help="publish silver in gold as facts and dimensions")
-    command.set_defaults(action=_star)
-
-    command = commands.add_parser("stream", parents=[lake], help="run a streaming job on the landing folders")
+    command = on_lake("stream", _stream, "run a streaming job on the landing folders")
     command.add_argument("job", choices=JOBS)
     command.add_argument("--every", help="keep running at an interval such as '5 minutes', instead of catching up once")
-    command.set_defaults(action=lambda arguments: run_job(_open_lake(arguments), arguments.job, arguments.every))
 
     command = commands.add_parser("query", help="run a ready-made query")
     command.add_argument("name", choices=catalogue(), metavar="name")
     command.add_argument("data_dir", help="folder of the input tables")
     command.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     command.set_defaults(action=_query)
-
     commands.add_parser("queries", help="list the ready-made queries").set_defaults(action=_list_queries)
     return parser
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import BASKET, Baskets
-from orderloom.operators.keys import group_window
 from orderloom.operators.running import row_numbers, running_totals
 from orderloom.operators.skew import HotKeys, lookup_join, spread_join
+from orderloom.operators.windows import group_window
 from orderloom.workspace import checkpoint
 
 # Added to a product's basket count, so that two coincidences of a rare product make no strong rule.

@@ -1,21 +1,11 @@
-"""Keys that sort fast, and lookups that leave most of a large table unread.
+"""Lookups by order id that leave most of a large table unread, and the size check for broadcasting a lookup."""
 
-Spark's sort compares the first eight bytes of the first key, and unpacks whole rows only where those
-tie. Ids such as ``SO-00B0127017`` nearly always do. A hash in front of the id does not, and it brings
-equal ids together just as well, which is all that windows and joins ask of a sort.
-"""
-
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from orderloom.functions.columns import named
 
-# What deduplication and joins of :func:`keyed` orders go by. Steps that share it share one shuffle.
-ORDER_KEY = ("order_hash", "order_id")
-
 # Session setting: the most bytes that may be sent to every executor to spare a shuffle.
 BROADCAST_BYTES_SETTING = "spark.orderloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -23,18 +13,6 @@ _BYTES_PER_ROW = 24
 _BYTES_PER_FIELD = 8
 
 
-def keyed(orders: DataFrame) -> DataFrame:
-    """Add ``order_hash``, the first column of :data:`ORDER_KEY`, unless ``orders`` has it already."""
-    return orders if "order_hash" in orders.columns else orders.withColumn("order_hash", F.xxhash64("order_id"))
-
-
-def group_window(keys: Sequence[str]) -> WindowSpec:
-    """Return the window over all rows with equal ``keys``."""
-    if tuple(keys) == ORDER_KEY:
-        return Window.partitionBy(*keys)
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
-
-
 def broadcast_bytes(rows: DataFrame) -> Column:
     """Return the aggregate that measures how much room ``rows`` would take in a broadcast."""
     texts = (named(field.name).cast("string") for field in rows.schema if not isinstance(field.dataType, NumericType))

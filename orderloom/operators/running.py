@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import place_in_partition
 from orderloom.operators.joins import join_groups
-from orderloom.operators.keys import group_window
 from orderloom.operators.skew import HotKeys
+from orderloom.operators.windows import group_window
 from orderloom.workspace import checkpoint
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
@@ -22,6 +22,20 @@ def _ordered(group_by: Sequence[str], order_by: Sequence[Column | str]) -> Windo
     return Window.partitionBy(*group_by).orderBy(*order_by)
 
 
+def _carried_totals(sliced: DataFrame, group_by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Return for each piece of a group that spans slices the totals of the pieces before it, and of them all."""
+    across = _ordered(group_by, ["_slice"])
+    earlier, every = across.rowsBetween(_FIRST, -1), across.rowsBetween(_FIRST, _LAST)
+    pieces = sliced.groupBy("_slice", *group_by).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    return pieces.select(
+        "_slice",
+        *group_by,
+        F.count(F.lit(1)).over(every).alias("_pieces"),
+        *(F.sum(amount).over(earlier).alias(f"_before_{amount}") for amount in amounts),
+        *(F.sum(amount).over(every).alias(f"_whole_{amount}") for amount in amounts),
+    ).filter(F.col("_pieces") > 1)
+
+
 def sliced_running_totals(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -33,18 +47,8 @@ def sliced_running_totals(
     in_order = rows.repartitionByRange(*group_by, *order_by)
     sliced = checkpoint(in_order.withColumn("_slice", F.spark_partition_id()))
     piece = ["_slice", *group_by]
-
-    across = _ordered(group_by, ["_slice"])
-    earlier, every = across.rowsBetween(_FIRST, -1), across.rowsBetween(_FIRST, _LAST)
-    piece_totals = sliced.groupBy(*piece).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    carried = piece_totals.select(
-        *piece,
-        F.count(F.lit(1)).over(every).alias("_pieces"),
-        *(F.sum(amount).over(earlier).alias(f"_before_{amount}") for amount in amounts),
-        *(F.sum(amount).over(every).alias(f"_whole_{amount}") for amount in amounts),
-    )
     # Only a slice's first and last group can reach beyond it: at most two rows per slice are broadcast.
-    joined = join_groups(sliced, F.broadcast(carried.filter(F.col("_pieces") > 1)), piece, "left")
+    joined = join_groups(sliced, F.broadcast(_carried_totals(sliced, group_by, amounts)), piece, "left")
 
     within = _ordered(piece, order_by)
     added = []

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import named
 from orderloom.operators.inspection import RowMeter
 from orderloom.operators.joins import join_groups
-from orderloom.operators.keys import broadcast_bytes, fits_broadcast, group_window
+from orderloom.operators.lookups import broadcast_bytes, fits_broadcast
+from orderloom.operators.windows import group_window
 from orderloom.workspace import checkpoint
 
 # Session setting: the number of rows below which a key is never worth splitting.
@@ -72,14 +74,18 @@ class HotKeys:
 def spread_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` with few rows per key, salting the hot keys over all tasks.
 
-    Only the lookup rows of hot keys are copied. The salt is a hash of the row, so a retried task sends
-    each row to the same place; ``rows`` should therefore not be mostly copies of one row. ``how`` may
-    not keep unmatched lookup rows, and both sides must have the same key types. Null keys match each other.
+    Only the lookup rows of hot keys are copied. ``how`` may not keep unmatched lookup rows, and both sides
+    must have the same key types. Null keys match each other.
+
+    A retried task must send each row to the same place, so the salt is a hash of the row. Floating-point
+    columns are left out of it, as a sum that is computed again can differ in its last digits. The other
+    columns should therefore tell the rows apart, as an id does.
     """
     if not hot:
         return join_groups(rows, lookup, hot.columns, how)
     ways = F.when(hot.matches(), shuffle_partitions(rows.sparkSession) * 4).otherwise(1).cast("long")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
+    repeatable = (named(name) for name, kind in rows.dtypes if kind not in ("double", "float"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hot.columns, *repeatable), ways))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_groups(salted, copied, [*hot.columns, "_salt"], how).drop("_salt")
 

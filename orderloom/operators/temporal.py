@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import validate_not_null
-from orderloom.operators.keys import group_window
 from orderloom.operators.skew import lookup_join
+from orderloom.operators.windows import group_window
 
 
 def as_of_join(rows: DataFrame, changes: DataFrame, key: str, day: str, since: str = "valid_from") -> DataFrame:

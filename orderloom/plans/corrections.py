@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StructType
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import latest_versions
 from orderloom.operators.enrich import enrich
-from orderloom.operators.keys import ORDER_KEY, keyed, narrowed_to
+from orderloom.operators.lookups import narrowed_to
 from orderloom.schemas import CLEAN_ORDERS, DERIVED_COLUMNS, MONTH_COLUMNS, ORDER_COLUMNS, layout
 from orderloom.sources.merging import replace_rows, settled_rows
 from orderloom.sources.tables import Table
@@ -25,18 +25,18 @@ def sales_table(spark: SparkSession, path: str, **audit_columns: DataType) -> Ta
 
 
 def current_sales(feed: DataFrame) -> DataFrame:
-    """Return the valid version of each order that was received last, keyed and enriched."""
-    return enrich(latest_versions(keyed(valid_orders(feed)), ORDER_KEY))
+    """Return the valid version of each order that was received last, enriched."""
+    return enrich(latest_versions(valid_orders(feed)))
 
 
 def beside_stored(orders: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add :data:`STORED` to keyed ``orders``: the ``columns`` of the row in ``stored`` with the same id."""
-    return orders.join(keyed(stored).select(*ORDER_KEY, F.struct(*columns).alias(STORED)), list(ORDER_KEY), "left")
+    """Add :data:`STORED` to ``orders``: the ``columns`` of the row in ``stored`` with the same id."""
+    return orders.join(stored.select("order_id", F.struct(*columns).alias(STORED)), "order_id", "left")
 
 
 def match_feed(table: Table, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return the feed's current orders, each beside the month and the ``columns`` that ``table`` has for it."""
-    wanted = [*MONTH_COLUMNS, *columns]
+    """Return the feed's current orders, each beside the partition and the ``columns`` that ``table`` has for it."""
+    wanted = [*table.partition_by, *columns]
     stored = settled_rows(table)
     if stored is None:
         nothing = F.lit(None).cast(StructType([table.schema[name] for name in wanted]))
@@ -47,12 +47,14 @@ def match_feed(table: Table, feed: DataFrame, columns: Sequence[str]) -> DataFra
 def store_changes(table: Table, changes: DataFrame) -> None:
     """Store checkpointed orders in place of those stored beside them. Audit columns that they lack become null.
 
-    An order whose month changes is moved by rewriting both months together, so that a failure can
-    never leave it in both or in neither.
+    An order that changes partition is moved by rewriting both together, so that a failure can never
+    leave it in both or in neither.
     """
     stored = F.col(STORED)
-    months = (F.struct(*MONTH_COLUMNS), F.struct(*(stored[name].alias(name) for name in MONTH_COLUMNS)))
-    outgoing = changes.filter(stored.isNotNull()).select("order_id", F.inline(F.array_distinct(F.array(*months))))
+    new_partition = F.struct(*table.partition_by)
+    old_partition = F.struct(*(stored[name].alias(name) for name in table.partition_by))
+    both_partitions = F.inline(F.array_distinct(F.array(new_partition, old_partition)))
+    outgoing = changes.filter(stored.isNotNull()).select("order_id", both_partitions)
     incoming = changes.withColumn("ingestion_timestamp", F.col("received_at")).to(table.schema)
     replace_rows(table, outgoing, incoming, ["order_id"])
 
@@ -64,7 +66,7 @@ def merge_feed(table: Table, feed: DataFrame) -> None:
     table has an ``action`` column, it records ``inserted`` or ``updated``.
     """
     stored = F.col(STORED)
-    is_repeat = F.struct(*MONTH_COLUMNS, *ORDER_COLUMNS).eqNullSafe(stored)
+    is_repeat = F.struct(*table.partition_by, *ORDER_COLUMNS).eqNullSafe(stored)
     changes = match_feed(table, feed, ORDER_COLUMNS).filter(~is_repeat)
     action = F.when(stored.isNull(), "inserted").otherwise("updated")
     store_changes(table, checkpoint(changes.withColumn("action", action)))
@@ -83,5 +85,5 @@ def backfill_month(table: Table, feed: DataFrame, year: int, month: int) -> None
     was_in_month = (F.col(STORED)["year"] == year) & (F.col(STORED)["month"] == month)
     delivered_for_month = enrich(valid_orders(feed)).filter(is_in_month).select("order_id")
     suspects = checkpoint(sales.filter(is_in_month).select("order_id").union(delivered_for_month))
-    orders = beside_stored(current_sales(narrowed_to(feed, suspects)), narrowed_to(sales, suspects), MONTH_COLUMNS)
+    orders = beside_stored(current_sales(narrowed_to(feed, suspects)), narrowed_to(sales, suspects), table.partition_by)
     store_changes(table, checkpoint(orders.filter(is_in_month | was_in_month).withColumn("refreshed", F.lit(True))))

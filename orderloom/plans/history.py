@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderloom.functions.columns import names_where
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import deduplicate
-from orderloom.operators.keys import ORDER_KEY, keyed
 from orderloom.operators.running import with_neighbour
 from orderloom.operators.skew import HotKeys
 from orderloom.plans.corrections import STORED, beside_stored, current_sales
@@ -21,9 +20,9 @@ def order_history(feed: DataFrame) -> DataFrame:
     The valid row received last is current, as in the sales table. A row that only repeats the current
     version starts no new one; an older version that is sent again does.
     """
-    rows = keyed(valid_orders(feed)).withColumnRenamed("received_at", "valid_from")
-    hot = HotKeys.find(rows, ORDER_KEY)
-    arrivals = deduplicate(rows, [*ORDER_KEY, "valid_from"])
+    rows = valid_orders(feed).withColumnRenamed("received_at", "valid_from")
+    hot = HotKeys.find(rows, ["order_id"])
+    arrivals = deduplicate(rows, ["order_id", "valid_from"])
     version = F.struct(*ORDER_COLUMNS[1:])
     compared = with_neighbour(arrivals, hot, ["valid_from"], -1, earlier=version)
     changes = compared.filter(~version.eqNullSafe(F.col("earlier"))).drop("earlier")

@@ -14,6 +14,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         bronze, silver, fmt = settings.bronze_path, settings.silver_path, settings.table_format
+        sales_partitions = (*schemas.MONTH_COLUMNS, "day") if settings.partition_by_day else schemas.MONTH_COLUMNS
         self.spark = spark
         self.settings = settings
         self.csv_landing = f"{bronze}/csv/sales"
@@ -23,7 +24,7 @@ class Lake:
         self.partner_landing = f"{bronze}/parquet/partner_orders"
         self.bronze = Table(spark, f"{bronze}/sales", schemas.BRONZE_SALES, fmt=fmt)
         self.quarantine = Table(spark, f"{bronze}/quarantine", schemas.QUARANTINED_LINES, fmt=fmt)
-        self.silver = Table(spark, f"{silver}/sales", schemas.SILVER_SALES, schemas.MONTH_COLUMNS, fmt)
+        self.silver = Table(spark, f"{silver}/sales", schemas.SILVER_SALES, sales_partitions, fmt)
         self.sales_by_category = Table(spark, f"{silver}/sales_by_category", schemas.CATEGORY_TOTALS, fmt=fmt)
         self.sales_by_region = Table(spark, f"{silver}/sales_by_region", schemas.REGION_TOTALS, fmt=fmt)
         self.customer_summary = self.gold("customer_summary", schemas.CUSTOMER_SUMMARY)

@@ -48,3 +48,10 @@ def anonymise_customers(table: Table, customers: DataFrame) -> None:
     if stored is not None:
         theirs = lookup_join(stored, by_known_buyers(customers.select("customer_id")), ["customer_id"], "left_semi")
         upsert(table, theirs.withColumn("customer_id", F.lit(WALK_IN_ACCOUNT)), ["order_id"])
+
+
+def anonymise_idle_customers(table: Table, days: int) -> None:
+    """Anonymise the table's own :func:`idle_customers`, judged only once any interrupted merge is complete."""
+    stored = settled_rows(table)
+    if stored is not None:
+        anonymise_customers(table, idle_customers(stored, days))

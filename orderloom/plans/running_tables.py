@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import deduplicate
 from orderloom.operators.enrich import add_revenue_columns
-from orderloom.operators.keys import ORDER_KEY, keyed, narrowed_to
+from orderloom.operators.lookups import narrowed_to
 from orderloom.operators.totals import CATEGORY_KEY, customer_summary
 from orderloom.plans.corrections import STORED, beside_stored, current_sales
 from orderloom.schemas import CUSTOMER_SUMMARY, ORDER_COLUMNS, layout
@@ -126,9 +126,9 @@ class CustomerLedger:
 
     def post_feed(self, feed: DataFrame, counted: DataFrame, load_no: int) -> None:
         """Fold in the feed's valid orders, except those whose ``order_id`` is in ``counted`` already."""
-        orders = deduplicate(keyed(valid_orders(feed.select(*ORDER_COLUMNS))), ORDER_KEY)
+        orders = deduplicate(valid_orders(feed.select(*ORDER_COLUMNS)), ["order_id"])
         # Spark would move an anti join ahead of deduplication, and with it all copies of an order to one task.
-        unknown = beside_stored(orders, narrowed_to(counted, feed), ["order_hash"]).filter(F.col(STORED).isNull())
+        unknown = beside_stored(orders, narrowed_to(counted, feed), ["order_id"]).filter(F.col(STORED).isNull())
         added = self._sum_up(add_revenue_columns(unknown))
         increments = added.withColumn("added_orders", F.col("total_orders"))
         accumulate(self.table, increments, ("customer_id", "bucket"), self._COMBINE, load_no)

@@ -8,7 +8,6 @@ from orderloom.functions.dates import parse_day, utc_day
 from orderloom.operators.cleaning import has_positive_amounts, validate_not_null
 from orderloom.operators.dedup import first_rows, latest_versions
 from orderloom.operators.enrich import add_date_parts
-from orderloom.operators.keys import ORDER_KEY, keyed
 from orderloom.operators.skew import HotKeys, with_group_values
 from orderloom.schemas import MONTH_COLUMNS, ORDER_COLUMNS, REQUIRED_COLUMNS
 
@@ -82,16 +81,16 @@ def conflicting_orders(feed: DataFrame) -> DataFrame:
         is_sometimes_null = F.count(name).between(1, F.count(F.lit(1)) - 1)
         return is_sometimes_null | (F.min(name) != F.max(name))
 
-    rows = keyed(validate_not_null(feed, ["order_id"]).select(*ORDER_COLUMNS))
+    rows = validate_not_null(feed, ["order_id"]).select(*ORDER_COLUMNS)
     # Most orders come once. They are dropped right after the shuffle, before any column is compared.
-    repeated = with_group_values(rows, HotKeys.find(rows, ORDER_KEY), copies=F.count(F.lit(1))).filter("copies > 1")
+    repeated = with_group_values(rows, HotKeys.find(rows, ["order_id"]), copies=F.count(F.lit(1))).filter("copies > 1")
     versions = repeated.groupBy(*rows.columns).count()
-    orders = versions.groupBy(*ORDER_KEY).agg(
+    orders = versions.groupBy("order_id").agg(
         F.sum("count").alias("row_count"),
         F.count(F.lit(1)).alias("version_count"),
         names_where({name: varies(name) for name in ORDER_COLUMNS[1:]}).alias("differing_columns"),
     )
-    return orders.filter(F.col("version_count") > 1).drop("order_hash")
+    return orders.filter(F.col("version_count") > 1)
 
 
 def arrival_lags(feed: DataFrame) -> DataFrame:
@@ -115,8 +114,7 @@ def reconcile_with_partner(feed: DataFrame, partner: DataFrame) -> DataFrame:
 
     def latest(rows: DataFrame, side: str) -> DataFrame:
         amounts = validate_not_null(rows, ["order_id"]).select("order_id", "quantity", "unit_price", "received_at")
-        current = latest_versions(keyed(amounts), ORDER_KEY)
-        return current.select(*ORDER_KEY, F.struct("quantity", "unit_price").alias(side))
+        return latest_versions(amounts).select("order_id", F.struct("quantity", "unit_price").alias(side))
 
     ours, theirs = F.col("feed"), F.col("partner")
     status = (
@@ -125,7 +123,7 @@ def reconcile_with_partner(feed: DataFrame, partner: DataFrame) -> DataFrame:
         .when(ours == theirs, "equal")
         .otherwise("different")
     )
-    return latest(feed, "feed").join(latest(partner, "partner"), list(ORDER_KEY), "full").select(
+    return latest(feed, "feed").join(latest(partner, "partner"), "order_id", "full").select(
         "order_id",
         status.alias("status"),
         ours["quantity"].alias("feed_quantity"),

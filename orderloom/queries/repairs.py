@@ -84,8 +84,8 @@ SELECT * REPLACE ({_FILLED}), concat_ws(',', {_LACKED}) AS missing_labels FROM b
 
 def standardised_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the booked orders by category and region, with all spellings of a label counted as one."""
-    sales = booked_sales(spark, data_dir).select("category", "region", "net_revenue")
-    return aggregate_sales(standardise_labels(sales), "category", "region")
+    sales = booked_sales(spark, data_dir).select("order_id", "category", "region", "net_revenue")
+    return aggregate_sales(standardise_labels(sales).drop("order_id"), "category", "region")
 
 
 STANDARDISED_TOTALS_SQL = f"""

@@ -11,7 +11,7 @@ from orderloom.plans import history
 from orderloom.plans.channels import consolidate, valid_partner_orders
 from orderloom.plans.corrections import backfill_month, current_sales, merge_feed, sales_table
 from orderloom.plans.lake import Lake
-from orderloom.plans.maintenance import anonymise_customers, idle_customers
+from orderloom.plans.maintenance import anonymise_idle_customers
 from orderloom.plans.running_tables import CategoryLedger, CustomerLedger
 from orderloom.plans.star import StarSchema
 from orderloom.queries.sql_parts import (
@@ -190,7 +190,7 @@ FROM {BOOKED_SALES}"""
 def idle_customer_anonymisation(spark: SparkSession, data_dir: str, retention_days: int = 730) -> DataFrame:
     """Store the booked orders, then move those of customers idle for two years to the anonymous account."""
     table = sales_table(spark, scratch_path(spark, "sales")).overwrite(booked_sales(spark, data_dir))
-    anonymise_customers(table, idle_customers(table.read(), retention_days))
+    anonymise_idle_customers(table, retention_days)
     return table.read()
 
 

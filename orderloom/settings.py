@@ -14,16 +14,22 @@ _DESCRIPTIVE_KEYS = {"name", "version", "timestamp_format"}
 class Settings:
     """What a run needs to know besides its input.
 
-    ``table_format`` is any Spark data source, such as ``parquet``, ``orc`` or, where the session has
-    it, ``delta``. ``money_scale`` makes revenue sums exact at that many decimals; by default they are
-    plain floating-point sums. With ``max_rejected_share``, a run stops before it touches silver if a larger
-    part of the delivery lacks required columns. ``shuffle_partitions`` is left to the cluster unless given.
+    Attributes:
+        table_format: Any Spark data source, such as ``parquet``, ``orc`` or, where the session has it, ``delta``.
+        partition_by_day: Store sales by day within their month, so that a correction rewrites a day, not a month.
+        date_format: The pattern of order dates in delivered files. The typed feed always has ``yyyy-MM-dd``.
+        money_scale: Makes revenue sums exact at that many decimals, instead of plain floating-point sums.
+        max_rejected_share: A run stops before silver if a larger part of the delivery lacks required columns.
+        top_products: The last rank that the product report lists.
+        top_customers: The length of the customer report.
+        shuffle_partitions: Left to the cluster unless given.
     """
 
     bronze_path: str
     silver_path: str
     gold_path: str
     table_format: str = "parquet"
+    partition_by_day: bool = False
     date_format: str = ISO_DAY
     money_scale: int | None = None
     max_rejected_share: float | None = None

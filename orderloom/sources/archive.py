@@ -37,8 +37,9 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     in_file = Window.partitionBy("file_path").orderBy("file_block_start")
     first_line_no = F.sum("lines").over(in_file) - F.col("lines") + 1
+    shift = (first_line_no - F.col("first_place")).alias("shift")
     files = row_numbers(blocks.select(*arrival).distinct(), arrival, "file_id")
-    shifts = blocks.join(files, arrival).select(*block, "file_id", (first_line_no - F.col("first_place")).alias("shift"))
+    shifts = blocks.join(files, arrival).select(*block, "file_id", shift)
     numbered = lookup_join(lines, shifts, block).withColumn("line_no", F.col("place") + F.col("shift"))
     return numbered.withColumnRenamed("file_modification_time", "received_at").to(CSV_ARCHIVE)
 

@@ -15,8 +15,8 @@ from pyspark.sql.types import IntegralType
 
 from orderloom.operators.inspection import RowMeter
 from orderloom.operators.joins import join_groups
-from orderloom.operators.keys import broadcast_bytes, fits_broadcast
-from orderloom.sources.markers import Marker
+from orderloom.operators.lookups import broadcast_bytes, fits_broadcast
+from orderloom.sources.markers import Marker, partition_columns
 from orderloom.sources.tables import FILE_FORMATS, Table, write_table
 from orderloom.workspace import checkpoint
 
@@ -52,6 +52,13 @@ def _publish_pending(table: Table) -> None:
         write_table(table.spark.range(0), _staging(table).path)
 
 
+def _check_partitioning(table: Table) -> None:
+    """Refuse a table whose files lie in other folders than declared; adding to it would make it unreadable."""
+    found = partition_columns(table.spark, table.path)
+    if found and found != table.partition_by:
+        raise ValueError(f"{table.path} is partitioned by {found}, not {table.partition_by}; rebuild it first")
+
+
 def settled_rows(table: Table) -> DataFrame | None:
     """Return the table's rows after completing an interrupted merge, or None before its first write."""
     numbered = all(isinstance(table.schema[name].dataType, IntegralType) for name in table.partition_by)
@@ -59,6 +66,7 @@ def settled_rows(table: Table) -> DataFrame | None:
         raise ValueError("merging needs a Parquet or ORC table that is partitioned by integer columns")
     if not table.exists():
         return None
+    _check_partitioning(table)
     _publish_pending(table)
     return table.read()
 

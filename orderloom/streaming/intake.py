@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from orderloom.operators.cleaning import validate_not_null
 from orderloom.operators.dedup import deduplicate, unseen_rows
 from orderloom.operators.enrich import add_ingestion_timestamp
-from orderloom.operators.keys import narrowed_to
+from orderloom.operators.lookups import narrowed_to
 from orderloom.schemas import ORDER_COLUMNS
 from orderloom.sources.tables import FILE_FORMATS, Table
 

@@ -5,6 +5,7 @@ without the other.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -35,7 +36,8 @@ def _versions(lake: Lake, folder: str) -> DataStreamWriter:
 
 
 def _sales(lake: Lake, folder: str) -> DataStreamWriter:
-    return silver.keep_sales_current(_feed(lake), silver.live_sales_table(lake.spark, f"{folder}/sales"))
+    sales = silver.live_sales_table(lake.spark, f"{folder}/sales")
+    return silver.keep_sales_current(_feed(lake), replace(sales, partition_by=lake.silver.partition_by))
 
 
 def _totals(lake: Lake, folder: str) -> DataStreamWriter:

@@ -12,7 +12,6 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 from orderloom.functions.dates import MICROS_PER_SECOND, time_slot
 from orderloom.operators.cleaning import validate_not_null
 from orderloom.operators.dedup import deduplicate, unseen_rows
-from orderloom.operators.keys import ORDER_KEY, keyed
 from orderloom.schemas import layout
 from orderloom.sources.tables import BatchTable
 
@@ -58,7 +57,7 @@ class PartnerMatcher:
         sightings = self._sightings.read(only=batch_id).withColumn("is_new", F.lit(True))
         if nearby is not None:
             sightings = sightings.union(nearby.withColumn("is_new", F.lit(False)))
-        self._matches.store(self._new_matches(keyed(sightings)), batch_id)
+        self._matches.store(self._new_matches(sightings), batch_id)
 
     def _new_matches(self, sightings: DataFrame) -> DataFrame:
         """Return the matches of which at least one side is new.
@@ -69,14 +68,14 @@ class PartnerMatcher:
         slot = F.col("slot")
         deliveries = sightings.filter(~F.col("is_notice")).withColumnRenamed("seen_at", "received_at")
         notices = sightings.filter("is_notice").select(
-            *ORDER_KEY,
+            "order_id",
             F.explode(F.array(slot - 1, slot)).alias("slot"),
             F.col("seen_at").alias("sent_at"),
             F.col("is_new").alias("is_new_notice"),
         )
         delay = F.unix_micros("sent_at") - F.unix_micros("received_at")
         return (
-            deliveries.join(notices, [*ORDER_KEY, "slot"])
+            deliveries.join(notices, ["order_id", "slot"])
             .filter(delay.between(0, self._window * MICROS_PER_SECOND) & (F.col("is_new") | F.col("is_new_notice")))
             .withColumn("delay_seconds", F.floor(delay / MICROS_PER_SECOND))
         )

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType, TimestampType
 
 from orderloom.operators.dedup import latest_versions
 from orderloom.operators.enrich import enrich
-from orderloom.operators.keys import ORDER_KEY, keyed, narrowed_to
+from orderloom.operators.lookups import narrowed_to
 from orderloom.plans.corrections import STORED, beside_stored, current_sales, match_feed, sales_table, store_changes
 from orderloom.plans.running_tables import POSTED_COLUMNS, CategoryLedger
 from orderloom.schemas import CATEGORY_TOTALS, CLEAN_ORDERS, ORDER_COLUMNS, SILVER_SALES, layout
@@ -82,8 +82,8 @@ class CategoryTracker:
         arrived = current_sales(batch)
         if not self._journal.exists():
             return arrived.withColumn(STORED, F.lit(None).cast(_REPLACED))
-        earlier = keyed(narrowed_to(self._journal.read(before=batch_id), batch))
-        counted = enrich(latest_versions(earlier, ORDER_KEY))
+        earlier = narrowed_to(self._journal.read(before=batch_id).drop(STORED), batch)
+        counted = enrich(latest_versions(earlier))
         changes = beside_stored(arrived, counted, counted.columns).filter(_is_new_or_outranks_stored())
         stored = F.col(STORED)
         replaced = F.struct(*(stored[name].alias(name) for name in POSTED_COLUMNS))

@@ -8,6 +8,9 @@ from orderloom.settings import Settings
 from tests.running import AS_ON_A_CLUSTER
 from tests.samples import awkward_tables, write_input_tables
 
+# No test runs long enough for the optimising compiler or a concurrent collector to earn back its time.
+SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # No test runs long enough for the JVM's optimising compiler to earn back its time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
     }
     session = build_session("orderloom-tests", conf)
     session.sparkContext.setLogLevel("OFF")

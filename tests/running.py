@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from orderloom.operators.keys import BROADCAST_BYTES_SETTING
+from orderloom.operators.lookups import BROADCAST_BYTES_SETTING
 from orderloom.operators.skew import HOT_KEY_ROWS_SETTING
 from orderloom.queries import catalogue
 

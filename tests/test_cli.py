@@ -7,7 +7,7 @@ import pytest
 from orderloom import read_table
 from orderloom.cli import main
 from orderloom.plans.medallion import layer_totals
-from orderloom.schemas import ORDER_COLUMNS, PARTNER_ORDERS
+from orderloom.schemas import ORDER_COLUMNS, PARTNER_ORDERS, WALK_IN_ACCOUNT
 from orderloom.streaming.jobs import JOBS, run_job
 from tests.comparing import assert_same_rows
 from tests.samples import feed, order, sales, write_file
@@ -41,6 +41,15 @@ def test_the_merge_command_corrects_silver_and_its_totals(spark, lake, root, tmp
     assert_same_rows(regions, [("Coast", 27.0), ("Hills", 10.0)])
 
 
+def test_the_backfill_and_anonymise_commands_change_only_what_they_name(spark, lake, root, tmp_path):
+    main(["run", *root, "--until", "silver"])
+    feed(spark, order("6", customer_id="di"), order("7", order_date="2024-04-01")).write.parquet(str(tmp_path / "feed"))
+    main(["backfill", *root, str(tmp_path / "feed"), "2024-03"])
+    main(["anonymise", *root, "--idle-days", "33"])
+    expected = [("1", WALK_IN_ACCOUNT), ("2", "bo"), ("3", WALK_IN_ACCOUNT), ("6", "di")]
+    assert_same_rows(lake.silver.read().select("order_id", "customer_id"), expected)
+
+
 def test_the_query_command_stores_a_result(spark, small_dir, tmp_path):
     main(["query", "top_customers", small_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20
@@ -76,9 +85,9 @@ def test_the_star_command_publishes_every_order(lake, root):
     assert lake.gold("fact_sales").read().count() == 3
 
 
-@pytest.mark.parametrize("commands", [(["stream", "bronze"], ["ingest", "--append"]), (["ingest"], ["stream", "bronze"])])
+@pytest.mark.parametrize("commands", [("stream bronze", "ingest --append"), ("ingest", "stream bronze")])
 def test_bronze_is_fed_by_batches_or_by_a_stream_but_not_by_both(lake, root, commands):
-    first, second = commands
+    first, second = map(str.split, commands)
     main([*first, *root])
     with pytest.raises(ValueError, match="streaming"):
         main([*second, *root])

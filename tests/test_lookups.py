@@ -3,7 +3,7 @@
 import pytest
 
 from orderloom.operators.dedup import unseen_rows
-from orderloom.operators.keys import BROADCAST_BYTES_SETTING, narrowed_to
+from orderloom.operators.lookups import BROADCAST_BYTES_SETTING, narrowed_to
 from tests.comparing import assert_same_rows
 from tests.samples import NAN
 

@@ -1,13 +1,14 @@
 """Incremental jobs: what they rewrite, and that reruns and crashes leave the right rows."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from orderloom import Table
+from orderloom import Lake, Table
 from orderloom.operators.enrich import add_ingestion_timestamp
 from orderloom.plans.corrections import backfill_month, merge_feed, sales_table
 from orderloom.plans.running_tables import CategoryLedger, CustomerLedger
@@ -110,6 +111,26 @@ def test_the_silver_table_of_a_lake_takes_corrections(spark, lake):
     assert_same_rows(lake.silver.read().select("order_id", "net_revenue"), [("a", 50.0), ("b", 10.0)])
 
 
+def test_a_lake_that_is_partitioned_by_day_rewrites_only_the_days_that_change(spark, lake):
+    silver = Lake(spark, replace(lake.settings, partition_by_day=True)).silver
+    silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"), order("b", order_date="2024-03-06"))))
+    other_day = set(Path(silver.path).glob("*/*/day=6/*.parquet"))
+    merge_feed(silver, feed(spark, order("a", order_date="2024-03-07")))
+    assert_same_rows(silver.read().select("order_id", "day"), [("a", 7), ("b", 6)])
+    assert other_day and all(file.exists() for file in other_day)
+    backfill_month(silver, feed(spark, order("a", order_date="soon")), 2024, 3)
+    assert_same_rows(silver.read().select("order_id", "day"), [("a", None), ("b", 6)])
+
+
+@pytest.mark.parametrize("stored_by_day", [True, False])
+def test_merging_refuses_a_table_that_was_stored_with_other_partitions(spark, lake, stored_by_day):
+    before = Lake(spark, replace(lake.settings, partition_by_day=stored_by_day))
+    after = Lake(spark, replace(lake.settings, partition_by_day=not stored_by_day))
+    before.silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"))))
+    with pytest.raises(ValueError, match="rebuild"):
+        merge_feed(after.silver, feed(spark, order("b")))
+
+
 def test_backfill_takes_orders_into_and_out_of_the_month_only(spark, table):
     days = {"january": JANUARY, "may": JUNE, "june": "2024-07-01", "other june": JUNE}
     days |= {"late": JUNE, "next": "2024-07-02"}

@@ -1,6 +1,8 @@
 """Holds every ready-made query against the SQL that states its result."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -66,3 +68,9 @@ def test_copes_with_empty_tables(on_empty_tables, empty_dir, name):
         assert on_empty_tables(name).num_rows == 0
     else:
         assert_as_stated(name, on_empty_tables(name), empty_dir)
+
+
+def test_the_documentation_lists_every_query_with_its_purpose():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in QUERIES.items()}
+    assert dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", listed, re.MULTILINE)) == purposes

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.components import component_roots
 from orderloom.operators.joins import join_groups
-from orderloom.operators.keys import BROADCAST_BYTES_SETTING
+from orderloom.operators.lookups import BROADCAST_BYTES_SETTING
 from orderloom.operators.running import (
     exact_percentiles,
     row_numbers,
@@ -64,6 +64,16 @@ def test_spread_join_shares_a_hot_key_between_tasks(skewed):
     assert busiest_task_share(spread_join(skewed, lookup, HotKeys.find(skewed, ["key"]))) < 0.25
 
 
+def test_a_salted_row_goes_to_the_same_task_although_its_sum_came_out_differently(skewed):
+    hot, lookup = HotKeys.find(skewed, ["key"]), skewed.groupBy("key").count()
+
+    def tasks(total):
+        joined = spread_join(skewed.withColumn("total", F.lit(total)), lookup, hot)
+        return joined.select("id", F.spark_partition_id())
+
+    assert_same_rows(tasks((0.1 + 0.2) + 0.3), tasks(0.1 + (0.2 + 0.3)))
+
+
 @pytest.mark.parametrize(("room", "is_broadcast"), [("1000", False), ("1000000", True)])
 def test_a_lookup_is_broadcast_only_if_it_fits(skewed, configure, capsys, room, is_broadcast):
     configure({BROADCAST_BYTES_SETTING: room})

@@ -22,13 +22,17 @@ def test_as_of_join_equals_a_search_through_all_changes(spark):
         earlier = [since for owner, since in prices if None not in (key, day, since) and owner == key and since <= day]
         return prices[key, max(earlier)] if earlier else None
 
-    changes = spark.createDataFrame([(*at, price) for at, price in prices.items()], "k string, valid_from date, p double")
+    listed = [(key, since, price) for (key, since), price in prices.items()]
+    changes = spark.createDataFrame(listed, "k string, valid_from date, price double")
     joined = as_of_join(spark.createDataFrame(rows, "n int, k string, day date"), changes, "k", "day")
     assert_same_rows(joined, [(number, key, day, price_on(key, day)) for number, key, day in rows])
 
 
 def test_a_price_change_counts_the_days_on_both_borders_and_waits_for_its_span(spark):
     sold = {1: (100, 10.0), 2: (1, 10.0), 4: (2, 10.0), 5: (10, 8.0), 7: (20, 8.0), 8: (100, 9.0), 9: (1, 9.0)}
-    orders = (order("o", order_date=f"2024-03-0{day}", quantity=n, unit_price=price) for day, (n, price) in sold.items())
+    orders = (
+        order("o", order_date=f"2024-03-0{day}", quantity=units, unit_price=price)
+        for day, (units, price) in sold.items()
+    )
     effects = price_change_effects(sales(spark, *orders), span_days=3)
     assert_same_rows(effects, [("kettle", date(2024, 3, 5), 10.0, 8.0, 3, 30)])
