@@ -10,7 +10,7 @@ from orderloom.plans.bronze import ingest_checked_csv, ingest_csv, ingest_json
 from orderloom.plans.corrections import backfill_month, merge_feed
 from orderloom.plans.lake import Lake
 from orderloom.plans.maintenance import anonymise_customers, anonymise_idle_customers, compact
-from orderloom.plans.medallion import STAGES, run_medallion
+from orderloom.plans.medallion import STAGES, BadDeliveryError, run_medallion
 from orderloom.plans.silver import store_totals, transform
 from orderloom.plans.star import StarSchema
 from orderloom.quality.files import audit_csv_files
@@ -61,7 +61,10 @@ def _merge(lake: Lake, arguments: argparse.Namespace) -> None:
 
 
 def _first_of_month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
+    try:
+        return date.fromisoformat(f"{text}-01")
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text} is not a month such as 2024-06") from None
 
 
 def _backfill(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -152,4 +155,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    arguments.action(arguments)
+    try:
+        arguments.action(arguments)
+    except BadDeliveryError as error:
+        raise SystemExit(f"bad delivery: {error}") from None

@@ -1,5 +1,7 @@
 """Lookups by order id that leave most of a large table unread, and the size check for broadcasting a lookup."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -25,16 +27,28 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def narrowed_to(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def _partitions_holding(stored: DataFrame, ids: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Return the partitions of ``stored`` that hold any of ``ids``, found by reading its id column alone."""
+    partition = F.xxhash64(*partition_by)
+    [holding] = stored.join(ids, "order_id", "left_semi").agg(F.collect_set(partition)).first()
+    return stored.filter(F.array_contains(F.lit(holding).cast("array<bigint>"), partition))
+
+
+def narrowed_to(stored: DataFrame, delivery: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Return a part of ``stored`` that holds at least its rows with an ``order_id`` of ``delivery``.
 
-    This shuffles nothing, so a small delivery does not pay for moving a large table. Ids mostly rise
-    with time, and the range of those delivered lets the scan skip older files. If the ids are few
-    enough, they are broadcast too and only true matches are left.
+    A delivery should not pay for reading and shuffling a whole table, so it is narrowed in three ways:
+
+    - Ids mostly rise with time, and the range of those delivered lets the scan skip older files.
+    - One very late correction spoils that range. With the table's ``partition_by`` columns, whole rows are
+      read only from the partitions that really hold a delivered order.
+    - If the ids are few enough, they are broadcast and only true matches are left.
     """
     ids = delivery.select("order_id")
     least, greatest, size = ids.agg(F.min("order_id"), F.max("order_id"), broadcast_bytes(ids)).first()
-    in_range = stored.filter(F.col("order_id").between(least, greatest))
-    if fits_broadcast(stored.sparkSession, size):
-        return in_range.join(F.broadcast(ids), "order_id", "left_semi")
-    return in_range
+    are_few = fits_broadcast(stored.sparkSession, size)
+    ids = F.broadcast(ids) if are_few else ids.distinct()
+    candidates = stored.filter(F.col("order_id").between(least, greatest))
+    if partition_by:
+        candidates = _partitions_holding(candidates, ids, partition_by)
+    return candidates.join(ids, "order_id", "left_semi") if are_few else candidates

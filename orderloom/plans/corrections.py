@@ -41,7 +41,7 @@ def match_feed(table: Table, feed: DataFrame, columns: Sequence[str]) -> DataFra
     if stored is None:
         nothing = F.lit(None).cast(StructType([table.schema[name] for name in wanted]))
         return current_sales(feed).withColumn(STORED, nothing)
-    return beside_stored(current_sales(feed), narrowed_to(stored, feed), wanted)
+    return beside_stored(current_sales(feed), narrowed_to(stored, feed, table.partition_by), wanted)
 
 
 def store_changes(table: Table, changes: DataFrame) -> None:
@@ -85,5 +85,6 @@ def backfill_month(table: Table, feed: DataFrame, year: int, month: int) -> None
     was_in_month = (F.col(STORED)["year"] == year) & (F.col(STORED)["month"] == month)
     delivered_for_month = enrich(valid_orders(feed)).filter(is_in_month).select("order_id")
     suspects = checkpoint(sales.filter(is_in_month).select("order_id").union(delivered_for_month))
-    orders = beside_stored(current_sales(narrowed_to(feed, suspects)), narrowed_to(sales, suspects), table.partition_by)
+    current = current_sales(narrowed_to(feed, suspects))
+    orders = beside_stored(current, narrowed_to(sales, suspects), table.partition_by)
     store_changes(table, checkpoint(orders.filter(is_in_month | was_in_month).withColumn("refreshed", F.lit(True))))

@@ -6,6 +6,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from orderloom.analytics.products import product_dimension
 from orderloom.operators.cleaning import dated
+from orderloom.operators.joins import join_groups
 from orderloom.operators.running import row_numbers
 from orderloom.operators.skew import lookup_join
 from orderloom.operators.totals import customer_summary
@@ -36,7 +37,7 @@ def assign_keys(register: Table, ids: DataFrame) -> DataFrame:
     id_column, key_column = register.schema.names
     last_key = 0
     if register.exists():
-        ids = ids.join(register.read(), id_column, "left_anti")
+        ids = join_groups(ids, register.read(), [id_column], "left_anti")
         last_key = register.read().agg(F.max(key_column)).first()[0] or 0
     numbered = row_numbers(ids, [id_column], key_column)
     return register.append(numbered.withColumn(key_column, F.col(key_column) + last_key)).read()
@@ -87,5 +88,5 @@ class StarSchema:
         register = self._lake.gold(f"{subject}_keys", layout(**{id_column: StringType(), f"{subject}_key": LongType()}))
         members = checkpoint(members)
         keys = assign_keys(register, members.select(id_column))
-        table.overwrite(keys.join(members, id_column))
+        table.overwrite(join_groups(keys, members, [id_column]))
         return keys

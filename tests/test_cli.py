@@ -50,6 +50,13 @@ def test_the_backfill_and_anonymise_commands_change_only_what_they_name(spark, l
     assert_same_rows(lake.silver.read().select("order_id", "customer_id"), expected)
 
 
+def test_a_bad_delivery_ends_the_run_command_with_a_plain_message(lake, root, tmp_path):
+    settings = write_file(tmp_path / "lake.yaml", "max_rejected_share: 0.1")
+    with pytest.raises(SystemExit, match="bad delivery: 5 of 6"):
+        main(["run", *root, "--settings", settings])
+    assert not lake.silver.exists()
+
+
 def test_the_query_command_stores_a_result(spark, small_dir, tmp_path):
     main(["query", "top_customers", small_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20

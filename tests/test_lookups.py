@@ -4,8 +4,10 @@ import pytest
 
 from orderloom.operators.dedup import unseen_rows
 from orderloom.operators.lookups import BROADCAST_BYTES_SETTING, narrowed_to
+from orderloom.schemas import MONTH_COLUMNS
+from orderloom.sources.tables import write_table
 from tests.comparing import assert_same_rows
-from tests.samples import NAN
+from tests.samples import NAN, feed, order, sales
 
 
 def ids(spark, *order_ids):
@@ -18,6 +20,16 @@ def test_a_delivery_is_broadcast_only_if_it_fits_and_otherwise_narrows_by_range(
     assert_same_rows(narrowed_to(ids(spark, *"abcde"), ids(spark, "d", None, "b", "b")), ids(spark, *expected))
 
 
+@pytest.mark.parametrize(("room", "expected"), [("0", "abz"), ("1000", "az")])
+def test_a_very_late_correction_does_not_bring_in_the_months_between(spark, configure, tmp_path, room, expected):
+    configure({BROADCAST_BYTES_SETTING: room})
+    days = {"a": "2021-01-01", "b": "2021-01-02", "m": "2022-06-01", "z": None}
+    rows = sales(spark, *(order(order_id, order_date=day) for order_id, day in days.items()))
+    stored = write_table(rows, str(tmp_path), partition_by=MONTH_COLUMNS).read()
+    narrowed = narrowed_to(stored, feed(spark, order("a"), order("z"), order("z")), MONTH_COLUMNS)
+    assert_same_rows(narrowed.select("order_id"), [(order_id,) for order_id in expected])
+
+
 def test_a_delivery_without_ids_leaves_nothing_to_look_at(spark):
     assert narrowed_to(ids(spark, "a", None), ids(spark, None)).isEmpty()
 

@@ -62,6 +62,7 @@ def test_a_small_feed_is_merged_without_shuffling_the_stored_table(spark, small_
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(order_id,SO-7\).*LessThanOrEqual\(order_id,SO-9\)", plan)
     assert "ReadSchema: struct<order_id:string,quantity:int>" in plan
+    assert re.search(r"PartitionFilters: \[array_contains\(.*month#", plan)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

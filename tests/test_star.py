@@ -37,5 +37,5 @@ def test_a_key_keeps_its_meaning_when_customers_come_go_and_return(spark, lake):
         return dict(star.customers.read().select("customer_id", "customer_key").collect())
 
     assert keys_after_loading("cy", "bo") == {"bo": 1, "cy": 2}
-    assert keys_after_loading("ann", "bo") == {"bo": 1, "ann": 3}
-    assert keys_after_loading("ann", "bo", "cy") == {"bo": 1, "cy": 2, "ann": 3}
+    assert keys_after_loading("ann", "bo", None) == {"bo": 1, None: 3, "ann": 4}
+    assert keys_after_loading("ann", "bo", "cy", None) == {"bo": 1, "cy": 2, None: 3, "ann": 4}
