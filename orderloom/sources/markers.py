@@ -4,7 +4,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system and path for ``path``. PySpark has no file API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -12,7 +12,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Return the columns by which the table at ``path`` is partitioned, going by one branch of its folders."""
-    files, folder = _locate(spark, path)
+    files, folder = locate(spark, path)
     for entry in files.listStatus(folder):
         name, is_partition, _ = entry.getPath().getName().partition("=")
         if is_partition:
@@ -26,7 +26,7 @@ class Marker:
     """A short text at ``path``. Spark's readers skip it if its name starts with an underscore."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._files, self._path = _locate(spark, path)
+        self._files, self._path = locate(spark, path)
 
     def exists(self) -> bool:
         """Return whether anything is stored at the path."""
