@@ -49,6 +49,11 @@ class Ragged(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def of_rows(cls, rows: list[np.ndarray]) -> "Ragged":
+        """Join at least one row."""
+        return cls(np.concatenate(rows), bounds_of([len(row) for row in rows]))
+
     @classmethod
     def of_lists(cls, lists: pa.Array) -> "Ragged":
         """View Arrow lists of numbers."""
