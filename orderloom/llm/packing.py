@@ -58,8 +58,8 @@ def pack_documents(
 ) -> DataFrame:
     """Return the pieces into which the documents are cut, each with its place in a sequence.
 
-    A piece has ``doc_id``, ``start`` (ids of its document before it), ``length``, ``ids`` (little-endian
-    32-bit), ``doc_tokens``, ``sequence_id`` (from 0), ``offset`` (in the sequence) and ``curve_key``.
+    A piece has ``doc_id``, ``start`` (ids of its document before it), ``length``, ``ids_crc32``, ``doc_tokens``,
+    ``sequence_id`` (from 0), ``offset`` (in the sequence), ``curve_key`` and ``ids`` (little-endian 32-bit).
 
     Every row is packed whole and followed by ``end_id``, also a repeated row or one with a null id. A null or
     empty text is that id alone, and a long one runs through as many sequences as it needs. Ties on the curve go
@@ -87,11 +87,12 @@ def pack_documents(
         "doc_id",
         (first - begin).alias("start"),
         length.alias("length"),
-        ids.alias("ids"),
+        F.crc32(ids).alias("ids_crc32"),
         "doc_tokens",
         "sequence_id",
         (first - sequence_id * sequence_tokens).alias("offset"),
         "curve_key",
+        ids.alias("ids"),
     )
 
 

@@ -3,18 +3,80 @@
 Where SQL can state a result, the constant beside the function does so independently, in DuckDB's dialect.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import load
+from orderloom.llm import recipe
+from orderloom.llm.chosen_path import ChosenPathJoin
+from orderloom.llm.corpus import load, whole_text
 from orderloom.llm.exact_dedup import find_exact_copies
 from orderloom.llm.packing import pack_documents
+from orderloom.llm.pii import PiiModel
+from orderloom.llm.pii_spans import BASE_KINDS
+from orderloom.llm.substring_dedup import SubstringDedup
 from orderloom.llm.token_store import TokenStore
 from orderloom.llm.tokens import tokenizer_file
+from orderloom.llm.toxicity import THRESHOLD
+from orderloom.llm.url_filter import UNWANTED_HOST_WORDS, hosts_named_with, judge_urls
 from orderloom.workspace import scratch_path
 
-PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
-STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 0
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL, or else by what its host calls itself."""
+    pages = load(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, recipe.url_rules(spark), hosts_named_with(pages)).drop("url")
+
+
+URL_FILTER_SQL = f"""
+WITH rules(action, host, path) AS (VALUES {", ".join(map(repr, recipe.URL_RULES))}),
+parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts,
+        translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path AS path
+    FROM pages)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.action,
+    CASE WHEN list_has_any(regexp_split_to_array(p.host, '[.-]'), {list(UNWANTED_HOST_WORDS)}) THEN 'block' ELSE 'allow' END
+) AS verdict
+FROM parsed p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies, and the number of documents at least 0.8 similar to it."""
+    return ChosenPathJoin().classes(load(spark, data_dir, "documents"))
+
+
+def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the rate and copies that bring a mix of the corpus's size to the target weights."""
+    docs = load(spark, data_dir, "documents")
+    rates = recipe.fit_mixture(docs, load(spark, data_dir, "labels")).rates(docs)
+    posterior = F.col("posteriors")[F.col("domain")].alias("posterior")
+    return rates.select("doc_id", "domain", posterior, "tokens", "rate", "copies")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, with counts and a checksum of those in strict formats."""
+    spans = PiiModel.built_in(spark).spans(whole_text())
+    found = load(spark, data_dir, "documents").select("doc_id", spans.alias("spans"))
+    base = F.filter("spans", lambda span: span["is_base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    checksum = F.sha2(_listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), checksum, _listed(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whether its label was held out of the learning."""
+    docs = load(spark, data_dir, "documents")
+    scored = recipe.fit_toxicity(docs, load(spark, data_dir, "labels")).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", recipe.is_held_out().alias("held_out"), "score", predicted)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +96,32 @@ FROM normalised WINDOW copies AS (PARTITION BY text)
 
 def curve_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, similar ones together; list the pieces with checksums."""
-    pieces = pack_documents(load(spark, data_dir, "documents"), tokenizer_file(PACKING_VOCABULARY), PACKING_END_ID)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
+    docs = load(spark, data_dir, "documents")
+    return pack_documents(docs, tokenizer_file(recipe.PACKING_VOCABULARY), recipe.PACKING_END_ID).drop("ids")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the runs of 13 words that an earlier one has; count them and digest the rest."""
+    cut = SubstringDedup().remove(load(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 13 THEN string_agg(word, ' ') OVER ahead END AS phrase
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+judged AS (SELECT *, phrase IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeats FROM windows),
+covered AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS goes FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
 
 
 def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents' token ids as wavelet matrices, and read each document's place and checksum back."""
-    docs = load(spark, data_dir, "documents")
-    written = TokenStore.write(docs, scratch_path(spark, "tokens"), tokenizer_file(STORE_VOCABULARY), STORE_END_ID)
+    docs, vocabulary = load(spark, data_dir, "documents"), tokenizer_file(recipe.STORE_VOCABULARY)
+    written = TokenStore.write(docs, scratch_path(spark, "tokens"), vocabulary, recipe.STORE_END_ID)
     return written.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
