@@ -21,7 +21,7 @@ from orderloom.schemas import RAW_ORDERS
 from orderloom.settings import Settings
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.json_files import read_json
-from orderloom.sources.tables import Table, read_table, write_table
+from orderloom.sources.tables import Table, open_table, read_table, write_table
 
 __all__ = [
     "RAW_ORDERS",
@@ -40,6 +40,7 @@ __all__ = [
     "latest_versions",
     "log_dataframe_info",
     "monthly_trend",
+    "open_table",
     "profile",
     "rank_regions",
     "read_csv",

@@ -67,7 +67,8 @@ class Baskets:
     def meet(self, lines: DataFrame, partners: DataFrame, also_on: tuple[str, ...] = ()) -> DataFrame:
         """Add as ``partner`` to each of ``lines`` every item that ``partners`` has in the same basket.
 
-        A wide basket is dealt into lanes of ordinary width, so that no one task does all of its work.
+        A wide basket is dealt into lanes of ordinary width, so that no one task does all of its work. Its
+        partners are spread over the tasks before they are copied to every lane.
         """
         keys = [*BASKET, "width", *also_on]
         partners = partners.select(*keys, F.col("item").alias("partner"))
@@ -75,7 +76,7 @@ class Baskets:
             return lines.join(partners, keys)
         lanes = F.ceil(F.col("width") / self.wide_above)
         dealt = lines.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
-        copies = partners.join(dealt.select(*keys, "lane").distinct(), keys)
+        copies = partners.repartition(*BASKET, "partner").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         return dealt.join(copies, [*keys, "lane"]).drop("lane")
 
 
@@ -119,13 +120,18 @@ def _extend(baskets: Baskets, lines: DataFrame, min_baskets: int) -> DataFrame:
     return pairs.select(*BASKET, "width", longer_stem, F.col("partner").alias("item"))
 
 
-def _single_products(baskets: Baskets) -> DataFrame:
-    return baskets.lines.filter(F.col("width") > 1).withColumn("stem", F.array().cast("array<string>"))
+def _single_products(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Return the lines to pair up. Beside wide baskets it pays to leave out products too rare for any frequent set."""
+    lines = baskets.lines.filter(F.col("width") > 1)
+    if baskets.has_wide:
+        counted = with_group_values(lines, HotKeys.find(lines, ["item"], baskets.line_count), baskets=F.count(F.lit(1)))
+        lines = checkpoint(counted.filter(F.col("baskets") >= min_baskets).drop("baskets"))
+    return lines.withColumn("stem", F.array().cast("array<string>"))
 
 
 def product_pairs(baskets: Baskets, min_baskets: int = 2) -> DataFrame:
     """Return the pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
-    found = _extend(baskets, _single_products(baskets), min_baskets)
+    found = _extend(baskets, _single_products(baskets, min_baskets), min_baskets)
     together = F.col("pair_baskets")
     pairs = (
         found.groupBy(F.col("stem")[0].alias("product_a"), F.col("item").alias("product_b"))
@@ -165,7 +171,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     Sets grow by one product per pass, from those that were frequent in the pass before, until none is
     left. A set is ``maximal`` if no larger frequent set contains it.
     """
-    lines, levels = _single_products(baskets), []
+    lines, levels = _single_products(baskets, min_baskets), []
     while True:
         level, line_count = _next_level(baskets, lines, min_baskets)
         levels.append(level.select(F.array_append("stem", F.col("item")).alias("members"), "baskets"))

@@ -17,21 +17,30 @@ from orderloom.workspace import checkpoint
 _ITERATIONS_PER_PLAN = 10
 
 
-def _neighbour_counts(baskets: Baskets, lines: DataFrame) -> DataFrame:
-    """Count each product's distinct neighbours without listing those in its widest basket."""
-    widest = checkpoint(baskets.widest(lines, ["item"], 1))
-    others = lines.join(widest, [*BASKET, "item"], "left_anti")
-    met = baskets.meet(others, lines).filter(F.col("item") != F.col("partner"))
-    met = checkpoint(met.select("item", "partner").distinct())
-    in_wide = lines.filter(baskets.is_wide()).select(*BASKET, F.col("item").alias("partner"))
-    located = spread_join(met, widest, HotKeys.find(met, ["item"]))
-    counted_twice = located.join(in_wide, [*BASKET, "partner"], "left_semi")
-    terms = (
-        widest.select("item", (F.col("width") - 1).alias("neighbours"))
-        .union(met.select("item", F.lit(1)))
-        .union(counted_twice.select("item", F.lit(-1)))
-    )
-    return terms.groupBy("item").agg(F.sum("neighbours").alias("linked_products"))
+def _groups_by_wide_baskets(wide: DataFrame) -> DataFrame:
+    """Return each ``item`` with the least, ``group``, and the number, ``size``, of those in exactly its wide baskets."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *BASKET)).alias(half) for half in ("digest_a", "digest_b"))
+    items = checkpoint(wide.groupBy("item").agg(*halves))
+    alike = HotKeys.find(items, ["digest_a", "digest_b"])
+    return checkpoint(with_group_values(items, alike, group=F.min("item"), size=F.count(F.lit(1))).drop(*alike.columns))
+
+
+def _neighbour_counts(baskets: Baskets, wide: DataFrame, links: DataFrame, hubs: HotKeys) -> DataFrame:
+    """Count each product's distinct neighbours. Products in the same wide baskets have them counted only once."""
+    groups = _groups_by_wide_baskets(wide)
+    heads = groups.filter(F.col("item") == F.col("group"))
+    head_lines = spread_join(wide, heads.select("item"), HotKeys.find(wide, ["item"]), "left_semi")
+    touching = checkpoint(baskets.meet(head_lines, head_lines).select("item", "partner").distinct())
+    sized = spread_join(touching, heads.select("item", "size").toDF("partner", "size"), HotKeys.find(touching, ["partner"]))
+    reach = sized.groupBy(F.col("item").alias("group")).agg((F.sum("size") - 1).alias("neighbours"))
+    through_wide = spread_join(groups, reach, HotKeys.find(groups, ["group"])).select("item", "neighbours")
+
+    for end in ("item", "partner"):
+        links = spread_join(links, groups.drop("size").toDF(end, f"{end}_group"), hubs.called(end), "left")
+    ends = ["item_group", "partner_group"]
+    links = checkpoint(links)
+    further = spread_join(links, touching.toDF(*ends), HotKeys.find(links, ends), "left_anti").select("item", F.lit(1))
+    return through_wide.union(further).groupBy("item").agg(F.sum("neighbours").alias("linked_products"))
 
 
 def influence_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -43,7 +52,7 @@ def influence_rank(baskets: Baskets, iterations: int = 10, damping: float = 0.85
     hubs = HotKeys.find(links, ["partner"], counted_links.count())
     if baskets.has_wide:
         hot_items, hot_baskets = HotKeys.find(wide, ["item"]), HotKeys.find(wide, BASKET)
-        neighbours = _neighbour_counts(baskets, lines)
+        neighbours = _neighbour_counts(baskets, wide, links, hubs)
     else:
         neighbours = links.groupBy("item").agg(F.count(F.lit(1)).alias("linked_products"))
 

@@ -3,13 +3,22 @@
 Orders are summed up per month or day before any window by customer, so the calendar limits what one task holds.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.cleaning import by_known_buyers, dated
+from orderloom.operators.cleaning import by_known_buyers
 from orderloom.operators.windows import group_window
 
 _ACTIVE_STATES = ("new", "retained", "reactivated")
+# What some senders write for an unknown day.
+_PLACEHOLDER_DAY = date(1970, 1, 1)
+
+
+def _purchases(orders: DataFrame) -> DataFrame:
+    """Keep the orders of known buyers on known days. A placeholder would pass for a first purchase long ago."""
+    return by_known_buyers(orders).filter(F.col("order_date") != _PLACEHOLDER_DAY)
 
 
 def monthly_movements(sales: DataFrame) -> DataFrame:
@@ -20,7 +29,7 @@ def monthly_movements(sales: DataFrame) -> DataFrame:
     had spent in the month before. The report ends with the last month in which anyone ordered.
     """
     month, state = F.col("month"), F.col("state")
-    active = by_known_buyers(dated(sales)).groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+    active = _purchases(sales).groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
     history = group_window(["customer_id"]).orderBy(month)
     earlier, later, next_month = F.lag(month).over(history), F.lead(month).over(history), F.add_months(month, 1)
     arrival = F.when(earlier.isNull(), "new").when(earlier == F.add_months(month, -1), "retained")
@@ -40,7 +49,7 @@ def monthly_movements(sales: DataFrame) -> DataFrame:
 
 def _waits_for_second_purchase(orders: DataFrame) -> DataFrame:
     """Return per buyer the ``days`` from their first buying day to their second, or else to the end of the data."""
-    buying_days = by_known_buyers(dated(orders)).groupBy("customer_id", "order_date")
+    buying_days = _purchases(orders).groupBy("customer_id", "order_date")
     history = group_window(["customer_id"]).orderBy("order_date")
     numbered = buying_days.agg(F.bool_or(F.col("discount") > 0).alias("started_with_discount")).withColumns(
         {"nth_day": F.row_number().over(history), "next_day": F.lead("order_date").over(history)}

@@ -9,12 +9,15 @@ from orderloom.functions.text import non_empty
 from orderloom.operators.cleaning import dated
 from orderloom.operators.joins import join_groups
 from orderloom.operators.ranking import rank_by_revenue
-from orderloom.operators.running import sliced_running_totals
+from orderloom.operators.running import exact_percentiles, sliced_running_totals
+from orderloom.operators.skew import lookup_join
 from orderloom.operators.totals import CATEGORY_KEY
 from orderloom.operators.windows import group_window
 
 # A product is in a class if those ranked before it hold less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
+# A price this many times above or below its product's usual one is taken for a typing slip.
+SLIP_FACTOR = 4.0
 
 
 def product_dimension(orders: DataFrame) -> DataFrame:
@@ -43,12 +46,20 @@ def product_dimension(orders: DataFrame) -> DataFrame:
     )
 
 
+def against_usual_price(orders: DataFrame, factor: float = SLIP_FACTOR) -> DataFrame:
+    """Add ``usual_price``, the product's lower median, and the ``direction`` of a price over ``factor`` times off."""
+    medians = exact_percentiles(orders, ["product_id"], "unit_price", [50])
+    priced = lookup_join(orders, medians.select("product_id", F.col("p50").alias("usual_price")), ["product_id"])
+    price, usual = F.col("unit_price"), F.col("usual_price")
+    return priced.withColumn("direction", F.when(price > usual * factor, "high").when(price < usual / factor, "low"))
+
+
 def _daily_prices(orders: DataFrame) -> DataFrame:
     """Return per product and day with orders the ``units`` sold and the price of most orders, the lowest on ties."""
     votes = dated(orders).groupBy("product_id", "order_date", "unit_price").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units")
     )
-    winner = F.min(F.struct(-F.col("orders"), "unit_price"))["unit_price"]
+    winner = F.min(F.struct(F.isnull("unit_price"), -F.col("orders"), "unit_price"))["unit_price"]
     day = ["product_id", "order_date"]
     days = votes.groupBy(F.xxhash64(*day), *day).agg(winner.alias("unit_price"), F.sum("units").alias("units"))
     return days.select(*day, "unit_price", "units")
@@ -78,16 +89,19 @@ def price_history(orders: DataFrame) -> DataFrame:
 
 
 def price_change_effects(orders: DataFrame, span_days: int = 28) -> DataFrame:
-    """Return each change in :func:`price_history` with the units sold in the ``span_days`` before it and from it on.
+    """Return each change of a product's daily price, with the units sold in the ``span_days`` before and from it.
 
-    A change is left out until the orders reach to the end of its span, since its sales would look too low.
+    A mistyped price changes nothing, though its units count. A change is left out until the orders reach to
+    the end of its span, since its sales would look too low.
     """
     timeline = group_window(["product_id"]).orderBy("day_number")
-    days = _daily_prices(orders).withColumn("day_number", F.unix_date("order_date"))
+    judged = against_usual_price(orders.select("product_id", "order_date", "quantity", "unit_price"))
+    believable = judged.withColumn("unit_price", F.when(F.isnull("direction"), F.col("unit_price")))
+    days = _daily_prices(believable).withColumn("day_number", F.unix_date("order_date"))
     compared = days.select(
         "product_id",
         F.col("order_date").alias("changed_on"),
-        F.lag("unit_price").over(timeline).alias("old_price"),
+        F.last("unit_price", True).over(timeline.rowsBetween(Window.unboundedPreceding, -1)).alias("old_price"),
         F.col("unit_price").alias("new_price"),
         F.coalesce(F.sum("units").over(timeline.rangeBetween(-span_days, -1)), F.lit(0)).alias("units_before"),
         F.sum("units").over(timeline.rangeBetween(0, span_days - 1)).alias("units_after"),

@@ -72,6 +72,7 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
 
     A product sold in only one of the two years counts as new or lost. For the others, last year's units,
     mean price and mean discount are replaced by this year's in that order, and each step is one effect.
+    A year is explained if anything was sold in it and in the year before, and then lists the categories of both.
     """
     totals = [F.sum(name).alias(name) for name in ("quantity", "gross_revenue", "net_revenue")]
     years = dated(sales).groupBy("category", "product_id", "year").agg(F.struct(*totals).alias("now"))
@@ -95,10 +96,13 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
         "net_revenue": new,
     }
     bridge = products.groupBy("key.category", "key.year").agg(
-        ((F.count(now) > 0) & (F.count(then) > 0)).alias("has_both_years"),
+        F.count(now).alias("sold_now"),
+        F.count(then).alias("sold_then"),
         *(F.coalesce(F.sum(part), F.lit(0.0)).alias(name) for name, part in parts.items()),
     )
-    return bridge.filter("has_both_years").drop("has_both_years")
+    year = Window.partitionBy("year")
+    has_both_years = (F.max("sold_now").over(year) > 0) & (F.max("sold_then").over(year) > 0)
+    return bridge.withColumn("is_explained", has_both_years).filter("is_explained").select("category", "year", *parts)
 
 
 def daily_region_revenue(sales: DataFrame) -> DataFrame:

@@ -5,12 +5,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from orderloom.plans import amendments
 from orderloom.plans.analysis import analyse
-from orderloom.plans.bronze import ingest_checked_csv, ingest_csv, ingest_json
-from orderloom.plans.corrections import backfill_month, merge_feed
+from orderloom.plans.bronze import BadDeliveryError, ingest_checked_csv, ingest_csv, ingest_json
 from orderloom.plans.lake import Lake
-from orderloom.plans.maintenance import anonymise_customers, anonymise_idle_customers, compact
-from orderloom.plans.medallion import STAGES, BadDeliveryError, run_medallion
+from orderloom.plans.maintenance import compact, idle_customers
+from orderloom.plans.medallion import STAGES, run_medallion
 from orderloom.plans.silver import store_totals, transform
 from orderloom.plans.star import StarSchema
 from orderloom.quality.files import audit_csv_files
@@ -56,7 +56,7 @@ def _run(lake: Lake, arguments: argparse.Namespace) -> None:
 
 
 def _merge(lake: Lake, arguments: argparse.Namespace) -> None:
-    merge_feed(lake.silver, read_table(lake.spark, arguments.feed, schema=ORDER_FEED))
+    amendments.merge(lake, read_table(lake.spark, arguments.feed, schema=ORDER_FEED))
     store_totals(lake)
 
 
@@ -69,19 +69,21 @@ def _first_of_month(text: str) -> date:
 
 def _backfill(lake: Lake, arguments: argparse.Namespace) -> None:
     feed = read_table(lake.spark, arguments.feed, schema=ORDER_FEED)
-    backfill_month(lake.silver, feed, arguments.month.year, arguments.month.month)
+    amendments.backfill(lake, feed, arguments.month.year, arguments.month.month)
     store_totals(lake)
 
 
 def _anonymise(lake: Lake, arguments: argparse.Namespace) -> None:
     if arguments.customers:
-        anonymise_customers(lake.silver, read_table(lake.spark, arguments.customers))
+        amendments.erase(lake, read_table(lake.spark, arguments.customers))
+    elif arguments.as_of:
+        amendments.erase(lake, idle_customers(lake.sales(), arguments.idle_days, arguments.as_of))
     else:
-        anonymise_idle_customers(lake.silver, arguments.idle_days)
+        raise SystemExit("say with --as-of from which day the idle days count back")
 
 
 def _star(lake: Lake, _: argparse.Namespace) -> None:
-    StarSchema(lake).load(lake.silver.read())
+    StarSchema(lake).load(lake.sales())
 
 
 def _stream(lake: Lake, arguments: argparse.Namespace) -> None:
@@ -136,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     whose = command.add_mutually_exclusive_group(required=True)
     whose.add_argument("--customers", help="Parquet table with their customer_id")
     whose.add_argument("--idle-days", type=int, help="all who have not ordered for more than this many days")
+    command.add_argument("--as-of", type=date.fromisoformat, help="the day up to which idle days count, as 2024-06-30")
 
     command = on_lake("stream", _stream, "run a streaming job on the landing folders")
     command.add_argument("job", choices=JOBS)

@@ -4,6 +4,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A number in decimal notation, with or without a fraction and an exponent.
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 
 def composed(text: Column) -> Column:
     """Return ``text`` in Unicode form NFC. Spark has no built-in for it; apply it to distinct values."""

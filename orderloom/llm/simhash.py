@@ -8,88 +8,46 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.expressions import constant, indices, let
+from orderloom.functions.text import words
+from orderloom.llm.corpus import document_key, whole_text
+from orderloom.llm.expressions import constant, indices
 from orderloom.llm.scratch import store
 from orderloom.operators.skew import HotKeys, spread_join
 
 BITS = 64
 RADIUS = 3
-_TERM = r"[\p{L}\p{M}\p{N}]+"
-_MAX_LENGTH_WEIGHT, _MAX_COUNT_WEIGHT = 8, 4
-# Four bits are tallied at once, in the 16-bit lanes of one integer. A thousand terms cannot overflow a lane.
-_LANE_BITS, _LANES, _TERMS_PER_TALLY = 16, 0x0001_0001_0001_0001, 1000
+_MAX_WEIGHT = 8
+# Two bits are tallied at once, in the halves of one integer. A text's weights add up to less than its length.
+_LANE_BITS = 32
+_LANES = 1 << _LANE_BITS | 1
 # Fingerprints that share a table key are compared in pages of about this many.
 _PAGE_ROWS = 512
 
 
-def _sum(values: Column, amount=lambda value: value) -> Column:
-    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + amount(value))
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """Return ``doc_id`` and the 64-bit ``fingerprint`` of each whole text, of any length.
 
+    Each distinct lower-cased word votes for the bits that its hash has and against the others. Its weight is its
+    length, up to 8: long words are rare ones, and the fingerprint needs no statistics of any one corpus. A
+    document's votes are summed where it is read, so only its tallies are shuffled.
 
-def weighted_terms(text: Column) -> Column:
-    """Return the ``hash`` and ``weight`` of each distinct lower-cased word of ``text``.
-
-    The weight is the word's length, up to 8, times the number of binary digits of its count, up to 4. Long words
-    are rare ones, so this keeps function words from deciding the vote, without statistics of any one corpus.
+    A tie gives 0, and so a text that is null or has no words has the fingerprint 0. Rows that are repeated in id
+    and text give one row, and a null id is kept. Other columns are ignored, and no rows give no rows.
     """
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
-
-    def mark(word: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word), 4).bitwiseOR(F.least(F.length(word), F.lit(_MAX_LENGTH_WEIGHT)))
-
-    def of_sorted(marks: Column) -> Column:
-        def term(first: Column, end: Column) -> Column:
-            count_weight = F.least(F.length(F.bin(end - first)), F.lit(_MAX_COUNT_WEIGHT))
-            weight = marks[first].bitwiseAND(15) * count_weight
-            return F.struct(F.xxhash64(marks[first]).alias("hash"), weight.alias("weight"))
-
-        def between(edges: Column) -> Column:
-            return F.transform(indices(F.size(edges) - 1), lambda run: term(edges[run], edges[run + 1]))
-
-        def is_edge(place: Column) -> Column:
-            return F.coalesce(F.get(marks, place) != F.get(marks, place - 1), F.lit(True))
-
-        return let(F.filter(F.sequence(F.lit(0), F.size(marks)), is_edge), between)
-
-    return let(F.sort_array(F.transform(words, mark)), of_sorted)
-
+    terms = docs.select(document_key().alias("document"), words(whole_text()).alias("words"))
+    terms = terms.select("document.*", "words").withColumn("word", F.explode_outer("words"))
+    weight = F.least(F.length(F.coalesce("word", F.lit(""))), F.lit(_MAX_WEIGHT))
+    votes = terms.select("doc_id", "text_hash", F.xxhash64("word").alias("hash"), weight.alias("weight"))
+    lanes = (F.sum(F.shiftright("hash", shift).bitwiseAND(_LANES) * F.col("weight")) for shift in range(_LANE_BITS))
+    ballots = votes.groupBy("doc_id", "text_hash").agg(F.array(*lanes).alias("tallies"), F.sum("weight").alias("total"))
 
-def _tally(terms: Column) -> Column:
-    """Return 16 integers whose lanes hold, for each bit, the weight of the terms that have it set."""
-    return F.transform(
-        indices(F.lit(_LANE_BITS)),
-        lambda shift: _sum(
-            terms, lambda term: F.call_function("shiftright", term["hash"], shift).bitwiseAND(_LANES) * term["weight"]
-        ),
-    )
-
-
-def _elect(ballot: Column) -> Column:
     def with_bit(fingerprint: Column, bit: Column) -> Column:
         shift = bit % _LANE_BITS
-        in_favour = _sum(
-            ballot["tallies"], lambda tally: F.call_function("shiftright", tally[shift], bit - shift).bitwiseAND(0xFFFF)
-        )
-        wins = (2 * in_favour > ballot["weight"]).cast("long")
-        return fingerprint.bitwiseOR(F.call_function("shiftleft", wins, bit))
-
-    return F.aggregate(indices(F.lit(BITS)), F.lit(0).cast("long"), with_bit)
-
-
-def simhash(text: Column) -> Column:
-    """Return the 64-bit fingerprint of a whole text, of any length, without a shuffle.
-
-    Each term votes with its weight for the bits that its hash has and against the others. A tie gives 0, and so
-    a text that is null or has no words has the fingerprint 0.
-    """
-
-    def vote(terms: Column) -> Column:
-        parts = indices(F.ceil(F.size(terms) / _TERMS_PER_TALLY).cast("int"))
-        parts = F.transform(parts, lambda part: F.slice(terms, part * _TERMS_PER_TALLY + 1, _TERMS_PER_TALLY))
-        ballot = F.struct(F.transform(parts, _tally).alias("tallies"), _sum(terms["weight"]).alias("weight"))
-        return let(ballot, _elect)
+        in_favour = F.call_function("shiftright", F.col("tallies")[shift], bit - shift).bitwiseAND(2**_LANE_BITS - 1)
+        return fingerprint.bitwiseOR(F.call_function("shiftleft", (2 * in_favour > F.col("total")).cast("long"), bit))
 
-    return let(weighted_terms(text), vote)
+    elected = F.aggregate(indices(F.lit(BITS)), F.lit(0).cast("long"), with_bit)
+    return ballots.select("doc_id", elected.alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -165,9 +123,9 @@ def with_neighbours(
     two new names are replaced and others kept. No rows give no rows.
     """
     distinct = _distinct(fingerprinted)
-    others = _near_lists(distinct, radius, blocks, page_rows).select(
-        "fingerprint", F.array_min("near.doc_id").alias("doc_id"), _sum(F.col("near.copies")).alias("copies")
-    )
+    copies = F.aggregate("near.copies", F.lit(0).cast("long"), lambda total, some: total + some)
+    others = _near_lists(distinct, radius, blocks, page_rows)
+    others = others.select("fingerprint", F.array_min("near.doc_id").alias("doc_id"), copies.alias("copies"))
     totals = distinct.unionByName(others).groupBy("fingerprint")
     totals = totals.agg((F.sum("copies") - 1).alias("n_near"), F.min("doc_id").alias("first_near_id"))
     own = fingerprinted.drop("n_near", "first_near_id").select("fingerprint", F.struct("*").alias("row"))

@@ -22,15 +22,17 @@ from orderloom.llm.arrays import Ragged
 ENCODING_CHUNK_BYTES = 4 << 20
 _REMEMBERED_FRAGMENTS = 1_000_000
 _FRAGMENTS_PER_CALL = 128
+# Letters below this code point never combine with each other under Unicode normalisation.
+_END_OF_LATIN = 0x250
 # Made up to hold every kind of cut. A tokenizer that encodes its fragments differently is given whole texts.
-_PROBE = "It's one of the U.S. cases, e.g. example.com,  or 1,000.5 ...\n\n\tÉté!\r\nx  y.\n z;\n) of the 語 'll "
+_PROBE = "It's one of the U.S. cases, e.g. example.com,  or 1,000.5 ...\n\n\tÉté!\r\nx  y.\n z;\n) of\nWhy? the 語 'll "
 
 
 def _byte_set(members: str) -> bytes:
     return bytes(chr(value) in members for value in range(256))
 
 
-_IS_BLANK, _IS_STOP, _IS_LETTER = map(_byte_set, (string.whitespace, ",.", string.ascii_letters))
+_IS_BLANK, _IS_STOP, _IS_LETTER = map(_byte_set, (string.whitespace, ",.!?", string.ascii_letters))
 
 
 def tokenizer_file(name: str) -> str:
@@ -44,7 +46,7 @@ def share_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins, and before a comma or full stop that follows a letter."""
+    """Cut texts where white space begins, between a letter and a stop, and between a lone line feed and a letter."""
     content, bounds = Ragged.of_bytes(texts)
     raw = content.tobytes()
     blank, stop, letter = (np.frombuffer(raw.translate(kind), bool) for kind in (_IS_BLANK, _IS_STOP, _IS_LETTER))
@@ -53,6 +55,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # White space beyond ASCII starts with one of these bytes, and a run of white space must stay whole.
     is_cut[2:-1] &= content[:-2] != 0xC2
     is_cut[3:-1] &= (content[:-3] < 0xE1) | (content[:-3] > 0xE3)
+    is_cut[1:-1] |= is_cut[:-2] & (content[:-1] == ord("\n")) & letter[1:]
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(content, cuts).to_binary().view(pa.string()), np.searchsorted(cuts, bounds)
@@ -65,6 +68,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling, self._plain_word = self._learn_spelling()
         self._capacity = capacity
         self._known = pa.array([], pa.string())
         self._known_ids = pa.array([], pa.list_(pa.uint32()))
@@ -88,18 +92,33 @@ class Encoder:
         ids = Ragged.of_lists(self._recall(coded.dictionary).take(coded.indices))
         return Ragged(ids.values, ids.bounds[bounds])
 
-    def _ask(self, fragments: pa.Array, are_words: bool) -> Iterator[pa.Array]:
-        """Yield the ids of each fragment. Plain words go faster as one text, if the library finds as many in it."""
+    def _split(self, text: str) -> list[str]:
+        """Return the words that the library hands to its model for ``text``."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter is not None else [text]
+
+    def _learn_spelling(self) -> tuple[list[str], str]:
+        """Return how the model sees each Latin letter and a leading space, and the pattern of words made of those."""
+        spelling = ["".join(self._split(chr(code))) for code in range(_END_OF_LATIN)]
+        letters = (chr(code) for code in range(_END_OF_LATIN) if chr(code).isalpha())
+        plain = (letter for letter in letters if self._split(f" a{letter}a") == [f" a{letter}a".translate(spelling)])
+        return spelling, f"^ ?[a{''.join(plain)}]+$"
+
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        """Return the ids of plain words. They need no normalising and splitting, which takes half the time."""
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        ids, bounds = [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(spelling))]
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, np.uint32), np.array(bounds)).to_lists()
+
+    def _ask_tokenizer(self, fragments: pa.Array) -> Iterator[pa.Array]:
         for first in range(0, len(fragments), _FRAGMENTS_PER_CALL):
-            some = fragments[first : first + _FRAGMENTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            owners = []
-            if are_words:
-                encoding = self._tokenizer.encode("".join(some), add_special_tokens=False)
-                owners = encoding.word_ids
-            if owners[-1:] != [len(some) - 1]:
-                encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                owners = encoding.word_ids
-            bounds = np.searchsorted(owners, np.arange(len(some) + 1))
+            some = fragments[first : first + _FRAGMENTS_PER_CALL].to_pylist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
             yield Ragged(np.array(encoding.ids, np.uint32), bounds).to_lists()
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
@@ -108,12 +127,12 @@ class Encoder:
         places = np.full(len(distinct), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = distinct.filter(places < 0)
-        is_word = pc.match_substring_regex(new, r"^ \pL+$").to_numpy(zero_copy_only=False)
+        is_word = pc.match_substring_regex(new, self._plain_word).to_numpy(zero_copy_only=False)
         words, others, missing = new.filter(is_word), new.filter(~is_word), np.flatnonzero(places < 0)
         places[np.concatenate([missing[is_word], missing[~is_word]])] = len(self._known) + np.arange(len(new))
 
         known = pa.concat_arrays([self._known, words, others])
-        known_ids = pa.concat_arrays([self._known_ids, *self._ask(words, True), *self._ask(others, False)])
+        known_ids = pa.concat_arrays([self._known_ids, self._ask_model(words), *self._ask_tokenizer(others)])
         uses = np.concatenate([self._uses + (asked >= 0), np.zeros(len(new), np.int32)])
         ids = known_ids.take(places)
         if len(known) > self._capacity:

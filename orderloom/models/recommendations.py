@@ -4,6 +4,9 @@ Only products that a rule leads to are scored, so the work grows with purchases
 times products.
 """
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,12 @@ def companion_rules(baskets: Baskets, min_confidence: float = 0.02) -> DataFrame
     """Return the ``partner`` products that get at least ``min_confidence`` of the votes of an ``item``.
 
     Each basket of an item has one vote, shared evenly by its other products. So an item has at most
-    1 / ``min_confidence`` rules, and wide baskets alone can never make one. They are therefore not
-    paired up, only probed for the pairs that ordinary baskets bring within reach.
+    1 / ``min_confidence`` rules, and baskets wider than that can never make one by themselves. They are
+    therefore not paired up, only probed for the pairs that narrower baskets bring within reach.
     """
+    paired_up_to = math.floor(1 / min_confidence) + 1 if min_confidence > 0 else baskets.line_count
+    baskets = replace(baskets, wide_above=max(baskets.wide_above, paired_up_to))
     most_from_wide = 1 / baskets.wide_above
-    if min_confidence <= most_from_wide:
-        raise ValueError(f"min_confidence must be above {most_from_wide}")
     voters = baskets.lines.groupBy("item").agg((F.count(F.lit(1)) + _CAUTION).alias("voters"))
     rules = lookup_join(_votes(baskets.ordinary_pairs()), voters, ["item"])
     confidence = F.col("votes") / F.col("voters")

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from orderloom.workspace import checkpoint
 
 _LOOKBACK_DAYS = (91, 182, 364)
-# Older first orders say nothing more about a customer, and placeholder dates would distort the scale.
-_MAX_AGE_DAYS = 1_500
 
 
 def _rhythm(as_of: date) -> Column:
     """Aggregate a customer's buying days before ``as_of`` into features; null if there are none."""
-    age = F.when(F.col("order_date") < as_of, F.least(F.datediff(F.lit(as_of), "order_date"), F.lit(_MAX_AGE_DAYS)))
+    age = F.when(F.col("order_date") < as_of, F.datediff(F.lit(as_of), "order_date"))
     measures = [F.min(age), F.max(age), F.count(age), *(F.count_if(age <= days) for days in _LOOKBACK_DAYS)]
     return F.when(F.count(age) > 0, F.array(*map(F.log1p, measures)))
 

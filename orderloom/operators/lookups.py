@@ -14,6 +14,11 @@ _DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ROW = 24
 _BYTES_PER_FIELD = 8
 
+# The partition column of a history that is searched by order id.
+SHELF = "shelf"
+_SHELVES = 1024
+_RANGE_DIGITS = 4
+
 
 def broadcast_bytes(rows: DataFrame) -> Column:
     """Return the aggregate that measures how much room ``rows`` would take in a broadcast."""
@@ -27,6 +32,21 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
+def shelved(orders: DataFrame) -> DataFrame:
+    """Add :data:`SHELF`. Ids that differ only in their last four characters share one of a fixed number of shelves."""
+    id_range = F.left("order_id", F.length("order_id") - _RANGE_DIGITS)
+    return orders.withColumn(SHELF, F.pmod(F.xxhash64(id_range), _SHELVES).cast("int"))
+
+
+def from_shelves(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Narrow a :func:`shelved` history as :func:`narrowed_to` does, reading only the shelves of delivered ids.
+
+    One very late order then costs one more shelf, and not all the ids between it and the new ones.
+    """
+    [shelves] = shelved(delivery).agg(F.collect_set(SHELF)).first()
+    return narrowed_to(history.filter(F.col(SHELF).isin(shelves)).drop(SHELF), delivery)
+
+
 def _partitions_holding(stored: DataFrame, ids: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Return the partitions of ``stored`` that hold any of ``ids``, found by reading its id column alone."""
     partition = F.xxhash64(*partition_by)

@@ -44,6 +44,22 @@ def aggregate_sales_by_region(sales: DataFrame, money_scale: int | None = None)
     return aggregate_sales(sales, "region", money_scale=money_scale)
 
 
+def sales_cells(sales: DataFrame, money_scale: int | None = None) -> DataFrame:
+    """Sum up by month, category and region. Both total tables are a :func:`roll_up` of these few rows."""
+    priced = F.count("net_revenue").alias("priced_orders")
+    return sales.groupBy(*CATEGORY_KEY, "region").agg(_revenue(money_scale), _order_count(sales), priced)
+
+
+def roll_up(cells: DataFrame, *keys: str, money_scale: int | None = None) -> DataFrame:
+    """Return from :func:`sales_cells` what :func:`aggregate_sales` gives from the orders."""
+    revenue = money_sum(F.col("total_net_revenue"), money_scale)
+    return cells.groupBy(*keys).agg(
+        revenue.alias("total_net_revenue"),
+        F.sum("total_orders").alias("total_orders"),
+        F.try_divide(revenue, F.sum("priced_orders")).alias("avg_net_revenue"),
+    )
+
+
 def aggregate_sales_by_product(sales: DataFrame, money_scale: int | None = None) -> DataFrame:
     """Return net revenue and order count per product id and name; a renamed product has two rows."""
     return sales.groupBy(*PRODUCT_KEY).agg(_revenue(money_scale), _order_count(sales))

@@ -17,14 +17,14 @@ from orderloom.workspace import run_together
 
 def store_customer_summary(lake: Lake) -> FrameInfo:
     """Overwrite the summary of all customers from stored silver."""
-    summary = customer_summary(lake.silver.read().drop("order_id"), lake.settings.money_scale)
+    summary = customer_summary(lake.sales().drop("order_id"), lake.settings.money_scale)
     return store_counted(lake.customer_summary, summary, "customer_summary")
 
 
 def standing_reports(lake: Lake) -> dict[str, DataFrame]:
     """Return the reports by name. Only the product ranking reads orders; the rest use stored totals."""
     settings = lake.settings
-    sales = lake.silver.read().drop("order_id")
+    sales = lake.sales().drop("order_id")
     return {
         "monthly_trend": monthly_trend(lake.sales_by_category.read(), settings.money_scale),
         "top_products": top_products_by_revenue(sales, settings.top_products, settings.money_scale),

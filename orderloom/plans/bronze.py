@@ -17,27 +17,40 @@ from orderloom.sources.tables import Table
 from orderloom.workspace import checkpoint
 
 
-def load_bronze(raw: DataFrame, bronze: Table, mode: str = "overwrite") -> list[FrameInfo]:
+class BadDeliveryError(RuntimeError):
+    """A delivery is too faulty to be loaded."""
+
+
+def load_bronze(
+    raw: DataFrame, bronze: Table, mode: str = "overwrite", max_rejected_share: float | None = None
+) -> list[FrameInfo]:
     """Store the rows of ``raw`` that have all required columns, stamped with the time of the load.
 
-    Returns schema and row count before and after the check. ``raw`` is scanned once.
+    Returns schema and row count before and after the check. ``raw`` is scanned once. With ``max_rejected_share``,
+    a delivery that is empty or loses more than that raises :class:`BadDeliveryError` before bronze is touched.
     """
     if bronze.is_stream_sink():
         raise ValueError(f"{bronze.path} is written by a streaming job; deliver the files to that job instead")
     delivered = RowMeter(raw)
     validated = RowMeter(validate_not_null(delivered.rows))
-    bronze.write(add_ingestion_timestamp(validated.rows), mode)
+    rows = validated.rows
+    if max_rejected_share is not None:
+        rows, total, complete = checkpoint(rows), delivered.count(), validated.count()
+        if not total or total - complete > total * max_rejected_share:
+            raise BadDeliveryError(f"{complete} of {total} delivered rows are complete; the lake is left as it was")
+    bronze.write(add_ingestion_timestamp(rows), mode)
     return [delivered.report("delivered"), validated.report("validated")]
 
 
 def ingest_csv(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
     """Load the lake's CSV landing folder into bronze."""
-    return load_bronze(read_csv(lake.spark, lake.csv_landing), lake.bronze, mode)
+    return load_bronze(read_csv(lake.spark, lake.csv_landing), lake.bronze, mode, lake.settings.max_rejected_share)
 
 
 def ingest_json(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
     """Load the lake's JSON landing folder into bronze. Broken files are passed over."""
-    return load_bronze(bind_fields(read_json_files(lake.spark, lake.json_landing)), lake.bronze, mode)
+    orders = bind_fields(read_json_files(lake.spark, lake.json_landing))
+    return load_bronze(orders, lake.bronze, mode, lake.settings.max_rejected_share)
 
 
 def ingest_with_quarantine(
@@ -54,7 +67,7 @@ def ingest_with_quarantine(
     parsed = parsed_lines(realign_columns(lines) if by_header else lines)
     judged = checkpoint(parsed.withColumn("line_text", F.when(rejected, F.col("as_sent"))).drop("as_sent"))
     null_columns = names_where({name: F.col(name).isNull() for name in REQUIRED_COLUMNS})
-    counts = load_bronze(judged, lake.bronze, mode)
+    counts = load_bronze(judged, lake.bronze, mode, lake.settings.max_rejected_share)
     lake.quarantine.write(judged.filter(rejected).withColumn("null_columns", null_columns), mode)
     return counts
 

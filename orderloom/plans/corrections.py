@@ -34,14 +34,17 @@ def beside_stored(orders: DataFrame, stored: DataFrame, columns: Sequence[str])
     return orders.join(stored.select("order_id", F.struct(*columns).alias(STORED)), "order_id", "left")
 
 
-def match_feed(table: Table, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return the feed's current orders, each beside the partition and the ``columns`` that ``table`` has for it."""
+def match_orders(table: Table, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Return ``orders``, one row each, beside the partition and the ``columns`` that ``table`` has for them.
+
+    They are computed once, and the ids that narrow the search are taken from that copy.
+    """
     wanted = [*table.partition_by, *columns]
     stored = settled_rows(table)
     if stored is None:
-        nothing = F.lit(None).cast(StructType([table.schema[name] for name in wanted]))
-        return current_sales(feed).withColumn(STORED, nothing)
-    return beside_stored(current_sales(feed), narrowed_to(stored, feed, table.partition_by), wanted)
+        return orders.withColumn(STORED, F.lit(None).cast(StructType([table.schema[name] for name in wanted])))
+    orders = checkpoint(orders)
+    return beside_stored(orders, narrowed_to(stored, orders, table.partition_by), wanted)
 
 
 def store_changes(table: Table, changes: DataFrame) -> None:
@@ -59,24 +62,33 @@ def store_changes(table: Table, changes: DataFrame) -> None:
     replace_rows(table, outgoing, incoming, ["order_id"])
 
 
+def changed_orders(table: Table, orders: DataFrame) -> DataFrame:
+    """Return for :func:`store_changes` the ``orders`` that ``table`` lacks or has otherwise, with their ``action``."""
+    stored = F.col(STORED)
+    is_repeat = F.struct(*table.partition_by, *ORDER_COLUMNS).eqNullSafe(stored)
+    changes = match_orders(table, orders, ORDER_COLUMNS).filter(~is_repeat)
+    return checkpoint(changes.withColumn("action", F.when(stored.isNull(), "inserted").otherwise("updated")))
+
+
 def merge_feed(table: Table, feed: DataFrame) -> None:
     """Add the feed's new orders to ``table`` and replace those that it corrects.
 
     Orders that the feed only repeats cause no rewrite, so merging a feed again does nothing. If the
     table has an ``action`` column, it records ``inserted`` or ``updated``.
     """
-    stored = F.col(STORED)
-    is_repeat = F.struct(*table.partition_by, *ORDER_COLUMNS).eqNullSafe(stored)
-    changes = match_feed(table, feed, ORDER_COLUMNS).filter(~is_repeat)
-    action = F.when(stored.isNull(), "inserted").otherwise("updated")
-    store_changes(table, checkpoint(changes.withColumn("action", action)))
+    store_changes(table, changed_orders(table, current_sales(feed)))
 
 
 def backfill_month(table: Table, feed: DataFrame, year: int, month: int) -> None:
-    """Bring the orders of one month up to date with the whole ``feed`` and leave all others as they are.
+    """Bring the orders of one month up to date with the whole ``feed`` and leave all others as they are."""
+    store_changes(table, month_changes(table, feed, year, month))
+
+
+def month_changes(table: Table, feed: DataFrame, year: int, month: int) -> DataFrame:
+    """Return for :func:`store_changes` the current versions of one month's orders, marked as ``refreshed``.
 
     An order belongs to the month if its stored or its current version is dated in it, so corrections
-    into and out of the month are both applied. If the table has a ``refreshed`` column, it marks them.
+    into and out of the month are both applied.
     """
     sales = settled_rows(table)
     if sales is None:
@@ -87,4 +99,4 @@ def backfill_month(table: Table, feed: DataFrame, year: int, month: int) -> None
     suspects = checkpoint(sales.filter(is_in_month).select("order_id").union(delivered_for_month))
     current = current_sales(narrowed_to(feed, suspects))
     orders = beside_stored(current, narrowed_to(sales, suspects), table.partition_by)
-    store_changes(table, checkpoint(orders.filter(is_in_month | was_in_month).withColumn("refreshed", F.lit(True))))
+    return checkpoint(orders.filter(is_in_month | was_in_month).withColumn("refreshed", F.lit(True)))

@@ -1,13 +1,17 @@
 """The tables of the bronze, silver and gold layers."""
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from orderloom import schemas
 from orderloom.settings import Settings
+from orderloom.sources.merging import publish_pending
 from orderloom.sources.tables import Table
 from orderloom.workspace import scratch_path
 
+_CORRECTIONS = schemas.layout(schemas.BRONZE_SALES, order_date=DateType(), correction_no=LongType())
+_ERASURES = schemas.layout(order_id=StringType())
+
 
 class Lake:
     """Where the batch jobs find each other's output under the given ``settings``."""
@@ -22,8 +26,11 @@ class Lake:
         self.feed_landing = f"{bronze}/parquet/order_feed"
         self.booked_landing = f"{bronze}/parquet/booked_orders"
         self.partner_landing = f"{bronze}/parquet/partner_orders"
+        self.returns_landing = f"{bronze}/parquet/order_returns"
         self.bronze = Table(spark, f"{bronze}/sales", schemas.BRONZE_SALES, fmt=fmt)
         self.quarantine = Table(spark, f"{bronze}/quarantine", schemas.QUARANTINED_LINES, fmt=fmt)
+        self.corrections = Table(spark, f"{bronze}/corrections", _CORRECTIONS, fmt=fmt)
+        self.erasures = Table(spark, f"{bronze}/erased_orders", _ERASURES, fmt=fmt)
         self.silver = Table(spark, f"{silver}/sales", schemas.SILVER_SALES, sales_partitions, fmt)
         self.sales_by_category = Table(spark, f"{silver}/sales_by_category", schemas.CATEGORY_TOTALS, fmt=fmt)
         self.sales_by_region = Table(spark, f"{silver}/sales_by_region", schemas.REGION_TOTALS, fmt=fmt)
@@ -34,6 +41,11 @@ class Lake:
         """Return a new, empty lake in the shared scratch folder."""
         return cls(spark, Settings.under(scratch_path(spark, "lake")))
 
+    def sales(self) -> DataFrame:
+        """Return the rows of silver, after completing a merge that died half way."""
+        publish_pending(self.silver)
+        return self.silver.read()
+
     def live_folder(self, job: str) -> str:
         """Return the folder in which the streaming ``job`` keeps its tables and its checkpoint."""
         return f"{self.settings.silver_path}/live/{job}"

@@ -1,5 +1,7 @@
 """Housekeeping on a stored sales table: merging its small files and forgetting customers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from orderloom.operators.skew import lookup_join
 from orderloom.schemas import WALK_IN_ACCOUNT
 from orderloom.sources.merging import partition_folder, replace_partitions, settled_rows, upsert
 from orderloom.sources.tables import Table
+from orderloom.workspace import checkpoint
 
 
 def compact(table: Table, small_file_bytes: int = 4 * 1024 * 1024) -> list[str]:
@@ -31,27 +34,38 @@ def compact(table: Table, small_file_bytes: int = 4 * 1024 * 1024) -> list[str]:
     return folders
 
 
-def idle_customers(orders: DataFrame, days: int) -> DataFrame:
-    """Return the customers whose last dated order lies more than ``days`` before the last of anyone."""
+def idle_customers(orders: DataFrame, days: int, as_of: date) -> DataFrame:
+    """Return the customers whose last dated order lies more than ``days`` before ``as_of``.
+
+    The day is never taken from the orders, where one mistyped year would make everybody look idle.
+    """
     last_orders = by_known_buyers(orders).groupBy("customer_id").agg(F.max("order_date").alias("last_order"))
-    idle_days = F.datediff(orders.agg(F.max("order_date")).scalar(), "last_order")
-    return last_orders.filter(idle_days > days).select("customer_id")
+    return last_orders.filter(F.datediff(F.lit(as_of), "last_order") > days).select("customer_id")
+
+
+def orders_of(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Return the rows of ``sales`` that known buyers among ``customers`` placed, checkpointed."""
+    buyers = by_known_buyers(customers.select("customer_id"))
+    return checkpoint(lookup_join(sales, buyers, ["customer_id"], "left_semi"))
+
+
+def anonymise_orders(table: Table, orders: DataFrame) -> None:
+    """Move stored ``orders`` to the walk-in account. Only the months that hold one are rewritten."""
+    upsert(table, orders.withColumn("customer_id", F.lit(WALK_IN_ACCOUNT)), ["order_id"])
 
 
 def anonymise_customers(table: Table, customers: DataFrame) -> None:
     """Move the orders of ``customers`` to the walk-in account, on request or when their retention ends.
 
-    Revenue and order totals stay as they are. Only months that hold such an order are rewritten. Bronze
-    and the customer summary have the ids too, and are not touched here.
+    Revenue and order totals stay as they are. In a lake, ``amendments.erase`` also makes rebuilds do the same.
     """
     stored = settled_rows(table)
     if stored is not None:
-        theirs = lookup_join(stored, by_known_buyers(customers.select("customer_id")), ["customer_id"], "left_semi")
-        upsert(table, theirs.withColumn("customer_id", F.lit(WALK_IN_ACCOUNT)), ["order_id"])
+        anonymise_orders(table, orders_of(stored, customers))
 
 
-def anonymise_idle_customers(table: Table, days: int) -> None:
+def anonymise_idle_customers(table: Table, days: int, as_of: date) -> None:
     """Anonymise the table's own :func:`idle_customers`, judged only once any interrupted merge is complete."""
     stored = settled_rows(table)
     if stored is not None:
-        anonymise_customers(table, idle_customers(stored, days))
+        anonymise_customers(table, idle_customers(stored, days, as_of))

@@ -19,19 +19,6 @@ log = logging.getLogger(__name__)
 STAGES = ("bronze", "silver", "totals", "analysis")
 
 
-class BadDeliveryError(RuntimeError):
-    """A delivery is too faulty to rebuild silver from."""
-
-
-def _checked_delivery(counts: list[FrameInfo], max_rejected_share: float | None) -> list[FrameInfo]:
-    """Return the ``counts`` of a load, unless a limit is set and the load is empty or lost more than that."""
-    if max_rejected_share is not None:
-        delivered, validated = (step.row_count for step in counts)
-        if not delivered or delivered - validated > delivered * max_rejected_share:
-            raise BadDeliveryError(f"{validated} of {delivered} delivered rows are complete; silver is left as it was")
-    return counts
-
-
 def run_medallion(
     lake: Lake,
     run_id: str | None = None,
@@ -45,7 +32,7 @@ def run_medallion(
     under the same ``run_id`` goes on after it. Without a ``run_id`` everything is rebuilt.
     """
     jobs = {
-        "bronze": lambda target: _checked_delivery(ingest(target), target.settings.max_rejected_share),
+        "bronze": ingest,
         "silver": store_silver,
         "totals": store_totals,
         "analysis": analyse,

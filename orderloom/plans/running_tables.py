@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType
 
+from orderloom.functions.money import finite
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import deduplicate
 from orderloom.operators.enrich import add_revenue_columns
@@ -13,29 +14,31 @@ from orderloom.operators.lookups import narrowed_to
 from orderloom.operators.totals import CATEGORY_KEY, customer_summary
 from orderloom.plans.corrections import STORED, beside_stored, current_sales
 from orderloom.schemas import CUSTOMER_SUMMARY, ORDER_COLUMNS, layout
+from orderloom.sources.keyed_log import SNAPSHOT_EVERY, KeyedLog
 from orderloom.sources.merging import LOAD_NO, accumulate
 from orderloom.sources.tables import Table
+from orderloom.workspace import checkpoint
 
-CUSTOMER_BUCKETS = 8
 # What the category totals need to know of an order.
 POSTED_COLUMNS = (*CATEGORY_KEY, "net_revenue")
 
-# An order counts exactly below 1e15, far above any real one; beyond that it counts as infinite.
 _ORDER_AMOUNT = DecimalType(27, 12)
 _TOTAL_AMOUNT = DecimalType(37, 12)
+# An amount from 2 ** 49 up is halved this many times per step of its magnitude, until it fits the decimal.
+_FITTING_BITS, _MAGNITUDE_BITS = 49, 32
+_LEDGER_KEY = (*CATEGORY_KEY, "magnitude")
 
 
-def customer_bucket(buckets: int) -> Column:
-    """Return the partition of a table that is spread evenly by ``customer_id``."""
-    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+def _unit() -> Column:
+    return F.pow(F.lit(2.0), F.col("magnitude") * _MAGNITUDE_BITS)
 
 
 class CategoryLedger:
     """Totals per month and category from which orders can be taken out again.
 
     Floating-point sums cannot take a value back: they drift, and NaN stays forever. So revenue is kept
-    as a decimal, and orders whose revenue fits none are counted on the side that they pull the total
-    to. A NaN order pulls to both sides, as the sum of two opposite infinities is NaN.
+    as a decimal, huge amounts in rows of their own under a larger unit. Infinite orders are counted on the
+    side that they pull the total to. A NaN order pulls to both, as the sum of two opposite infinities is NaN.
     """
 
     _MEASURES = {
@@ -47,7 +50,7 @@ class CategoryLedger:
     }
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        keys = layout(year=IntegerType(), month=IntegerType(), category=StringType())
+        keys = layout(year=IntegerType(), month=IntegerType(), category=StringType(), magnitude=IntegerType())
         self.table = Table(spark, path, layout(keys, **self._MEASURES, **{LOAD_NO: LongType()}), ("year",))
 
     def open(self, sales: DataFrame) -> None:
@@ -63,7 +66,7 @@ class CategoryLedger:
         reversal = F.struct(*taken_back, F.when(old.isNotNull(), -1).alias("sign"))
         entries = changes.select(F.inline(F.array(entry, reversal))).filter(F.col("sign").isNotNull())
         combine = dict.fromkeys(self._MEASURES, operator.add)
-        accumulate(self.table, self._sum_up(entries), CATEGORY_KEY, combine, load_no)
+        accumulate(self.table, self._sum_up(entries), _LEDGER_KEY, combine, load_no)
 
     def post_feed(self, feed: DataFrame, counted: DataFrame, load_no: int) -> None:
         """Post the feed's current orders; ``counted`` holds the sales rows that the ledger has so far."""
@@ -71,25 +74,27 @@ class CategoryLedger:
 
     def totals(self) -> DataFrame:
         """Return the groups that have orders, with ``order_change`` since the ledger was opened."""
-        up, down = (F.when(F.col(side) > 0, float("inf")).otherwise(0.0) for side in ("pulling_up", "pulling_down"))
-        revenue, orders = F.col("net").cast("double") + up - down, F.col("orders")
-        return self.table.read().filter(orders > 0).select(
-            *CATEGORY_KEY,
+        up, down = (F.when(F.sum(side) > 0, float("inf")).otherwise(0.0) for side in ("pulling_up", "pulling_down"))
+        revenue, orders = F.sum(F.col("net").cast("double") * _unit()) + up - down, F.sum("orders")
+        totals = self.table.read().groupBy(*CATEGORY_KEY).agg(
             revenue.alias("total_net_revenue"),
             orders.alias("total_orders"),
-            (revenue / orders).alias("avg_net_revenue"),
-            (orders - F.col("opening_orders")).alias("order_change"),
+            F.try_divide(revenue, orders).alias("avg_net_revenue"),
+            (orders - F.sum("opening_orders")).alias("order_change"),
         )
+        return totals.filter(F.col("total_orders") > 0)
 
     @staticmethod
     def _sum_up(entries: DataFrame) -> DataFrame:
         net, sign, amount = F.col("net_revenue"), F.col("sign"), F.col("amount")
-        signed = entries.withColumn("amount", (sign * net).try_cast(_ORDER_AMOUNT))
+        steps = F.ceil((F.log2(F.abs(finite(net))) - _FITTING_BITS) / _MAGNITUDE_BITS).cast("int")
+        signed = entries.withColumn("magnitude", F.greatest(steps, F.lit(0)))
+        signed = signed.withColumn("amount", (sign * net / _unit()).try_cast(_ORDER_AMOUNT))
 
         def outsized(pulls: Column) -> Column:
             return F.sum(F.when(amount.isNull() & (pulls | F.isnan(net)), sign).otherwise(0))
 
-        return signed.groupBy(*CATEGORY_KEY).agg(
+        return signed.groupBy(*_LEDGER_KEY).agg(
             F.coalesce(F.sum(amount), F.lit(0)).alias("net"),
             F.sum(sign).alias("orders"),
             F.lit(0).cast("long").alias("opening_orders"),
@@ -99,44 +104,38 @@ class CategoryLedger:
 
 
 class CustomerLedger:
-    """The customer summary as a table that new orders are folded into.
-
-    Customers are spread over ``buckets`` partitions, and a load rewrites those that it has orders for.
-    The number of buckets must stay the same for the life of the table.
-    """
+    """The customer summary as a table that new orders are folded into. A load stores only the customers it changes."""
 
     _COMBINE = {
-        "total_orders": operator.add,
-        "total_net_revenue": operator.add,
-        "first_order_date": F.least,
-        "last_order_date": F.greatest,
-        "added_orders": operator.add,
+        "total_orders": F.sum,
+        "total_net_revenue": F.sum,
+        "first_order_date": F.min,
+        "last_order_date": F.max,
+        "added_orders": F.sum,
     }
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = CUSTOMER_BUCKETS) -> None:
+    def __init__(self, spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY) -> None:
         summable = {field.name: field.dataType for field in CUSTOMER_SUMMARY if field.name != "avg_order_value"}
-        schema = layout(**summable, added_orders=LongType(), **{LOAD_NO: LongType()}, bucket=IntegerType())
-        self.table = Table(spark, path, schema, ("bucket",))
-        self._buckets = buckets
+        self.table = KeyedLog(spark, path, layout(**summable, added_orders=LongType()), ["customer_id"], snapshot_every)
 
     def open(self, sales: DataFrame) -> None:
-        """Start the ledger afresh from ``sales``, as load 0."""
-        zero = F.lit(0).cast("long")
-        self.table.overwrite(self._sum_up(sales).withColumns({"added_orders": zero, LOAD_NO: zero}))
+        """Start a new ledger from ``sales``, as load 0. One that has been started stays as it is."""
+        opening = customer_summary(sales.drop("order_id"))
+        self.table.upsert(opening.withColumn("added_orders", F.lit(0).cast("long")), 0)
 
     def post_feed(self, feed: DataFrame, counted: DataFrame, load_no: int) -> None:
-        """Fold in the feed's valid orders, except those whose ``order_id`` is in ``counted`` already."""
+        """Fold in, once per ``load_no``, the feed's valid orders whose ``order_id`` is not in ``counted`` already."""
+        if self.table.has(load_no):
+            return
         orders = deduplicate(valid_orders(feed.select(*ORDER_COLUMNS)), ["order_id"])
         # Spark would move an anti join ahead of deduplication, and with it all copies of an order to one task.
         unknown = beside_stored(orders, narrowed_to(counted, feed), ["order_id"]).filter(F.col(STORED).isNull())
-        added = self._sum_up(add_revenue_columns(unknown))
-        increments = added.withColumn("added_orders", F.col("total_orders"))
-        accumulate(self.table, increments, ("customer_id", "bucket"), self._COMBINE, load_no)
+        added = customer_summary(add_revenue_columns(unknown).drop("order_id")).drop("avg_order_value")
+        added = checkpoint(added.withColumn("added_orders", F.col("total_orders")))
+        both = added.unionByName(self.table.read(only=added)).groupBy("customer_id")
+        self.table.upsert(both.agg(*(combine(name).alias(name) for name, combine in self._COMBINE.items())), load_no)
 
     def summary(self) -> DataFrame:
         """Return the customer summary, with ``added_orders`` since the ledger was opened."""
         mean = F.col("total_net_revenue") / F.col("total_orders")
         return self.table.read().withColumn("avg_order_value", mean).select(*CUSTOMER_SUMMARY.names, "added_orders")
-
-    def _sum_up(self, sales: DataFrame) -> DataFrame:
-        return customer_summary(sales.drop("order_id")).withColumn("bucket", customer_bucket(self._buckets))

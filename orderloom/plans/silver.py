@@ -1,27 +1,43 @@
 """Transformation: bronze becomes one clean, enriched row per order, plus its two total tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.functions.dates import ISO_DAY
 from orderloom.operators.cleaning import cast_and_clean
 from orderloom.operators.dedup import deduplicate
 from orderloom.operators.enrich import enrich
 from orderloom.operators.inspection import FrameInfo, RowMeter
-from orderloom.operators.totals import aggregate_sales_by_category, aggregate_sales_by_region
+from orderloom.operators.totals import (
+    CATEGORY_KEY,
+    aggregate_sales_by_category,
+    aggregate_sales_by_region,
+    roll_up,
+    sales_cells,
+)
+from orderloom.plans.amendments import without_erased_buyers
 from orderloom.plans.lake import Lake
 from orderloom.sources.tables import Table
-from orderloom.workspace import run_together
+from orderloom.workspace import checkpoint, run_together
 
 
-def silver_rows(bronze: DataFrame, date_format: str = ISO_DAY) -> DataFrame:
-    """Clean, deduplicate and enrich. Cleaning comes first so that an invalid row never survives its order."""
-    return enrich(deduplicate(cast_and_clean(bronze, date_format), ["order_id"]))
+def silver_rows(bronze: DataFrame, date_format: str = ISO_DAY, corrections: DataFrame | None = None) -> DataFrame:
+    """Clean, deduplicate and enrich. Cleaning comes first so that an invalid row never survives its order.
+
+    An order's latest row in ``corrections``, by ``correction_no``, wins over those in ``bronze``.
+    """
+    cleaned = cast_and_clean(bronze, date_format)
+    if corrections is None:
+        return enrich(deduplicate(cleaned, ["order_id"]))
+    versions = cleaned.unionByName(corrections, allowMissingColumns=True)
+    return enrich(deduplicate(versions, ["order_id"], [F.desc("correction_no")]).drop("correction_no"))
 
 
 def store_silver(lake: Lake) -> list[FrameInfo]:
-    """Rebuild the silver table from stored bronze, and return the schema and row count of both."""
+    """Rebuild silver from stored bronze, corrections and erasures; return the schema and row count of both layers."""
     bronze = RowMeter(lake.bronze.read())
-    enriched = RowMeter(silver_rows(bronze.rows, lake.settings.date_format))
+    corrections = lake.corrections.read() if lake.corrections.exists() else None
+    enriched = RowMeter(without_erased_buyers(lake, silver_rows(bronze.rows, lake.settings.date_format, corrections)))
     lake.silver.overwrite(enriched.rows)
     return [bronze.report("bronze"), enriched.report("silver")]
 
@@ -45,14 +61,24 @@ def store_region_totals(lake: Lake, sales: DataFrame) -> FrameInfo:
     return store_counted(lake.sales_by_region, totals, "sales_by_region")
 
 
-def store_totals(lake: Lake) -> list[FrameInfo]:
-    """Rebuild both total tables from stored silver, so they agree with it and deduplication runs once."""
-    sales = lake.silver.read()
+def store_rolled_up(lake: Lake, cells: DataFrame) -> list[FrameInfo]:
+    """Overwrite both total tables from stored ``sales_cells``."""
+
+    def store(table: Table, label: str, *keys: str) -> FrameInfo:
+        return store_counted(table, roll_up(cells, *keys, money_scale=lake.settings.money_scale), label)
+
     return run_together(
-        lake.spark, lambda: store_category_totals(lake, sales), lambda: store_region_totals(lake, sales)
+        lake.spark,
+        lambda: store(lake.sales_by_category, "sales_by_category", *CATEGORY_KEY),
+        lambda: store(lake.sales_by_region, "sales_by_region", "region"),
     )
 
 
+def store_totals(lake: Lake) -> list[FrameInfo]:
+    """Rebuild both total tables from one scan of stored silver, so they agree with it and with each other."""
+    return store_rolled_up(lake, checkpoint(sales_cells(lake.sales().drop("order_id"), lake.settings.money_scale)))
+
+
 def transform(lake: Lake) -> list[FrameInfo]:
     """Rebuild the whole silver layer from stored bronze."""
     return store_silver(lake) + store_totals(lake)

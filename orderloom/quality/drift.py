@@ -12,6 +12,7 @@ from orderloom.sources.json_files import count_fields, field_measures
 from orderloom.workspace import checkpoint
 
 _WEEKS_OF_HISTORY = 4
+_DAYS_OF_SWINGS = 56
 
 # The upper ends of the bins in which numbers are compared; a last bin takes the rest.
 NUMBER_BINS = {
@@ -28,6 +29,9 @@ def volume_alerts(channels: Mapping[str, DataFrame], factor: float = 2.0) -> Dat
     Usual is the median of the four weeks before, so one bad day does not hide the next. A channel is
     listed for every day from its own first to the last of any channel, and is ``silent`` on a day
     without rows, ``low`` or ``high`` if off by more than ``factor``, and ``new`` without enough history.
+
+    A channel that comes in lumps is often off by that much. So a day is also ``ok`` within twice the upper
+    quartile of the channel's own changes from week to week, over the eight weeks before.
     """
     day, rows, usual = F.col("received_day"), F.col("row_count"), F.col("usual_rows")
     arrivals = (
@@ -44,15 +48,19 @@ def volume_alerts(channels: Mapping[str, DataFrame], factor: float = 2.0) -> Dat
     )
     same_weekday = Window.partitionBy("channel", F.dayofweek(day)).orderBy(day).rowsBetween(-_WEEKS_OF_HISTORY, -1)
     has_history = F.count(rows).over(same_weekday) == _WEEKS_OF_HISTORY
+    days_in_order = Window.partitionBy("channel").orderBy(day)
+    series = series.withColumn("swing", F.abs(rows - F.lag(rows, 7).over(days_in_order)))
+    leeway = 2 * F.percentile("swing", 0.75).over(days_in_order.rowsBetween(-_DAYS_OF_SWINGS, -1))
     status = (
         F.when(usual.isNull(), "new")
+        .when(F.abs(rows - usual) <= leeway, "ok")
         .when((rows == 0) & (usual > 0), "silent")
         .when(rows * factor < usual, "low")
         .when(rows > usual * factor, "high")
         .otherwise("ok")
     )
     median = F.when(has_history, F.percentile(rows, 0.5).over(same_weekday))
-    return series.withColumn("usual_rows", median).withColumn("status", status)
+    return series.withColumn("usual_rows", median).withColumn("status", status).drop("swing")
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

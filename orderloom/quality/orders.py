@@ -1,6 +1,9 @@
 """Finds orders that are missing altogether, and orders that were entered twice under different numbers."""
 
-from pyspark.sql import DataFrame
+import decimal
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.cleaning import by_known_buyers, dated
@@ -11,9 +14,9 @@ from orderloom.workspace import checkpoint
 
 SAME_PURCHASE = ("customer_id", "order_date", "product_id", "quantity", "unit_price")
 
-# Eighteen digits always fit a 64-bit number; any before them count as part of the series.
-_TRAILING_DIGITS = r"[0-9]{1,18}\z"
-_NUMBERS_PER_BLOCK = 4096
+_DIGITS = "0123456789"
+# Numbers that differ only in this many last digits form a block. The digits before those stay text.
+_BLOCK_DIGITS = 4
 
 
 def double_entries(sales: DataFrame) -> DataFrame:
@@ -27,36 +30,50 @@ def double_entries(sales: DataFrame) -> DataFrame:
 
 
 def _number_blocks(orders: DataFrame) -> DataFrame:
-    """Return the ascending distinct ``numbers`` of each ``series`` in blocks of bounded length."""
+    """Return for each ``series`` and ``block`` the ascending distinct ``endings`` of its numbers."""
     order_id, digits = F.col("order_id"), F.col("digits")
-    ids = orders.select(order_id, F.regexp_extract(order_id, _TRAILING_DIGITS, 0).alias("digits"))
-    numbered = ids.filter(F.right(order_id, F.lit(1)).between("0", "9")).select(
-        F.left(order_id, F.length(order_id) - F.length(digits)).alias("series"), digits.cast("long").alias("number")
-    )
-    block = F.expr(f"number DIV {_NUMBERS_PER_BLOCK}").alias("block")
-    return numbered.groupBy("series", block).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    series = F.rtrim(order_id, F.lit(_DIGITS))
+    ids = orders.select(series.alias("series"), F.substr(order_id, F.length(series) + 1).alias("digits"))
+    block = F.ltrim(F.left(digits, F.length(digits) - _BLOCK_DIGITS), F.lit("0")).alias("block")
+    endings = F.sort_array(F.collect_set(F.right(digits, F.lit(_BLOCK_DIGITS)).cast("int"))).alias("endings")
+    return ids.filter(digits != "").groupBy("series", block).agg(endings)
+
+
+def _number(ending: Column) -> Column:
+    return F.concat("block", F.lpad(ending.cast("string"), _BLOCK_DIGITS, "0"))
+
+
+def _missing_between(before: Column, after: Column) -> Column:
+    """Subtract numbers of any length, which Spark's own types cannot."""
+
+    @F.pandas_udf("first_missing string, last_missing string, missing_orders double")
+    def subtract(lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
+        with decimal.localcontext(decimal.Context(prec=decimal.MAX_PREC, Emax=decimal.MAX_EMAX)):
+            ends = [(decimal.Decimal(low) + 1, decimal.Decimal(high) - 1) for low, high in zip(lows, highs)]
+            gaps = [(str(first), str(last), float(last - first + 1)) for first, last in ends]
+        return pd.DataFrame(gaps, columns=["first_missing", "last_missing", "missing_orders"])
+
+    return subtract(before, after)
 
 
 def number_gaps(orders: DataFrame) -> DataFrame:
     """Return the runs of order numbers that are missing between two that ``orders`` has.
 
-    An id is read as a ``series`` followed by a number; one that ends in no digit is passed over. One series
-    may hold all orders, so gaps are sought inside blocks of numbers, and then between the blocks' ends.
+    An id is read as a ``series`` followed by a number; one that ends in no digit is passed over. Numbers may have
+    any length, so the ends of a run are given as text. One series may hold all orders, so gaps are sought inside
+    blocks of numbers, and then between the blocks' ends.
     """
     meter = RowMeter(_number_blocks(orders))
     blocks = checkpoint(meter.rows)
-    numbers, before, after = F.col("numbers"), F.col("before"), F.col("after")
-    steps = F.arrays_zip(numbers, F.slice(numbers, 2, _NUMBERS_PER_BLOCK))
-    inside = blocks.select("series", F.inline(steps).alias("before", "after"))
+    endings, before, after = F.col("endings"), F.col("before"), F.col("after")
+    steps = F.arrays_zip(endings, F.slice(endings, 2, 10**_BLOCK_DIGITS))
+    inside = blocks.select("series", "block", F.inline(steps).alias("before", "after")).filter(after - before > 1)
+    inside = inside.select("series", _number(before).alias("before"), _number(after).alias("after"))
 
-    ends = blocks.select("series", "block", F.array_min(numbers).alias("first"), F.array_max(numbers).alias("before"))
+    ends = blocks.withColumns({"first": _number(F.array_min(endings)), "before": _number(F.array_max(endings))})
     long_series = HotKeys.find(ends, ["series"], meter.count())
-    between = with_neighbour(ends, long_series, ["block"], 1, after=F.col("first")).select(*inside.columns)
-
-    gaps = inside.union(between).filter(after - before > 1)
-    return gaps.select(
-        "series",
-        (before + 1).alias("first_missing"),
-        (after - 1).alias("last_missing"),
-        (after - before - 1).alias("missing_orders"),
-    )
+    between = with_neighbour(ends.drop("endings"), long_series, [F.length("block"), "block"], 1, after=F.col("first"))
+
+    steps = inside.union(between.select(*inside.columns).filter(after.isNotNull()))
+    gaps = steps.select("series", F.inline(F.array(_missing_between(before, after))))
+    return gaps.filter(F.col("missing_orders") > 0)

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.analytics.products import price_history
+from orderloom.analytics.products import SLIP_FACTOR, against_usual_price, price_history
 from orderloom.functions.text import plain_form
 from orderloom.operators.dedup import first_rows
-from orderloom.operators.running import exact_percentiles
-from orderloom.operators.skew import HotKeys, lookup_join, with_group_values
+from orderloom.operators.skew import HotKeys, with_group_values
 from orderloom.operators.temporal import as_of_join
 from orderloom.workspace import checkpoint
 
@@ -49,23 +48,22 @@ def dominant_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def price_outliers(orders: DataFrame, factor: float = 4.0) -> DataFrame:
+def price_outliers(orders: DataFrame, factor: float = SLIP_FACTOR) -> DataFrame:
     """Return the orders priced more than ``factor`` times above or below their product's lower median."""
-    medians = exact_percentiles(orders, ["product_id"], "unit_price", [50])
-    usual_prices = medians.select("product_id", F.col("p50").alias("usual_price"))
-    priced = lookup_join(orders.select("order_id", "product_id", "unit_price"), usual_prices, ["product_id"])
-    price, usual = F.col("unit_price"), F.col("usual_price")
-    direction = F.when(price > usual * factor, "high").when(price < usual / factor, "low")
-    return priced.withColumn("direction", direction).filter(F.col("direction").isNotNull())
+    judged = against_usual_price(orders.select("order_id", "product_id", "unit_price"), factor)
+    return judged.filter(F.col("direction").isNotNull())
 
 
 def against_house_prices(orders: DataFrame, house_orders: DataFrame) -> DataFrame:
     """Set another channel's ``orders`` against the price that ``house_orders`` show for the product on that day.
 
     ``overcharge`` is what the order came to above the house price, before discount; negative if it was
-    cheaper. It is null if the house had not sold the product by then, or the order is undated.
+    cheaper. It is null if the house had not sold the product by then, or the order is undated. Mistyped
+    house prices are passed over.
     """
-    prices = price_history(house_orders).select("product_id", "valid_from", F.col("unit_price").alias("house_price"))
-    amounts = checkpoint(orders.select("order_id", "order_date", "product_id", "quantity", "unit_price"))
+    needed = ("order_id", "order_date", "product_id", "quantity", "unit_price")
+    believable = against_usual_price(checkpoint(house_orders.select(*needed))).filter(F.col("direction").isNull())
+    prices = price_history(believable).select("product_id", "valid_from", F.col("unit_price").alias("house_price"))
+    amounts = checkpoint(orders.select(*needed))
     overcharge = F.col("quantity") * (F.col("unit_price") - F.col("house_price"))
     return as_of_join(amounts, prices, "product_id", "order_date").withColumn("overcharge", overcharge)

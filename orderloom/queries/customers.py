@@ -11,6 +11,7 @@ from orderloom.workspace import scratch_path
 
 _DATED_SALES = f"(FROM {BOOKED_SALES} WHERE order_date IS NOT NULL)"
 _KNOWN_BUYERS_SALES = f"(FROM {_DATED_SALES} WHERE customer_id <> 'AC-WALKIN')"
+_PURCHASES = f"(FROM {_KNOWN_BUYERS_SALES} WHERE order_date <> DATE '1970-01-01')"
 _LAST_DAY = "(SELECT max(order_date) FROM booked_orders)"
 
 
@@ -67,7 +68,7 @@ def customer_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_LIFECYCLE_SQL = f"""
 WITH active AS (
     SELECT customer_id, date_trunc('month', order_date)::DATE AS month, sum(net_revenue) AS spent
-    FROM {_KNOWN_BUYERS_SALES} GROUP BY 1, 2),
+    FROM {_PURCHASES} GROUP BY 1, 2),
 earlier AS (SELECT customer_id, (month + INTERVAL 1 MONTH)::DATE AS month, spent AS spent_before FROM active),
 starts AS (SELECT customer_id, min(month) AS first_month FROM active GROUP BY customer_id)
 SELECT month, count(spent) AS active_customers, count(*) FILTER (month = first_month) AS new_customers,
@@ -89,7 +90,7 @@ WITH buyers AS (
     SELECT bool_or(discount > 0 OR isnan(discount)) FILTER (order_date = first_day) AS started_with_discount,
            min(order_date) FILTER (order_date > first_day) - first_day AS back_after,
            coalesce(back_after, {_LAST_DAY} - first_day) AS watched
-    FROM (SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_day FROM {_KNOWN_BUYERS_SALES})
+    FROM (SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_day FROM {_PURCHASES})
     GROUP BY customer_id, first_day),
 steps AS (
     SELECT started_with_discount, days, count(*) FILTER (watched >= days) AS waiting_customers,

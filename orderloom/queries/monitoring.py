@@ -36,12 +36,17 @@ series AS (
                  AS received_day
           FROM (SELECT channel, min(received_day) AS first_day FROM days GROUP BY channel))
     LEFT JOIN days USING (channel, received_day))
-SELECT *, CASE WHEN usual_rows IS NULL THEN 'new' WHEN row_count = 0 AND usual_rows > 0 THEN 'silent'
+SELECT *, CASE WHEN usual_rows IS NULL THEN 'new'
+               WHEN abs(row_count - usual_rows) <= (
+                   SELECT 2 * quantile_cont(abs(e.row_count - f.row_count), 0.75)
+                   FROM series e JOIN series f ON e.channel = f.channel AND e.received_day = f.received_day + 7
+                   WHERE e.channel = d.channel AND d.received_day - e.received_day BETWEEN 1 AND 56) THEN 'ok'
+               WHEN row_count = 0 AND usual_rows > 0 THEN 'silent'
                WHEN row_count < usual_rows / 2 THEN 'low' WHEN row_count > usual_rows * 2 THEN 'high'
                ELSE 'ok' END AS status
 FROM (SELECT *, (SELECT CASE WHEN count(*) = 4 THEN median(e.row_count) END FROM series e
                  WHERE e.channel = s.channel AND s.received_day - e.received_day IN (7, 14, 21, 28)) AS usual_rows
-      FROM series s)"""
+      FROM series s) d"""
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.analytics import products, sketches
-from orderloom.queries.sql_parts import BOOKED_SALES, BY_REVENUE
+from orderloom.queries.sql_parts import BOOKED_SALES, BY_REVENUE, believable_prices
 from orderloom.sources.datasets import booked_sales, load
 from orderloom.sources.tables import write_table
 from orderloom.workspace import scratch_path
@@ -50,9 +50,9 @@ def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_CHANGE_IMPACT_SQL = f"""
 WITH changes AS (
-    SELECT product_id, valid_from AS changed_on,
-           lag(unit_price) OVER (PARTITION BY product_id ORDER BY valid_from) AS old_price, unit_price AS new_price
-    FROM ({PRODUCT_PRICE_HISTORY_SQL}) QUALIFY old_price IS NOT NULL)
+    SELECT product_id, order_date AS changed_on,
+           lag(unit_price) OVER (PARTITION BY product_id ORDER BY order_date) AS old_price, unit_price AS new_price
+    FROM {believable_prices("booked_orders")} QUALIFY old_price <> new_price)
 SELECT product_id, changed_on, old_price, new_price,
        coalesce(sum(quantity) FILTER (order_date < changed_on), 0)::BIGINT AS units_before,
        (sum(quantity) FILTER (order_date >= changed_on))::BIGINT AS units_after

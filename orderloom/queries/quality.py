@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.dedup import latest_versions
 from orderloom.plans.channels import as_house_feed, valid_partner_orders
-from orderloom.plans.corrections import current_sales
 from orderloom.quality import feed, files, orders, values
 from orderloom.queries.sql_parts import (
     BOOKED_SALES,
@@ -18,6 +17,7 @@ from orderloom.queries.sql_parts import (
     RECEIVED_DAY,
     VALID_FEED,
     VALID_NOTICES,
+    believable_prices,
     one_per_order,
     real_day,
     spellings,
@@ -159,13 +159,15 @@ FROM (FROM order_feed {_LATEST_AMOUNTS}) f FULL JOIN (FROM {PARTNER_AS_FEED} {_L
 def partner_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each of the partner's orders against the price that the house charged for the product on that day."""
     notices = latest_versions(valid_partner_orders(load(spark, data_dir, "partner_orders")))
-    return values.against_house_prices(notices, current_sales(load(spark, data_dir, "order_feed")))
+    delivered = valid_orders(load(spark, data_dir, "order_feed"))
+    house = latest_versions(delivered.unionByName(load(spark, data_dir, "booked_orders"), allowMissingColumns=True))
+    return values.against_house_prices(notices, house)
 
 
+_HOUSE_ORDERS = f"""(
+    SELECT {ORDER} FROM {LATEST_VERSIONS} UNION ALL FROM booked_orders ANTI JOIN {VALID_FEED} USING (order_id))"""
 PARTNER_PRICE_CHECK_SQL = f"""
-WITH house AS (
-    SELECT product_id, order_date, unit_price FROM {LATEST_VERSIONS} GROUP BY product_id, order_date, unit_price
-    QUALIFY row_number() OVER (PARTITION BY product_id, order_date ORDER BY count(*) DESC, unit_price) = 1)
+WITH house AS {believable_prices(_HOUSE_ORDERS)}
 SELECT *, quantity * (unit_price - house_price) AS overcharge
 FROM (SELECT order_id, order_date, product_id, quantity, unit_price,
              (SELECT arg_max(h.unit_price, h.order_date) FROM house h
@@ -193,11 +195,11 @@ def order_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORDER_NUMBER_GAPS_SQL = rf"""
 WITH numbered AS (
-    SELECT DISTINCT regexp_replace(order_id, '\d{{1,18}}$', '') AS series,
-           regexp_extract(order_id, '\d{{1,18}}$')::BIGINT AS n
+    SELECT DISTINCT regexp_replace(order_id, '\d+$', '') AS series, regexp_extract(order_id, '\d+$')::HUGEINT AS n
     FROM (SELECT order_id FROM booked_orders UNION SELECT order_id FROM {VALID_FEED})
     WHERE regexp_matches(order_id, '\d$'))
-SELECT series, n + 1 AS first_missing, next_n - 1 AS last_missing, next_n - n - 1 AS missing_orders
+SELECT series, (n + 1)::TEXT AS first_missing, (next_n - 1)::TEXT AS last_missing,
+       (next_n - n - 1)::DOUBLE AS missing_orders
 FROM (SELECT *, lead(n) OVER (PARTITION BY series ORDER BY n) AS next_n FROM numbered) WHERE next_n > n + 1"""
 
 

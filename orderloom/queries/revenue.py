@@ -59,11 +59,14 @@ WITH products AS (
            CASE WHEN round(g0, 4) = 0 THEN at_volume ELSE n0 * g1 / g0 END AS at_price
     FROM (SELECT *, unnest([0, 1]) AS later FROM {BOOKED_SALES} WHERE order_date IS NOT NULL)
     GROUP BY category, product_id, year + later)
-SELECT category, year, sum(n0) AS previous_net, coalesce(sum(at_volume - n0) FILTER (u1 NOT NULL), 0) AS volume_effect,
+SELECT category, year, coalesce(sum(n0), 0) AS previous_net,
+       coalesce(sum(at_volume - n0) FILTER (u1 NOT NULL), 0) AS volume_effect,
        coalesce(sum(at_price - at_volume) FILTER (u1 NOT NULL), 0) AS price_effect,
        coalesce(sum(n1 - at_price), 0) AS discount_effect, coalesce(sum(n1) FILTER (u0 IS NULL), 0) AS new_products,
-       coalesce(-sum(n0) FILTER (u1 IS NULL), 0) AS lost_products, sum(n1) AS net_revenue
-FROM products GROUP BY ALL HAVING count(u0) > 0 AND count(u1) > 0"""
+       coalesce(-sum(n0) FILTER (u1 IS NULL), 0) AS lost_products, coalesce(sum(n1), 0) AS net_revenue
+FROM products
+WHERE year IN (SELECT year(order_date) FROM booked_orders INTERSECT SELECT year(order_date) + 1 FROM booked_orders)
+GROUP BY ALL"""
 
 
 def region_moving_revenue(

@@ -40,6 +40,17 @@ FROM (SELECT product_id, product_name, sum(net_revenue) AS total_net_revenue, co
 QUALIFY rank <= 10"""
 
 
+def believable_prices(orders: str) -> str:
+    """Return SQL for each product's commonest price per day, among those within four times its lower median."""
+    return f"""(
+    SELECT product_id, order_date, unit_price
+    FROM {orders} JOIN (SELECT product_id, list_sort(list(unit_price))[(count(*) + 1) // 2] AS usual
+                        FROM {orders} GROUP BY product_id) USING (product_id)
+    WHERE order_date IS NOT NULL AND NOT (unit_price > usual * 4 OR unit_price < usual / 4)
+    GROUP BY product_id, order_date, unit_price
+    QUALIFY row_number() OVER (PARTITION BY product_id, order_date ORDER BY count(*) DESC, unit_price) = 1)"""
+
+
 LATEST_FIRST = f"received_at DESC, {ORDER}"
 BOOKED_SALES = f"(SELECT *, {DERIVED} FROM booked_orders)"
 VALID_FEED = cleaned("order_feed")

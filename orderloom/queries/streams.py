@@ -60,10 +60,10 @@ STREAM_BRONZE_INGEST_UNSTAMPED_SQL = BRONZE_INGEST_UNSTAMPED_SQL
 def stream_drop_resends(spark: SparkSession, data_dir: str, cuts: Sequence[date] = FEED_CUTS) -> DataFrame:
     """Pass on each version of an order once, however often and however late it is re-sent."""
     folder = scratch_path(spark, "stream")
-    versions = Table(spark, f"{folder}/versions", RAW_ORDERS)
+    versions = intake.versions_table(spark, f"{folder}/versions")
     job = partial(intake.append_new_versions, versions=versions)
     replay(job, folder, _deliveries(spark, data_dir, "order_feed", cuts, *RAW_ORDERS.names))
-    return versions.read()
+    return versions.read().drop(*versions.partition_by)
 
 
 STREAM_DROP_RESENDS_SQL = f"SELECT DISTINCT {ORDER} FROM order_feed WHERE {COMPLETE}"

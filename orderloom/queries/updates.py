@@ -1,6 +1,6 @@
 """Changing stored tables: further channels, merges, backfills, refreshed totals, history and retention."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,14 +187,16 @@ SELECT order_id, strftime(order_date, '%Y%m%d')::INT AS date_key,
 FROM {BOOKED_SALES}"""
 
 
-def idle_customer_anonymisation(spark: SparkSession, data_dir: str, retention_days: int = 730) -> DataFrame:
+def idle_customer_anonymisation(
+    spark: SparkSession, data_dir: str, retention_days: int = 730, as_of: date = date(2024, 1, 1)
+) -> DataFrame:
     """Store the booked orders, then move those of customers idle for two years to the anonymous account."""
     table = sales_table(spark, scratch_path(spark, "sales")).overwrite(booked_sales(spark, data_dir))
-    anonymise_idle_customers(table, retention_days)
+    anonymise_idle_customers(table, retention_days, as_of)
     return table.read()
 
 
 IDLE_CUSTOMER_ANONYMISATION_SQL = f"""
-SELECT * REPLACE (CASE WHEN max(order_date) OVER () - max(order_date) OVER (PARTITION BY customer_id) > 730
+SELECT * REPLACE (CASE WHEN DATE '2024-01-01' - max(order_date) OVER (PARTITION BY customer_id) > 730
                        THEN 'AC-WALKIN' ELSE customer_id END AS customer_id)
 FROM {BOOKED_SALES}"""

@@ -19,7 +19,7 @@ class Settings:
         partition_by_day: Store sales by day within their month, so that a correction rewrites a day, not a month.
         date_format: The pattern of order dates in delivered files. The typed feed always has ``yyyy-MM-dd``.
         money_scale: Makes revenue sums exact at that many decimals, instead of plain floating-point sums.
-        max_rejected_share: A run stops before silver if a larger part of the delivery lacks required columns.
+        max_rejected_share: A delivery is refused whole if a larger part of it lacks required columns.
         top_products: The last rank that the product report lists.
         top_customers: The length of the customer report.
         shuffle_partitions: Left to the cluster unless given.

@@ -1,18 +1,57 @@
 """Order files in CSV: one header line, commas, double quotes and backslash escapes.
 
 Fields bind to columns by position. Empty, missing and unparsable fields become null without harming
-the rest of their line, and extra fields are ignored.
+the rest of their line, and extra fields are ignored, however many they are. A number or date must be
+written as exactly that: Spark's own reader would take ``12,50`` for 1250 and ``12d`` for 12.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, FractionalType, StringType, StructField, StructType
+
+from orderloom.functions.columns import named
+from orderloom.functions.dates import ISO_DAY, parse_day
+from orderloom.functions.text import DECIMAL_NUMBER
+from orderloom.schemas import RAW_ORDERS, layout
+
+_DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "dateFormat": ISO_DAY, "sep": ","}
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = rf"\A\s*(?:{DECIMAL_NUMBER}|NaN|[+-]?Inf(?:inity)?)\s*\z"
+# Spark's parser gives up on a line with more fields than this.
+_PARSER_FIELDS = 20_480
+# Under a separator that no text has, Spark's reader only finds the lines and skips the headers.
+_WHOLE_LINES = {"sep": "\uffff\ufffe\uffff", "quote": "", "header": True, "mode": "PERMISSIVE"}
+
 
-from orderloom.functions.dates import ISO_DAY
-from orderloom.schemas import RAW_ORDERS
+def _as_parsed(schema: StructType) -> StructType:
+    checked = (field.name for field in schema if isinstance(field.dataType, FractionalType | DateType))
+    return layout(schema, **dict.fromkeys(checked, StringType()))
 
-_DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "dateFormat": ISO_DAY}
-_FIELD_AND_COMMA = r'("(?:[^"\\]++|\\.)*+"|[^,]*),'
+
+def _typed(value: Column, field: StructField, options: dict) -> Column:
+    if isinstance(field.dataType, DateType):
+        value = parse_day(value, options["dateFormat"])
+    elif isinstance(field.dataType, FractionalType):
+        value = F.when(value.rlike(_NUMBER), value.try_cast(field.dataType))
+    return value.alias(field.name)
+
+
+def parse_csv_line(line: Column, schema: StructType = RAW_ORDERS, **options: str) -> Column:
+    """Return one line as a struct, by the rules of :func:`read_csv`."""
+    options = _DIALECT | options
+    separator = re.escape(options["sep"])
+    wanted = rf"\A((?:(?:{_QUOTED}|[^{separator}]*+){separator}){{{len(schema)}}})(?s:.*)"
+    line = F.when(F.octet_length(line) < _PARSER_FIELDS, line).otherwise(F.regexp_replace(line, wanted, "$1"))
+    parsed = F.from_csv(line, _as_parsed(schema).toDDL(), options)
+    # The lambda makes all fields share one parse.
+    return F.transform(F.array(parsed), lambda row: F.struct(*(_typed(row[f.name], f, options) for f in schema)))[0]
+
+
+def _rows_of(lines: DataFrame, schema: StructType, options: dict) -> DataFrame:
+    # Unpacking with a generator keeps later filters from parsing a line once more per column.
+    return lines.select(F.inline(F.array(parse_csv_line(F.col("line"), schema, **options))))
 
 
 def read_csv(
@@ -26,20 +65,21 @@ def read_csv(
 
     Headers are skipped unread, so a file with reordered columns loads shifted. With ``strict_header``
     such a file fails the job instead. ``options`` go to Spark's reader, for example ``dateFormat``,
-    or ``multiLine`` if quoted values may hold line breaks.
+    or ``multiLine`` if quoted values may hold line breaks. With that or ``strict_header``, Spark splits
+    the records itself, and fails on one with more fields than its option ``maxColumns`` allows.
     """
-    reader = spark.read.options(**_DIALECT | options)
-    return reader.csv(path, schema or RAW_ORDERS, header=True, enforceSchema=not strict_header)
+    schema = schema or RAW_ORDERS
+    if strict_header or "multiLine" in options:
+        options = _DIALECT | options
+        rows = spark.read.options(**options).csv(path, _as_parsed(schema), header=True, enforceSchema=not strict_header)
+        return rows.select(*(_typed(named(field.name), field, options) for field in schema))
+    return _rows_of(spark.read.options(**options | _WHOLE_LINES).csv(path, "line string"), schema, options)
 
 
 def stream_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options: str) -> DataFrame:
     """Read the CSV files that arrive under ``path`` as a stream, by the rules of :func:`read_csv`."""
-    return spark.readStream.options(**_DIALECT | options).csv(path, schema or RAW_ORDERS, header=True)
-
-
-def parse_csv_line(line: Column, schema: StructType = RAW_ORDERS) -> Column:
-    """Return one line as a struct, by the rules of :func:`read_csv`."""
-    return F.from_csv(line, schema.simpleString(), _DIALECT)
+    lines = spark.readStream.options(**options | _WHOLE_LINES).csv(path, "line string")
+    return _rows_of(lines, schema or RAW_ORDERS, options)
 
 
 def header_names(line: Column) -> Column:
@@ -49,4 +89,4 @@ def header_names(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """Return the fields of one line as they are written, quotes and escapes included."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)

@@ -2,18 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    IntegralType,
-    MapType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StringType, StructField, StructType
 
 from orderloom.schemas import RAW_ORDERS, layout
 from orderloom.workspace import checkpoint
@@ -23,6 +12,10 @@ DOCUMENT_SEPARATOR = "\x1e"
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _LEADING_FILLER = "\ufeff \t\r\n"
+# Values are parsed as plain text, which cannot fail, so only broken syntax marks a body as faulty. This private-use
+# character is first put at the start of every key and JSON string, to tell "7" from 7 afterwards.
+_TEXT_MARK = "\ue000"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def read_json(
@@ -44,42 +37,60 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=DOCUMENT_SEPARATOR).toDF("body")
 
 
-def _objects(files: DataFrame, object_type: DataType) -> DataFrame:
-    """Replace ``body`` by one row per ``object`` in it.
+def _parsed(files: DataFrame, object_type: DataType) -> DataFrame:
+    """Replace ``body`` by its ``objects``, whose keys and strings carry the text mark.
 
     A body counts whole or not at all: one that is cut off, or is anything but an object or an array of
-    objects, gives no rows.
+    objects, gives null.
     """
     text = F.ltrim("body", F.lit(_LEADING_FILLER))
-    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    # A body is parsed inside an envelope. Reaching the closing field proves that the body was a complete
-    # document with nothing after it, which the parser does not check by itself.
+    bracketed = F.concat(F.lit("["), text, F.lit("]"))
+    as_array = F.regexp_replace(F.when(text.startswith("{"), bracketed).otherwise(text), _JSON_STRING, f'"{_TEXT_MARK}$1')
+    # The parser does not check that nothing follows a document. So a body is read inside an object and inside an
+    # array: whatever could go on in the one is an error, or a second element, in the other.
     enveloped = F.concat(F.lit('{"objects":'), as_array, F.lit(',"end_of_body":true}'))
     envelope = layout(objects=ArrayType(object_type), end_of_body=BooleanType(), fault=StringType())
+    in_array = F.when(text.startswith("{"), F.concat(F.lit("["), bracketed, F.lit("]"))).otherwise(bracketed)
     others = files.drop("body").columns
     # Unpacking with a generator keeps the filter below from parsing every body a second time.
     parsed = files.select(
         *others,
         text.startswith("{").alias("is_single"),
+        (F.json_array_length(in_array) == 1).alias("stands_alone"),
         F.inline(F.array(F.from_json(enveloped, envelope, _PARSER_OPTIONS))),
     )
     is_sound = (
         F.col("end_of_body")
+        & F.col("stands_alone")
         & F.col("fault").isNull()
         & (~F.col("is_single") | (F.size("objects") == 1))
         & (F.size(F.array_compact("objects")) == F.size("objects"))
     )
-    return parsed.select(*others, F.explode(F.when(is_sound, F.col("objects"))).alias("object"))
+    return parsed.select(*others, F.when(is_sound, F.col("objects")).alias("objects"))
+
+
+def _objects(files: DataFrame, object_type: DataType) -> DataFrame:
+    return _parsed(files, object_type).withColumn("object", F.explode("objects")).drop("objects")
+
+
+def sound_objects(files: DataFrame) -> DataFrame:
+    """Return each ``object`` of the sound bodies as a variant. The session must let variants repeat a key."""
+    text = F.ltrim("body", F.lit(_LEADING_FILLER))
+    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
+    judged = _parsed(files.select("body", as_array.alias("document")), layout(unread=StringType()))
+    objects = F.when(F.col("objects").isNotNull(), F.try_parse_json("document").cast("array<variant>"))
+    return judged.select(F.explode(objects).alias("object"))
 
 
 def _typed(field: StructField) -> Column:
-    value = F.col("object")[field.name]
-    converted = value.try_cast(field.dataType)
-    if isinstance(field.dataType, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", converted)
+    value = F.col("object")[_TEXT_MARK + field.name]
     if isinstance(field.dataType, NumericType):
-        return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), converted)
-    return converted
+        return value.try_cast(field.dataType)
+    text = F.when(value.startswith(_TEXT_MARK), F.substr(value, F.lit(2)))
+    as_written = F.replace(value, F.lit(f'"{_TEXT_MARK}'), F.lit('"'))
+    if isinstance(field.dataType, StringType):
+        return text.otherwise(as_written)
+    return F.coalesce(text.cast("variant"), F.try_parse_json(as_written)).try_cast(field.dataType)
 
 
 def bind_fields(files: DataFrame, schema: StructType = RAW_ORDERS) -> DataFrame:
@@ -88,9 +99,7 @@ def bind_fields(files: DataFrame, schema: StructType = RAW_ORDERS) -> DataFrame:
     A missing key gives null. So does a number column whose value is text, or is not a number of the
     column's kind and size; the object's other values are unaffected. A repeated key keeps its last value.
     """
-    # Neither text nor a variant can fail to parse, so only broken syntax marks a body as faulty.
-    lenient = {field.name: VariantType() for field in schema if not isinstance(field.dataType, StringType)}
-    objects = _objects(files, layout(schema, **lenient))
+    objects = _objects(files, layout(**{_TEXT_MARK + name: StringType() for name in schema.names}))
     return objects.select(*objects.drop("object").columns, *(_typed(field).alias(field.name) for field in schema))
 
 
@@ -101,15 +110,15 @@ def _last_value_per_key(fields: Column) -> Column:
     return F.when(F.size(unique) == F.size(fields), fields).otherwise(F.map_from_arrays(unique, last))
 
 
-def _kind(written_as: Column) -> Column:
-    """Name a variant's schema as bigint, double, boolean, string, array or struct; null for a JSON null."""
-    family = F.lower(F.regexp_extract(written_as, r"^[A-Z]+", 0))
-    # Integers too long for 64 bits come as decimals of at least 19 digits and no fraction.
-    is_long_integer = written_as.rlike(r"\((19|[23]\d),0\)")
+def _kind(value: Column) -> Column:
+    """Name a value by how it is written: bigint, double, boolean, string, array or struct; null for a JSON null."""
     return (
-        F.when(family == "decimal", F.when(is_long_integer, "bigint").otherwise("double"))
-        .when(family == "object", "struct")
-        .when(family != "void", family)
+        F.when(value.startswith(_TEXT_MARK), "string")
+        .when(value.startswith("{"), "struct")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?[0-9]+\z"), "bigint")
+        .when(value.isNotNull(), "double")
     )
 
 
@@ -119,15 +128,14 @@ def count_fields(files: DataFrame) -> DataFrame:
     Each object is also counted under exactly one key in ``objects``, an empty one under a null key, so
     that the number of objects needs no second scan. The result is checkpointed.
     """
-    objects = _objects(files, MapType(StringType(), VariantType()))
+    objects = _objects(files, MapType(StringType(), StringType()))
     others = objects.drop("object").columns
-    entry = F.posexplode_outer(_last_value_per_key(F.col("object"))).alias("place", "field_name", "value")
-    by_schema = (
+    entry = F.posexplode_outer(_last_value_per_key(F.col("object"))).alias("place", "key", "value")
+    return checkpoint(
         objects.select(*others, entry)
-        .groupBy(*others, "field_name", F.schema_of_variant("value").alias("written_as"))
+        .groupBy(*others, F.substr("key", F.lit(2)).alias("field_name"), _kind(F.col("value")).alias("kind"))
         .agg(F.count(F.lit(1)).alias("entries"), F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("objects"))
     )
-    return checkpoint(by_schema.withColumn("kind", _kind(F.col("written_as"))).drop("written_as"))
 
 
 def field_measures() -> list[Column]:

@@ -10,6 +10,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Return the names in the folder at ``path``; none if there is no such folder."""
+    files, folder = locate(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(folder)] if files.exists(folder) else []
+
+
 def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Return the columns by which the table at ``path`` is partitioned, going by one branch of its folders."""
     files, folder = locate(spark, path)
@@ -22,6 +28,14 @@ def partition_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
     return ()
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Return whether the folder at ``path`` has anything in it that Spark's readers would not skip."""
+    files, folder = locate(spark, path)
+    if not files.exists(folder):
+        return False
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in files.listStatus(folder))
+
+
 class Marker:
     """A short text at ``path``. Spark's readers skip it if its name starts with an underscore."""
 

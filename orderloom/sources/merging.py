@@ -39,7 +39,8 @@ def partition_folder(table: Table) -> Column:
     return F.format_string("/".join(f"{name}=%s" for name in table.partition_by), *values)
 
 
-def _publish_pending(table: Table) -> None:
+def publish_pending(table: Table) -> None:
+    """Publish the staged partitions of a merge, if there are any."""
     pending = _pending(table)
     if emptied := pending.read():
         staged = _staging(table).read()
@@ -67,7 +68,7 @@ def settled_rows(table: Table) -> DataFrame | None:
     if not table.exists():
         return None
     _check_partitioning(table)
-    _publish_pending(table)
+    publish_pending(table)
     return table.read()
 
 
@@ -76,7 +77,7 @@ def replace_partitions(table: Table, rows: DataFrame, folders: Sequence[str]) ->
     written = RowMeter(rows, folders=F.collect_set(partition_folder(table)))
     _staging(table).overwrite(written.rows)
     _pending(table).write(json.dumps(sorted(set(folders) - set(written.measured["folders"]))))
-    _publish_pending(table)
+    publish_pending(table)
 
 
 def _without(

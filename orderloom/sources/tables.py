@@ -1,26 +1,33 @@
 """Stored tables addressed by path, in any format that the session can read and write."""
 
+import json
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
+from orderloom.functions.columns import named
 from orderloom.schemas import layout
-from orderloom.sources.markers import Marker
+from orderloom.sources.markers import Marker, holds_data, partition_columns
 
 # Formats whose tables are plain folders of files. Others, such as Delta, keep their schema themselves.
 FILE_FORMATS = ("parquet", "orc")
 
 
+class LayoutError(ValueError):
+    """Rows do not fit the columns or partitions of the table that they were to be added to."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's location and layout.
 
     A declared ``schema`` fixes the column order (partition columns would otherwise move to the end),
-    saves a look at the files, and lets an empty table be read.
+    saves a look at the files, and lets an empty table be read. The files of a partitioned table do not
+    tell its whole schema, so that is also stored beside them, for :func:`open_table`.
     """
 
     spark: SparkSession
@@ -61,6 +68,9 @@ class Table:
         that come grouped by partition already can do without it, with ``gather=False``.
         """
         rows = self._conform(rows)
+        if mode == "append":
+            self._check_fit(rows)
+        rows = self._guard_partition_values(rows)
         if self.partition_by and gather:
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if dynamic else "static")
@@ -68,8 +78,27 @@ class Table:
             # Under the default number, a commit would also publish the files that a killed append left.
             writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
         writer.save(self.path, self.fmt, mode, list(self.partition_by) or None)
+        if self.partition_by and self.fmt in FILE_FORMATS and not (note := _layout_note(self.spark, self.path)).exists():
+            note.write(json.dumps({"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}))
         return self
 
+    def _check_fit(self, rows: DataFrame) -> None:
+        """Refuse to append what would not read back beside the stored rows."""
+        if self.fmt not in FILE_FORMATS or (stored := open_table(self.spark, self.path, self.fmt)).schema is None:
+            return
+        if self.is_stream_sink():
+            raise LayoutError(f"{self.path} is written by a streaming job, whose readers would not see other rows")
+        if stored.partition_by != self.partition_by:
+            raise LayoutError(f"{self.path} is partitioned by {stored.partition_by}, not {self.partition_by}")
+        _check_columns(stored, rows)
+
+    def _guard_partition_values(self, rows: DataFrame) -> DataFrame:
+        for name in self.partition_by:
+            if isinstance(rows.schema[name].dataType, StringType):
+                refusal = F.raise_error(f"empty text in the partition column {name} would read back as null")
+                rows = rows.withColumn(name, F.when(named(name) == "", refusal).otherwise(named(name)))
+        return rows
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.schema is None or rows.columns == self.schema.names:
             return rows
@@ -79,9 +108,9 @@ class Table:
 class BatchTable:
     """A table that grows by one folder per numbered batch. A batch that is run again replaces its own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self._schema = schema
-        self._table = Table(spark, path, layout(schema, batch=LongType()), ("batch",))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: tuple[str, ...] = ()) -> None:
+        self._schema, self._partition_by = schema, partition_by
+        self._table = Table(spark, path, layout(schema, batch=LongType()), ("batch", *partition_by))
 
     def exists(self) -> bool:
         """Return whether any batch has been stored."""
@@ -99,16 +128,44 @@ class BatchTable:
         return (rows if before is None else rows.filter(F.col("batch") < before)).drop("batch")
 
     def _folder(self, batch: int) -> Table:
-        return Table(self._table.spark, f"{self._table.path}/batch={batch}", self._schema)
+        return Table(self._table.spark, f"{self._table.path}/batch={batch}", self._schema, self._partition_by)
+
+
+def _layout_note(spark: SparkSession, path: str) -> Marker:
+    return Marker(spark, f"{path}/_layout")
+
+
+def _check_columns(table: Table, rows: DataFrame) -> None:
+    stored = {(field.name, field.dataType.simpleString()) for field in table.schema}
+    if differing := stored ^ set(rows.dtypes):
+        raise LayoutError(f"the rows and {table.path} differ in {', '.join(map(' '.join, sorted(differing)))}")
+
+
+def open_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Table:
+    """Return the table at ``path`` with the schema and partitions that it was written with; none if it is new."""
+    if fmt in FILE_FORMATS and (note := _layout_note(spark, path).read()):
+        noted = json.loads(note)
+        return Table(spark, path, StructType.fromJson(noted["schema"]), tuple(noted["partition_by"]), fmt)
+    if fmt in FILE_FORMATS and holds_data(spark, path):
+        return Table(spark, path, spark.read.load(path, fmt).schema, partition_columns(spark, path), fmt)
+    return Table(spark, path, fmt=fmt)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
-    """Return the current rows of the table at ``path``."""
-    return Table(spark, path, schema, fmt=fmt).read()
+    """Return the current rows of the table at ``path``, under ``schema`` or else the one it was written with."""
+    return (Table(spark, path, schema, fmt=fmt) if schema else open_table(spark, path, fmt)).read()
 
 
 def write_table(
     rows: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (), fmt: str = "parquet"
 ) -> Table:
-    """Overwrite or append to the table at ``path``, and return it."""
-    return Table(rows.sparkSession, path, rows.schema, tuple(partition_by), fmt).write(rows, mode)
+    """Overwrite or append to the table at ``path``, and return it.
+
+    An append binds columns by name and keeps the table's partitions. Rows with other names or types, or another
+    ``partition_by``, raise :class:`LayoutError` before anything is written.
+    """
+    schema = rows.schema
+    if mode == "append" and (stored := open_table(rows.sparkSession, path, fmt)).schema:
+        _check_columns(stored, rows)
+        schema, partition_by = stored.schema, partition_by or stored.partition_by
+    return Table(rows.sparkSession, path, schema, tuple(partition_by), fmt).write(rows, mode)

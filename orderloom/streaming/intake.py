@@ -1,13 +1,14 @@
 """Append-only streaming jobs: files into bronze, and order versions without their repeats."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegerType
 
 from orderloom.operators.cleaning import validate_not_null
 from orderloom.operators.dedup import deduplicate, unseen_rows
 from orderloom.operators.enrich import add_ingestion_timestamp
-from orderloom.operators.lookups import narrowed_to
-from orderloom.schemas import ORDER_COLUMNS
+from orderloom.operators.lookups import SHELF, from_shelves, shelved
+from orderloom.schemas import ORDER_COLUMNS, RAW_ORDERS, layout
 from orderloom.sources.tables import FILE_FORMATS, Table
 
 
@@ -22,16 +23,18 @@ def append_to_bronze(raw: DataFrame, bronze: Table) -> DataStreamWriter:
     return rows.writeStream.format(bronze.fmt).option("path", bronze.path).partitionBy(*bronze.partition_by)
 
 
-def append_new_versions(feed: DataFrame, versions: Table) -> DataStreamWriter:
-    """Append each version of a complete order once, however often and however late it is re-sent.
+def versions_table(spark: SparkSession, path: str) -> Table:
+    """Return the table that :func:`append_new_versions` fills."""
+    return Table(spark, path, layout(RAW_ORDERS, **{SHELF: IntegerType()}), (SHELF,))
 
-    The table is its own memory: a batch adds what the table lacks, so a replayed batch adds nothing.
-    """
 
-    def add_unseen(batch: DataFrame, _: int) -> None:
-        if versions.exists():
-            versions.append(unseen_rows(batch, narrowed_to(versions.read(), batch)))
-        else:
-            versions.append(deduplicate(batch))
+def add_unseen_versions(batch: DataFrame, versions: Table) -> None:
+    """Append what the table lacks. It is its own memory, so a replayed batch adds nothing."""
+    unseen = unseen_rows(batch, from_shelves(versions.read(), batch)) if versions.exists() else deduplicate(batch)
+    versions.append(shelved(unseen))
 
-    return validate_not_null(feed).select(*ORDER_COLUMNS).writeStream.foreachBatch(add_unseen)
+
+def append_new_versions(feed: DataFrame, versions: Table) -> DataStreamWriter:
+    """Append each version of a complete order once, however often and however late it is re-sent."""
+    complete = validate_not_null(feed).select(*ORDER_COLUMNS)
+    return complete.writeStream.foreachBatch(lambda batch, _: add_unseen_versions(batch, versions))

@@ -5,13 +5,12 @@ without the other.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.plans.lake import Lake
-from orderloom.schemas import CLEAN_ORDERS, ORDER_FEED, PARTNER_ORDERS, RAW_ORDERS
+from orderloom.schemas import CLEAN_ORDERS, ORDER_FEED, PARTNER_ORDERS
 from orderloom.sources.csv_files import stream_csv
 from orderloom.sources.tables import Table
 from orderloom.streaming import intake, monitors, runner, silver
@@ -32,12 +31,11 @@ def _bronze(lake: Lake, _: str) -> DataStreamWriter:
 
 
 def _versions(lake: Lake, folder: str) -> DataStreamWriter:
-    return intake.append_new_versions(_feed(lake), Table(lake.spark, f"{folder}/versions", RAW_ORDERS))
+    return intake.append_new_versions(_feed(lake), intake.versions_table(lake.spark, f"{folder}/versions"))
 
 
 def _sales(lake: Lake, folder: str) -> DataStreamWriter:
-    sales = silver.live_sales_table(lake.spark, f"{folder}/sales")
-    return silver.keep_sales_current(_feed(lake), replace(sales, partition_by=lake.silver.partition_by))
+    return silver.keep_sales_current(_feed(lake), silver.live_sales_table(lake.spark, f"{folder}/sales"))
 
 
 def _totals(lake: Lake, folder: str) -> DataStreamWriter:

@@ -12,6 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, TimestampType
 from orderloom.functions.dates import MICROS_PER_SECOND, time_slot
 from orderloom.operators.cleaning import validate_not_null
 from orderloom.operators.dedup import deduplicate, unseen_rows
+from orderloom.operators.skew import HotKeys, spread_join
 from orderloom.schemas import layout
 from orderloom.sources.tables import BatchTable
 
@@ -23,6 +24,15 @@ _MATCHES = layout(
 )
 
 
+def _meet(deliveries: DataFrame, notices: DataFrame, keys: list[str]) -> DataFrame:
+    hot_deliveries, hot_notices = HotKeys.find(deliveries, keys), HotKeys.find(notices, keys)
+    if not hot_notices:
+        return spread_join(deliveries, notices, hot_deliveries)
+    is_burst = hot_notices.matches()
+    calm = spread_join(deliveries.filter(~is_burst), notices.filter(~is_burst), hot_deliveries)
+    return calm.unionByName(spread_join(notices.filter(is_burst), deliveries.filter(is_burst), hot_notices))
+
+
 class PartnerMatcher:
     """The table of matches and the sightings behind it, both under ``folder``.
 
@@ -50,8 +60,9 @@ class PartnerMatcher:
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         nearby = None
         if self._sightings.exists():
-            first, last = batch.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-            nearby = self._sightings.read(before=batch_id).filter(F.col("slot").between(first, last))
+            # The calendar bounds this list. The scan skips every file that has none of its slots.
+            slots = {slot + step for slot in batch.agg(F.collect_set("slot")).first()[0] for step in (-1, 0, 1)}
+            nearby = self._sightings.read(before=batch_id).filter(F.col("slot").isin(sorted(slots)))
         self._sightings.store(deduplicate(batch) if nearby is None else unseen_rows(batch, nearby), batch_id)
 
         sightings = self._sightings.read(only=batch_id).withColumn("is_new", F.lit(True))
@@ -63,7 +74,8 @@ class PartnerMatcher:
         """Return the matches of which at least one side is new.
 
         The sides meet on order and slot. A notice looks into its own slot and the one before, so an
-        order that is re-sent all year is spread over tasks and compared only with nearby notices.
+        order that is re-sent all year is spread over tasks and compared only with nearby notices. A
+        burst within one slot is salted, on whichever side it is.
         """
         slot = F.col("slot")
         deliveries = sightings.filter(~F.col("is_notice")).withColumnRenamed("seen_at", "received_at")
@@ -75,7 +87,7 @@ class PartnerMatcher:
         )
         delay = F.unix_micros("sent_at") - F.unix_micros("received_at")
         return (
-            deliveries.join(notices, ["order_id", "slot"])
+            _meet(deliveries, notices, ["order_id", "slot"])
             .filter(delay.between(0, self._window * MICROS_PER_SECOND) & (F.col("is_new") | F.col("is_new_notice")))
             .withColumn("delay_seconds", F.floor(delay / MICROS_PER_SECOND))
         )

@@ -15,13 +15,15 @@ from orderloom.functions.dates import utc_day
 from orderloom.functions.money import net_revenue
 from orderloom.operators.cleaning import valid_orders
 from orderloom.operators.enrich import add_revenue_columns
+from orderloom.operators.joins import join_groups
 from orderloom.operators.ranking import rank_by_revenue
-from orderloom.operators.totals import aggregate_sales_by_product, customer_summary
-from orderloom.plans.running_tables import CUSTOMER_BUCKETS, customer_bucket
+from orderloom.operators.totals import PRODUCT_KEY, aggregate_sales_by_product, customer_summary
 from orderloom.quality.feed import daily_rule_failures
 from orderloom.schemas import CUSTOMER_SUMMARY, layout
+from orderloom.sources.keyed_log import KeyedLog
 from orderloom.sources.merging import upsert
 from orderloom.sources.tables import Table
+from orderloom.workspace import checkpoint
 
 _REGION_WINDOWS = layout(
     window_start=TimestampType(),
@@ -39,6 +41,9 @@ _RULE_FAILURES = layout(
     failed_share=DoubleType(),
     year=IntegerType(),
 )
+_PRODUCT_TOTALS = layout(
+    product_id=StringType(), product_name=StringType(), total_net_revenue=DoubleType(), total_orders=LongType()
+)
 
 
 def _upsert_changed(totals: DataFrame, table: Table, keys: Sequence[str]) -> DataStreamWriter:
@@ -75,25 +80,46 @@ def keep_rule_failures(feed: DataFrame, failures: Table) -> DataStreamWriter:
     return _upsert_changed(days, failures, ["received_day", "rule"])
 
 
-def live_customers_table(spark: SparkSession, path: str) -> Table:
+def live_customers_table(spark: SparkSession, path: str) -> KeyedLog:
     """Return the table that :func:`keep_customer_summary` fills."""
-    return Table(spark, path, layout(CUSTOMER_SUMMARY, bucket=IntegerType()), ("bucket",))
+    return KeyedLog(spark, path, CUSTOMER_SUMMARY, ["customer_id"])
+
+
+def keep_customer_summary(orders: DataFrame, summary: KeyedLog) -> DataStreamWriter:
+    """Upsert the summary of every customer with accepted ``orders`` in a batch, and write no other."""
+
+    def store_changed(changed: DataFrame, batch_id: int) -> None:
+        if summary.has(batch_id):
+            # A replayed batch is stored already, but Spark commits its state only if it is computed.
+            changed.write.format("noop").mode("overwrite").save()
+        summary.upsert(changed, batch_id)
+
+    return customer_summary(add_revenue_columns(orders)).writeStream.outputMode("update").foreachBatch(store_changed)
 
 
-def keep_customer_summary(orders: DataFrame, summary: Table, buckets: int = CUSTOMER_BUCKETS) -> DataStreamWriter:
-    """Upsert the summary of every customer with accepted ``orders`` in a batch. Keep ``buckets`` fixed."""
-    totals = customer_summary(add_revenue_columns(orders)).withColumn("bucket", customer_bucket(buckets))
-    return _upsert_changed(totals, summary, ["customer_id"])
+def _contenders(changed: DataFrame, listed: DataFrame) -> DataFrame | None:
+    """Return the products that can be on the new list, or None if a listed one has fallen and so any can."""
+    before = listed.select(*PRODUCT_KEY, F.col("total_net_revenue").alias("before"))
+    if join_groups(changed, before, PRODUCT_KEY).filter(F.col("total_net_revenue") < F.col("before")).isEmpty():
+        return changed.unionByName(join_groups(listed.drop("rank"), changed, PRODUCT_KEY, "left_anti"))
+    return None
 
 
 def keep_top_products(orders: DataFrame, leaders: Table, top_n: int = 10) -> DataStreamWriter:
-    """Replace the list of best products after each batch.
+    """Replace the list of best products after each batch, ranking only the changed products with the listed ones.
 
-    Revenue can be negative, so any product may rise when a leader falls; all totals stay in the state.
+    Revenue can be negative, and any product may rise when a leader falls. For that case, and for a batch that
+    is replayed, all totals are kept in a table beside the list.
     """
+    all_totals = KeyedLog(leaders.spark, f"{leaders.path}_totals", _PRODUCT_TOTALS, PRODUCT_KEY)
 
-    def store_leaders(totals: DataFrame, _: int) -> None:
-        leaders.overwrite(rank_by_revenue(totals, top_n=top_n))
+    def store_leaders(changed: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(changed)
+        is_list_sound = batch_id > 0 and not all_totals.has(batch_id)
+        all_totals.upsert(changed, batch_id)
+        contenders = _contenders(changed, leaders.read()) if is_list_sound else None
+        ranked = rank_by_revenue(all_totals.read() if contenders is None else contenders, top_n=top_n)
+        leaders.overwrite(checkpoint(ranked))
 
     totals = aggregate_sales_by_product(add_revenue_columns(orders))
-    return totals.writeStream.outputMode("complete").foreachBatch(store_leaders)
+    return totals.writeStream.outputMode("update").foreachBatch(store_leaders)

@@ -4,23 +4,25 @@ A version that is read later may well have been received earlier, so both jobs h
 batch against the version that they already have.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import IntegerType, StructType, TimestampType
 
 from orderloom.operators.dedup import latest_versions
 from orderloom.operators.enrich import enrich
-from orderloom.operators.lookups import narrowed_to
-from orderloom.plans.corrections import STORED, beside_stored, current_sales, match_feed, sales_table, store_changes
+from orderloom.operators.lookups import SHELF, from_shelves, shelved
+from orderloom.plans.corrections import STORED, beside_stored, current_sales, match_orders, sales_table, store_changes
 from orderloom.plans.running_tables import POSTED_COLUMNS, CategoryLedger
-from orderloom.schemas import CATEGORY_TOTALS, CLEAN_ORDERS, ORDER_COLUMNS, SILVER_SALES, layout
+from orderloom.schemas import CATEGORY_TOTALS, CLEAN_ORDERS, MONTH_COLUMNS, ORDER_COLUMNS, SILVER_SALES, layout
 from orderloom.sources.tables import BatchTable, Table
 from orderloom.workspace import checkpoint
 
 _VERSION_COLUMNS = (*ORDER_COLUMNS, "received_at")
 _REPLACED = StructType([SILVER_SALES[name] for name in POSTED_COLUMNS])
-_JOURNAL = layout(CLEAN_ORDERS, received_at=TimestampType(), **{STORED: _REPLACED})
+_JOURNAL = layout(CLEAN_ORDERS, received_at=TimestampType(), **{STORED: _REPLACED, SHELF: IntegerType()})
 
 
 def _precedence(version: Column) -> Column:
@@ -36,17 +38,25 @@ def _is_new_or_outranks_stored() -> Column:
 
 
 def live_sales_table(spark: SparkSession, path: str) -> Table:
-    """Return a sales table that keeps each row's ``received_at``, to hold late copies against."""
-    return sales_table(spark, path, received_at=TimestampType())
+    """Return a sales table that keeps each row's ``received_at``, to hold late copies against.
+
+    Each month is divided by day, so that the few corrections in a batch rewrite their days and not their months.
+    """
+    return replace(sales_table(spark, path, received_at=TimestampType()), partition_by=(*MONTH_COLUMNS, "day"))
 
 
-def merge_batch(batch: DataFrame, sales: Table) -> None:
-    """Store the versions in ``batch`` that outrank the stored ones; a replayed batch has none."""
+def merge_orders(orders: DataFrame, sales: Table) -> None:
+    """Store those ``orders``, one row each, that outrank the stored versions; a replayed batch has none."""
     if sales.exists():
-        changes = match_feed(sales, batch, _VERSION_COLUMNS).filter(_is_new_or_outranks_stored())
+        changes = match_orders(sales, orders, _VERSION_COLUMNS).filter(_is_new_or_outranks_stored())
         store_changes(sales, checkpoint(changes))
     else:
-        sales.overwrite(current_sales(batch))
+        sales.overwrite(orders)
+
+
+def merge_batch(batch: DataFrame, sales: Table) -> None:
+    """Merge the latest valid version of each order in a ``batch`` of the feed."""
+    merge_orders(current_sales(batch), sales)
 
 
 def keep_sales_current(feed: DataFrame, sales: Table) -> DataStreamWriter:
@@ -62,7 +72,7 @@ class CategoryTracker:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._journal = BatchTable(spark, f"{folder}/journal", _JOURNAL)
+        self._journal = BatchTable(spark, f"{folder}/journal", _JOURNAL, (SHELF,))
         self._ledger = CategoryLedger(spark, f"{folder}/totals")
 
     def track(self, feed: DataFrame) -> DataStreamWriter:
@@ -75,14 +85,14 @@ class CategoryTracker:
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Take in one batch. A replay writes the same journal rows, and the ledger knows their batch number."""
-        self._journal.store(self._changes(batch, batch_id), batch_id)
+        self._journal.store(shelved(self._changes(batch, batch_id)), batch_id)
         self._ledger.post(enrich(self._journal.read(only=batch_id)), load_no=batch_id + 1)
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         arrived = current_sales(batch)
         if not self._journal.exists():
             return arrived.withColumn(STORED, F.lit(None).cast(_REPLACED))
-        earlier = narrowed_to(self._journal.read(before=batch_id).drop(STORED), batch)
+        earlier = from_shelves(self._journal.read(before=batch_id).drop(STORED), batch)
         counted = enrich(latest_versions(earlier))
         changes = beside_stored(arrived, counted, counted.columns).filter(_is_new_or_outranks_stored())
         stored = F.col(STORED)
