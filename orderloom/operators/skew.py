@@ -48,15 +48,24 @@ class HotKeys:
 
         A known ``row_count`` spares the search when all rows together are too few to matter.
         """
-        spark = rows.sparkSession
-        least_rows = hot_key_rows(spark)
+        return cls._search(rows, columns, row_count, hot_key_rows(rows.sparkSession))
+
+    @classmethod
+    def by_share(cls, rows: DataFrame, columns: Sequence[str], row_count: int) -> "HotKeys":
+        """Find the keys that would fill more than half of an average task, in small tables too."""
+        half_a_task = row_count // (2 * shuffle_partitions(rows.sparkSession))
+        least_rows = min(_SAMPLED_ROWS_PER_HOT_KEY, hot_key_rows(rows.sparkSession))
+        return cls._search(rows, columns, row_count, max(half_a_task, least_rows))
+
+    @classmethod
+    def _search(cls, rows: DataFrame, columns: Sequence[str], row_count: int | None, least_rows: int) -> "HotKeys":
         if row_count is not None and row_count < least_rows:
             return cls(tuple(columns))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
         sample = rows.select(*columns).sample(fraction, seed=1).select(F.xxhash64(*columns).alias("key"))
         large = sample.rollup("key").count().filter(F.col("count") >= least_rows * fraction)
         sizes = dict(large.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-        task_rows = sizes.pop(None, 0) / shuffle_partitions(spark)
+        task_rows = sizes.pop(None, 0) / shuffle_partitions(rows.sparkSession)
         return cls(tuple(columns), tuple(key for key, size in sizes.items() if size > task_rows / 2))
 
     def __bool__(self) -> bool:
@@ -90,6 +99,11 @@ def spread_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return join_groups(salted, copied, [*hot.columns, "_salt"], how).drop("_salt")
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join as :func:`spread_join` does, having searched ``rows`` for the hot ones among their ``keys``."""
+    return spread_join(rows, lookup, HotKeys.find(rows, keys), how)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join as :func:`spread_join` does, but leave ``rows`` where they are if ``lookup`` turns out small.
 
@@ -100,7 +114,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     lookup = checkpoint(meter.rows)
     if fits_broadcast(rows.sparkSession, meter.measured["size"]):
         return join_groups(rows, F.broadcast(lookup), keys, how)
-    return spread_join(rows, lookup, HotKeys.find(rows, keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def with_group_values(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:

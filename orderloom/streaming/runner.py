@@ -1,7 +1,6 @@
 """Starts streaming jobs, and replays stored history through them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from threading import Lock
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.sources.tables import write_table
-from orderloom.workspace import run_together
+from orderloom.workspace import configured, run_together
 
 # State that never expires must live on disk, and a batch should upload its changes rather than all of it.
 _STATE_DEFAULTS = {
@@ -25,25 +24,14 @@ _STATE_DEFAULTS = {
 _STARTING = Lock()
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a moment those ``settings`` that the session has not set itself."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def start(spark: SparkSession, job: DataStreamWriter, checkpoint_path: str, **trigger: object) -> StreamingQuery:
     """Start ``job`` or resume it from ``checkpoint_path``; ``trigger`` is as in ``DataStreamWriter.trigger``."""
     if trigger:
         job = job.trigger(**trigger)
-    with _STARTING, _defaults(spark, _STATE_DEFAULTS):
-        return job.option("checkpointLocation", checkpoint_path).start()
+    with _STARTING:
+        unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        with configured(spark, unset):
+            return job.option("checkpointLocation", checkpoint_path).start()
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint_path: str) -> None:
