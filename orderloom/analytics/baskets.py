@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.cleaning import by_known_buyers, dated
 from orderloom.operators.dedup import first_rows
 from orderloom.operators.inspection import RowMeter
-from orderloom.operators.skew import HotKeys, spread_join, with_group_values
+from orderloom.operators.skew import HotKeys, shuffle_partitions, spread_join, with_group_values
 from orderloom.workspace import checkpoint
 
 BASKET = ["customer_id", "order_date"]
@@ -64,25 +64,26 @@ class Baskets:
         """Return for each value of ``per`` its lines in the ``n`` widest of its wide baskets."""
         return first_rows(lines.filter(self.is_wide()), per, [F.desc("width"), *BASKET], n)
 
-    def meet(self, lines: DataFrame, partners: DataFrame, also_on: tuple[str, ...] = ()) -> DataFrame:
-        """Add as ``partner`` to each of ``lines`` every item that ``partners`` has in the same basket.
+    def meet(self, lines: DataFrame, also_on: tuple[str, ...] = ()) -> DataFrame:
+        """Add as ``partner`` to each of ``lines`` every item that they have in its basket, its own included.
 
-        A wide basket is dealt into lanes of ordinary width, so that no one task does all of its work. Its
-        partners are spread over the tasks before they are copied to every lane.
+        A basket's lines are dealt into lanes of ordinary width, so that no one task does all of its work. They
+        are spread over the tasks before they are copied to every lane.
         """
-        keys = [*BASKET, "width", *also_on]
-        partners = partners.select(*keys, F.col("item").alias("partner"))
+        keys, partner = [*BASKET, "width", *also_on], F.col("item").alias("partner")
         if not self.has_wide:
-            return lines.join(partners, keys)
-        lanes = F.ceil(F.col("width") / self.wide_above)
-        dealt = lines.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
-        copies = partners.repartition(*BASKET, "partner").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return dealt.join(copies, [*keys, "lane"]).drop("lane")
+            return lines.join(lines.select(*keys, partner), keys)
+        counted = with_group_values(lines, HotKeys.find(lines, keys, self.line_count), lines=F.count(F.lit(1)))
+        spread = counted.repartition(shuffle_partitions(lines.sparkSession), *BASKET, "item")
+        lanes = F.ceil(F.col("lines") / self.wide_above)
+        dealt = spread.withColumn("lane", F.pmod(F.xxhash64("item"), lanes))
+        copies = spread.select(*keys, partner, F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"))
+        return dealt.join(copies, [*keys, "lane"]).drop("lane", "lines")
 
 
 def _listed_pairs(baskets: Baskets, lines: DataFrame) -> DataFrame:
     """Pair the ``lines`` that share a basket and a stem, the lesser product as ``item``."""
-    return baskets.meet(lines, lines, ("stem",)).filter(F.col("item") < F.col("partner"))
+    return baskets.meet(lines, ("stem",)).filter(F.col("item") < F.col("partner"))
 
 
 def _probed_pairs(candidates: DataFrame, spared: DataFrame, wide_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.baskets import BASKET, Baskets
 from orderloom.operators.inspection import RowMeter
-from orderloom.operators.skew import HotKeys, spread_join, with_group_values
+from orderloom.operators.skew import HotKeys, salted_join, spread_join, with_group_values
 from orderloom.workspace import checkpoint
 
 # Iterations that are planned together shuffle the links once between them.
@@ -18,7 +18,7 @@ _ITERATIONS_PER_PLAN = 10
 
 
 def _groups_by_wide_baskets(wide: DataFrame) -> DataFrame:
-    """Return each ``item`` with the least, ``group``, and the number, ``size``, of those in exactly its wide baskets."""
+    """Return each ``item`` with the least (``group``) and the number (``size``) of those in the same wide baskets."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), *BASKET)).alias(half) for half in ("digest_a", "digest_b"))
     items = checkpoint(wide.groupBy("item").agg(*halves))
     alike = HotKeys.find(items, ["digest_a", "digest_b"])
@@ -29,17 +29,17 @@ def _neighbour_counts(baskets: Baskets, wide: DataFrame, links: DataFrame, hubs:
     """Count each product's distinct neighbours. Products in the same wide baskets have them counted only once."""
     groups = _groups_by_wide_baskets(wide)
     heads = groups.filter(F.col("item") == F.col("group"))
-    head_lines = spread_join(wide, heads.select("item"), HotKeys.find(wide, ["item"]), "left_semi")
-    touching = checkpoint(baskets.meet(head_lines, head_lines).select("item", "partner").distinct())
-    sized = spread_join(touching, heads.select("item", "size").toDF("partner", "size"), HotKeys.find(touching, ["partner"]))
+    head_lines = checkpoint(salted_join(wide, heads.select("item"), ["item"], "left_semi"))
+    touching = checkpoint(baskets.meet(head_lines).select("item", "partner").distinct())
+    sized = salted_join(touching, heads.select("item", "size").toDF("partner", "size"), ["partner"])
     reach = sized.groupBy(F.col("item").alias("group")).agg((F.sum("size") - 1).alias("neighbours"))
-    through_wide = spread_join(groups, reach, HotKeys.find(groups, ["group"])).select("item", "neighbours")
+    through_wide = salted_join(groups, reach, ["group"]).select("item", "neighbours")
 
     for end in ("item", "partner"):
         links = spread_join(links, groups.drop("size").toDF(end, f"{end}_group"), hubs.called(end), "left")
     ends = ["item_group", "partner_group"]
     links = checkpoint(links)
-    further = spread_join(links, touching.toDF(*ends), HotKeys.find(links, ends), "left_anti").select("item", F.lit(1))
+    further = salted_join(links, touching.toDF(*ends), ends, "left_anti").select("item", F.lit(1))
     return through_wide.union(further).groupBy("item").agg(F.sum("neighbours").alias("linked_products"))
 
 

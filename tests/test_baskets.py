@@ -64,15 +64,17 @@ def test_influence(baskets):
     assert_same_rows(influence_rank(baskets), [(item, neighbours[item], score) for item, score in scores.items()])
 
 
-def test_rules_count_the_votes_of_wide_baskets_without_pairing_them(spark):
+@pytest.mark.parametrize("least", [0.171, 0.0123])
+def test_rules_count_the_votes_of_wide_baskets_at_any_confidence(spark, least):
     contents = [*CONTENTS, *[list("ab")] * 4, *[list("vw")] * 2, *[list("cde")] * 6]
     votes, voters = Counter(), Counter(item for items in contents for item in items)
     for items in contents:
         votes.update({pair: 1 / (len(items) - 1) for pair in permutations(items, 2)})
     confidences = {pair: total / (voters[pair[0]] + 5) for pair, total in votes.items()}
-    expected = [(*pair, confidence) for pair, confidence in confidences.items() if confidence >= 0.171]
+    shared = Counter(pair for items in contents for pair in permutations(items, 2))
+    expected = [(*pair, value) for pair, value in confidences.items() if value >= least and shared[pair] > 1]
     assert len(expected) >= 4
-    assert_same_rows(companion_rules(Baskets.of(sales(spark, *orders_for(contents)), wide_above=6), 0.171), expected)
+    assert_same_rows(companion_rules(Baskets.of(sales(spark, *orders_for(contents)), wide_above=6), least), expected)
 
 
 def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
@@ -86,3 +88,10 @@ def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
     assert_same_rows(frequent_sets(baskets).filter("maximal"), [("1,2,3", 3, 3, True)])
     ranks = influence_rank(baskets, iterations=2).groupBy("linked_products").agg(F.count("score"), F.sum("score"))
     assert_same_rows(ranks, [(catalogue - 1, catalogue, 1.0)])
+
+
+def test_two_equal_wide_baskets_are_not_paired_up_to_count_neighbours(spark):
+    width = 50_000
+    bulk = spark.range(2 * width).selectExpr("string(id % 2)", "DATE '2024-01-01'", "string(id DIV 2)")
+    ranks = influence_rank(Baskets.of(bulk.toDF("customer_id", "order_date", "product_id")), iterations=1)
+    assert_same_rows(ranks.groupBy("linked_products").count(), [(width - 1, width)])
