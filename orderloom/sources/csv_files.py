@@ -17,7 +17,7 @@ from orderloom.functions.text import DECIMAL_NUMBER
 from orderloom.schemas import RAW_ORDERS, layout
 
 _DIALECT = {"mode": "PERMISSIVE", "nullValue": "", "dateFormat": ISO_DAY, "sep": ","}
-_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_CLOSING_QUOTE = r'"(?:[^"\\]++|\\.)*+'
 _NUMBER = rf"\A\s*(?:{DECIMAL_NUMBER}|NaN|[+-]?Inf(?:inity)?)\s*\z"
 # Spark's parser gives up on a line with more fields than this.
 _PARSER_FIELDS = 20_480
@@ -42,7 +42,7 @@ def parse_csv_line(line: Column, schema: StructType = RAW_ORDERS, **options: str
     """Return one line as a struct, by the rules of :func:`read_csv`."""
     options = _DIALECT | options
     separator = re.escape(options["sep"])
-    wanted = rf"\A((?:(?:{_QUOTED}|[^{separator}]*+){separator}){{{len(schema)}}})(?s:.*)"
+    wanted = rf"(?s)\A((?:(?:{_UP_TO_CLOSING_QUOTE})?+[^{separator}]*+{separator}){{{len(schema)}}}).*"
     line = F.when(F.octet_length(line) < _PARSER_FIELDS, line).otherwise(F.regexp_replace(line, wanted, "$1"))
     parsed = F.from_csv(line, _as_parsed(schema).toDDL(), options)
     # The lambda makes all fields share one parse.
@@ -89,4 +89,4 @@ def header_names(line: Column) -> Column:
 
 def raw_fields(line: Column) -> Column:
     """Return the fields of one line as they are written, quotes and escapes included."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*),"), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f'({_UP_TO_CLOSING_QUOTE}"|[^,]*),'), 1)

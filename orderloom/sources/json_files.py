@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StringType, StructType
 
 from orderloom.schemas import RAW_ORDERS, layout
 from orderloom.workspace import checkpoint
@@ -37,26 +37,35 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=DOCUMENT_SEPARATOR).toDF("body")
 
 
+def _body() -> Column:
+    return F.ltrim("body", F.lit(_LEADING_FILLER))
+
+
+def _bracketed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _body_as_array() -> Column:
+    return F.when(_body().startswith("{"), _bracketed(_body())).otherwise(_body())
+
+
 def _parsed(files: DataFrame, object_type: DataType) -> DataFrame:
     """Replace ``body`` by its ``objects``, whose keys and strings carry the text mark.
 
     A body counts whole or not at all: one that is cut off, or is anything but an object or an array of
     objects, gives null.
     """
-    text = F.ltrim("body", F.lit(_LEADING_FILLER))
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    as_array = F.regexp_replace(F.when(text.startswith("{"), bracketed).otherwise(text), _JSON_STRING, f'"{_TEXT_MARK}$1')
+    marked = F.regexp_replace(_body_as_array(), _JSON_STRING, f'"{_TEXT_MARK}$1')
     # The parser does not check that nothing follows a document. So a body is read inside an object and inside an
     # array: whatever could go on in the one is an error, or a second element, in the other.
-    enveloped = F.concat(F.lit('{"objects":'), as_array, F.lit(',"end_of_body":true}'))
+    enveloped = F.concat(F.lit('{"objects":'), marked, F.lit(',"end_of_body":true}'))
     envelope = layout(objects=ArrayType(object_type), end_of_body=BooleanType(), fault=StringType())
-    in_array = F.when(text.startswith("{"), F.concat(F.lit("["), bracketed, F.lit("]"))).otherwise(bracketed)
     others = files.drop("body").columns
     # Unpacking with a generator keeps the filter below from parsing every body a second time.
     parsed = files.select(
         *others,
-        text.startswith("{").alias("is_single"),
-        (F.json_array_length(in_array) == 1).alias("stands_alone"),
+        _body().startswith("{").alias("is_single"),
+        (F.json_array_length(_bracketed(_body_as_array())) == 1).alias("stands_alone"),
         F.inline(F.array(F.from_json(enveloped, envelope, _PARSER_OPTIONS))),
     )
     is_sound = (
@@ -75,22 +84,20 @@ def _objects(files: DataFrame, object_type: DataType) -> DataFrame:
 
 def sound_objects(files: DataFrame) -> DataFrame:
     """Return each ``object`` of the sound bodies as a variant. The session must let variants repeat a key."""
-    text = F.ltrim("body", F.lit(_LEADING_FILLER))
-    as_array = F.when(text.startswith("{"), F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
-    judged = _parsed(files.select("body", as_array.alias("document")), layout(unread=StringType()))
-    objects = F.when(F.col("objects").isNotNull(), F.try_parse_json("document").cast("array<variant>"))
+    judged = _parsed(files.select("body", _body_as_array().alias("document")), layout(unread=StringType()))
+    objects = F.when(F.col("objects").isNotNull(), F.from_json("document", "array<variant>"))
     return judged.select(F.explode(objects).alias("object"))
 
 
-def _typed(field: StructField) -> Column:
-    value = F.col("object")[_TEXT_MARK + field.name]
-    if isinstance(field.dataType, NumericType):
-        return value.try_cast(field.dataType)
+def _typed(key: str, data_type: DataType) -> Column:
+    value = F.col("object")[_TEXT_MARK + key]
+    if isinstance(data_type, NumericType):
+        return value.try_cast(data_type)
     text = F.when(value.startswith(_TEXT_MARK), F.substr(value, F.lit(2)))
     as_written = F.replace(value, F.lit(f'"{_TEXT_MARK}'), F.lit('"'))
-    if isinstance(field.dataType, StringType):
+    if isinstance(data_type, StringType):
         return text.otherwise(as_written)
-    return F.coalesce(text.cast("variant"), F.try_parse_json(as_written)).try_cast(field.dataType)
+    return F.coalesce(text.cast("variant"), F.try_parse_json(as_written)).try_cast(data_type)
 
 
 def bind_fields(files: DataFrame, schema: StructType = RAW_ORDERS) -> DataFrame:
@@ -100,7 +107,8 @@ def bind_fields(files: DataFrame, schema: StructType = RAW_ORDERS) -> DataFrame:
     column's kind and size; the object's other values are unaffected. A repeated key keeps its last value.
     """
     objects = _objects(files, layout(**{_TEXT_MARK + name: StringType() for name in schema.names}))
-    return objects.select(*objects.drop("object").columns, *(_typed(field).alias(field.name) for field in schema))
+    values = (_typed(field.name, field.dataType).alias(field.name) for field in schema)
+    return objects.select(*objects.drop("object").columns, *values)
 
 
 def _last_value_per_key(fields: Column) -> Column:

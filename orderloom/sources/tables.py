@@ -67,6 +67,8 @@ class Table:
         A shuffle gathers each partition into few files, yet splits a dominant one over many tasks. Rows
         that come grouped by partition already can do without it, with ``gather=False``.
         """
+        if mode == "ignore" and self.exists():
+            return self
         rows = self._conform(rows)
         if mode == "append":
             self._check_fit(rows)
@@ -78,10 +80,15 @@ class Table:
             # Under the default number, a commit would also publish the files that a killed append left.
             writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30) + 1)
         writer.save(self.path, self.fmt, mode, list(self.partition_by) or None)
-        if self.partition_by and self.fmt in FILE_FORMATS and not (note := _layout_note(self.spark, self.path)).exists():
-            note.write(json.dumps({"schema": rows.schema.jsonValue(), "partition_by": self.partition_by}))
+        if self.partition_by and self.fmt in FILE_FORMATS:
+            self._note_layout(rows.schema)
         return self
 
+    def _note_layout(self, schema: StructType) -> None:
+        note = _layout_note(self.spark, self.path)
+        if not note.read():
+            note.write(json.dumps({"schema": schema.jsonValue(), "partition_by": self.partition_by}))
+
     def _check_fit(self, rows: DataFrame) -> None:
         """Refuse to append what would not read back beside the stored rows."""
         if self.fmt not in FILE_FORMATS or (stored := open_table(self.spark, self.path, self.fmt)).schema is None:
@@ -102,7 +109,7 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         if self.schema is None or rows.columns == self.schema.names:
             return rows
-        return rows.select(*self.schema.names)
+        return rows.select(*map(named, self.schema.names))
 
 
 class BatchTable:
@@ -116,6 +123,10 @@ class BatchTable:
         """Return whether any batch has been stored."""
         return self._table.exists()
 
+    def has(self, batch: int) -> bool:
+        """Return whether an attempt to store ``batch`` has begun."""
+        return self._folder(batch).exists()
+
     def store(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the contents of ``batch``."""
         self._folder(batch).overwrite(rows)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from orderloom import read_csv, read_json, read_table, write_table
 from orderloom.schemas import ACCOUNTING_ORDERS, MONTH_COLUMNS, RAW_ORDERS
 from orderloom.sources.archive import is_data_line, read_csv_lines, restore_csv_files
-from orderloom.sources.csv_files import parse_csv_line
+from orderloom.sources.csv_files import parse_csv_line, stream_csv
 from orderloom.sources.datasets import load
 from orderloom.sources.json_files import bind_fields, describe_fields
+from orderloom.sources.json_inference import as_flag, as_number, as_text, as_texts, load_inferred, value_at
+from orderloom.sources.tables import LayoutError
+from orderloom.streaming.runner import catch_up
 from tests.comparing import assert_same_rows
 from tests.samples import HEADER, NAN, order, sales, write_file
 
@@ -48,6 +51,38 @@ def test_csv_under_a_schema_with_dates_and_decimals(spark, tmp_path):
     assert_same_rows(typed.select("order_date", "quantity", "unit_price", "discount"), expected)
 
 
+def read_three_ways(spark, folder, lines, schema):
+    """Yield ``lines`` as read from a file, from a stream of files and from a table of lines."""
+    write_file(folder / "in" / "orders.csv", HEADER, *lines)
+    yield read_csv(spark, f"{folder}/in", schema)
+    job = stream_csv(spark, f"{folder}/in", schema).writeStream.option("path", f"{folder}/out")
+    catch_up(spark, job, f"{folder}/log")
+    yield spark.read.parquet(f"{folder}/out")
+    table = spark.createDataFrame([(line,) for line in lines], "line string")
+    yield table.select(parse_csv_line(F.col("line"), schema).alias("row")).select("row.*")
+
+
+@pytest.mark.parametrize("schema", [RAW_ORDERS, ACCOUNTING_ORDERS], ids=["doubles", "decimals"])
+def test_csv_numbers_must_be_written_as_plain_numbers(spark, tmp_path, schema):
+    lines = ['a,d,c,p,n,k,1,"12,50","0,1",r', "b,d,c,p,n,k,1,12d,0x1p3,r", "c,d,c,p,n,k,1,1.25e1,.5,r"]
+    for rows in read_three_ways(spark, tmp_path, lines, schema):
+        amounts = rows.select("order_id", F.col("unit_price").cast("double"), F.col("discount").cast("double"))
+        assert_same_rows(amounts, [("a", None, None), ("b", None, None), ("c", 12.5, 0.5)])
+
+
+def test_csv_dates_must_be_real_days_with_four_digit_years(spark, tmp_path):
+    lines = [f"a,{day}" for day in ("+12024-01-01", "-2024-01-05", "0000-01-01", "2024-01-05")]
+    for rows in read_three_ways(spark, tmp_path, lines, ACCOUNTING_ORDERS):
+        assert_same_rows(rows.select("order_date"), [(None,), (None,), (None,), (date(2024, 1, 5),)])
+
+
+def test_csv_lines_may_have_any_number_of_fields_and_of_quoted_commas(spark, tmp_path):
+    name = "a," * 21_000
+    lines = ['a,d,c,p,"x,y",k,1,2,0,r' + ",more" * 21_000, f'b,d,c,p,"{name}",k,1,2,0,r']
+    for rows in read_three_ways(spark, tmp_path, lines, RAW_ORDERS):
+        assert_same_rows(rows.select("order_id", "product_name", "region"), [("a", "x,y", "r"), ("b", name, "r")])
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_restored_files_read_like_their_lines(spark, configure, awkward_dir, tmp_path, partitions):
     configure({"spark.sql.files.maxRecordsPerFile": "7"})
@@ -89,7 +124,8 @@ def json_files(spark, *bodies):
 def test_a_broken_json_file_gives_no_rows_at_all(spark):
     cut_or_overlong = ['[{"a": 1}, {"a"', '{"a": 1} x', '{"a": 1}, {"a": 2}', '[{"a": 1}]]']
     not_objects = ['[{"a": 1}, 2]', '[{"a": 1}, null]', '[{"a": 1}, [{"a": 2}]]', "{'a': 1}", "7", " "]
-    files = json_files(spark, *cut_or_overlong, *not_objects)
+    with_a_tail = ['[{"a": 1}], "note": 1', '[{"a": 1}], [{"a": 2}]', '{"a": 1}], "note": [1']
+    files = json_files(spark, *cut_or_overlong, *not_objects, *with_a_tail)
     assert bind_fields(files).count() == describe_fields(files).count() == 0
 
 
@@ -111,6 +147,63 @@ def test_json_fields_are_typed_by_how_they_are_written(spark):
     assert_same_rows(describe_fields(files), expected)
 
 
+def test_neither_a_long_integer_nor_a_repeated_inner_key_changes_how_a_body_is_read(spark):
+    files = json_files(spark, '{"long": ' + "9" * 40 + ', "inner": {"a": 1, "a": 2}}')
+    assert_same_rows(describe_fields(files), [("long", "bigint", 1, 1), ("inner", "struct", 1, 1)])
+    assert bind_fields(files).count() == 1
+
+
+def test_an_inferred_table_has_every_key_and_mixed_values_keep_their_kinds(spark, tmp_path):
+    files = json_files(
+        spark,
+        '{"id": 7, "n": "1.5", "gift": true, "ship": {"days": 1, "days": 2}, "tags": ["a", 3, "b"], "void": null}',
+        '[{"id": 2.5, "n": true, "gift": "true", "tags": [], "N": 4, "a.b `c`": {}}, {"n": 3}]',
+        '[{"cut": 1}, {',
+    )
+    stored = load_inferred(files, str(tmp_path)).read()
+    assert dict(stored.dtypes) == {
+        "id": "double",
+        "n": "variant",
+        "N_": "bigint",
+        "gift": "variant",
+        "ship": "struct<days:bigint>",
+        "tags": "array<variant>",
+        "void": "string",
+        "a.b `c`": "variant",
+        "ingestion_timestamp": "timestamp",
+    }
+    wanted = [(as_text, "id"), (as_number, "n"), (as_flag, "gift"), (as_number, "ship", "days"), (as_texts, "tags")]
+    values = stored.select(*(read(value_at(stored, *keys)) for read, *keys in [*wanted, (as_text, "cut")]))
+    expected = [("7", 1.5, True, 2.0, ["a", "b"], None), ("2.5", None, None, None, [], None), (None, 3.0, *[None] * 4)]
+    assert_same_rows(values, expected)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_a_partitioned_table_is_appended_to_and_reopened_by_its_path_alone(spark, tmp_path, fmt):
+    path, rows = str(tmp_path), spark.createDataFrame([("007", 1), (None, 2)], "store string, n int")
+    write_table(rows.limit(0), path, partition_by=["store"], fmt=fmt)
+    assert read_table(spark, path, fmt).dtypes == rows.dtypes
+    write_table(rows, path, "append", fmt=fmt)
+    write_table(rows.select("n", "store"), path, "append", fmt=fmt)
+    assert_same_rows(read_table(spark, path, fmt), [("007", 1), (None, 2)] * 2)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["store"]])
+def test_an_append_with_other_columns_or_partitions_is_refused_and_leaves_no_trace(spark, tmp_path, partition_by):
+    rows = spark.createDataFrame([("007", 1)], "store string, n int")
+    write_table(rows, str(tmp_path), partition_by=partition_by)
+    files = set(tmp_path.rglob("*"))
+    for misfit, by in ((rows.toDF("store", "m"), []), (rows.withColumn("n", F.lit("1")), []), (rows, ["n"])):
+        with pytest.raises(LayoutError):
+            write_table(misfit, str(tmp_path), "append", by)
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_empty_text_is_refused_as_a_partition_value(spark, tmp_path):
+    with pytest.raises(Exception, match="would read back as null"):
+        write_table(spark.createDataFrame([("", 1)], "store string, n int"), str(tmp_path), partition_by=["store"])
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "orc"])
 def test_overwrite_replaces_and_append_adds(spark, tmp_path, fmt):
     for first, mode in ((0, "overwrite"), (10, "overwrite"), (11, "append")):
