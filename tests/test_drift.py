@@ -1,5 +1,6 @@
 """Planted changes in the deliveries are noticed, and steady deliveries are left in peace."""
 
+import random
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -19,6 +20,13 @@ def test_outages_and_floods_stand_out_but_busy_weekends_do_not(spark):
     assert_same_rows(alerts.select("channel", F.dayofyear("received_day") - 1, "status"), expected)
 
 
+def test_a_steady_channel_that_comes_in_lumps_raises_few_alerts(spark):
+    draw, first = random.Random(0), at("2024-01-01T08:00")
+    sizes = {first + timedelta(day): draw.choice([0, 3, 10, 25, 60]) for day in range(200)}
+    lumps = feed(spark, *(order("a", received_at=day) for day, size in sizes.items() for _ in range(size)))
+    assert volume_alerts({"files": lumps}).filter(~F.col("status").isin("new", "ok")).count() < 10
+
+
 def test_keys_that_come_go_or_change_type(spark):
     files = [
         (at("2024-01-31T23:59"), '{"id": 1, "price": 2, "fax": "x"}'),

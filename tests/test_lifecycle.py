@@ -34,3 +34,10 @@ def test_movements_add_up_to_the_active_buyers(spark, small_dir):
 def test_a_buyer_who_has_had_no_time_to_return_does_not_count_as_lost(spark):
     orders = purchases(spark, quick="01-01 01-01 01-03 01-04", slow="01-01 01-21", gone="01-01", recent="01-16")
     assert_same_rows(second_purchase_curve(orders), [(False, 2, 4, 1, 0.25), (False, 20, 2, 1, 0.625)])
+
+
+def test_a_placeholder_date_starts_no_history(spark):
+    orders = purchases(spark, ann="01-01 01-05", bo="01-01")
+    with_placeholder = orders.union(sales(spark, order("o", customer_id="bo", order_date="1970-01-01")))
+    assert_same_rows(monthly_movements(with_placeholder), [(date(2024, 1, 1), 2, 2, 0, 0, 0, 0.0)])
+    assert_same_rows(second_purchase_curve(with_placeholder), [(False, 4, 2, 1, 0.5)])

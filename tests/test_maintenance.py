@@ -1,5 +1,6 @@
 """Housekeeping changes only what it must."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -39,11 +40,11 @@ def test_an_interrupted_compaction_loses_nothing(scattered, monkeypatch):
 
 def test_only_idle_customers_are_forgotten_and_their_revenue_stays(spark, tmp_path):
     orders = [("idle", "2024-01-30"), ("idle", None), ("on the limit", "2024-01-31"), ("undated", None)]
-    orders += [("back", "2024-01-01"), ("back", "2024-03-01")]
+    orders += [("back", "2024-01-01"), ("back", "2024-03-01"), ("mistyped", "2099-12-31")]
     rows = sales(spark, *(order(str(n), customer_id=who, order_date=day) for n, (who, day) in enumerate(orders)))
     table = sales_table(spark, str(tmp_path / "sales")).overwrite(rows)
     march = files_of(table, 3)
-    anonymise_customers(table, idle_customers(table.read(), days=30))
+    anonymise_customers(table, idle_customers(table.read(), days=30, as_of=date(2024, 3, 1)))
     expected = [(WALK_IN_ACCOUNT, 20.0), ("on the limit", 10.0), ("undated", 10.0), ("back", 20.0)]
-    assert_same_rows(table.read().groupBy("customer_id").sum("net_revenue"), expected)
+    assert_same_rows(table.read().groupBy("customer_id").sum("net_revenue"), [*expected, ("mistyped", 10.0)])
     assert files_of(table, 3) == march

@@ -122,6 +122,14 @@ def test_repeat_model_does_not_see_the_future(spark, small_dir):
     assert_same_rows(blind.drop("bought_again"), predict_repeat_purchases(booked, cutoff, 184).drop("bought_again"))
 
 
+def test_repeat_model_tells_apart_customers_who_have_been_away_for_many_years(spark):
+    days = {"five years": ["2018-01-01"], "ten years": ["2013-01-01"], "regular": ["2022-12-01", "2023-03-01"]}
+    history = sales(spark, *(order("o", customer_id=who, order_date=day) for who in days for day in days[who]))
+    scored = predict_repeat_purchases(history, date(2023, 7, 1), 184)
+    chances = dict(rows_of(scored.select("customer_id", "probability")))
+    assert chances["regular"] > chances["five years"] > chances["ten years"]
+
+
 def purchases(data_dir, period):
     sql = f"""SELECT customer_id, list(DISTINCT product_id) FROM booked_orders
               WHERE customer_id <> 'AC-WALKIN' AND order_date {period} DATE '2023-07-01' GROUP BY customer_id"""

@@ -9,18 +9,26 @@ from tests.comparing import assert_same_rows
 from tests.samples import feed, order, sales
 
 
+def gaps(*runs):
+    return [(series, str(first), str(last), float(last - first + 1)) for series, first, last in runs]
+
+
 def test_gaps_are_found_within_and_across_blocks_but_not_across_series(spark):
-    ids = ["A-1", "A-001", "A-4", "A-4095", "A-4096", "A-20000", "B-7", "B-8", "5", "7", "A-2x", "A-3\n", "", None]
-    too_long_for_a_number = ["9" * 20, "9" * 19 + "7"]
-    gaps = number_gaps(feed(spark, *map(order, ids + too_long_for_a_number)))
-    expected = [("A-", 2, 3, 2), ("A-", 5, 4094, 4090), ("A-", 4097, 19999, 15903), ("", 6, 6, 1)]
-    assert_same_rows(gaps, [*expected, ("99", 10**18 - 2, 10**18 - 2, 1)])
+    ids = ["A-1", "A-001", "A-4", "A-9999", "A-10000", "A-30000", "B-7", "B-8", "5", "7", "A-2x", "A-3\n", "", None]
+    expected = gaps(("A-", 2, 3), ("A-", 5, 9998), ("A-", 10001, 29999), ("", 6, 6))
+    assert_same_rows(number_gaps(feed(spark, *map(order, ids))), expected)
+
+
+def test_numbers_may_have_any_length(spark):
+    ids = [f"S{2 * 10**18 - 2}", f"S{2 * 10**18 + 2}", f"T{10**50 - 1}", f"T{10**50}", f"T{10**50 + 2}"]
+    expected = gaps(("S", 2 * 10**18 - 1, 2 * 10**18 + 1), ("T", 10**50 + 1, 10**50 + 1))
+    assert_same_rows(number_gaps(feed(spark, *map(order, ids))), expected)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_series_of_many_blocks_has_a_gap_between_each_two(spark):
-    gaps = number_gaps(feed(spark, *(order(f"A-{n * 5000}") for n in range(40)), order("B-1")))
-    assert_same_rows(gaps, [("A-", n * 5000 + 1, n * 5000 + 4999, 4999) for n in range(39)])
+    found = number_gaps(feed(spark, *(order(f"A-{n * 15_000}") for n in range(40)), order("B-1")))
+    assert_same_rows(found, gaps(*(("A-", n * 15_000 + 1, n * 15_000 + 14_999) for n in range(39))))
 
 
 def test_only_the_same_purchase_of_a_known_buyer_on_a_known_day_is_a_double_entry(spark):

@@ -7,6 +7,7 @@ import pytest
 
 from orderloom.analytics.products import price_change_effects
 from orderloom.operators.temporal import as_of_join
+from orderloom.quality.values import against_house_prices
 from tests.comparing import assert_same_rows
 from tests.samples import order, sales
 
@@ -36,3 +37,11 @@ def test_a_price_change_counts_the_days_on_both_borders_and_waits_for_its_span(s
     )
     effects = price_change_effects(sales(spark, *orders), span_days=3)
     assert_same_rows(effects, [("kettle", date(2024, 3, 5), 10.0, 8.0, 3, 30)])
+
+
+def test_a_slipped_decimal_point_is_neither_a_price_change_nor_a_house_price(spark):
+    prices = enumerate([10.0, 10.0, 100.0, 10.0, 10.0, 10.0], 1)
+    house = sales(spark, *(order("o", order_date=f"2024-03-0{day}", unit_price=price) for day, price in prices))
+    assert price_change_effects(house, span_days=1).isEmpty()
+    checked = against_house_prices(sales(spark, order("p", order_date="2024-03-03", unit_price=12.0)), house)
+    assert_same_rows(checked.select("house_price", "overcharge"), [(10.0, 2.0)])

@@ -98,3 +98,9 @@ def test_each_cause_of_a_change_in_revenue_lands_in_its_own_part_of_the_bridge(s
     ]
     expected = [("Kitchen", 2024, 40.0, 20.0, 7.0, -2.5, 4.0, -10.0, 58.5)]
     assert_same_rows(revenue_bridge(sales(spark, *before, *after)), expected)
+
+
+def test_the_bridge_keeps_categories_that_appear_or_vanish(spark):
+    orders = sales(spark, order("o", order_date="2023-05-01", category="Fax"), order("o", category="Toys", quantity=3))
+    bridge = revenue_bridge(orders).select("category", "year", "new_products", "lost_products", "net_revenue")
+    assert_same_rows(bridge, [("Fax", 2024, 0.0, -10.0, 0.0), ("Toys", 2024, 30.0, 0.0, 30.0)])
