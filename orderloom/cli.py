@@ -5,9 +5,10 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from orderloom.analytics.returns import revenue_after_returns
 from orderloom.plans import amendments
 from orderloom.plans.analysis import analyse
-from orderloom.plans.bronze import BadDeliveryError, ingest_checked_csv, ingest_csv, ingest_json
+from orderloom.plans.bronze import BadDeliveryError, ingest_checked_csv, ingest_csv, ingest_gated_csv, ingest_json
 from orderloom.plans.lake import Lake
 from orderloom.plans.maintenance import compact, idle_customers
 from orderloom.plans.medallion import STAGES, run_medallion
@@ -15,7 +16,7 @@ from orderloom.plans.silver import store_totals, transform
 from orderloom.plans.star import StarSchema
 from orderloom.quality.files import audit_csv_files
 from orderloom.queries import catalogue
-from orderloom.schemas import ORDER_FEED
+from orderloom.schemas import ORDER_FEED, ORDER_RETURNS
 from orderloom.session import build_session
 from orderloom.settings import Settings
 from orderloom.sources.archive import read_csv_lines
@@ -24,7 +25,7 @@ from orderloom.streaming.jobs import JOBS, run_job
 
 Action = Callable[[Lake, argparse.Namespace], object]
 
-_LOADERS = {"csv": ingest_csv, "checked-csv": ingest_checked_csv, "json": ingest_json}
+_LOADERS = {"csv": ingest_csv, "checked-csv": ingest_checked_csv, "gated-csv": ingest_gated_csv, "json": ingest_json}
 
 
 def _open_lake(arguments: argparse.Namespace) -> Lake:
@@ -82,6 +83,11 @@ def _anonymise(lake: Lake, arguments: argparse.Namespace) -> None:
         raise SystemExit("say with --as-of from which day the idle days count back")
 
 
+def _returns(lake: Lake, arguments: argparse.Namespace) -> None:
+    notices = read_table(lake.spark, arguments.notices, schema=ORDER_RETURNS)
+    lake.gold("revenue_after_returns").overwrite(revenue_after_returns(lake.sales(), notices))
+
+
 def _star(lake: Lake, _: argparse.Namespace) -> None:
     StarSchema(lake).load(lake.sales())
 
@@ -124,6 +130,8 @@ def _parser() -> argparse.ArgumentParser:
     on_lake("transform", lambda lake, _: transform(lake), "rebuild silver and its totals from bronze")
     on_lake("analyse", lambda lake, _: analyse(lake), "store the standing reports in gold")
     on_lake("star", _star, "publish silver in gold as facts and dimensions")
+    command = on_lake("returns", _returns, "store in gold the monthly revenue after cancellations and returns")
+    command.add_argument("notices", help="Parquet table of return_id, order_id, kind, units and received_at")
 
     command = on_lake("run", _run, "ingest, transform and analyse", files)
     command.add_argument("--run-id", help="name of the run; starting it again resumes it")

@@ -44,10 +44,10 @@ def aggregate_sales_by_region(sales: DataFrame, money_scale: int | None = None)
     return aggregate_sales(sales, "region", money_scale=money_scale)
 
 
-def sales_cells(sales: DataFrame, money_scale: int | None = None) -> DataFrame:
-    """Sum up by month, category and region. Both total tables are a :func:`roll_up` of these few rows."""
+def sales_cells(sales: DataFrame, *finer: str, money_scale: int | None = None) -> DataFrame:
+    """Sum up by month, category, region and any ``finer`` keys. Both total tables are a :func:`roll_up` of these."""
     priced = F.count("net_revenue").alias("priced_orders")
-    return sales.groupBy(*CATEGORY_KEY, "region").agg(_revenue(money_scale), _order_count(sales), priced)
+    return sales.groupBy(*CATEGORY_KEY, "region", *finer).agg(_revenue(money_scale), _order_count(sales), priced)
 
 
 def roll_up(cells: DataFrame, *keys: str, money_scale: int | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from orderloom.functions.columns import all_filled, names_where
 from orderloom.operators.cleaning import validate_not_null
 from orderloom.operators.enrich import add_ingestion_timestamp
 from orderloom.operators.inspection import FrameInfo, RowMeter
+from orderloom.operators.skew import lookup_join
 from orderloom.plans.lake import Lake
+from orderloom.quality.files import judge_deliveries
 from orderloom.quality.repairs import realign_columns
 from orderloom.schemas import REQUIRED_COLUMNS
 from orderloom.sources.archive import parsed_lines, read_csv_lines
@@ -75,3 +77,29 @@ def ingest_with_quarantine(
 def ingest_checked_csv(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
     """Load the lake's CSV landing folder by the names in its headers, and quarantine the lines that still fail."""
     return ingest_with_quarantine(lake, read_csv_lines(lake.spark, lake.csv_landing), mode, by_header=True)
+
+
+def ingest_sound_files(lake: Lake, lines: DataFrame, mode: str = "append") -> list[FrameInfo]:
+    """Judge each file of numbered CSV ``lines``, and only then load the complete lines of those accepted.
+
+    A rejected file is kept whole, header included, so that it can be mended and sent again. Bronze is never
+    overwritten with nothing: if no file is accepted, that raises :class:`BadDeliveryError`.
+    """
+    verdicts = checkpoint(judge_deliveries(lines, lake.settings.date_format))
+    rejected = verdicts.filter(~F.col("accepted")).select("file_id", F.lit(True).alias("is_rejected"))
+    marked = lookup_join(lines, rejected, ["file_id"], "left")
+    lake.deliveries.write(verdicts, mode)
+    lake.rejected_files.write(marked.filter("is_rejected"), mode)
+    orders = parsed_lines(marked.filter(F.isnull("is_rejected")))
+    return load_bronze(orders, lake.bronze, mode, max_rejected_share=1.0 if mode == "overwrite" else None)
+
+
+def ingest_gated_csv(lake: Lake, mode: str = "overwrite") -> list[FrameInfo]:
+    """Load the sound files of the lake's CSV landing folder, and hold back the others."""
+    return ingest_sound_files(lake, read_csv_lines(lake.spark, lake.csv_landing), mode)
+
+
+def delivery_report(lake: Lake) -> DataFrame:
+    """Return the verdict on every file with its ``stored_rows``, for a lake whose bronze keeps the ``file_id``."""
+    stored = lake.bronze.read().groupBy("file_id").agg(F.count(F.lit(1)).alias("stored_rows"))
+    return lake.deliveries.read().join(stored, "file_id", "left").fillna(0, "stored_rows")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -17,6 +17,8 @@ from orderloom.workspace import checkpoint
 
 # The struct column that holds what is stored for an order, or null if the order is new.
 STORED = "stored"
+# The optional flag of a change that only takes the stored order out.
+DELETED = "is_deleted"
 
 
 def sales_table(spark: SparkSession, path: str, **audit_columns: DataType) -> Table:
@@ -47,19 +49,27 @@ def match_orders(table: Table, orders: DataFrame, columns: Sequence[str]) -> Dat
     return beside_stored(orders, narrowed_to(stored, orders, table.partition_by), wanted)
 
 
+def reached_partitions(table: Table, changes: DataFrame) -> DataFrame:
+    """Return each ``order_id`` of ``changes`` with the partition that it leaves and the one that it enters."""
+    stored = F.col(STORED)
+    entered = F.when(~_is_deleted(changes), F.struct(*table.partition_by))
+    left = F.when(stored.isNotNull(), F.struct(*(stored[name].alias(name) for name in table.partition_by)))
+    return changes.select("order_id", F.inline(F.array_distinct(F.array_compact(F.array(entered, left)))))
+
+
+def _is_deleted(changes: DataFrame) -> Column:
+    return F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+
+
 def store_changes(table: Table, changes: DataFrame) -> None:
     """Store checkpointed orders in place of those stored beside them. Audit columns that they lack become null.
 
     An order that changes partition is moved by rewriting both together, so that a failure can never
     leave it in both or in neither.
     """
-    stored = F.col(STORED)
-    new_partition = F.struct(*table.partition_by)
-    old_partition = F.struct(*(stored[name].alias(name) for name in table.partition_by))
-    both_partitions = F.inline(F.array_distinct(F.array(new_partition, old_partition)))
-    outgoing = changes.filter(stored.isNotNull()).select("order_id", both_partitions)
-    incoming = changes.withColumn("ingestion_timestamp", F.col("received_at")).to(table.schema)
-    replace_rows(table, outgoing, incoming, ["order_id"])
+    outgoing = reached_partitions(table, changes.filter(F.col(STORED).isNotNull()))
+    incoming = changes.filter(~_is_deleted(changes)).withColumn("ingestion_timestamp", F.col("received_at"))
+    replace_rows(table, outgoing, incoming.to(table.schema), ["order_id"])
 
 
 def changed_orders(table: Table, orders: DataFrame) -> DataFrame:

@@ -14,9 +14,18 @@ _ERASURES = schemas.layout(order_id=StringType())
 
 
 class Lake:
-    """Where the batch jobs find each other's output under the given ``settings``."""
+    """Where the batch jobs find each other's output under the given ``settings``.
 
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+    A job that has to remember more of each order gives bronze or silver a schema with further columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        bronze_schema: StructType = schemas.BRONZE_SALES,
+        silver_schema: StructType = schemas.SILVER_SALES,
+    ) -> None:
         bronze, silver, fmt = settings.bronze_path, settings.silver_path, settings.table_format
         sales_partitions = (*schemas.MONTH_COLUMNS, "day") if settings.partition_by_day else schemas.MONTH_COLUMNS
         self.spark = spark
@@ -27,19 +36,23 @@ class Lake:
         self.booked_landing = f"{bronze}/parquet/booked_orders"
         self.partner_landing = f"{bronze}/parquet/partner_orders"
         self.returns_landing = f"{bronze}/parquet/order_returns"
-        self.bronze = Table(spark, f"{bronze}/sales", schemas.BRONZE_SALES, fmt=fmt)
+        self.bronze = Table(spark, f"{bronze}/sales", bronze_schema, fmt=fmt)
         self.quarantine = Table(spark, f"{bronze}/quarantine", schemas.QUARANTINED_LINES, fmt=fmt)
+        self.deliveries = Table(spark, f"{bronze}/deliveries", schemas.DELIVERY_VERDICTS, fmt=fmt)
+        self.rejected_files = Table(spark, f"{bronze}/rejected_files", schemas.CSV_ARCHIVE, fmt=fmt)
+        self.returns = Table(spark, f"{bronze}/returns", schemas.ORDER_RETURNS, fmt=fmt)
+        self.rejected_returns = Table(spark, f"{bronze}/rejected_returns", schemas.ORDER_RETURNS, fmt=fmt)
         self.corrections = Table(spark, f"{bronze}/corrections", _CORRECTIONS, fmt=fmt)
         self.erasures = Table(spark, f"{bronze}/erased_orders", _ERASURES, fmt=fmt)
-        self.silver = Table(spark, f"{silver}/sales", schemas.SILVER_SALES, sales_partitions, fmt)
+        self.silver = Table(spark, f"{silver}/sales", silver_schema, sales_partitions, fmt)
         self.sales_by_category = Table(spark, f"{silver}/sales_by_category", schemas.CATEGORY_TOTALS, fmt=fmt)
         self.sales_by_region = Table(spark, f"{silver}/sales_by_region", schemas.REGION_TOTALS, fmt=fmt)
         self.customer_summary = self.gold("customer_summary", schemas.CUSTOMER_SUMMARY)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, **layer_schemas: StructType) -> "Lake":
         """Return a new, empty lake in the shared scratch folder."""
-        return cls(spark, Settings.under(scratch_path(spark, "lake")))
+        return cls(spark, Settings.under(scratch_path(spark, "lake")), **layer_schemas)
 
     def sales(self) -> DataFrame:
         """Return the rows of silver, after completing a merge that died half way."""

@@ -55,10 +55,10 @@ def run_medallion(
 def layer_totals(lake: Lake) -> DataFrame:
     """Return the row count and net revenue of each stored table; after a sound run the revenues agree."""
     revenues = {
-        "bronze": (lake.bronze, F.lit(None).cast("double")),
-        "silver": (lake.silver, F.sum("net_revenue")),
-        "sales_by_category": (lake.sales_by_category, F.sum("total_net_revenue")),
-        "sales_by_region": (lake.sales_by_region, F.sum("total_net_revenue")),
+        "bronze": (lake.bronze.read(), F.lit(None).cast("double")),
+        "silver": (lake.sales(), F.sum("net_revenue")),
+        "sales_by_category": (lake.sales_by_category.read(), F.sum("total_net_revenue")),
+        "sales_by_region": (lake.sales_by_region.read(), F.sum("total_net_revenue")),
     }
-    rows = (table.read().agg(F.lit(name), F.count(F.lit(1)), revenue) for name, (table, revenue) in revenues.items())
+    rows = (stored.agg(F.lit(name), F.count(F.lit(1)), revenue) for name, (stored, revenue) in revenues.items())
     return reduce(DataFrame.union, rows).toDF("table_name", "row_count", "total_net_revenue")

@@ -76,7 +76,8 @@ def store_rolled_up(lake: Lake, cells: DataFrame) -> list[FrameInfo]:
 
 def store_totals(lake: Lake) -> list[FrameInfo]:
     """Rebuild both total tables from one scan of stored silver, so they agree with it and with each other."""
-    return store_rolled_up(lake, checkpoint(sales_cells(lake.sales().drop("order_id"), lake.settings.money_scale)))
+    cells = sales_cells(lake.sales().drop("order_id"), money_scale=lake.settings.money_scale)
+    return store_rolled_up(lake, checkpoint(cells))
 
 
 def transform(lake: Lake) -> list[FrameInfo]:

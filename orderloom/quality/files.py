@@ -3,13 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import all_filled
+from orderloom.functions.dates import ISO_DAY, parse_day
 from orderloom.operators.running import running_totals
 from orderloom.operators.skew import HotKeys, lookup_join, with_group_values
-from orderloom.schemas import ORDER_COLUMNS
+from orderloom.schemas import ORDER_COLUMNS, REQUIRED_COLUMNS
 from orderloom.sources.archive import is_data_line
-from orderloom.sources.csv_files import header_names
+from orderloom.sources.csv_files import header_names, parse_csv_line
 from orderloom.workspace import checkpoint
 
+MIN_SOUND_PERCENT = 90
+
 _FINGERPRINT = ("lines", "digest_a", "digest_b")
 _HEADER_STATUSES = ("bad", "reordered", "ok")
 
@@ -57,3 +61,19 @@ def audit_csv_files(lines: DataFrame) -> DataFrame:
         "data_lines",
         F.nullif("original", "file_id").alias("duplicate_of"),
     )
+
+
+def judge_deliveries(
+    lines: DataFrame, date_format: str = ISO_DAY, min_sound_percent: int = MIN_SOUND_PERCENT
+) -> DataFrame:
+    """Return per file its ``data_lines``, its ``sound_lines`` and whether enough are sound for it to be ``accepted``.
+
+    A sound line has all required columns and a real day as its date. The date is what gives away a file with
+    reordered columns, whose lines can all be complete. A file without a sound line is never accepted.
+    """
+    is_data, sound = F.col("is_data"), F.col("sound_lines")
+    fields = F.inline(F.array(parse_csv_line(F.col("line_text"))))
+    is_sound = is_data & all_filled(REQUIRED_COLUMNS) & parse_day(F.col("order_date"), date_format).isNotNull()
+    files = lines.select("file_id", is_data_line().alias("is_data"), fields).groupBy("file_id")
+    counts = files.agg(F.count_if(is_data).alias("data_lines"), F.count_if(is_sound).alias("sound_lines"))
+    return counts.withColumn("accepted", (sound > 0) & (sound * 100 >= F.col("data_lines") * min_sound_percent))

@@ -19,6 +19,7 @@ TOPICS = (
     "rows",
     "medallion",
     "updates",
+    "returns",
     "quality",
     "repairs",
     "monitoring",

@@ -5,12 +5,20 @@ state those results without ``ingestion_timestamp``.
 """
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType, TimestampType
-
-from orderloom.plans.bronze import ingest_csv, ingest_json, ingest_with_quarantine, load_bronze
+from pyspark.sql.types import IntegerType, NumericType, StructType, TimestampType
+
+from orderloom.plans.bronze import (
+    delivery_report,
+    ingest_csv,
+    ingest_json,
+    ingest_sound_files,
+    ingest_with_quarantine,
+    load_bronze,
+)
 from orderloom.plans.lake import Lake
 from orderloom.queries.sql_parts import (
     COMPLETE,
@@ -23,11 +31,12 @@ from orderloom.queries.sql_parts import (
     ORDER,
     real_day,
 )
-from orderloom.schemas import ACCOUNTING_ORDERS, RAW_ORDERS, REQUIRED_COLUMNS, layout
+from orderloom.schemas import ACCOUNTING_ORDERS, BRONZE_BY_FILE, RAW_ORDERS, REQUIRED_COLUMNS, layout
 from orderloom.sources.archive import restore_csv_files, restore_json_files
 from orderloom.sources.csv_files import read_csv
 from orderloom.sources.datasets import load
 from orderloom.sources.json_files import describe_fields, read_json_files
+from orderloom.sources.json_inference import as_flag, as_number, as_text, as_texts, load_inferred, value_at
 from orderloom.sources.tables import Table
 from orderloom.workspace import scratch_path
 
@@ -72,6 +81,21 @@ SELECT file_id, line_no, line_text, concat_ws(',', {_NULL_NAMES}) AS null_column
 FROM {CSV_ORDERS} WHERE NOT ({COMPLETE})"""
 
 
+def bronze_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every CSV file before it reaches bronze, hold back bad ones whole, and report on each."""
+    lake = Lake.scratch(spark, bronze_schema=BRONZE_BY_FILE)
+    ingest_sound_files(lake, load(spark, data_dir, "order_csv_lines"))
+    return delivery_report(lake)
+
+
+BRONZE_DELIVERY_GATE_SQL = f"""
+SELECT file_id, count(line_no) AS data_lines,
+       count({real_day("order_date")}) FILTER ({COMPLETE}) AS sound_lines,
+       sound_lines > 0 AND sound_lines >= 0.9 * data_lines AS accepted,
+       if(accepted, count(*) FILTER ({COMPLETE}), 0) AS stored_rows
+FROM (SELECT DISTINCT file_id FROM order_csv_lines) LEFT JOIN {CSV_ORDERS} USING (file_id) GROUP BY file_id"""
+
+
 def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the multi-line JSON order files into bronze, passing over broken files."""
     lake = Lake.scratch(spark)
@@ -83,6 +107,42 @@ def json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 JSON_INGEST_UNSTAMPED_SQL = f"SELECT {ORDER} FROM {JSON_ORDERS} WHERE {COMPLETE}"
 
 
+def json_inferred_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the JSON order files without a declared schema, and return the orders with their extra keys."""
+    lake = Lake.scratch(spark)
+    restore_json_files(load(spark, data_dir, "order_json_files"), lake.json_landing)
+    stored = load_inferred(read_json_files(spark, lake.json_landing), scratch_path(spark, "inferred")).read()
+    value = partial(value_at, stored)
+    readers = {field.name: as_number if isinstance(field.dataType, NumericType) else as_text for field in RAW_ORDERS}
+    return stored.select(
+        *(read(value(name)).alias(name) for name, read in readers.items()),
+        as_text(value("shipping", "method")).alias("shipping_method"),
+        as_number(value("shipping", "days")).alias("shipping_days"),
+        F.array_join(as_texts(value("tags")), ",").alias("tags"),
+        as_flag(value("gift")).alias("gift"),
+        as_number(value("points")).alias("points"),
+        as_text(value("coupon")).alias("coupon"),
+    )
+
+
+def _json_number(path: str) -> str:
+    return rf"try_cast(regexp_extract(o ->> '$.{path}', '^[-+.\deE]+$') AS DOUBLE)"
+
+
+JSON_INFERRED_INGEST_SQL = f"""
+SELECT o ->> 'order_id' AS order_id, o ->> 'order_date' AS order_date, o ->> 'customer_id' AS customer_id,
+       o ->> 'product_id' AS product_id, o ->> 'product_name' AS product_name, o ->> 'category' AS category,
+       {_json_number("quantity")} AS quantity, {_json_number("unit_price")} AS unit_price,
+       {_json_number("discount")} AS discount, o ->> 'region' AS region,
+       o ->> '$.shipping.method' AS shipping_method, {_json_number("shipping.days")} AS shipping_days,
+       CASE WHEN json_type(o, 'tags') = 'ARRAY' THEN coalesce(array_to_string(
+           [json_extract_string(tag, '$') FOR tag IN json_extract(o, '$.tags[*]') IF json_type(tag) = 'VARCHAR'], ','
+       ), '') END AS tags,
+       CASE WHEN json_type(o, 'gift') = 'BOOLEAN' THEN (o ->> 'gift') = 'true' END AS gift,
+       {_json_number("points")} AS points, o ->> 'coupon' AS coupon
+FROM {JSON_OBJECTS}"""
+
+
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields of the JSON order files, their types and how often each is filled."""
     folder = scratch_path(spark, "json")

@@ -16,12 +16,14 @@ from orderloom.queries.medallion import CUSTOMER_SUMMARY_SQL, TOP_PRODUCTS_SQL
 from orderloom.queries.quality import DAILY_QUALITY_CHECKS_SQL
 from orderloom.queries.sql_parts import COMPLETE, LATEST_VERSIONS, NET, ORDER, TOTALS, VALID_FEED
 from orderloom.schemas import RAW_ORDERS, REQUIRED_COLUMNS
+from orderloom.settings import Settings
 from orderloom.sources.archive import restore_csv_files
 from orderloom.sources.csv_files import stream_csv
 from orderloom.sources.datasets import load
 from orderloom.sources.tables import Table
 from orderloom.streaming import intake, monitors
 from orderloom.streaming.matching import PartnerMatcher
+from orderloom.streaming.medallion import LiveLake
 from orderloom.streaming.runner import catch_up, replay, split_by_time
 from orderloom.streaming.sessions import SessionTracker
 from orderloom.streaming.silver import CategoryTracker, keep_sales_current, live_sales_table
@@ -34,6 +36,7 @@ _AMOUNTS = ("quantity", "unit_price", "discount")
 _TIME_COLUMNS = {
     "order_feed": "received_at",
     "order_csv_lines": "received_at",
+    "order_returns": "received_at",
     "partner_orders": "sent_at",
     "booked_orders": "order_date",
 }
@@ -91,6 +94,20 @@ def stream_category_totals(spark: SparkSession, data_dir: str, cuts: Sequence[da
 STREAM_CATEGORY_TOTALS_SQL = f"SELECT year, month, category, {TOTALS} FROM {LATEST_VERSIONS} GROUP BY ALL"
 
 
+def stream_medallion(spark: SparkSession, data_dir: str, cuts: Sequence[date] = FEED_CUTS) -> DataFrame:
+    """Keep bronze, silver and both total tables current from orders and cancellations; return the region totals."""
+    folder = scratch_path(spark, "stream")
+    live = LiveLake(spark, Settings.under(folder))
+    notices = _deliveries(spark, data_dir, "order_returns", cuts, "order_id", "kind")
+    replay(live.track, folder, _deliveries(spark, data_dir, "order_feed", cuts), notices)
+    return live.lake.sales_by_region.read()
+
+
+STREAM_MEDALLION_SQL = f"""
+SELECT region, {TOTALS}
+FROM {LATEST_VERSIONS} ANTI JOIN (FROM order_returns WHERE kind = 'cancel') USING (order_id) GROUP BY ALL"""
+
+
 def stream_region_windows(spark: SparkSession, data_dir: str, cuts: Sequence[date] = FEED_CUTS) -> DataFrame:
     """Monitor the volume and value of incoming orders per region over sliding 24-hour windows."""
     folder = scratch_path(spark, "stream")
@@ -126,7 +143,7 @@ def stream_customer_summary(spark: SparkSession, data_dir: str, cuts: Sequence[d
     summary = monitors.live_customers_table(spark, f"{folder}/customers")
     job = partial(monitors.keep_customer_summary, summary=summary)
     replay(job, folder, _deliveries(spark, data_dir, "booked_orders", cuts, "customer_id", "order_date", *_AMOUNTS))
-    return summary.read().drop(*summary.partition_by)
+    return summary.read()
 
 
 STREAM_CUSTOMER_SUMMARY_SQL = CUSTOMER_SUMMARY_SQL

@@ -1,6 +1,7 @@
 """Column layouts of the order tables, from raw deliveries to stored totals."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -60,6 +61,12 @@ PARTNER_ORDERS = layout(
     sent_at=TimestampType(),
 )
 
+ORDER_RETURNS = layout(
+    return_id=LongType(), order_id=StringType(), kind=StringType(), units=IntegerType(), received_at=TimestampType()
+)
+# The two kinds of notice: the whole order is called off, or some of its units are sent back.
+CANCEL, RETURN = "cancel", "return"
+
 CSV_ARCHIVE = layout(
     file_id=LongType(),
     line_no=IntegerType(),
@@ -86,7 +93,10 @@ _SALES_MEASURES = {
 }
 
 BRONZE_SALES = layout(RAW_ORDERS, ingestion_timestamp=TimestampType())
+BRONZE_BY_FILE = layout(BRONZE_SALES, file_id=LongType())
 SILVER_SALES = layout(BRONZE_SALES, order_date=DateType(), **DERIVED_COLUMNS)
+LIVE_SALES = layout(CLEAN_ORDERS, **DERIVED_COLUMNS, received_at=TimestampType())
+RETURNABLE_SALES = layout(CLEAN_ORDERS, **DERIVED_COLUMNS, returned_units=LongType())
 CATEGORY_TOTALS = layout(year=IntegerType(), month=IntegerType(), category=StringType(), **_SALES_MEASURES)
 REGION_TOTALS = layout(region=StringType(), **_SALES_MEASURES)
 CUSTOMER_SUMMARY = layout(
@@ -100,3 +110,4 @@ CUSTOMER_SUMMARY = layout(
 QUARANTINED_LINES = layout(
     file_id=LongType(), file_name=StringType(), line_no=IntegerType(), line_text=StringType(), null_columns=StringType()
 )
+DELIVERY_VERDICTS = layout(file_id=LongType(), data_lines=LongType(), sound_lines=LongType(), accepted=BooleanType())

@@ -10,6 +10,7 @@ INPUT_TABLES = {
     "order_feed": schemas.ORDER_FEED,
     "booked_orders": schemas.CLEAN_ORDERS,
     "partner_orders": schemas.PARTNER_ORDERS,
+    "order_returns": schemas.ORDER_RETURNS,
     "order_csv_lines": schemas.CSV_ARCHIVE,
     "order_json_files": schemas.JSON_ARCHIVE,
 }

@@ -5,16 +5,18 @@ without the other.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.plans.lake import Lake
-from orderloom.schemas import CLEAN_ORDERS, ORDER_FEED, PARTNER_ORDERS
+from orderloom.schemas import CLEAN_ORDERS, ORDER_FEED, ORDER_RETURNS, PARTNER_ORDERS
 from orderloom.sources.csv_files import stream_csv
 from orderloom.sources.tables import Table
 from orderloom.streaming import intake, monitors, runner, silver
 from orderloom.streaming.matching import PartnerMatcher
+from orderloom.streaming.medallion import LiveLake
 from orderloom.streaming.sessions import SessionTracker
 
 
@@ -42,6 +44,12 @@ def _totals(lake: Lake, folder: str) -> DataStreamWriter:
     return silver.CategoryTracker(lake.spark, folder).track(_feed(lake))
 
 
+def _medallion(lake: Lake, folder: str) -> DataStreamWriter:
+    settings = replace(lake.settings, bronze_path=f"{folder}/bronze", silver_path=f"{folder}/silver")
+    notices = lake.spark.readStream.schema(ORDER_RETURNS).parquet(lake.returns_landing)
+    return LiveLake(lake.spark, settings).track(_feed(lake), notices)
+
+
 def _windows(lake: Lake, folder: str) -> DataStreamWriter:
     return monitors.keep_region_windows(_feed(lake), monitors.region_windows_table(lake.spark, f"{folder}/windows"))
 
@@ -74,6 +82,7 @@ JOBS: dict[str, Callable[[Lake, str], DataStreamWriter]] = {
     "versions": _versions,
     "sales": _sales,
     "totals": _totals,
+    "medallion": _medallion,
     "windows": _windows,
     "quality": _quality,
     "sessions": _sessions,

@@ -4,8 +4,6 @@ A version that is read later may well have been received earlier, so both jobs h
 batch against the version that they already have.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,14 +12,14 @@ from pyspark.sql.types import IntegerType, StructType, TimestampType
 from orderloom.operators.dedup import latest_versions
 from orderloom.operators.enrich import enrich
 from orderloom.operators.lookups import SHELF, from_shelves, shelved
-from orderloom.plans.corrections import STORED, beside_stored, current_sales, match_orders, sales_table, store_changes
+from orderloom.plans.corrections import STORED, beside_stored, current_sales, match_orders, store_changes
 from orderloom.plans.running_tables import POSTED_COLUMNS, CategoryLedger
-from orderloom.schemas import CATEGORY_TOTALS, CLEAN_ORDERS, MONTH_COLUMNS, ORDER_COLUMNS, SILVER_SALES, layout
+from orderloom.schemas import CATEGORY_TOTALS, CLEAN_ORDERS, LIVE_SALES, MONTH_COLUMNS, ORDER_COLUMNS, layout
 from orderloom.sources.tables import BatchTable, Table
 from orderloom.workspace import checkpoint
 
-_VERSION_COLUMNS = (*ORDER_COLUMNS, "received_at")
-_REPLACED = StructType([SILVER_SALES[name] for name in POSTED_COLUMNS])
+VERSION_COLUMNS = (*ORDER_COLUMNS, "received_at")
+_REPLACED = StructType([LIVE_SALES[name] for name in POSTED_COLUMNS])
 _JOURNAL = layout(CLEAN_ORDERS, received_at=TimestampType(), **{STORED: _REPLACED, SHELF: IntegerType()})
 
 
@@ -32,9 +30,10 @@ def _precedence(version: Column) -> Column:
     return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))
 
 
-def _is_new_or_outranks_stored() -> Column:
+def is_new_or_outranks_stored() -> Column:
+    """Return whether an order has no stored version beside it, or one that it replaces."""
     stored = F.col(STORED)
-    return stored.isNull() | (_precedence(F.struct(*_VERSION_COLUMNS)) < _precedence(stored))
+    return stored.isNull() | (_precedence(F.struct(*VERSION_COLUMNS)) < _precedence(stored))
 
 
 def live_sales_table(spark: SparkSession, path: str) -> Table:
@@ -42,23 +41,19 @@ def live_sales_table(spark: SparkSession, path: str) -> Table:
 
     Each month is divided by day, so that the few corrections in a batch rewrite their days and not their months.
     """
-    return replace(sales_table(spark, path, received_at=TimestampType()), partition_by=(*MONTH_COLUMNS, "day"))
+    return Table(spark, path, LIVE_SALES, (*MONTH_COLUMNS, "day"))
 
 
-def merge_orders(orders: DataFrame, sales: Table) -> None:
-    """Store those ``orders``, one row each, that outrank the stored versions; a replayed batch has none."""
+def merge_batch(batch: DataFrame, sales: Table) -> None:
+    """Store the orders in a ``batch`` of the feed that outrank the stored versions; a replayed batch has none."""
+    orders = current_sales(batch)
     if sales.exists():
-        changes = match_orders(sales, orders, _VERSION_COLUMNS).filter(_is_new_or_outranks_stored())
+        changes = match_orders(sales, orders, VERSION_COLUMNS).filter(is_new_or_outranks_stored())
         store_changes(sales, checkpoint(changes))
     else:
         sales.overwrite(orders)
 
 
-def merge_batch(batch: DataFrame, sales: Table) -> None:
-    """Merge the latest valid version of each order in a ``batch`` of the feed."""
-    merge_orders(current_sales(batch), sales)
-
-
 def keep_sales_current(feed: DataFrame, sales: Table) -> DataStreamWriter:
     """Upsert the latest valid version of every order into a :func:`live_sales_table`."""
     return feed.writeStream.foreachBatch(lambda batch, _: merge_batch(batch, sales))
@@ -94,7 +89,7 @@ class CategoryTracker:
             return arrived.withColumn(STORED, F.lit(None).cast(_REPLACED))
         earlier = from_shelves(self._journal.read(before=batch_id).drop(STORED), batch)
         counted = enrich(latest_versions(earlier))
-        changes = beside_stored(arrived, counted, counted.columns).filter(_is_new_or_outranks_stored())
+        changes = beside_stored(arrived, counted, counted.columns).filter(is_new_or_outranks_stored())
         stored = F.col(STORED)
         replaced = F.struct(*(stored[name].alias(name) for name in POSTED_COLUMNS))
         return changes.withColumn(STORED, F.when(stored.isNotNull(), replaced))

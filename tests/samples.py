@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.operators.enrich import enrich
-from orderloom.schemas import CLEAN_ORDERS, ORDER_COLUMNS, ORDER_FEED, PARTNER_ORDERS, WALK_IN_ACCOUNT
+from orderloom.schemas import CLEAN_ORDERS, ORDER_COLUMNS, ORDER_FEED, ORDER_RETURNS, PARTNER_ORDERS, WALK_IN_ACCOUNT
 from orderloom.sources.datasets import INPUT_TABLES, input_path
 
 NAN = float("nan")
@@ -59,6 +59,21 @@ def sales(spark, *rows):
     return enrich(spark.createDataFrame(_arrow(map(_with_typed_date, rows), CLEAN_ORDERS)))
 
 
+def notice(return_id, order_id, kind="cancel", units=None, received="2024-03-09T12:00"):
+    """Return a row of ``order_returns``."""
+    return dict(zip(ORDER_RETURNS.names, (return_id, order_id, kind, units, at(received))))
+
+
+def notices(spark, *rows):
+    """Return :func:`notice` rows as a table."""
+    return spark.createDataFrame(_arrow(rows, ORDER_RETURNS))
+
+
+def rows_by_file(folder):
+    """Return the number of rows in each Parquet file under ``folder``."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
+
+
 def write_input_tables(folder, **tables):
     """Write a data folder from lists of rows; tables that are not given are empty."""
     tables["booked_orders"] = map(_with_typed_date, tables.get("booked_orders", ()))
@@ -196,14 +211,24 @@ def _awkward_json(rng):
         yield {"file_id": file_id, "file_name": "f", "received_at": received_at, "body": body}
 
 
+def _awkward_returns(rng):
+    kinds = ["return"] * 8 + ["cancel", "CANCEL", "", None]
+    moments = ["2023-12-31T23:59", "2024-01-01T00:00", "2024-06-30T23:30", "2024-07-01T00:00"]
+    for return_id in range(300):
+        order_id = rng.choice([None, "no receipt", "o0", "o399", *[f"o{rng.randrange(340, 420)}"] * 8])
+        row = notice(return_id, order_id, rng.choice(kinds), rng.choice([None, -1, 0, 1, 1, 1, 2]), rng.choice(moments))
+        yield from [row] * rng.choice([1, 1, 1, 2, 9])
+
+
 def awkward_tables(seed):
     """Return small input tables that are dense with ties, nulls, NaN, border cases and dominant keys."""
     rng = random.Random(seed)
-    notices = (dict(zip(PARTNER_ORDERS.names, row.values())) for row in _awkward_feed(rng, 100, "%d.%m.%Y"))
+    partner = (dict(zip(PARTNER_ORDERS.names, row.values())) for row in _awkward_feed(rng, 100, "%d.%m.%Y"))
     return {
         "order_feed": list(_awkward_feed(rng, 250, "%Y-%m-%d")),
         "booked_orders": _awkward_booked(rng),
-        "partner_orders": list(notices),
+        "partner_orders": list(partner),
         "order_csv_lines": list(_awkward_csv(rng)),
         "order_json_files": list(_awkward_json(rng)),
+        "order_returns": list(_awkward_returns(rng)),
     }

@@ -10,7 +10,7 @@ from orderloom.plans.medallion import layer_totals
 from orderloom.schemas import ORDER_COLUMNS, PARTNER_ORDERS, WALK_IN_ACCOUNT
 from orderloom.streaming.jobs import JOBS, run_job
 from tests.comparing import assert_same_rows
-from tests.samples import feed, order, sales, write_file
+from tests.samples import feed, notice, notices, order, sales, write_file
 from tests.test_medallion import DELIVERY, LAYERS
 
 
@@ -45,11 +45,37 @@ def test_the_backfill_and_anonymise_commands_change_only_what_they_name(spark, l
     main(["run", *root, "--until", "silver"])
     feed(spark, order("6", customer_id="di"), order("7", order_date="2024-04-01")).write.parquet(str(tmp_path / "feed"))
     main(["backfill", *root, str(tmp_path / "feed"), "2024-03"])
-    main(["anonymise", *root, "--idle-days", "33"])
+    main(["anonymise", *root, "--idle-days", "33", "--as-of", "2024-03-05"])
     expected = [("1", WALK_IN_ACCOUNT), ("2", "bo"), ("3", WALK_IN_ACCOUNT), ("6", "di")]
     assert_same_rows(lake.silver.read().select("order_id", "customer_id"), expected)
 
 
+def test_a_rebuild_keeps_corrections_and_neither_it_nor_a_merge_restores_an_erased_buyer(spark, lake, root, tmp_path):
+    main(["run", *root, "--until", "silver"])
+    main(["anonymise", *root, "--idle-days", "33", "--as-of", "2024-03-05"])
+    feed(spark, order("1", quantity=7), order("2", customer_id="bo", quantity=9)).write.parquet(str(tmp_path / "feed"))
+    expected = [("1", WALK_IN_ACCOUNT, 7), ("2", "bo", 9), ("3", WALK_IN_ACCOUNT, 2)]
+    for command in (["merge", str(tmp_path / "feed")], ["run", "--until", "silver"]):
+        main([*command, *root])
+        assert_same_rows(lake.silver.read().select("order_id", "customer_id", "quantity"), expected)
+
+
+def test_the_returns_command_stores_what_is_left_of_the_revenue(spark, lake, root, tmp_path):
+    main(["run", *root, "--until", "silver"])
+    notices(spark, notice(1, "2")).write.parquet(str(tmp_path / "notices"))
+    main(["returns", *root, str(tmp_path / "notices")])
+    left = lake.gold("revenue_after_returns").read().select("month", "net_after_returns")
+    assert_same_rows(left, [(None, 2.0), (1, 15.0), (2, 25.0), (3, -25.0)])
+
+
+def test_the_gate_holds_back_a_bad_file_whole_and_loads_the_complete_lines_of_a_good_one(lake, root):
+    write_file(f"{lake.csv_landing}/sound.csv", DELIVERY[0], *[DELIVERY[3]] * 9, DELIVERY[4])
+    main(["ingest", *root, "--source", "gated-csv"])
+    assert_same_rows(lake.deliveries.read().drop("file_id"), [(6, 4, False), (10, 9, True)])
+    assert_same_rows(lake.bronze.read().select("order_id"), [("2",)] * 9 + [("3",)])
+    assert_same_rows(lake.rejected_files.read().select("line_no", "line_text"), list(enumerate(DELIVERY, 1)))
+
+
 def test_a_bad_delivery_ends_the_run_command_with_a_plain_message(lake, root, tmp_path):
     settings = write_file(tmp_path / "lake.yaml", "max_rejected_share: 0.1")
     with pytest.raises(SystemExit, match="bad delivery: 5 of 6"):
@@ -107,10 +133,12 @@ def test_every_streaming_job_takes_in_what_has_landed(spark, lake):
     delivery.write.parquet(lake.feed_landing)
     delivery.toDF(*PARTNER_ORDERS.names).write.parquet(lake.partner_landing)
     sales(spark, order("a")).write.parquet(lake.booked_landing)
+    notices(spark, notice(1, "b")).write.parquet(lake.returns_landing)
+    elsewhere = {"bronze": lake.bronze.path, "medallion": f"{lake.live_folder('medallion')}/silver/sales"}
 
     def rows_stored_by(name):
         run_job(lake, name)
-        return read_table(spark, lake.bronze.path if name == "bronze" else f"{lake.live_folder(name)}/{name}").count()
+        return read_table(spark, elsewhere.get(name, f"{lake.live_folder(name)}/{name}")).count()
 
     with ThreadPoolExecutor(5) as pool:
         counts = dict(zip(JOBS, pool.map(rows_stored_by, JOBS)))

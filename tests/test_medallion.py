@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from orderloom import Lake, Settings, aggregate_sales_by_category, aggregate_sales_by_region, run_medallion
 from orderloom.plans import silver
-from orderloom.plans.bronze import ingest_json, ingest_with_quarantine
-from orderloom.plans.medallion import STAGES, BadDeliveryError, layer_totals
+from orderloom.plans.bronze import BadDeliveryError, ingest_json, ingest_with_quarantine
+from orderloom.plans.medallion import STAGES, layer_totals
 from orderloom.queries.ingestion import BRONZE_INGEST_UNSTAMPED_SQL, bronze_append
 from orderloom.sources.archive import is_data_line
 from orderloom.sources.datasets import load
@@ -91,14 +91,14 @@ def test_a_restart_repairs_a_failure_in_the_middle_of_writing_silver(lake, monke
 
 
 @pytest.mark.parametrize("next_delivery", [[HEADER], [*DELIVERY, "junk"]], ids=["empty", "too many rejects"])
-def test_a_bad_delivery_stops_the_run_and_leaves_silver_alone(spark, lake, next_delivery):
+def test_a_bad_delivery_stops_the_run_and_leaves_the_lake_alone(spark, lake, next_delivery):
     guarded = Lake(spark, replace(lake.settings, max_rejected_share=0.2))
     run_medallion(guarded, "monday", until="silver")
     write_file(f"{lake.csv_landing}/orders.csv", *next_delivery)
     for _ in range(2):
         with pytest.raises(BadDeliveryError):
             run_medallion(guarded, "tuesday")
-    assert lake.silver.read().count() == 3
+    assert (lake.bronze.read().count(), lake.silver.read().count()) == (5, 3)
 
 
 def test_settings_reach_the_jobs(spark, tmp_path):

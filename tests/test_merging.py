@@ -10,12 +10,13 @@ from pyspark.sql.types import BooleanType, StringType
 
 from orderloom import Lake, Table
 from orderloom.operators.enrich import add_ingestion_timestamp
+from orderloom.plans.analysis import store_customer_summary
 from orderloom.plans.corrections import backfill_month, merge_feed, sales_table
 from orderloom.plans.running_tables import CategoryLedger, CustomerLedger
 from orderloom.schemas import RAW_ORDERS
 from orderloom.sources import merging
 from tests.comparing import assert_same_rows
-from tests.samples import NAN, feed, order, sales
+from tests.samples import NAN, feed, order, rows_by_file, sales
 
 JANUARY, MAY, JUNE = "2024-01-10", "2024-05-10", "2024-06-10"
 
@@ -111,6 +112,14 @@ def test_the_silver_table_of_a_lake_takes_corrections(spark, lake):
     assert_same_rows(lake.silver.read().select("order_id", "net_revenue"), [("a", 50.0), ("b", 10.0)])
 
 
+def test_reports_never_read_a_merge_that_died_half_way(spark, lake, monkeypatch):
+    lake.silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"), order("b"))))
+    with dying_while_publishing(monkeypatch):
+        merge_feed(lake.silver, feed(spark, order("a", quantity=5)))
+    store_customer_summary(lake)
+    assert_same_rows(lake.customer_summary.read().select("total_orders", "total_net_revenue"), [(2, 60.0)])
+
+
 def test_a_lake_that_is_partitioned_by_day_rewrites_only_the_days_that_change(spark, lake):
     silver = Lake(spark, replace(lake.settings, partition_by_day=True)).silver
     silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"), order("b", order_date="2024-03-06"))))
@@ -155,7 +164,7 @@ def test_merging_refuses_partition_folders_named_by_free_text(spark, tmp_path):
         merging.upsert(Table(spark, str(tmp_path), RAW_ORDERS, ("region",)), feed(spark), ["order_id"])
 
 
-@pytest.mark.parametrize("slip", [NAN, float("inf"), 1e14])
+@pytest.mark.parametrize("slip", [NAN, float("inf"), 1e14, 2e15, -3e40, 1e300])
 def test_category_totals_recover_exactly_when_a_wild_price_is_corrected(spark, tmp_path, slip):
     booked = sales(spark, order("slipped", unit_price=slip), order("sound", unit_price=0.1))
     ledger = CategoryLedger(spark, str(tmp_path))
@@ -185,9 +194,18 @@ def test_category_totals_count_a_load_once_and_drop_emptied_groups(spark, tmp_pa
 def test_customer_summary_counts_each_load_once(spark, tmp_path):
     booked = sales(spark, order("booked", order_date=None), order("idle", customer_id="cy"))
     first = feed(spark, order("booked", quantity=9), order("second"), order("first", customer_id="bo"))
-    ledger = CustomerLedger(spark, str(tmp_path), buckets=2)
+    ledger = CustomerLedger(spark, str(tmp_path), snapshot_every=2)
     ledger.open(booked)
     for load, load_no in ((first, 1), (first, 1), (feed(spark, order("third", order_date=JUNE)), 2), (first, 1)):
         ledger.post_feed(load, booked, load_no)
     summary = ledger.summary().select("customer_id", "total_net_revenue", F.month("last_order_date"), "added_orders")
     assert_same_rows(summary, [("ann", 30.0, 6, 2), ("bo", 10.0, 3, 1), ("cy", 10.0, 3, 0)])
+
+
+def test_a_small_load_writes_only_the_customers_that_it_changes(spark, tmp_path):
+    booked = sales(spark, *(order(f"old {number}", customer_id=str(number)) for number in range(10_000)))
+    ledger = CustomerLedger(spark, str(tmp_path))
+    ledger.open(booked)
+    ledger.post_feed(feed(spark, *(order(f"new {number}", customer_id=str(number)) for number in range(40))), booked, 1)
+    assert sum(rows_by_file(tmp_path).values()) == 10_000 + 40
+    assert_same_rows(ledger.summary().groupBy("total_orders").count(), [(1, 9_960), (2, 40)])

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.operators.enrich import add_ingestion_timestamp
-from orderloom.plans.corrections import match_feed
-from orderloom.plans.silver import silver_rows
+from orderloom.plans.corrections import current_sales, match_orders, merge_feed
+from orderloom.plans.silver import silver_rows, store_totals
 from orderloom.sources.datasets import booked_sales, load
 from tests.running import QUERIES
 from tests.samples import feed, order, sales
@@ -58,7 +59,7 @@ def test_reconciliation_joins_on_the_partitioning_that_deduplication_left(spark,
 
 def test_a_small_feed_is_merged_without_shuffling_the_stored_table(spark, small_dir, lake, plan_of):
     lake.silver.overwrite(add_ingestion_timestamp(booked_sales(spark, small_dir)))
-    plan = plan_of(match_feed(lake.silver, feed(spark, order("SO-7"), order("SO-9")), ["quantity"]))
+    plan = plan_of(match_orders(lake.silver, current_sales(feed(spark, order("SO-7"), order("SO-9"))), ["quantity"]))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(order_id,SO-7\).*LessThanOrEqual\(order_id,SO-9\)", plan)
     assert "ReadSchema: struct<order_id:string,quantity:int>" in plan
@@ -68,9 +69,30 @@ def test_a_small_feed_is_merged_without_shuffling_the_stored_table(spark, small_
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_large_feed_is_thinned_out_and_shuffled_once_for_a_merge(spark, small_dir, lake, plan_of):
     lake.silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"))))
-    plan = plan_of(match_feed(lake.silver, load(spark, small_dir, "order_feed"), []))
-    assert plan.count("Exchange") == 2
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+    winners = current_sales(load(spark, small_dir, "order_feed"))
+    assert plan_of(winners).count("Exchange") == 1
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(winners))
+    assert "order_feed" not in plan_of(match_orders(lake.silver, winners, []))
+
+
+def counting(rows):
+    """Return ``rows`` and an accumulator of how many of them have been read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.filter(F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()()), read
+
+
+def test_a_merge_reads_its_feed_once(spark, lake):
+    lake.silver.overwrite(add_ingestion_timestamp(sales(spark, order("a"))))
+    delivery, read = counting(feed(spark, order("a", quantity=2), order("b")))
+    merge_feed(lake.silver, delivery)
+    assert read.value == 2
+
+
+def test_both_total_tables_come_from_one_scan_of_silver(spark, lake, monkeypatch):
+    silver, read = counting(sales(spark, order("a"), order("b", region="Hills")))
+    monkeypatch.setattr(lake, "sales", lambda: silver)
+    assert [info.row_count for info in store_totals(lake)] == [1, 2]
+    assert read.value == 2
 
 
 def test_reading_a_month_of_silver_skips_the_other_partitions(spark, lake, plan_of):

@@ -6,16 +6,16 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from orderloom import Table
+from orderloom import Settings, Table
 from orderloom.plans.running_tables import CategoryLedger
 from orderloom.sources import merging
 from orderloom.sources.csv_files import stream_csv
-from orderloom.streaming import intake, monitors, silver
+from orderloom.streaming import intake, medallion, monitors, silver
 from orderloom.streaming.matching import PartnerMatcher
 from orderloom.streaming.runner import catch_up, replay
 from orderloom.streaming.sessions import SessionTracker
 from tests.comparing import assert_same_rows
-from tests.samples import HEADER, NAN, at, feed, order, write_file
+from tests.samples import HEADER, NAN, at, feed, notice, notices, order, rows_by_file, write_file
 
 NOON = at("2024-03-31T12:00")
 
@@ -91,11 +91,11 @@ def test_a_session_that_grows_into_a_new_month_survives_a_crash_before_its_old_r
 def test_notices_match_on_both_ends_of_the_window_even_if_they_come_first(spark, tmp_path):
     tick, window = timedelta(microseconds=1), timedelta(hours=48)
     delays = [-tick, timedelta(0), window - tick, window, window, window + tick]
-    notices = feed(spark, *(order(order_id, received_at=NOON + delay) for delay in delays for order_id in ("a", None)))
-    notices = notices.select("order_id", "received_at").toDF("ord_no", "sent_at")
+    partner = feed(spark, *(order(order_id, received_at=NOON + delay) for delay in delays for order_id in ("a", None)))
+    partner = partner.select("order_id", "received_at").toDF("ord_no", "sent_at")
     deliveries = feed(spark, *(order(order_id, received_at=NOON) for order_id in ("a", "a", None)))
     matcher = PartnerMatcher(spark, str(tmp_path))
-    replay(matcher.track, str(tmp_path), [deliveries.limit(0), deliveries], [notices, notices])
+    replay(matcher.track, str(tmp_path), [deliveries.limit(0), deliveries], [partner, partner])
     assert_same_rows(matcher.matches().select("delay_seconds"), [(0,), (172_799,), (172_800,)])
 
 
@@ -105,3 +105,60 @@ def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
     replay(partial(monitors.keep_top_products, leaders=leaders), str(tmp_path), [feed(spark, order("a"))])
     assert spark.conf.getAll == before
     assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
+def test_a_correction_rewrites_its_day_and_not_its_month(spark, tmp_path):
+    sales = silver.live_sales_table(spark, str(tmp_path))
+    silver.merge_batch(feed(spark, *(order(str(n), order_date=f"2024-03-{1 + n % 30:02}") for n in range(3000))), sales)
+    before = rows_by_file(tmp_path)
+    batch = feed(spark, order("4", quantity=2, received_at=NOON), order("new", order_date="2024-03-09"))
+    silver.merge_batch(batch, sales)
+    assert sum(rows for file, rows in rows_by_file(tmp_path).items() if file not in before) == 100 + 1
+
+
+@pytest.mark.parametrize("job", ["versions", "totals"])
+def test_one_very_late_order_leaves_the_history_between_unread(spark, tmp_path, job):
+    tracker, versions = silver.CategoryTracker(spark, str(tmp_path)), intake.versions_table(spark, f"{tmp_path}/v")
+    add_batch = {
+        "versions": lambda batch, _: intake.add_unseen_versions(batch.drop("received_at"), versions),
+        "totals": tracker.add_batch,
+    }[job]
+    between = [order(f"SO-{block}000{number}") for block in range(1, 9) for number in range(2)]
+    add_batch(feed(spark, order("SO-00000"), *between, order("SO-90000")), 0)
+    # The files of the orders between are spoilt on purpose, so that reading one would fail the batch.
+    spoilt = [file for file, rows in rows_by_file(tmp_path).items() if rows == 2]
+    for file in spoilt:
+        file.write_bytes(b"unreadable")
+    add_batch(feed(spark, order("SO-00000"), order("SO-90001")), 1)
+    assert len(spoilt) == 8 and len(list(tmp_path.rglob("shelf=*/*.parquet"))) == 11
+
+
+def test_a_product_off_the_list_moves_up_when_the_leader_falls(spark, tmp_path):
+    leaders = Table(spark, str(tmp_path / "leaders"))
+
+    def leader_after(*orders):
+        replay(partial(monitors.keep_top_products, leaders=leaders, top_n=1), str(tmp_path), [feed(spark, *orders)])
+        return leaders.read().first().product_id
+
+    assert leader_after(order("1", product_id="a", quantity=3), order("2", product_id="b", quantity=2)) == "a"
+    assert leader_after(order("3", product_id="b", quantity=2)) == "b"
+    assert leader_after(order("4", product_id="b", discount=4.0)) == "a"
+
+
+def test_a_cancelled_order_stays_out_of_every_layer_but_bronze_even_after_a_crash(spark, tmp_path, monkeypatch):
+    live = medallion.LiveLake(spark, Settings.under(str(tmp_path)))
+
+    def deliver(orders, cancellations):
+        replay(live.track, str(tmp_path), [feed(spark, *orders)], [notices(spark, *cancellations)])
+
+    first = [order("kept"), order("gone", order_date="2024-01-02", region="Hills"), order("incomplete", quantity=None)]
+    deliver(first, [notice(1, "early"), notice(2, "kept", "return", 1)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(medallion, "sales_cells", lambda *_, **__: 1 / 0)
+        deliver([order("early")], [notice(3, "gone")])
+    deliver([order("gone", received_at=NOON), order("kept", order_date="2024-04-01", quantity=3, received_at=NOON)], [])
+
+    assert live.bronze.read().count() == 5
+    assert_same_rows(live.lake.sales().select("order_id", "month"), [("kept", 4)])
+    assert_same_rows(live.lake.sales_by_region.read(), [("Coast", 30.0, 1, 30.0)])
+    assert_same_rows(live.lake.sales_by_category.read(), [(2024, 4, "Kitchen", 30.0, 1, 30.0)])
