@@ -1,6 +1,13 @@
-"""Sends fixed-width records through a shuffle in compressed parcels. As rows they would take several times the room."""
+"""Sends fixed-width records through shuffles in compressed parcels. As rows they would take several times the room.
 
+A parcel pays only if it holds many records. So where there are more addresses than a sender can fill parcels for,
+it addresses ranges of them, and a task within each range sorts the records further, as in a radix partitioning.
+"""
+
+import zlib
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,36 +15,67 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from orderloom.llm.arrays import changes
+from orderloom.llm.scratch import Scratch, store_at
 from orderloom.llm.tasks import Batches, groups, map_batches
 
 PARCELS = "address long, content binary"
+FAN_OUT = 4096
+# With more addresses than this, a task takes several in turn.
+_MAX_TASKS = 1 << 17
 
 
-def pack(records: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
-    """Return one parcel per address. Each holds the first bytes of all its records, then the second, and so on."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    addresses, table = addresses[order], records.take(order).view(np.uint8).reshape(-1, records.itemsize)
-    firsts = np.flatnonzero(changes(addresses))
+def _pack(records: np.ndarray, span: int) -> pa.RecordBatch:
+    """Return a parcel per range of ``span`` addresses. It holds the first bytes of all its records, then the second."""
+    ranges = records["address"] // span
+    records = records.take(np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable"))
+    firsts = np.flatnonzero(changes(records["address"] // span))
     compress = zstandard.ZstdCompressor(level=1).compress
+    table = records.view(np.uint8).reshape(-1, records.itemsize)
     contents = [compress(part.T.tobytes()) for part in np.split(table, firsts)[1:]]
-    return pa.record_batch({"address": addresses[firsts].astype(np.int64), "content": pa.array(contents, pa.binary())})
+    # Each goes to the address of a random one of its records, which gives a relay as much as it will get in the end.
+    picks = firsts + np.array([*map(zlib.crc32, contents)], np.int64) % np.diff(firsts, append=len(records))
+    addresses = records["address"][picks].astype(np.int64)
+    return pa.record_batch({"address": addresses, "content": pa.array(contents, pa.binary())})
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records of one ``kind`` to their ``address``, a field with a number below ``addresses``."""
+
+    kind: np.dtype
+    addresses: int
+    fan_out: int = FAN_OUT
 
+    def pack(self, records: np.ndarray) -> pa.RecordBatch:
+        """Return ``records`` as at most ``fan_out`` parcels."""
+        return _pack(records, self._spans()[0])
 
-def _unpack(parcels: pa.RecordBatch, kind: np.dtype) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(decompress(content.as_buffer()), np.uint8) for content in parcels["content"]]
-    table = np.empty((sum(map(len, parts)) // kind.itemsize, kind.itemsize), np.uint8)
-    np.concatenate([part.reshape(kind.itemsize, -1).T for part in parts], out=table)
-    return table.view(kind).ravel()
+    def deliver(
+        self, parcels: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: str, path: str
+    ) -> DataFrame:
+        """Store at ``path`` what ``work`` makes of each address's records. The sender sees that they fit in memory."""
+        with Scratch(parcels.sparkSession, "parcels") as scratch:
+            for span in self._spans()[1:]:
+                # A record's relay depends on what it was packed with. Stored parcels stay the same on a retry.
+                parcels = self._per_address(scratch.store(parcels), partial(_pack, span=span), PARCELS)
+            return store_at(self._per_address(parcels, work, schema), path)
 
+    def _spans(self) -> list[int]:
+        spans = [1]
+        while spans[0] * self.fan_out < self.addresses:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
 
-def per_address(
-    parcels: DataFrame, addresses: int, kind: np.dtype, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """Apply ``work`` to all records of one address at a time. The sender sees to it that they fit in memory."""
+    def _unpack(self, parcels: pa.RecordBatch) -> np.ndarray:
+        decompress, width = zstandard.ZstdDecompressor().decompress, self.kind.itemsize
+        parts = [np.frombuffer(decompress(content.as_buffer()), np.uint8) for content in parcels["content"]]
+        table = np.empty((sum(map(len, parts)) // width, width), np.uint8)
+        np.concatenate([part.reshape(width, -1).T for part in parts], out=table)
+        return table.view(self.kind).ravel()
 
-    def deliver(batches: Batches) -> Batches:
-        return (work(_unpack(arrived, kind)) for arrived in groups(batches, "address"))
+    def _per_address(self, parcels: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+        def open_parcels(batches: Batches) -> Batches:
+            return (work(self._unpack(arrived)) for arrived in groups(batches, "address"))
 
-    owner = parcels["address"].cast("int")
-    return map_batches(parcels.repartitionById(addresses, owner).sortWithinPartitions("address"), deliver, schema)
+        dealt = parcels.repartitionById(min(self.addresses, _MAX_TASKS), parcels["address"].cast("int"))
+        return map_batches(dealt.sortWithinPartitions("address"), open_parcels, schema)

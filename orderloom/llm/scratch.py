@@ -1,32 +1,20 @@
 """Intermediate tables in the shared folder. They cut lineage, and outlive any executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.sources.markers import locate
-from orderloom.workspace import scratch_path
+from orderloom.workspace import configured, scratch_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop an action's shuffle files when it ends, instead of at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+# Has Spark drop an action's shuffle files when it ends, instead of at some later garbage collection.
+_RELEASING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store_at(rows: DataFrame, path: str, *partition_by: str, **options: object) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return them as stored. A ``path`` in use is an error."""
     spark = rows.sparkSession
-    with _releasing_shuffles(spark):
+    with configured(spark, _RELEASING_SHUFFLES):
         rows.write.options(compression="zstd", **options).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 

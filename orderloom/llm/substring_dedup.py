@@ -18,20 +18,19 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import Ragged, bounds_of, changes, places_in, ranges, scramble
 from orderloom.llm.corpus import texts
-from orderloom.llm.parcels import PARCELS, pack, per_address
-from orderloom.llm.scratch import Scratch, store
-from orderloom.llm.suffix_trees import LEAF, Subtree, Suffixes
+from orderloom.llm.parcels import FAN_OUT, PARCELS, Route
+from orderloom.llm.scratch import Scratch
+from orderloom.llm.suffix_trees import LEAF, PLACE, Subtree, Suffixes
 from orderloom.llm.tasks import Batches, chunks, map_batches
 from orderloom.llm.words import Words
+from orderloom.workspace import scratch_path
 
 _NO_ID = np.iinfo(np.int64).max
 _PREFIXES_PER_GROUP = 16
 _DRAWS_PER_PREFIX = 32
 # Bounds the broadcast to about 100 MB. Prefixes beyond the most frequent are not lengthened: their groups grow.
 _MAX_FREQUENT = 1 << 22
-_MATCH = np.dtype(
-    [("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("source_id", "<i8"), ("source_shift", "<i4")]
-)
+_MATCH = np.dtype([*PLACE, ("source_id", "<i8"), ("source_shift", "<i4")])
 _REPEATS = "rank long, variant long, start long, n_words long, source_id long, source_start long"
 
 
@@ -48,14 +47,14 @@ class _Division:
     crowded_firsts: np.ndarray
 
 
-def _matches(leaves: np.ndarray, sources: np.ndarray, lanes: int) -> pa.RecordBatch:
+def _matches(leaves: np.ndarray, sources: np.ndarray, lanes: Route) -> pa.RecordBatch:
     """Address repeated windows to the lane of their document."""
     matches = np.empty(len(leaves), _MATCH)
     for name in ("doc_id", "variant", "start"):
         matches[name] = leaves[name]
     matches["source_id"], matches["source_shift"] = sources["doc_id"], sources["start"] - leaves["start"]
-    matches = matches.take(np.argsort(matches["doc_id"]))
-    return pack(matches, scramble(matches["doc_id"] ^ matches["variant"]) % lanes)
+    matches["address"] = scramble(matches["doc_id"] ^ matches["variant"]) % lanes.addresses
+    return lanes.pack(matches.take(np.argsort(matches["doc_id"])))
 
 
 def _cut(batches: Batches) -> Batches:
@@ -86,7 +85,8 @@ class SubstringDedup:
 
     Words lie between ASCII white space and are compared as written. Windows are judged on the input, and a repeat
     within one document does not count. A subtree holds about ``group_suffixes`` suffixes. They are built in
-    ``passes`` scans, which divide the shuffle's peak size, about 14 bytes a word in all. Neither changes the result.
+    ``passes`` scans, which divide the shuffle's peak size, about 14 bytes a word in all. A task sends to at most
+    ``fan_out`` others, and more subtrees than that are reached in several shuffles. None of these changes the result.
 
     Texts are read whole; a null text has no words, and one shorter than a window loses none. Rows that share an id
     are each returned and take nothing from each other. A null id is the greatest. Other columns are ignored, and
@@ -96,10 +96,11 @@ class SubstringDedup:
     window: int = 13
     group_suffixes: int = 1_000_000
     passes: int = 2
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
-        if min(self.window, self.group_suffixes, self.passes) < 1:
-            raise ValueError("window, group_suffixes and passes must be positive")
+        if min(self.window, self.group_suffixes, self.passes, self.fan_out - 1) < 1:
+            raise ValueError("window, group_suffixes and passes must be positive, and fan_out at least 2")
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``start``, ``n_words``, ``source_id`` and ``source_start`` of each repeated passage.
@@ -121,7 +122,7 @@ class SubstringDedup:
 
     @staticmethod
     def _ranked(docs: DataFrame) -> DataFrame:
-        """Add ``rank``, an id that is not null, and ``variant``, which is 0 unless it must tell rows of one id apart."""
+        """Add ``rank``, an id that is not null, and ``variant``, which is 0 unless rows share an id."""
         ranked = texts(docs).withColumn("rank", F.coalesce("doc_id", F.lit(_NO_ID)))
         are_unique = ranked.groupBy("rank").count().filter(F.col("count") > 1).isEmpty()
         return ranked.withColumn("variant", F.lit(0).cast("long") if are_unique else F.xxhash64("text").bitwiseOR(1))
@@ -130,17 +131,18 @@ class SubstringDedup:
         spark, has_twins = ranked.sparkSession, F.col("variant") != 0
         rows = ranked.filter(~has_twins).unionByName(ranked.filter(has_twins).distinct()).drop("doc_id")
         division = self._divide(rows)
-        shared, lanes = spark.sparkContext.broadcast(division), division.groups
+        shared = spark.sparkContext.broadcast(division)
+        subtrees = Route(LEAF, math.ceil(division.groups / self.passes), self.fan_out)
+        lanes = Route(_MATCH, division.groups, self.fan_out)
         with Scratch(spark, "suffix-trees") as scratch:
             matches = []
             for number in range(min(self.passes, division.groups)):
-                leaves = map_batches(rows, partial(self._deal, shared, number), PARCELS)
-                subtrees = math.ceil(division.groups / self.passes)
-                matches.append(scratch.store(per_address(leaves, subtrees, LEAF, partial(self._search, lanes), PARCELS)))
+                leaves = map_batches(rows, partial(self._deal, shared, subtrees, number), PARCELS)
+                matches.append(subtrees.deliver(leaves, partial(self._search, lanes), PARCELS, scratch.path()))
             if len(division.crowded_firsts):
-                matches.append(map_batches(rows, partial(self._match_crowded, shared), PARCELS))
+                matches.append(map_batches(rows, partial(self._match_crowded, shared, lanes), PARCELS))
             matches = reduce(DataFrame.unionByName, matches)
-            return store(per_address(matches, lanes, _MATCH, self._chain, _REPEATS), "repeats")
+            return lanes.deliver(matches, self._chain, _REPEATS, scratch_path(spark, "repeats"))
 
     def _divide(self, rows: DataFrame) -> _Division:
         """Estimate how many suffixes start with each prefix from an even draw over the whole corpus."""
@@ -179,12 +181,13 @@ class SubstringDedup:
         for chunk in chunks(batches):
             suffixes = Suffixes.of(chunk["text"], self.window)
             tips, crowded = suffixes.dividing_prefixes(frequent.value)
-            tips, ids, starts = tips[crowded], chunk["rank"].to_numpy()[suffixes.rows[crowded]], suffixes.starts[crowded]
+            tips, starts = tips[crowded], suffixes.starts[crowded]
+            ids = chunk["rank"].to_numpy()[suffixes.rows[crowded]]
             order = np.lexsort((starts, ids, tips))
             firsts = order[changes(tips[order])]
             yield pa.record_batch({"tip": tips[firsts].view(np.int64), "doc_id": ids[firsts], "start": starts[firsts]})
 
-    def _match_crowded(self, shared: Broadcast, batches: Batches) -> Batches:
+    def _match_crowded(self, shared: Broadcast, lanes: Route, batches: Batches) -> Batches:
         division = shared.value
         for chunk in chunks(batches):
             suffixes = Suffixes.of(chunk["text"], self.window)
@@ -192,19 +195,21 @@ class SubstringDedup:
             leaves = suffixes.take(crowded).leaves(chunk["rank"].to_numpy(), chunk["variant"].to_numpy())
             firsts = division.crowded_firsts[places_in(division.crowded_firsts["tip"], leaves["tip"])]
             is_later = leaves["doc_id"] > firsts["doc_id"]
-            yield _matches(leaves[is_later], firsts[is_later], division.groups)
+            yield _matches(leaves[is_later], firsts[is_later], lanes)
 
-    def _deal(self, shared: Broadcast, number: int, batches: Batches) -> Batches:
+    def _deal(self, shared: Broadcast, subtrees: Route, number: int, batches: Batches) -> Batches:
         """Address the leaves of this pass's groups to their subtrees."""
         for chunk in chunks(batches):
             suffixes = Suffixes.of(chunk["text"], self.window)
             prefixes, crowded = suffixes.dividing_prefixes(shared.value.frequent)
-            subtrees, turns = np.divmod(prefixes % shared.value.groups, self.passes)
+            addresses, turns = np.divmod(prefixes % shared.value.groups, self.passes)
             turns[crowded] = self.passes
             due = np.flatnonzero(turns == number)
-            yield pack(suffixes.take(due).leaves(chunk["rank"].to_numpy(), chunk["variant"].to_numpy()), subtrees[due])
+            leaves = suffixes.take(due).leaves(chunk["rank"].to_numpy(), chunk["variant"].to_numpy())
+            leaves["address"] = addresses[due]
+            yield subtrees.pack(leaves)
 
-    def _search(self, lanes: int, leaves: np.ndarray) -> pa.RecordBatch:
+    def _search(self, lanes: Route, leaves: np.ndarray) -> pa.RecordBatch:
         return _matches(*Subtree.build(leaves, self.window).later_occurrences(self.window), lanes)
 
     def _chain(self, matches: np.ndarray) -> pa.RecordBatch:

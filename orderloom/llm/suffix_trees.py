@@ -16,7 +16,9 @@ from orderloom.llm.arrays import changes, places_in, ranges
 from orderloom.llm.words import Words
 
 _TRUNK_BITS = 24
-LEAF = np.dtype([("trunk", "<u4"), ("tip", "<u8"), ("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
+# Where a window starts, and to which task's group it is on its way.
+PLACE = [("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("address", "<i4")]
+LEAF = np.dtype([("trunk", "<u4"), ("tip", "<u8"), *PLACE])
 
 
 def _trunk_shape(depth: int) -> tuple[int, int]:

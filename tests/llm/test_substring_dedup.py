@@ -29,7 +29,7 @@ def brute_force(rows, window):
             phrase = tuple(words[start : start + window])
             first[phrase] = min(first.get(phrase, rank), rank)
     for (doc_id, _), (rank, words) in zip(rows, split):
-        starts = (start for start in range(len(words) - window + 1) if first[tuple(words[start : start + window])] < rank)
+        starts = (at for at in range(len(words) - window + 1) if first[tuple(words[at : at + window])] < rank)
         gone = {place for start in starts for place in range(start, start + window)}
         yield doc_id, len(words), len(gone), b" ".join(w for place, w in enumerate(words) if place not in gone).decode()
 
@@ -39,9 +39,9 @@ def test_odd_rows_equal_brute_force(spark):
     assert_same_rows(SubstringDedup().remove(documents(spark, rows)), list(brute_force(rows, 13)))
 
 
-@pytest.mark.parametrize(("window", "passes"), [(13, 3), (1, 1), (28, 2)])
-def test_small_groups_long_prefixes_and_crowded_nodes_change_nothing(spark, window, passes):
-    found = SubstringDedup(window, group_suffixes=1500, passes=passes).remove(documents(spark, ROWS))
+@pytest.mark.parametrize(("window", "passes", "fan_out"), [(13, 3, 2), (1, 1, 3), (28, 2, 4096)])
+def test_small_groups_long_prefixes_crowded_nodes_and_relays_change_nothing(spark, window, passes, fan_out):
+    found = SubstringDedup(window, group_suffixes=1500, passes=passes, fan_out=fan_out).remove(documents(spark, ROWS))
     assert_same_rows(found, list(brute_force(ROWS, window)))
 
 
