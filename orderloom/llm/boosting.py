@@ -20,10 +20,8 @@ def _grow_tree(features: np.ndarray, slopes: np.ndarray, bends: np.ndarray, dept
     nodes, tree = np.zeros(rows, np.int64), {"features": [], "limits": []}
     for level in range(depth):
         cells = ((nodes[:, None] * width + np.arange(width)) * _VALUES + features).ravel()
-        slope, bend = (
-            np.bincount(cells, np.repeat(amounts, width), width * _VALUES << level).reshape(-1, width, _VALUES).cumsum(2)
-            for amounts in (slopes, bends)
-        )
+        sums = (np.bincount(cells, np.repeat(amounts, width), width * _VALUES << level) for amounts in (slopes, bends))
+        slope, bend = (summed.reshape(-1, width, _VALUES).cumsum(2) for summed in sums)
         gains = slope**2 / (bend + _PENALTY) + (slope[..., -1:] - slope) ** 2 / (bend[..., -1:] - bend + _PENALTY)
         feature, limit = np.divmod(gains.reshape(1 << level, -1).argmax(axis=1), _VALUES)
         tree["features"] += feature.tolist()
@@ -49,7 +47,8 @@ class BoostedTrees:
             chances = logistic(odds)
             slopes, bends = labels - chances, chances * (1 - chances)
             tree, leaves = _grow_tree(features, slopes, bends, depth)
-            values = rate * np.bincount(leaves, slopes, 1 << depth) / (np.bincount(leaves, bends, 1 << depth) + _PENALTY)
+            slope, bend = (np.bincount(leaves, amounts, 1 << depth) for amounts in (slopes, bends))
+            values = rate * slope / (bend + _PENALTY)
             odds += values[leaves]
             trees.append({**tree, "leaves": values.tolist()})
         return cls(depth, tuple(trees))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.datasets import input_path
 
+DOCUMENT_KEY = "struct<doc_id: long, text_hash: long>"
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Return the table ``documents``, ``labels`` or ``pages`` of a data folder."""

@@ -39,6 +39,10 @@ def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.lengths, np.column_stack(features).astype(np.float32)
 
 
+def _feature_lists(texts: pa.Array) -> pa.Array:
+    return matrix_rows(_describe(texts)[1]).to_lists()
+
+
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
@@ -57,7 +61,7 @@ class DomainClassifier:
         Without any such row there is the one domain ``unknown``.
         """
         rows = labelled.select(whole_text().alias("text"), F.col("domain").cast("string").alias("domain")).dropna()
-        describe = text_function(rows.sparkSession, lambda some: matrix_rows(_describe(some)[1]).to_lists(), "array<float>")
+        describe = text_function(rows.sparkSession, _feature_lists, "array<float>")
         sample = bounded_sample(rows, training_rows, "text", "domain")
         sample = sample.select("domain", F.xxhash64("text").alias("place"), describe(F.col("text")).alias("features"))
         sample = sample.toArrow().sort_by([("domain", "ascending"), ("place", "ascending")])

@@ -14,17 +14,17 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import document_key, keep_documents, whole_text
+from orderloom.llm.corpus import DOCUMENT_KEY, document_key, keep_documents, whole_text
 from orderloom.llm.expressions import constant, lower_ascii
 from orderloom.llm.scratch import Scratch, store, store_at
-from orderloom.operators.skew import HotKeys, spread_join
+from orderloom.operators.skew import salted_join
 
 BUCKET_BYTES = 32 << 20
 KEY_BITS = 63
 # The directory is broadcast, so it stops doubling at a million slots. From there on the buckets grow.
 MAX_DEPTH = 20
 _ENTRY_BYTES = 64
-_ENTRIES = "key long, link int, text string, text_sha256 string, keeper struct<doc_id: long, text_hash: long>, size long"
+_ENTRIES = f"key long, link int, text string, text_sha256 string, keeper {DOCUMENT_KEY}, size long"
 
 
 def grow_directory(loads: list[int], capacity: int) -> list[int]:
@@ -108,7 +108,7 @@ class HashIndex:
 
     def _matched(self, digests: DataFrame) -> DataFrame:
         groups = self.entries().select("text_sha256", "keeper", "size")
-        return spread_join(digests, groups, HotKeys.find(digests, ["text_sha256"]), "left")
+        return salted_join(digests, groups, ["text_sha256"], "left")
 
     def lookup(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id`` and ``keep_id``, the indexed document with an equal text or null, for later ``docs``."""

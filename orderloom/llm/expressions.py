@@ -31,7 +31,8 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
     def widen(so_far: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.zip_with(so_far, F.slice(F.concat(F.array_repeat(F.lit(0), reach), so_far), 1, F.size(so_far)), combine)
+        shifted = F.slice(F.concat(F.array_repeat(F.lit(0), reach), so_far), 1, F.size(so_far))
+        return F.zip_with(so_far, shifted, combine)
 
     return let(numbers, lambda bound: F.aggregate(indices(F.length(F.bin(F.size(bound)))), bound, widen))
 

@@ -118,7 +118,7 @@ class Mixture:
         return rated.withColumn("copies", F.floor(F.col("rate") + F.col("lot")).cast("int"))
 
     def rates(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Return for each row ``doc_id``, its likeliest ``domain``, ``posteriors``, ``tokens``, ``rate`` and ``copies``.
+        """Return per row ``doc_id``, its likeliest ``domain``, ``posteriors``, ``tokens``, ``rate`` and ``copies``.
 
         ``copies`` is the rate, rounded up or down by a hash of id, text and ``seed``; repeated rows draw alike. Texts
         are read whole. A null or empty one has no tokens, and so a rate that moves no total. Tied domains go by

@@ -100,7 +100,8 @@ class PiiModel:
             kinds, odds, labels = np.array(sorted(scored.collect())).reshape(-1, 3).T
         slope, intercept = _platt_scaling(odds, labels) if len(odds) else (1, 0)
         chances = logistic(slope * odds + intercept)
-        thresholds = (_threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in range(len(KINDS)))
+        by_kind = (kinds == kind for kind in range(len(KINDS)))
+        thresholds = (_threshold(chances[own], labels[own], precision) for own in by_kind)
         return cls(trees, (float(slope), float(intercept)), tuple(thresholds))
 
     def spans(self, text: Column) -> Column:
@@ -114,7 +115,8 @@ class PiiModel:
 
         def ranked(match: Column, is_base: bool, confidence: Column) -> Column:
             order = (match["start"].alias("start"), -match["end"], F.lit(not is_base).alias("is_added"), -confidence)
-            return F.struct(*order, *(match[name].alias(name) for name in ("kind", "end")), confidence.alias("confidence"))
+            carried = (match[name].alias(name) for name in ("kind", "end"))
+            return F.struct(*order, *carried, confidence.alias("confidence"))
 
         def judged(candidate: Column) -> Column:
             confidence = 1 / (1 + F.exp(-slope * let(features(candidate), self.trees.log_odds) - intercept))

@@ -70,7 +70,8 @@ def annotated_examples(spark: SparkSession, count: int) -> DataFrame:
     """
     shapes = [{"kind": kind, "needs": needs, "shape": shape} for kind, needs, some in _SHAPES for shape in some]
     shapes = constant(shapes, "array<struct<kind: string, needs: int, shape: string>>")
-    rows = spark.range(count).select("id", F.inline(F.array(_pick(shapes, "shape"))), _draw(3, "setting").alias("setting"))
+    rows = spark.range(count).select("id", F.inline(F.array(_pick(shapes, "shape"))))
+    rows = rows.withColumn("setting", _draw(3, "setting"))
 
     kind, setting, value = F.col("kind"), F.col("setting"), F.col("value")
     cues = F.when(setting == _ALWAYS, F.lit(list(HARMLESS_CUES)))

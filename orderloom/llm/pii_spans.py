@@ -43,7 +43,7 @@ CUES = {
     "birth_date": ("born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"),
     "secret": ("password", "passwd", "pwd", "secret", "token", "key", "bearer", "passwort", "contraseña"),
 }
-HARMLESS_CUES = ("order", "invoice", "sku", "isbn", "version", "commit", "checksum", "serial", "ticket", "total", "part")
+HARMLESS_CUES = tuple("order invoice sku isbn version commit checksum serial ticket total part".split())
 # Every match of the patterns above has one of these, so a text without any is read only once.
 _ANY_SIGN = rf"[0-9@:(\[]|{_KEY_PREFIX}"
 _CONTEXT_CHARACTERS = 40
@@ -127,7 +127,7 @@ def candidates(text: Column) -> Column:
 def features(candidate: Column) -> Column:
     """Return small counts that describe a candidate's format and what stands around it."""
     kind, value, before, after = (candidate[name] for name in ("kind", "value", "before", "after"))
-    own_cue = F.coalesce(*(F.when(kind == KINDS.index(name), _announced_by(before, cues)) for name, cues in CUES.items()))
+    own_cues = (F.when(kind == KINDS.index(name), _announced_by(before, cues)) for name, cues in CUES.items())
     signs = (
         *(kind == number for number in range(len(KINDS))),
         luhn_remainder(value) == 0,
@@ -138,7 +138,7 @@ def features(candidate: Column) -> Column:
         after.rlike(r"^(?:,[0-9]| ?(?:[%€$£]|(?i:eur|usd|km|kg|bytes|people|units)\b))"),
     )
     return F.array(
-        own_cue,
+        F.coalesce(*own_cues),
         _announced_by(before, HARMLESS_CUES),
         F.length(value),
         *(_count(value, characters) for characters in ("0-9", "A-Z", "a-z", " ", "-", ".", ":", "/", "(+")),

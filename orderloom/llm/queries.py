@@ -34,8 +34,7 @@ parsed AS (
         translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path AS path
     FROM pages)
 SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.action,
-    CASE WHEN list_has_any(regexp_split_to_array(p.host, '[.-]'), {list(UNWANTED_HOST_WORDS)}) THEN 'block' ELSE 'allow' END
-) AS verdict
+    if(list_has_any(regexp_split_to_array(p.host, '[.-]'), {list(UNWANTED_HOST_WORDS)}), 'block', 'allow')) AS verdict
 FROM parsed p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
@@ -55,7 +54,8 @@ def domain_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

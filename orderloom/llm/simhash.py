@@ -12,7 +12,7 @@ from orderloom.functions.text import words
 from orderloom.llm.corpus import document_key, whole_text
 from orderloom.llm.expressions import constant, indices
 from orderloom.llm.scratch import store
-from orderloom.operators.skew import HotKeys, spread_join
+from orderloom.operators.skew import salted_join
 
 BITS = 64
 RADIUS = 3
@@ -82,7 +82,7 @@ def _near_lists(distinct: DataFrame, radius: int, blocks: int | None, page_rows:
     entries = entries.withColumn("key", fingerprint.bitwiseAND(F.col("key")))
     shared = entries.groupBy(*slot).count().filter(F.col("count") > 1)
     page = F.pmod(F.xxhash64(fingerprint), F.ceil(F.col("count") / page_rows))
-    pages = entries.join(shared, slot).groupBy(*slot, "count", page.alias("page"))
+    pages = salted_join(entries, shared, slot).groupBy(*slot, "count", page.alias("page"))
     pages = store(pages.agg(F.collect_list(F.struct(*distinct.columns)).alias("members")), "block-tables")
 
     # Joining on the page as well spreads a crowded key over as many tasks as it has pages.
@@ -129,5 +129,5 @@ def with_neighbours(
     totals = distinct.unionByName(others).groupBy("fingerprint")
     totals = totals.agg((F.sum("copies") - 1).alias("n_near"), F.min("doc_id").alias("first_near_id"))
     own = fingerprinted.drop("n_near", "first_near_id").select("fingerprint", F.struct("*").alias("row"))
-    joined = spread_join(own, totals, HotKeys.find(own, ["fingerprint"]), "left")
+    joined = salted_join(own, totals, ["fingerprint"], "left")
     return joined.select("row.*", "n_near", "first_near_id")

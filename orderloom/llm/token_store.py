@@ -89,7 +89,8 @@ class _Shard:
     def occurrences(self, token: int) -> dict:
         places = self.matrix.occurrences(token)
         rows = np.searchsorted(self.bounds, places, "right") - 1
-        return {"doc_id": self.doc_ids.take(rows), "offset": places - self.bounds[rows], "position": self.start + places}
+        offsets = places - self.bounds[rows]
+        return {"doc_id": self.doc_ids.take(rows), "offset": offsets, "position": self.start + places}
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,9 @@ class TokenStore:
         store_at(totals.select("shard", (end - F.col("tokens")).alias("start"), end.alias("end")), f"{path}/manifest")
         return cls(spark, path)
 
-    def _ask(self, question: Callable[[_Shard], dict], schema: str, first: int = 0, last: float = math.inf) -> DataFrame:
+    def _ask(
+        self, question: Callable[[_Shard], dict], schema: str, first: int = 0, last: float = math.inf
+    ) -> DataFrame:
         """Put ``question`` to each shard with positions from ``first`` to before ``last``; no other is read."""
         manifest = self.spark.read.parquet(f"{self.path}/manifest")
         manifest = manifest.filter((F.col("end") > first) & (F.col("start") < last))

@@ -22,7 +22,7 @@ LEXICONS = {
 }
 # Regular expressions for abusive turns of phrase. Each entry is one voter.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are)? (?:such |so |an? |just )*(?:idiot|moron|fool|loser|stupid|dumb|ugly|useless)\b",
+    "abuse": r"(?i)\byou(?:'re| are)? (?:such |so |an? |just )*(?:idiot|moron|fool|loser|stupid|dumb|ugly|useless)\b",
     "threats": r"(?i)\b(?:kill your ?self|hope you die|i(?:'ll| will) (?:kill|hurt|destroy) you|deserves? to die)\b",
     "dismissals": r"(?i)\b(?:shut up|go to hell|nobody (?:likes|wants) you|i hate you|screw you)\b",
     "masked_words": r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]+t|b[*#!1]+tch|a[$*]{2}hole|[1!]d[i1!][o0]t|m0r[o0]n)",

@@ -26,6 +26,11 @@ def edited(text, seed, changes):
     return " ".join(words)
 
 
+def nulls_first(doc_id):
+    """Return the sort key of an id that may be null."""
+    return doc_id is not None, doc_id
+
+
 LONG_TEXT = prose("long", 400_000)
 ODD_ROWS = [
     (9001, None),

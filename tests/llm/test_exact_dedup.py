@@ -6,7 +6,7 @@ import pytest
 from orderloom.llm import queries
 from orderloom.llm.exact_dedup import HashIndex, drop_exact_copies, find_exact_copies, grow_directory
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, assert_agrees_with_sql, assert_rows_unchanged, documents, prose
+from tests.llm.corpora import ODD_ROWS, assert_agrees_with_sql, assert_rows_unchanged, documents, nulls_first, prose
 
 HOT = [(1000 + number, prose("hot", 30)) for number in range(150)]
 CASES = [(1, "Abc É"), (2, "aBC É"), (3, "abc é"), (4, "abc  É"), (5, "ABC"), (6, "abc"), (7, "\u212a"), (8, "k")]
@@ -18,7 +18,7 @@ def brute_force(rows):
     for doc_id, text in rows:
         groups[(text or "").encode().lower()].append(doc_id)
     for text, ids in groups.items():
-        keep_id = max(ids, key=lambda doc_id: (doc_id is not None, doc_id))
+        keep_id = max(ids, key=nulls_first)
         for doc_id in ids:
             yield doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(text).hexdigest()
 

@@ -25,7 +25,8 @@ ROWS = [(number, text_of(("a", "a", "a", "a", "b", "b", "c", "ab")[number % 8],
 
 @pytest.fixture(scope="module")
 def classifier(spark):
-    labelled = [(text_of(domain, -seed), domain) for seed in range(60) for domain in LETTERS] + [("x", None), (None, "a")]
+    labelled = [(text_of(domain, -seed), domain) for seed in range(60) for domain in LETTERS]
+    labelled += [("x", None), (None, "a")]
     return DomainClassifier.fit(spark.createDataFrame(labelled, ["text", "domain"]), training_rows=150)
 
 
@@ -49,7 +50,8 @@ def test_a_target_out_of_reach_is_approached_within_the_bounds(spark, classifier
     rows = mixture.rates(docs).orderBy("doc_id").collect()
     assert (rows[0].rate, rows[6].rate) == (0, 2) and all(0 <= row.rate <= 2 for row in rows)
     assert np.allclose(expected_tokens(rows), mixture.expected)
-    assert mixture.expected[1] == pytest.approx(mixture.targets[1], rel=0.1) and mixture.expected[2] < mixture.targets[2]
+    assert mixture.expected[1] == pytest.approx(mixture.targets[1], rel=0.1)
+    assert mixture.expected[2] < mixture.targets[2]
 
 
 def test_sampling_repeats_whole_rows_odd_ones_too(spark, classifier):
@@ -75,7 +77,8 @@ def test_no_rows_give_no_rows_and_no_labels_an_even_rate(spark):
 
 def test_the_query_brings_the_true_domains_near_their_weights(spark, large_dir):
     truth = load(spark, large_dir, "documents").join(load(spark, large_dir, "labels"), "doc_id")
-    truth = truth.select("doc_id", F.when(F.col("quality") == 1, F.col("lang")).otherwise(recipe.LOW_QUALITY).alias("true"))
+    domain = F.when(F.col("quality") == 1, F.col("lang")).otherwise(recipe.LOW_QUALITY)
+    truth = truth.select("doc_id", domain.alias("true"))
     rated = queries.domain_mixing(spark, large_dir).join(truth, "doc_id")
     totals = dict(rated.groupBy("true").agg(F.sum(F.col("rate") * F.col("tokens"))).collect())
     shares = {domain: tokens / sum(totals.values()) for domain, tokens in totals.items()}

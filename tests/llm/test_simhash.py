@@ -29,8 +29,8 @@ def brute_force_fingerprint(text):
 def clustered_fingerprints():
     draw = random.Random(1)
     centres = [0, 2**64 - 1, *[draw.getrandbits(64)] * 3]
-    flipped = (draw.choice(centres) ^ sum(1 << bit for bit in draw.sample(range(64), draw.randrange(4))) for _ in range(300))
-    return list(enumerate(map(signed, flipped)))
+    flips = (sum(1 << bit for bit in draw.sample(range(64), draw.randrange(4))) for _ in range(300))
+    return list(enumerate(signed(draw.choice(centres) ^ flip) for flip in flips))
 
 
 def test_fingerprints_equal_a_plain_vote(spark):

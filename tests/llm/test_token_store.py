@@ -13,7 +13,7 @@ from orderloom.llm.token_store import TokenStore
 from orderloom.llm.tokens import tokenizer_file
 from orderloom.llm.wavelet import WaveletMatrix
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, nulls_first, prose
 
 VOCABULARY = tokenizer_file(recipe.STORE_VOCABULARY)
 ROWS = [*ODD_ROWS, *((number, prose(number, 200)) for number in range(40, 0, -1))]
@@ -25,7 +25,7 @@ def encoded(texts):
 
 
 @settings(max_examples=60, deadline=None)
-@given(length=st.sampled_from([0, 1, 63, 511, 512, 513, 3000]), greatest=st.sampled_from([0, 1, 5, 256, 50256, 2**32 - 1]))
+@given(st.sampled_from([0, 1, 63, 511, 512, 513, 3000]), st.sampled_from([0, 1, 5, 256, 50256, 2**32 - 1]))
 def test_a_matrix_answers_as_the_plain_ids_do(length, greatest):
     ids = np.random.default_rng(length).integers(0, greatest, length, np.uint32, endpoint=True)
     matrix = WaveletMatrix.of(ids)
@@ -45,7 +45,7 @@ def store(spark, tmp_path_factory):
 
 def test_documents_come_back_whole_in_the_order_of_their_ids(store):
     read = store.documents().orderBy("start").collect()
-    assert [row.doc_id for row in read] == sorted((row[0] for row in ROWS), key=lambda found: (found is not None, found))
+    assert [row.doc_id for row in read] == sorted((row[0] for row in ROWS), key=nulls_first)
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read)][:-1]
     written = [(doc_id, ids.tobytes()) for (doc_id, _), ids in zip(ROWS, encoded(text for _, text in ROWS))]
     assert_same_rows([(row.doc_id, bytes(row.ids)) for row in read], written)
@@ -56,8 +56,10 @@ def test_tokens_are_fetched_counted_and_found_across_shards(store):
     stream = np.frombuffer(b"".join(row.ids for row in read), "<u4")
     assert_same_rows(store.tokens_between(3000, 9000), [(place, stream[place].item()) for place in range(3000, 9000)])
     assert store.tokens_between(len(stream), len(stream) + 5).count() == 0
-    assert_same_rows(store.counts([0, 266, 70_000]), [(token, int(np.sum(stream == token))) for token in (0, 266, 70_000)])
-    assert_same_rows(store.occurrences(0), [(row.doc_id, row.n_tokens - 1, row.start + row.n_tokens - 1) for row in read])
+    tokens = [0, 266, 70_000]
+    assert_same_rows(store.counts(tokens), [(token, int(np.sum(stream == token))) for token in tokens])
+    ends = [(row.doc_id, row.n_tokens - 1, row.start + row.n_tokens - 1) for row in read]
+    assert_same_rows(store.occurrences(0), ends)
 
 
 def test_no_rows_give_an_empty_store(spark, tmp_path):

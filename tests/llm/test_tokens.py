@@ -27,7 +27,8 @@ def test_remembered_fragments_give_the_ids_of_the_library(name, texts):
     encoder, tokenizer = encoders(name)
     assert encoder.may_cut
     rows = encoder.encode(pa.array(texts, pa.string()), end_id=7).rows()
-    assert [row.tolist() for row in rows] == [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in texts]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in texts]
+    assert [row.tolist() for row in rows] == expected
 
 
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():

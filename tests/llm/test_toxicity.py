@@ -15,7 +15,7 @@ from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_rows_unchanged, docume
 def corpus(slurs):
     """Return 400 texts, of which every fifth has three of the ``slurs``."""
     draw = random.Random(0)
-    return [(n, " ".join([prose(n, 30, vocabulary=200), *(draw.sample(slurs, 3) if n % 5 == 0 else [])])) for n in range(400)]
+    return [(n, " ".join([prose(n, 30, vocabulary=200), *draw.sample(slurs, 0 if n % 5 else 3)])) for n in range(400)]
 
 
 def scores_of(spark, model, texts):

@@ -44,7 +44,8 @@ def test_the_longest_rule_decides_and_then_the_blocklist(spark):
 
 def test_of_equally_long_rules_the_block_wins(spark):
     rules = [("allow", "a.io", None), ("block", "io", "/x"), ("allow", "io", "/x")]
-    judged = judge_urls(pages_of(spark, ["h://a.io/xy", "h://a.io/z"]), spark.createDataFrame(rules, ["action", "host", "path"]))
+    rules = spark.createDataFrame(rules, ["action", "host", "path"])
+    judged = judge_urls(pages_of(spark, ["h://a.io/xy", "h://a.io/z"]), rules)
     assert_same_rows(judged.select("rule", "verdict"), [("io/x", "block"), ("a.io", "allow")])
 
 
