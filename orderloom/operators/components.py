@@ -36,7 +36,7 @@ def _rewire(edges: DataFrame, edge_count: int) -> DataFrame:
     node, other, least = F.col("node"), F.col("other"), F.col("least")
     neighbours = _both_ways(edges)
     # A node leaves the first step with at most as many edges as it has now, so one search serves both.
-    hubs = HotKeys.find(neighbours, ["node"], 2 * edge_count)
+    hubs = HotKeys.by_share(neighbours, ["node"], 2 * edge_count)
 
     # Every node hands its greater neighbours over to the least node it knows.
     handed = with_group_values(neighbours, hubs, least=F.min(other)).filter(other > node)
