@@ -10,31 +10,31 @@ Follows Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join
 4. Runs are added until the depths that they reached imply the recall asked for.
 
 A pair may meet in many buckets, but only the first of them compares it. Links can thus be counted where they are
-found, and a group of near copies never has to be listed as pairs.
+found, and a group of near copies never has to be listed as pairs. Nor is a large, tight group compared pair by
+pair: sets within half the threshold's distance of one centre form a clique, whose links follow from its size.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm import set_sketches
-from orderloom.llm.corpus import document_key, keep_documents, whole_text
+from orderloom.llm.corpus import DOCUMENT_KEY, document_key, keep_documents, whole_text
 from orderloom.llm.expressions import indices, uniform
 from orderloom.llm.scratch import Scratch, store
-from orderloom.llm.set_sketches import TOKEN_BYTES, TOKENS, TileJudge, binomial, mismatch_rate, sketch_distance
-from orderloom.llm.tasks import gathered, groups, map_batches, text_function
+from orderloom.llm.set_sketches import TOKEN_BYTES, TOKENS, binomial, mismatch_rate, sketch_distance
+from orderloom.llm.tasks import text_function
+from orderloom.llm.tiles import TileJudge, per_tile, tiled
 from orderloom.operators.components import component_roots
-from orderloom.operators.skew import HotKeys, spread_join
+from orderloom.operators.dedup import first_rows
+from orderloom.operators.skew import lookup_join, salted_join
 
-_KEY = "struct<doc_id: long, text_hash: long>"
-# A page also ends at this many shingles, so that a tile of long texts fits in memory.
-_PAGE_SHINGLES = 500_000
+# So many sets of a dense core vote on its centre.
+_WITNESSES = 15
 # Sets this near to a bucket's pivot, as a share of the threshold, are its core.
 _CORE_SIMILARITY = 0.9
 # The first runs are enough for paths of this length; deeper ones call for more.
@@ -42,28 +42,14 @@ _EXPECTED_DEPTH = 4
 _MAX_RUNS = 1000
 
 
-def _candidate_rows(judge: TileJudge, tile: pa.RecordBatch) -> pa.RecordBatch | None:
-    has_candidate = judge.candidates(tile).any(axis=1)
-    return tile.filter(has_candidate) if has_candidate.any() else None
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("document"), whole_text().alias("text"))
 
 
-def _link_summary(judge: TileJudge, tile: pa.RecordBatch) -> pa.RecordBatch:
-    linked, _ = judge.links(tile)
-    anchors = tile["document"].take(set_sketches.first_connected(linked))
-    summary = {"document": tile["document"], "anchor": anchors, "links": linked @ tile["copies"].to_numpy()}
-    return pa.record_batch(summary).filter(linked.any(axis=1))
-
-
-def _link_list(judge: TileJudge, tile: pa.RecordBatch) -> pa.RecordBatch:
-    linked, similarities = judge.links(tile)
-    one, other = np.nonzero(np.triu(linked))
-    ids = tile["document"].field("doc_id")
-    return pa.record_batch({"doc_id": ids.take(one), "other_id": ids.take(other), "similarity": similarities[one, other]})
-
-
-def _per_tile(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
-    tiles = rows.repartition("tile").sortWithinPartitions("tile", "document")
-    return map_batches(tiles, lambda batches: gathered(filter(None, map(work, groups(batches, "tile")))), schema)
+def _links_within(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("document").alias("anchor"), F.sum("copies").alias("size"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return salted_join(cliques, totals, ["clique"]).select("document", "anchor", links)
 
 
 @dataclass(frozen=True)
@@ -95,10 +81,11 @@ class ChosenPathJoin:
         many as the square of a group of near copies. Membership has ``doc_id`` and ``set_id``.
         """
         with Scratch(docs.sparkSession, "chosen-path") as scratch:
-            members, sets = self._sets(docs, scratch)
-            links = self._verified(docs, sets, scratch, _link_list, "doc_id long, other_id long, similarity double")
+            digests, sets = self._sets(docs, scratch)
+            tiles = self._candidates(docs, self._buckets(sets, scratch), scratch)
+            links = per_tile(tiles, self._judge.link_list, "doc_id long, other_id long, similarity double")
             named = sets.select("digest", F.col("document.doc_id").alias("set_id"))
-            membership = spread_join(members, named, HotKeys.find(members, ["digest"]))
+            membership = salted_join(digests, named, ["digest"])
             return store(links, "links"), store(membership.select("document.doc_id", "set_id"), "membership")
 
     def classes(self, docs: DataFrame) -> DataFrame:
@@ -141,7 +128,8 @@ class ChosenPathJoin:
         summaries = docs.select(document_key().alias("document"), summary.alias("set")).select("document", "set.*")
         summaries = scratch.store(summaries)
         alike = (F.any_value(name).alias(name) for name in ("shingles", "signature", "sketch"))
-        sets = summaries.groupBy("digest").agg(F.min("document").alias("document"), F.count("*").alias("copies"), *alike)
+        merged = (F.min("document").alias("document"), F.count("*").alias("copies"))
+        sets = summaries.groupBy("digest").agg(*merged, *alike)
         return summaries.select("document", "digest"), scratch.store(sets)
 
     def _children(self, members: DataFrame) -> DataFrame:
@@ -149,7 +137,7 @@ class ChosenPathJoin:
         path = F.col("path")
         samples = F.floor(1 / self.threshold + uniform(path)).cast("int")
 
-        def child(sample):
+        def child(sample: Column) -> Column:
             position = F.pmod(F.xxhash64(path, sample), TOKENS).cast("int")
             return F.xxhash64(path, sample, F.substring("signature", position * TOKEN_BYTES + 1, TOKEN_BYTES))
 
@@ -162,7 +150,8 @@ class ChosenPathJoin:
         # Most sets are alone on most paths, so their signatures are fetched only for the shared ones.
         shared = first.groupBy("path").count().filter(F.col("count") > 1)
         is_small = F.col("count") <= self.bucket_sets
-        members = first.select("run", "path", "document").join(shared, "path").join(sets.drop("digest"), "document")
+        members = salted_join(first.select("run", "path", "document"), shared, ["path"])
+        members = members.join(sets.drop("digest"), "document")
         members = scratch.store(members.withColumn("signature", F.when(~is_small, F.col("signature"))))
         settled = [members.filter(is_small).withColumn("is_core", F.lit(True))]
         members = members.filter(~is_small).drop("count")
@@ -174,7 +163,8 @@ class ChosenPathJoin:
         goes_on = not members.isEmpty()
         while goes_on:
             buckets = members.groupBy("path").agg(F.count("*").alias("count"), pivot).filter(F.col("count") > 1)
-            placed = scratch.store(members.join(buckets, "path").withColumn("distance", distance).drop("count", "pivot"))
+            placed = salted_join(members, buckets, ["path"]).withColumn("distance", distance)
+            placed = scratch.store(placed.drop("count", "pivot"))
             is_core = F.col("distance") <= core_radius
             # The core leaves the run here. All its candidates lie in it or on its rim, which also goes on.
             near_core = placed.filter(F.col("distance") <= core_radius + self._judge.max_distance)
@@ -186,43 +176,43 @@ class ChosenPathJoin:
         columns = ("path", "document", "copies", "shingles", "sketch", "is_core")
         return [part.select(*columns) for part in settled], list(depths.values())
 
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Deal each bucket's core and rim into pages, and make a tile of every two pages of which one is core."""
-        path, is_core = F.col("path"), F.col("is_core")
-        load = F.greatest(F.col("shingles"), F.lit(max(_PAGE_SHINGLES // self.bucket_sets, 1)))
-        layouts = members.groupBy("path").agg(
-            *(
-                F.ceil(F.sum(F.when(side, load).otherwise(0)) / _PAGE_SHINGLES).cast("int").alias(name)
-                for name, side in (("core_pages", is_core), ("rim_pages", ~is_core))
-            )
-        )
-        before = Window.partitionBy("document").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-        history = {"earlier": F.collect_list(path), "earlier_rims": F.collect_list(F.when(~is_core, path))}
-        members = members.withColumns({name: paths.over(before) for name, paths in history.items()})
-
-        core_pages, rim_pages, draw = F.col("core_pages"), F.col("rim_pages"), F.xxhash64("document")
-        page = F.when(is_core, F.pmod(draw, core_pages)).otherwise(core_pages + F.pmod(draw, rim_pages)).cast("int")
-        facing = F.explode(indices(F.when(is_core, core_pages + rim_pages).otherwise(core_pages)))
-        paged = members.join(layouts, "path").withColumn("page", page).withColumn("facing", facing)
-        tile = F.xxhash64(path, F.least("page", "facing"), F.greatest("page", "facing"))
-        return paged.select(tile.alias("tile"), "page", "facing", "document", "copies", "sketch", *history)
-
-    def _verified(self, docs: DataFrame, sets: DataFrame, scratch: Scratch, report: Callable, schema: str) -> DataFrame:
-        """Return what ``report`` makes of each tile, cut down to the sets with a candidate and given their texts."""
+    def _buckets(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
+        """Return the members of the buckets of as many runs as the recall needs, none of them in a clique yet."""
         settled, depths = [], []
         while lacking := self._runs_lacking(depths):
             buckets, reached = self._settled_buckets(sets, range(len(depths), len(depths) + lacking), scratch)
             settled, depths = settled + buckets, depths + reached
-        tiles = self._tiles(reduce(DataFrame.unionByName, settled))
-        wanted = scratch.store(_per_tile(tiles, partial(_candidate_rows, self._judge), tiles.schema.simpleString()))
-        texts = docs.select(document_key().alias("document"), whole_text().alias("text")).dropDuplicates(["document"])
-        return _per_tile(wanted.join(texts, "document"), partial(report, self._judge), schema)
+        return reduce(DataFrame.unionByName, settled).withColumn("clique", F.lit(None).cast("long"))
+
+    def _cliques(self, docs: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """Return the ``clique`` of each set that lies close to the centre of a core too large for one tile."""
+        core = members.filter("is_core")
+        dense = core.groupBy("path").count().filter(F.col("count") > self.bucket_sets)
+        crowded = scratch.store(first_rows(lookup_join(core, dense, ["path"], "left_semi"), ["document"], ["path"]))
+        if crowded.isEmpty():
+            return crowded.select("document", "copies", "clique").limit(0)
+        witnesses = first_rows(crowded, ["path"], [F.xxhash64("document")], _WITNESSES)
+        tiles = tiled(witnesses.union(crowded.withColumn("is_core", F.lit(False))), self.bucket_sets)
+        texts = lookup_join(_keyed_texts(docs), crowded.select("document"), ["document"], "left_semi")
+        tiles = tiles.join(texts.dropDuplicates(["document"]), "document")
+        close = per_tile(tiles, self._judge.clique, f"document {DOCUMENT_KEY}, copies long, clique long")
+        return scratch.store(close.groupBy("document", "copies").agg(F.min("clique").alias("clique")))
+
+    def _candidates(self, docs: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+        """Return the tiles of all buckets, cut down to the sets with a close sketch and given their texts."""
+        tiles = tiled(members, self.bucket_sets)
+        wanted = scratch.store(per_tile(tiles, self._judge.with_candidates, tiles.schema.simpleString()))
+        return wanted.join(_keyed_texts(docs).dropDuplicates(["document"]), "document")
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         with Scratch(docs.sparkSession, "chosen-path") as scratch:
-            members, sets = self._sets(docs, scratch)
-            found = self._verified(docs, sets, scratch, _link_summary, f"document {_KEY}, anchor {_KEY}, links long")
-            found = scratch.store(found)
+            digests, sets = self._sets(docs, scratch)
+            members = self._buckets(sets, scratch)
+            cliques = self._cliques(docs, members, scratch)
+            members = members.drop("clique").join(cliques.drop("copies"), "document", "left")
+            schema = f"document {DOCUMENT_KEY}, anchor {DOCUMENT_KEY}, links long"
+            found = per_tile(self._candidates(docs, members, scratch), self._judge.link_counts, schema)
+            found = scratch.store(found.unionByName(_links_within(cliques)))
             roots = component_roots(found.select("document", "anchor")).toDF("document", "root")
             counts = found.groupBy("document").agg(F.sum("links").alias("links"))
             per_set = sets.join(counts, "document", "left").join(roots, "document", "left")
@@ -231,4 +221,4 @@ class ChosenPathJoin:
                 F.coalesce("root", "document").alias("root"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             )
-            return store(spread_join(members, per_set, HotKeys.find(members, ["digest"])), "near-copies")
+            return store(salted_join(digests, per_set, ["digest"]), "near-copies")

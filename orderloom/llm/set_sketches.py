@@ -1,7 +1,6 @@
-"""MinHash signatures of shingle sets, and the comparisons that one task makes within a tile of such sets."""
+"""MinHash signatures of shingle sets, and the short sketches by which two sets are first compared."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +8,13 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import Ragged, changes, matrix_rows, scramble
-from orderloom.llm.tasks import chunks
+from orderloom.llm.arrays import matrix_rows, scramble
 from orderloom.llm.words import shingle_sets
 
 TOKENS, TOKEN_BYTES = 128, 4
 # A sketch keeps this many bits of every token, one plane of 64-bit words after the other.
 SKETCH_BITS = 4
-_PLANE_WORDS = TOKENS // 64
-_MATRIX_CELLS = 1 << 22
+PLANE_WORDS = TOKENS // 64
 SUMMARY = "struct<digest: binary, shingles: long, signature: binary, sketch: array<long>>"
 
 
@@ -55,70 +52,9 @@ def binomial(chance: float) -> np.ndarray:
 def sketch_distance(one: Column, other: Column) -> Column:
     """Return the number of tokens in which two sketches differ. It obeys the triangle inequality."""
     distance = F.lit(0)
-    for word in range(_PLANE_WORDS):
+    for word in range(PLANE_WORDS):
         differing = F.lit(0)
-        for place in range(word, SKETCH_BITS * _PLANE_WORDS, _PLANE_WORDS):
+        for place in range(word, SKETCH_BITS * PLANE_WORDS, PLANE_WORDS):
             differing = differing.bitwiseOR(one[place].bitwiseXOR(other[place]))
         distance += F.bit_count(differing)
     return distance
-
-
-def overlaps(sets: Ragged) -> np.ndarray:
-    """Return the number of values that every two different rows share, as a product of 0-1 matrices."""
-    size = len(sets.bounds) - 1
-    order = np.argsort(sets.values)
-    is_first = changes(sets.values[order])
-    is_shared = ~is_first
-    is_shared[:-1] |= ~is_first[1:]
-    rows, columns = sets.owners()[order[is_shared]], np.cumsum(is_first[is_shared]) - 1
-    total, width = np.zeros((size, size)), columns[-1] + 1 if len(columns) else 0
-    step = max(_MATRIX_CELLS // size, 1)
-    for first in range(0, width, step):
-        cells = slice(*np.searchsorted(columns, [first, first + step]))
-        incidence = np.zeros((size, min(step, width - first)), np.float32)
-        incidence[rows[cells], columns[cells] - first] = 1
-        total += incidence @ incidence.T
-    return total
-
-
-def first_connected(linked: np.ndarray) -> np.ndarray:
-    """Return for each row of a symmetric matrix of links the first row that it is connected to."""
-    labels = np.arange(len(linked), dtype=np.int32)
-    while True:
-        lowered = np.where(linked, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(lowered, labels):
-            return labels
-        labels = lowered[lowered]
-
-
-@dataclass(frozen=True)
-class TileJudge:
-    """Compares the sets of a tile: those of one page of a bucket among themselves, or with those of another."""
-
-    shingle_words: int
-    threshold: float
-    max_distance: int
-
-    def candidates(self, tile: pa.RecordBatch) -> np.ndarray:
-        """Return the pairs whose sketches are close and that no earlier bucket compares."""
-        planes = tile["sketch"].flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_BITS, _PLANE_WORDS).T
-        distances = np.zeros((len(tile), len(tile)), np.uint8)
-        for words in planes:
-            differing = words[0, :, None] ^ words[0]
-            for plane in words[1:]:
-                differing |= plane[:, None] ^ plane
-            distances += np.bitwise_count(differing)
-        pairs = (distances <= self.max_distance) & (tile["page"].to_numpy()[:, None] == tile["facing"].to_numpy())
-        np.fill_diagonal(pairs, False)
-        if pairs.any():
-            # Two sets that were both only on the rim of an earlier bucket were not compared there.
-            pairs &= overlaps(Ragged.of_lists(tile["earlier"])) == overlaps(Ragged.of_lists(tile["earlier_rims"]))
-        return pairs
-
-    def links(self, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Return which candidates reach the threshold, and the exact similarities, computed from the texts."""
-        rows = [row for chunk in chunks([tile]) for row in shingle_sets(chunk["text"], self.shingle_words).rows()]
-        sets = Ragged.of_rows(rows)
-        shared = overlaps(sets)
-        similarities = shared / (sets.lengths[:, None] + sets.lengths - shared)
-        return self.candidates(tile) & (similarities >= self.threshold), similarities

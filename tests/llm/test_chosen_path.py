@@ -7,9 +7,9 @@ from orderloom.llm import queries
 from orderloom.llm.arrays import Ragged
 from orderloom.llm.chosen_path import ChosenPathJoin
 from orderloom.llm.corpus import load
-from orderloom.llm.set_sketches import overlaps
+from orderloom.llm.tiles import overlaps, tiled
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_rows_unchanged, documents, edited, prose
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_rows_unchanged, documents, edited, nulls_first, prose
 
 NEAR_COPIES = [(number, edited(prose("dense", 120), number, number % 4)) for number in range(120)]
 BOILERPLATE = [(200 + number, f"{prose('shared', 60)} {prose(number, 12 + number % 30)}") for number in range(80)]
@@ -37,7 +37,7 @@ def brute_force_classes(rows):
         merged = classes[one] | classes[other]
         for member in merged:
             classes[member] = merged
-    least = (min((rows[place][0] for place in group), key=lambda found: (found is not None, found)) for group in classes)
+    least = (min((rows[place][0] for place in group), key=nulls_first) for group in classes)
     return [(doc_id, class_id, count) for (doc_id, _), class_id, count in zip(rows, least, links)]
 
 
@@ -49,7 +49,8 @@ def test_classes_and_link_counts_equal_brute_force(spark, bucket_sets):
 
 def test_each_pair_is_listed_once_with_its_exact_similarity(spark):
     rows = [row for row in NEAR_COPIES if row[0] % 4]
-    links, membership = ChosenPathJoin(bucket_sets=24, recall=0.999999).pairs(documents(spark, [*rows, (999, rows[0][1])]))
+    docs = documents(spark, [*rows, (999, rows[0][1])])
+    links, membership = ChosenPathJoin(bucket_sets=24, recall=0.999999).pairs(docs)
     assert_same_rows(links, [(rows[one][0], rows[other][0], value) for one, other, value in brute_force_links(rows)])
     assert_same_rows(membership, [(doc_id, doc_id) for doc_id, _ in rows] + [(999, 1)])
 
@@ -63,6 +64,21 @@ def test_pairs_right_at_the_threshold_reach_the_recall_and_those_below_are_never
     assert len(found) >= 0.95 * 300 and max(found) < 300
 
 
+def test_a_large_tight_group_is_linked_whole(spark):
+    rows = [(number, f"{prose('template', 100)} page{number}") for number in range(3000)]
+    found = ChosenPathJoin().classes(documents(spark, [*rows, (3000, rows[5][1]), (3001, "other")]))
+    assert_same_rows(found, [*((number, 0, 3000) for number in range(3001)), (3001, 3001, 0)])
+
+
+def test_tiles_pair_a_clique_with_the_rest_of_its_bucket_but_not_with_itself(spark):
+    columns = ("id AS document", "1L AS path", "1L AS copies", "9L AS shingles", "array(0L) AS sketch")
+    members = spark.range(403).selectExpr(*columns, "id > 0 AS is_core", "if(id > 2, 7L, NULL) AS clique")
+    rows = tiled(members, page_sets=20).collect()
+    faced = {document: {row.facing for row in rows if row.document == document} for document in (0, 1, 3)}
+    assert faced == {0: set(range(21)), 1: set(range(22)), 3: {0, 21}}
+    assert len(rows) == 21 + 2 * 22 + 400 * 2
+
+
 def test_deeper_runs_miss_more_and_more_runs_less():
     join = ChosenPathJoin()
     assert join.miss_chance([1]) == pytest.approx(0.16, abs=0.001)
