@@ -25,13 +25,14 @@ _SHAPES = (
     ("ip", _ALWAYS, ["%%%%:" * 7 + "%%%%", "2###:%%%::%%%%:%%", "fe80::%%%%:%%%%:%%%%:%%%%"]),
     ("ip", _NEVER, ["##:##:##", "#:##:##"]),
     ("card", _ALWAYS, ["4" + "#" * 15, "5### #### #### ####", "4###-####-####-####", "37## ###### #####"]),
+    ("card", _NEVER, ["#" * 16, "#### #### #### ####"]),
     ("phone", _ALWAYS, ["+# (###) ###-####", "+## ### ### ####", "(###) ###-####", "(0###) ######"]),
     ("phone", _UNLESS_HARMLESS, ["###-###-####", "###.###.####", "0## ### ####", "0###/######"]),
     ("phone", _IF_ANNOUNCED, ["#" * 10, "#" * 11, "### ### ###"]),
     ("phone", _NEVER, ["##.###.###", "$" + "#" * 9, "## ### ### EUR", "###.###.###,##", "#" * 10 + " bytes"]),
     ("national_id", _UNLESS_HARMLESS, ["###-##-####"]),
     ("national_id", _IF_ANNOUNCED, ["#" * 9, "### ## ####"]),
-    ("national_id", _NEVER, ["#" * 13, "#" * 16, "#### #### #### ####", "19##-20##", "978-#-###-#####-#"]),
+    ("national_id", _NEVER, ["#" * 13, "19##-20##", "978-#-###-#####-#"]),
     ("iban", _UNLESS_HARMLESS, ["^^## #### #### #### #### ##", "^^##^^^^" + "#" * 14, "^^" + "#" * 20]),
     ("birth_date", _IF_ANNOUNCED, ["##.##.19##", "19##-0#-1#", "#/##/##", "##/##/20##"]),
     ("secret", _ALWAYS, ["AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32]),
@@ -81,7 +82,9 @@ def annotated_examples(spark: SparkSession, count: int) -> DataFrame:
     rows = rows.withColumns({"value": _filled(F.col("shape"), "value"), "before": before})
 
     stem = F.left(value, F.length(value) - 1)
-    check_digit = (10 - luhn_remainder(F.concat(stem, F.lit("0")))) % 10
+    # A number that only looks like a card's has a wrong check digit.
+    error = (F.col("needs") == _NEVER).cast("int")
+    check_digit = (10 + error - luhn_remainder(F.concat(stem, F.lit("0")))) % 10
     rows = rows.withColumn("value", F.when(kind == "card", F.concat(stem, check_digit.cast("string"))).otherwise(value))
     span = F.struct(kind, F.length("before").alias("start"), (F.length("before") + F.length(value)).alias("end"))
     return rows.select(
