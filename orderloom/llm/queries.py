@@ -31,7 +31,8 @@ URL_FILTER_SQL = f"""
 WITH rules(action, host, path) AS (VALUES {", ".join(map(repr, recipe.URL_RULES))}),
 parsed AS (
     SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS parts,
-        translate(parts.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, parts.path AS path
+        parts['path'] AS path,
+        translate(parts['host'], 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
     FROM pages)
 SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.action,
     if(list_has_any(regexp_split_to_array(p.host, '[.-]'), {list(UNWANTED_HOST_WORDS)}), 'block', 'allow')) AS verdict

@@ -28,7 +28,9 @@ def test_groups_are_exact_with_many_buckets_a_hot_text_and_colliding_keys(spark,
     found = find_exact_copies(documents(spark, ROWS), f"{tmp_path}/index", bucket_bytes=8000, key_bits=key_bits)
     assert_same_rows(found, list(brute_force(ROWS)))
     entries = HashIndex(spark, f"{tmp_path}/index").entries().select("bucket", "link").collect()
-    assert len({entry.bucket for entry in entries}) >= 4
+    # Texts that collide count once towards a bucket's load, so of four keys the last two share a bucket.
+    buckets = len({entry.bucket for entry in entries})
+    assert buckets == 3 if key_bits == 2 else buckets >= 4
     assert (max(entry.link for entry in entries) > 1) == (key_bits == 2)
 
 
