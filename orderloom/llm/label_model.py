@@ -1,12 +1,12 @@
 """Learns from their agreement how far noisy voters can be trusted, and which of them merely echo each other.
 
 This is the generative model of weak supervision (Ratner et al., "Data Programming", 2016). A hidden label brings
-about the votes. Each voter also depends on one other, along the tree of strongest correlations given the label
-(Chow and Liu, 1968), so two voters that say the same thing count as one. Both are fitted by expectation
-maximisation. Known labels are not needed; where there are some, they anchor the hidden one.
+about the votes. A voter that is strongly correlated with another even given the label depends on that one, along a
+spanning forest of such correlations (Chow and Liu, 1968), so two voters that say the same thing count as one. Both
+are fitted by expectation maximisation. Known labels are not needed; where there are some, they anchor the hidden one.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -15,6 +15,10 @@ from orderloom.llm.fitting import logistic
 # What is believed of a voter before any evidence: how often it flags a negative and a positive, and how firmly.
 _PRIOR_RATES = np.array([0.001, 0.2])
 _PRIOR_ROWS = 1.0
+# Weaker correlations stay out of the model. Free to use them, it would explain the voters' agreement without the label.
+_ECHO_CORRELATION = 0.7
+# Beside known labels, all other rows together count as this many, or they would outweigh them (Nigam et al., 2000).
+_UNLABELLED_ROWS = 200
 _MAX_STEPS = 200
 
 
@@ -22,13 +26,15 @@ def _unpacked(votes: np.ndarray, voters: int) -> np.ndarray:
     return votes[:, None] >> np.arange(voters) & 1
 
 
-def _strongest_tree(strengths: np.ndarray) -> np.ndarray:
-    """Return each node's parent in a maximum spanning tree, by Prim's method. The root, 0, is its own parent."""
-    parents, joined = np.zeros(len(strengths), int), np.arange(len(strengths)) == 0
+def _echoed_voters(correlations: np.ndarray) -> np.ndarray:
+    """Return each voter's parent in a maximum spanning forest, by Prim's method. A root is its own parent."""
+    parents, joined = np.arange(len(correlations)), np.arange(len(correlations)) == 0
     while not joined.all():
-        reachable = np.where(joined[:, None] & ~joined, strengths, -np.inf)
+        reachable = np.where(joined[:, None] & ~joined, correlations, -np.inf)
         parent, child = np.unravel_index(reachable.argmax(), reachable.shape)
-        parents[child], joined[child] = parent, True
+        joined[child] = True
+        if correlations[parent, child] >= _ECHO_CORRELATION:
+            parents[child] = parent
     return parents
 
 
@@ -45,6 +51,8 @@ class LabelModel:
         """Fit to the ``counts`` of rows by ``votes``, a bit per voter, and ``known`` label, which may be NaN."""
         flags, is_hidden = _unpacked(votes, voters), np.isnan(known)
         positive = np.where(is_hidden, 1 - 0.5 ** flags.sum(axis=1), known)
+        if np.any(known > 0):
+            counts = counts * np.where(is_hidden, _UNLABELLED_ROWS / max(counts[is_hidden].sum(), _UNLABELLED_ROWS), 1)
         for _ in range(_MAX_STEPS):
             model = cls._estimate(flags, np.stack([1 - positive, positive]) * counts)
             before, positive = positive, np.where(is_hidden, model.posterior(votes), known)
@@ -61,15 +69,15 @@ class LabelModel:
         independent = np.einsum("lua,lvb->luvab", single, single)
         seen = np.array([[[one.T * mass @ other for other in sides] for one in sides] for mass in masses])
         pairs = (seen + _PRIOR_ROWS * independent) / rows[:, None, None, None, None]
-        information = np.einsum("l,luvab->ab", rows, pairs * np.log(pairs / independent))
-        return cls(rows / rows.sum(), pairs, _strongest_tree(information))
+        unlinked = cls(rows / rows.sum(), pairs, np.arange(flags.shape[1]))
+        return replace(unlinked, parents=_echoed_voters(unlinked.correlations))
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """Return the chance of a positive label for each combination of ``votes``."""
         voters = np.arange(len(self.parents))
         flags = _unpacked(votes, len(voters))
-        given_parent = self.pairs[..., self.parents, voters]
-        given_parent[..., 0] = self.pairs[..., 0, 0].sum(axis=1, keepdims=True)
+        with_parent = self.pairs[..., self.parents, voters]
+        given_parent = np.where(self.parents == voters, with_parent.sum(axis=1, keepdims=True), with_parent)
         logs = np.log(given_parent / given_parent.sum(axis=2, keepdims=True))
         evidence = (logs[1] - logs[0])[flags[:, self.parents], flags, voters].sum(axis=1)
         return logistic(evidence + np.log(self.prior[1] / self.prior[0]))

@@ -30,6 +30,8 @@ THRESHOLD = 0.5
 TRAINING_ROWS = 100_000
 MAX_TERMS = 20_000
 _MINED_LEXICONS = 6
+# Terms are mined until each toxic example has this many. With one, unseen texts would often have none.
+_TERMS_PER_EXAMPLE = 12
 # A term is telling if this many toxic documents have it, and they are this share of all that do.
 _LEAST_SUPPORT, _LEXICON_PRECISION, _FEATURE_PRECISION = 3.5, 0.8, 0.5
 _PENALTY = 0.1
@@ -43,7 +45,8 @@ def _given_labels(chunk: pa.RecordBatch, _: Ragged) -> np.ndarray:
 
 
 def _posterior_labels(panel: Panel, model: LabelModel, chunk: pa.RecordBatch, terms: Ragged) -> np.ndarray:
-    return model.posterior(panel.votes(chunk["text"], terms))
+    known = chunk["toxic"].to_numpy(zero_copy_only=False)
+    return np.where(np.isnan(known), model.posterior(panel.votes(chunk["text"], terms)), known)
 
 
 def _telling_terms(rows: DataFrame, label: Labeller, precision: float, limit: int) -> np.ndarray:
@@ -81,20 +84,22 @@ def _examples(rows: DataFrame, label: Labeller, vocabulary: Vocabulary) -> tuple
 def _mine_lexicons(labelled: DataFrame, max_terms: int) -> list[np.ndarray]:
     """Cover the toxic examples greedily with telling terms, and deal those into lexicons.
 
-    Every rare word of a much-copied toxic text looks telling. The cover passes them over, because a term that also
-    explains other texts is picked first.
+    Every rare word of a much-copied toxic text looks telling. The cover passes most of them over, because terms
+    that also explain other texts are picked first.
     """
     candidates = Vocabulary(_telling_terms(labelled, _given_labels, _LEXICON_PRECISION, max_terms))
     examples, counts, toxic = _examples(labelled, _given_labels, candidates)
     is_toxic = (2 * toxic > counts)[examples.owners()]
     false_alarms = np.bincount(examples.values[~is_toxic], minlength=len(candidates.terms))
     terms, owners, chosen = examples.values[is_toxic], examples.owners()[is_toxic], []
+    covered = np.zeros(len(counts), int)
     while len(terms):
         gains = np.bincount(terms, minlength=len(candidates.terms)) - 2 * false_alarms
         if gains.max() < 2:
             break
         chosen.append(gains.argmax())
-        is_open = ~np.isin(owners, owners[terms == chosen[-1]])
+        covered[owners[terms == chosen[-1]]] += 1
+        is_open = (covered[owners] < _TERMS_PER_EXAMPLE) & (terms != chosen[-1])
         terms, owners = terms[is_open], owners[is_open]
     return [candidates.terms[chosen[first::_MINED_LEXICONS]] for first in range(min(_MINED_LEXICONS, len(chosen)))]
 
@@ -150,19 +155,19 @@ class ToxicityModel:
         documents, on the voters' terms and at most ``max_terms`` others. Null labels are ignored, and a document
         with conflicting ones is toxic. Without any sign of toxicity, or any document, every text scores low.
         """
-        rows = texts(docs)
         if labels is None:
             labels = docs.sparkSession.range(0).select(F.col("id").alias("doc_id"), F.lit(0).alias("toxic"))
         known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("double").alias("toxic")).dropna()
         known = bounded_sample(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), training_rows, "doc_id")
 
-        mined = _mine_lexicons(rows.join(F.broadcast(known), "doc_id"), max_terms)
+        rows = texts(docs).join(F.broadcast(known), "doc_id", "left")
+        mined = _mine_lexicons(rows.filter(F.isnotnull("toxic")), max_terms)
         panel = Panel([*map(lexicon_of, lexicons.values()), *mined], list(patterns.values()))
-        label_model = _fit_label_model(rows.join(F.broadcast(known), "doc_id", "left"), panel)
+        label_model = _fit_label_model(rows, panel)
 
         posterior = partial(_posterior_labels, panel, label_model)
         vocabulary = Vocabulary(panel.vocabulary.terms, _telling_terms(rows, posterior, _FEATURE_PRECISION, max_terms))
-        sample = rows.filter(uniform("doc_id", "text") < training_rows / max(rows.count(), 1))
+        sample = rows.filter(uniform("doc_id", "text") < training_rows / max(docs.count(), 1))
         weights = _fit_weights(*_examples(sample, posterior, vocabulary), len(vocabulary.terms))
         names = (*lexicons, *(f"mined_{number}" for number in range(len(mined))), *patterns)
         return cls(names, label_model, vocabulary, weights)
