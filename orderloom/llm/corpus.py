@@ -24,8 +24,11 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def document_key() -> Column:
-    """Return a key that sorts by ``doc_id``, is never null, and tells different texts under one id apart."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    """Return a key that sorts by ``doc_id``, is never null, and tells different texts under one id apart.
+
+    Its fields are nullable, as they are once stored. Otherwise a join with stored keys casts it and shuffles again.
+    """
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(DOCUMENT_KEY)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:

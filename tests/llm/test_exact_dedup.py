@@ -52,6 +52,11 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
     assert_rows_unchanged(drop_exact_copies(documents(spark, rows)), [(2, "a"), (4, ""), (None, "b")])
 
 
+def test_dropping_shuffles_the_rows_and_the_kept_keys_once_each(spark, as_on_a_cluster, capsys):
+    drop_exact_copies(documents(spark, CASES)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).count() == 0
 
