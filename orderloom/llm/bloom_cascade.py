@@ -6,6 +6,7 @@ level makes no mistake. A key is listed if it passes an odd number of levels.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,19 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import Ragged, matrix_rows, scramble
 from orderloom.llm.scratch import Scratch
 from orderloom.llm.tasks import array_function
+from orderloom.workspace import checkpoint
 
 MAX_BYTES = 512 << 20
 _LEAST_WORDS = 2
 # Levels are Spark jobs, so later ones spend a few more bits per key than the least, to end sooner.
 _LATER_ERROR_RATE = 1 / 32
 _MAX_LEVELS = 64
+# The cascade of a single key always fits in so many bytes.
+_LEAST_BYTES = 8 * _LEAST_WORDS * _MAX_LEVELS
+
+
+class CascadeTooLarge(ValueError):
+    """The levels for a list would not fit in the bytes allowed."""
 
 
 def key_digest(key: Column) -> Column:
@@ -98,7 +106,7 @@ class BloomCascade:
                 error_rate = _LATER_ERROR_RATE if number else min(0.5, count / max(universe_size, 1))
                 level = _Level.sized(number, count, error_rate)
                 if cascade.nbytes + 8 * level.size > max_bytes or number == _MAX_LEVELS:
-                    raise ValueError(f"the list needs more than {max_bytes} bytes; apply it in parts")
+                    raise CascadeTooLarge(f"the list needs more than {max_bytes} bytes; apply it in parts")
                 cascade = cls((*cascade.levels, (level, level.fill(members))))
                 passed = cascade._levels_passed(spark, F.array("key"))[0] > number
                 undecided = scratch.store(undecided.filter(passed).groupBy("key").agg(F.max("listed").alias("listed")))
@@ -127,3 +135,34 @@ class BloomCascade:
     def contains(self, spark: SparkSession, digests: Column) -> Column:
         """Return for an array of key digests whether each is listed. It is exact for keys of the universe only."""
         return F.transform(self._levels_passed(spark, digests), lambda passed: passed % 2 == 1)
+
+
+def cascades_for(listed: DataFrame, universe: DataFrame, universe_size: int, max_bytes: int) -> Iterator[BloomCascade]:
+    """Yield cascades that together hold ``listed``: one, or one for each part of a list that had to be halved."""
+    if max_bytes < _LEAST_BYTES:
+        raise ValueError(f"max_bytes must be at least {_LEAST_BYTES}")
+    parts = [(1, 0)]
+    while parts:
+        divisor, remainder = parts.pop()
+        part = listed.filter(F.pmod(F.xxhash64("key"), divisor) == remainder) if divisor > 1 else listed
+        try:
+            yield BloomCascade.build(part, universe, universe_size, max_bytes)
+        except CascadeTooLarge:
+            parts += [(2 * divisor, remainder), (2 * divisor, remainder + divisor)]
+
+
+def with_answers(
+    rows: DataFrame, digests: Column, listed: DataFrame, universe_size: int, max_bytes: int = MAX_BYTES
+) -> DataFrame:
+    """Add ``answers``: for each of a row's ``digests``, exactly whether it is a ``key`` of ``listed``.
+
+    A list of any length is applied, and no task holds more than ``max_bytes`` of it. Where that takes several
+    cascades, the rows pass them one after the other, with a checkpoint in between, and are still never shuffled.
+    """
+    spark = rows.sparkSession
+    cascades = cascades_for(listed, rows.select(F.explode(digests).alias("key")), universe_size, max_bytes)
+    answered = rows.withColumn("answers", next(cascades).contains(spark, digests))
+    for cascade in cascades:
+        either = F.zip_with("answers", cascade.contains(spark, digests), lambda earlier, now: earlier | now)
+        answered = checkpoint(answered).withColumn("answers", either)
+    return answered

@@ -7,7 +7,7 @@ each shape that the lists hold: so many labels from the end of its host, and so
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.bloom_cascade import BloomCascade, key_digest
+from orderloom.llm.bloom_cascade import MAX_BYTES, key_digest, with_answers
 from orderloom.llm.expressions import constant, let, lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
@@ -76,7 +76,9 @@ def _decision(fitting: Column) -> Column:
     return F.struct(best["rule"].alias("rule"), F.coalesce(best["action"], by_host).alias("verdict"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | None = None, max_bytes: int = MAX_BYTES
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``, going by its ``url``.
 
     ``rules`` has ``action`` (allow or block), ``host`` and ``path``. The longest fitting rule decides; of equally
@@ -86,6 +88,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | No
     Entries without a host are ignored, a rule's null path is empty, and repeated entries count once. Repeated
     pages are all returned, URLs may have any length, and no pages give no rows. Input columns with the four new
     names are replaced, and others kept.
+
+    Lists whose cascade would exceed ``max_bytes`` are applied in parts, with the same result.
     """
     spark = pages.sparkSession
     entries = _listed_entries(rules, blocked_hosts)
@@ -97,12 +101,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame | No
         F.struct("*").alias("row"), host_of(url).alias("host"), path_of(url).alias("path")
     )
     asked = parsed.withColumn("questions", _questions(shapes))
-    digests = F.transform("questions", _digest)
-    cascade = BloomCascade.build(
-        listed=entries.select(_digest(F.struct("*")).alias("key")),
-        universe=asked.select(F.explode(digests).alias("key")),
-        universe_size=pages.count() * len(shapes),
-    )
-    answered = asked.withColumn("answers", cascade.contains(spark, digests))
+    listed = entries.select(_digest(F.struct("*")).alias("key"))
+    answered = with_answers(asked, F.transform("questions", _digest), listed, pages.count() * len(shapes), max_bytes)
     fitting = F.filter("questions", lambda _, place: F.col("answers")[place])
     return answered.withColumn("decision", let(fitting, _decision)).select("row.*", "host", "path", "decision.*")

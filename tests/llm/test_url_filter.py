@@ -65,5 +65,26 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
         BloomCascade.build(universe.filter(is_listed), universe, 100_000, max_bytes=100)
 
 
+def test_a_list_too_long_for_one_cascade_is_applied_in_parts(spark, monkeypatch):
+    sizes, contains = [], BloomCascade.contains
+
+    def measured(cascade, *arguments):
+        sizes.append(cascade.nbytes)
+        return contains(cascade, *arguments)
+
+    monkeypatch.setattr(BloomCascade, "contains", measured)
+    sites = spark.range(4500, numPartitions=2).selectExpr("id", "concat('site', id, '.io') AS host")
+    pages = sites.selectExpr("id", "if(id = 3, NULL, concat('http://www.', host, '/')) AS url")
+    judged = judge_urls(pages, recipe.url_rules(spark), sites.filter("id % 3 = 0"), max_bytes=1024)
+    expected = [(number, "block" if number % 3 == 0 and number != 3 else "allow") for number in range(4500)]
+    assert_same_rows(judged.select("id", "verdict"), expected)
+    assert len(sizes) > 1 and max(sizes) <= 1024
+
+
+def test_a_limit_that_no_cascade_can_keep_is_refused(spark):
+    with pytest.raises(ValueError, match="at least"):
+        judge_urls(pages_of(spark, ["h://a.net/"]), recipe.url_rules(spark), max_bytes=8)
+
+
 def test_the_query_agrees_with_its_sql(spark, large_dir):
     assert_agrees_with_sql(queries.url_filter(spark, large_dir), queries.URL_FILTER_SQL, large_dir, "pages")
