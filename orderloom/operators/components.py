@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.inspection import RowMeter
 from orderloom.operators.skew import HotKeys, with_group_values
-from orderloom.sources.tables import write_table
+from orderloom.sources.markers import locate
+from orderloom.sources.tables import Table, write_table
 from orderloom.workspace import scratch_path
 
 
@@ -20,14 +21,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)))
 
 
-def _store(edges: DataFrame) -> tuple[DataFrame, int, bool]:
-    """Store the distinct edges; return them, their number and whether any of them was just rewired.
+def _store(edges: DataFrame) -> tuple[Table, int, bool]:
+    """Store the distinct edges in a new table; return it, their number and whether any of them was just rewired.
 
     A table serves better than a checkpoint here: it also resets Spark's size estimates, which
     otherwise multiply with every pass.
     """
     meter = RowMeter(edges.groupBy("node", "other").agg(F.max("moved").alias("moved")), moved=F.count_if("moved"))
-    stored = write_table(meter.rows.drop("moved"), scratch_path(edges.sparkSession, "edges")).read()
+    stored = write_table(meter.rows.drop("moved"), scratch_path(edges.sparkSession, "edges"))
     return stored, meter.count(), meter.measured["moved"] > 0
 
 
@@ -55,13 +56,16 @@ def _rewire(edges: DataFrame, edge_count: int) -> DataFrame:
 def component_roots(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``root``, the least node connected to it, for the two-column edge list ``links``.
 
-    Nodes that are their own root are left out.
+    Nodes that are their own root are left out. Each pass removes the table of the one before it, so the shared
+    folder never holds more than two.
     """
     ends = [F.col(name) for name in links.columns]
     edges = links.filter(ends[0] != ends[1]).select(
         F.greatest(*ends).alias("node"), F.least(*ends).alias("other"), F.lit(True).alias("moved")
     )
-    edges, edge_count, moved = _store(edges)
+    stored, edge_count, moved = _store(edges)
     while moved:
-        edges, edge_count, moved = _store(_rewire(edges, edge_count))
-    return edges.toDF("node", "root")
+        files, superseded = locate(links.sparkSession, stored.path)
+        stored, edge_count, moved = _store(_rewire(stored.read(), edge_count))
+        files.delete(superseded, True)
+    return stored.read().toDF("node", "root")

@@ -18,6 +18,8 @@ from orderloom.operators.running import (
     with_neighbour,
 )
 from orderloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, lookup_join, spread_join, with_group_values
+from orderloom.sources.markers import names_in
+from orderloom.workspace import shared_folder
 from tests.comparing import assert_same_rows
 from tests.samples import NAN
 
@@ -150,3 +152,10 @@ def test_components_of_chains_stars_and_tangles(spark):
         *[(4000, 4000), (4002, 4001), (4001, 4002)],
     ]
     assert_same_rows(component_roots(spark.createDataFrame(links, "a int, b int")), brute_force_roots(links))
+
+
+def test_components_leave_only_their_last_pass_in_the_shared_folder(spark):
+    before = set(names_in(spark, shared_folder(spark)))
+    roots = component_roots(spark.range(8).selectExpr("id", "id + 1 AS next"))
+    assert len(set(names_in(spark, shared_folder(spark))) - before) == 1
+    assert_same_rows(roots, [(node, 0) for node in range(1, 9)])
