@@ -10,6 +10,8 @@ from orderloom.workspace import checkpoint
 # The record separator of JSON text sequences (RFC 7464). It cannot occur in valid JSON.
 DOCUMENT_SEPARATOR = "\x1e"
 
+# No JSON file holds this many zero bytes in a row, whether in UTF-8, UTF-16 or UTF-32.
+_NO_LINE_END = "\x00" * 8
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 _LEADING_FILLER = "\ufeff \t\r\n"
 # Values are parsed as plain text, which cannot fail, so only broken syntax marks a body as faulty. This private-use
@@ -26,7 +28,9 @@ def read_json(
     Files with one object per line need ``multi_line=False``; otherwise only their first object is read.
     For deliveries that may be broken or loosely typed, use :func:`read_json_files` and :func:`bind_fields`.
     """
-    return spark.read.json(path, schema, multiLine=multi_line)
+    # A multi-line file is parsed from memory, as one long line. Under Spark's own ``multiLine``, the reader goes back
+    # to the file for every number or object that it finds in a text column.
+    return spark.read.json(path, schema, lineSep=_NO_LINE_END if multi_line else None)
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
