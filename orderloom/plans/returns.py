@@ -15,7 +15,7 @@ from orderloom.operators.skew import salted_join
 from orderloom.plans.lake import Lake
 from orderloom.plans.silver import store_totals
 from orderloom.schemas import ORDER_RETURNS
-from orderloom.sources.merging import replace_rows
+from orderloom.sources.merging import update_rows
 from orderloom.sources.tables import Table
 from orderloom.workspace import checkpoint, run_together
 
@@ -62,9 +62,11 @@ def apply_returns(lake: Lake, notices: DataFrame) -> None:
 
     totals = narrowed_to(lake.returns.read(), notices).groupBy("order_id").agg(*notice_totals())
     is_cancelled, newly_back = F.col("is_cancelled"), F.col("units_back") - F.col("returned_units")
-    changed = checkpoint(orders.join(totals, "order_id").filter(is_cancelled | (newly_back > 0)))
+    changed = orders.join(totals, "order_id").filter(is_cancelled | (newly_back > 0))
+    # Only ids and partitions take part in that join. Whole orders move once, when their partitions are rewritten.
+    changes = checkpoint(changed.select(*lake.silver.partition_by, *totals.columns).distinct())
     left = F.col("quantity") - newly_back
     reduced = {"quantity": left.cast("int"), "returned_units": F.col("units_back")}
-    remaining = add_revenue_columns(changed.filter(~is_cancelled & (left > 0)).withColumns(reduced))
-    replace_rows(lake.silver, changed, remaining.select(*lake.silver.schema.names), ["order_id"])
+    stays = ~is_cancelled & (left > 0)
+    update_rows(lake.silver, changes, ["order_id"], stays, lambda rows: add_revenue_columns(rows.withColumns(reduced)))
     store_totals(lake)

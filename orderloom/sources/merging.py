@@ -7,15 +7,18 @@ may have one writer at a time.
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from orderloom.functions.columns import named
 from orderloom.operators.inspection import RowMeter
 from orderloom.operators.joins import join_groups
 from orderloom.operators.lookups import broadcast_bytes, fits_broadcast
+from orderloom.operators.skew import shuffle_partitions
 from orderloom.sources.markers import Marker, partition_columns
 from orderloom.sources.tables import FILE_FORMATS, Table, write_table
 from orderloom.workspace import checkpoint
@@ -23,6 +26,9 @@ from orderloom.workspace import checkpoint
 LOAD_NO = "load_no"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_CHANGE = "_change"
+# Few enough for a task to sort them in memory.
+_ROWS_PER_RANGE = 500_000
 
 
 def _staging(table: Table) -> Table:
@@ -72,54 +78,103 @@ def settled_rows(table: Table) -> DataFrame | None:
     return table.read()
 
 
-def replace_partitions(table: Table, rows: DataFrame, folders: Sequence[str]) -> None:
+def replace_partitions(table: Table, rows: DataFrame, folders: Sequence[str], gather: bool = True) -> None:
     """Make ``rows``, which may be read from the table itself, the whole contents of the given partitions."""
     written = RowMeter(rows, folders=F.collect_set(partition_folder(table)))
-    _staging(table).overwrite(written.rows)
+    _staging(table).write(written.rows, "overwrite", gather=gather)
     _pending(table).write(json.dumps(sorted(set(folders) - set(written.measured["folders"]))))
     publish_pending(table)
 
 
-def _without(
-    table: Table, stored: DataFrame, outgoing: DataFrame, keys: Sequence[str]
-) -> tuple[list[str], DataFrame]:
-    """Return the partitions that ``outgoing`` names, at most all that the table has, and their other rows."""
-    leaving = outgoing.select(*keys)
-    folders, size = outgoing.agg(F.collect_set(partition_folder(table)), broadcast_bytes(leaving)).first()
-    if fits_broadcast(table.spark, size):
-        leaving = F.broadcast(leaving)
-    return folders, join_groups(stored.filter(partition_folder(table).isin(folders)), leaving, keys, "left_anti")
+def _reach(table: Table, changes: DataFrame, columns: Sequence[str]) -> tuple[list[str], bool]:
+    """Return the partitions that ``changes`` names, and whether its ``columns`` are small enough to broadcast."""
+    size = broadcast_bytes(changes.select(*columns))
+    folders, size = changes.agg(F.collect_set(partition_folder(table)), size).first()
+    return folders, fits_broadcast(table.spark, size)
+
+
+def _address(table: Table, keys: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*table.partition_by, *keys]))
+
+
+def _gathered_with(rows: DataFrame, changes: DataFrame, address: Sequence[str]) -> DataFrame:
+    """Give each row the change at its ``address``, or null, in a shuffle that also gathers the partitions.
+
+    A join would scatter the rows by key, and writing them would move them all once more. Ranges of the address keep
+    a partition together, yet split a dominant one over many tasks.
+    """
+    both = rows.unionByName(changes, allowMissingColumns=True).withColumn("_is_row", F.isnull(_CHANGE))
+    ranges = max(shuffle_partitions(rows.sparkSession), math.ceil(both.count() / _ROWS_PER_RANGE))
+    change = F.first(_CHANGE, ignorenulls=True).over(Window.partitionBy(*address))
+    return both.repartitionByRange(ranges, *address).withColumn(_CHANGE, change).filter("_is_row").drop("_is_row")
+
+
+def _exchange_rows(
+    table: Table, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str], folders: Sequence[str], are_few: bool
+) -> None:
+    """Rewrite the given partitions without ``outgoing`` and with ``incoming``, shuffling each row once."""
+    touched = table.read().filter(partition_folder(table).isin(folders))
+    if are_few:
+        kept = join_groups(touched, F.broadcast(outgoing.select(*keys)), keys, "left_anti")
+    else:
+        address = _address(table, keys)
+        marked = _gathered_with(touched, outgoing.select(*address, F.lit(True).alias(_CHANGE)), address)
+        kept = marked.filter(F.isnull(_CHANGE)).drop(_CHANGE)
+        incoming = incoming.hint("rebalance", *table.partition_by)
+    replace_partitions(table, kept.unionByName(incoming), folders, are_few)
+
+
+def update_rows(
+    table: Table, changes: DataFrame, keys: Sequence[str], stays: Column, update: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Apply ``update`` to the stored rows that ``changes`` names if ``stays`` holds for them, and delete them if not.
+
+    ``changes`` has one row per value of ``keys`` and the partition columns, and should be checkpointed. ``stays`` and
+    ``update``, which sets columns row by row, see its further columns beside the stored ones.
+    """
+    stored = settled_rows(table)
+    folders, are_few = _reach(table, changes, changes.columns)
+    if stored is None or not folders:
+        return
+    address, touched = _address(table, keys), stored.filter(partition_folder(table).isin(folders))
+    changes = changes.select(*address, F.struct(*changes.drop(*address).columns).alias(_CHANGE))
+    if are_few:
+        paired = join_groups(touched, F.broadcast(changes), address, "left")
+    else:
+        paired = _gathered_with(touched, changes, address)
+    is_unchanged, row = F.isnull(_CHANGE), F.struct(*map(named, stored.columns))
+    updated = update(paired.select("*", f"{_CHANGE}.*", row.alias("_before")).filter(is_unchanged | stays))
+    rows = updated.select(F.when(is_unchanged, F.col("_before")).otherwise(row).alias("row")).select("row.*")
+    replace_partitions(table, rows, folders, are_few)
 
 
 def replace_rows(table: Table, outgoing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> None:
     """Take out the stored rows whose ``keys`` occur in ``outgoing``, and put ``incoming`` in.
 
-    The partitions that ``outgoing`` names are rewritten. Before that, incoming rows of other partitions
-    are simply appended, so they cost the same however large the table is. A caller that runs again
-    after a failure must therefore look up afresh which rows are new. Both inputs are read more than
-    once and should be checkpointed.
+    Each outgoing row names the partition in which it is stored, and those are rewritten. Before that,
+    incoming rows of other partitions are simply appended, so they cost the same however large the table
+    is. A caller that runs again after a failure must therefore look up afresh which rows are new. Both
+    inputs are read more than once and should be checkpointed.
     """
-    stored = settled_rows(table)
-    if stored is None:
+    if settled_rows(table) is None:
         table.overwrite(incoming)
         return
-    folders, kept = _without(table, stored, outgoing, keys)
+    folders, are_few = _reach(table, outgoing, keys)
     is_rewritten = partition_folder(table).isin(folders)
     table.append(incoming.filter(~is_rewritten))
     if folders:
-        replace_partitions(table, kept.unionByName(incoming.filter(is_rewritten)), folders)
+        _exchange_rows(table, outgoing, incoming.filter(is_rewritten), keys, folders, are_few)
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Replace or add one row per key, where a key never changes partition. Repeating it changes nothing."""
-    stored = settled_rows(table)
-    if stored is None:
+    if settled_rows(table) is None:
         table.overwrite(rows)
         return
     rows = checkpoint(rows)
-    folders, kept = _without(table, stored, rows, keys)
+    folders, are_few = _reach(table, rows, keys)
     if folders:
-        replace_partitions(table, kept.unionByName(rows), folders)
+        _exchange_rows(table, rows, rows, keys, folders, are_few)
 
 
 def accumulate(

@@ -1,5 +1,6 @@
 """Incremental jobs: what they rewrite, and that reruns and crashes leave the right rows."""
 
+import random
 from contextlib import contextmanager
 from dataclasses import replace
 from pathlib import Path
@@ -16,9 +17,21 @@ from orderloom.plans.running_tables import CategoryLedger, CustomerLedger
 from orderloom.schemas import RAW_ORDERS
 from orderloom.sources import merging
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 from tests.samples import NAN, feed, order, rows_by_file, sales
 
 JANUARY, MAY, JUNE = "2024-01-10", "2024-05-10", "2024-06-10"
+BULKY_BYTES = 3_000_000
+
+
+def bulky_sales(spark):
+    """Return 300 orders, a third of them undated, whose made-up product names fill ``BULKY_BYTES``."""
+    names = (random.Random(number).randbytes(BULKY_BYTES // 600).hex() for number in range(300))
+    orders = (
+        order(str(number), order_date=(None, MAY, JUNE)[number % 3], product_name=name, quantity=5)
+        for number, name in enumerate(names)
+    )
+    return sales(spark, *orders).localCheckpoint()
 
 
 def files_of(table, month="*"):
@@ -77,6 +90,18 @@ def test_moved_orders_leave_their_partitions_and_others_are_not_rewritten(table,
     assert january and files_of(table, 1) == january
 
 
+def test_replacing_more_rows_than_can_be_broadcast_shuffles_the_table_once(spark, tmp_path, as_on_a_cluster):
+    rows = bulky_sales(spark)
+    table = sales_table(spark, str(tmp_path / "sales")).overwrite(rows)
+    outgoing = rows.filter(F.col("order_id").isin("0", "1", "2"))
+    incoming = outgoing.filter("order_id != '1'").withColumn("quantity", F.lit(7))
+    with measured(spark) as cost:
+        merging.replace_rows(table, outgoing, incoming, ["order_id"])
+    expected = [("0", 7), ("2", 7), *((str(number), 5) for number in range(3, 300))]
+    assert_same_rows(table.read().select("order_id", "quantity"), expected)
+    assert 0 < cost["shuffleWriteBytes"] < 1.5 * BULKY_BYTES
+
+
 def test_merging_a_feed_again_writes_nothing(table, corrections):
     merge_feed(table, corrections)
     files = files_of(table)

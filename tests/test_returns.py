@@ -1,14 +1,16 @@
 """Cancellations and returns, with the results worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom import Lake
 from orderloom.analytics.returns import revenue_after_returns
 from orderloom.plans.returns import apply_returns, open_sales
 from orderloom.schemas import RETURNABLE_SALES
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 from tests.samples import notice, notices, order, sales
-from tests.test_merging import dying_while_publishing, files_of
+from tests.test_merging import BULKY_BYTES, bulky_sales, dying_while_publishing, files_of
 
 
 @pytest.fixture
@@ -46,6 +48,15 @@ def test_a_job_that_died_while_publishing_is_completed_by_running_it_again(spark
     assert_same_rows(stored(shop), [("old", 1, 10.0, 0), ("some", 3, 30.0, 2), ("all", 2, 20.0, 0)])
 
 
+def test_notices_too_many_to_broadcast_shuffle_the_orders_once(spark, shop, as_on_a_cluster):
+    open_sales(shop, bulky_sales(spark).withColumn("net_revenue", F.lit(49.0)))
+    delivery = [notice(1, "0"), notice(2, "1"), notice(3, "2", "return", 5), notice(4, "3", "return", 2)]
+    with measured(spark) as cost:
+        apply_returns(shop, notices(spark, *delivery))
+    assert_same_rows(stored(shop), [("3", 3, 30.0, 2), *((str(number), 5, 49.0, 0) for number in range(4, 300))])
+    assert 0 < cost["shuffleWriteBytes"] < 1.5 * BULKY_BYTES
+
+
 def test_a_lake_that_cannot_remember_returned_units_is_refused(spark, lake):
     with pytest.raises(ValueError, match="returned_units"):
         apply_returns(lake, notices(spark))
