@@ -31,7 +31,8 @@ from orderloom.llm.tasks import text_function
 from orderloom.llm.tiles import TileJudge, per_tile, tiled
 from orderloom.operators.components import component_roots
 from orderloom.operators.dedup import first_rows
-from orderloom.operators.skew import lookup_join, salted_join
+from orderloom.operators.inspection import RowMeter
+from orderloom.operators.skew import HotKeys, lookup_join, salted_join, spread_join
 
 # So many sets of a dense core vote on its centre.
 _WITNESSES = 15
@@ -40,6 +41,8 @@ _CORE_SIMILARITY = 0.9
 # The first runs are enough for paths of this length; deeper ones call for more.
 _EXPECTED_DEPTH = 4
 _MAX_RUNS = 1000
+# Deep levels hold few sets, and should not cost a task and a file for every shuffle partition.
+_MEMBERS_PER_FILE = 20_000
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -152,37 +155,44 @@ class ChosenPathJoin:
         is_small = F.col("count") <= self.bucket_sets
         members = salted_join(first.select("run", "path", "document"), shared, ["path"])
         members = members.join(sets.drop("digest"), "document")
-        members = scratch.store(members.withColumn("signature", F.when(~is_small, F.col("signature"))))
+        members = members.withColumn("signature", F.when(~is_small, F.col("signature")))
+        level = RowMeter(members, unsettled=F.count_if(~is_small))
+        members = scratch.store(level.rows)
         settled = [members.filter(is_small).withColumn("is_core", F.lit(True))]
         members = members.filter(~is_small).drop("count")
 
         core_radius = int(TOKENS * mismatch_rate(_CORE_SIMILARITY * self.threshold))
         distance = F.when(is_small, 0).otherwise(sketch_distance(F.col("sketch"), F.col("pivot")))
         pivot = F.min_by("sketch", F.xxhash64("path", "document")).alias("pivot")
+        is_core = F.col("distance") <= core_radius
+        progress = {"unsettled": F.count_if(~is_core), "open_runs": F.collect_set(F.when(~is_core, F.col("run")))}
         depths = dict.fromkeys(runs, 1)
-        goes_on = not members.isEmpty()
-        while goes_on:
+        while unsettled := level.measured["unsettled"]:
             buckets = members.groupBy("path").agg(F.count("*").alias("count"), pivot).filter(F.col("count") > 1)
-            placed = salted_join(members, buckets, ["path"]).withColumn("distance", distance)
-            placed = scratch.store(placed.drop("count", "pivot"))
-            is_core = F.col("distance") <= core_radius
+            most_members = unsettled * math.ceil(1 / self.threshold)
+            placed = spread_join(members, buckets, HotKeys.find(members, ["path"], most_members))
+            placed = placed.withColumn("distance", distance).drop("count", "pivot")
+            level = RowMeter(placed.coalesce(math.ceil(most_members / _MEMBERS_PER_FILE)), **progress)
+            placed = scratch.store(level.rows)
             # The core leaves the run here. All its candidates lie in it or on its rim, which also goes on.
             near_core = placed.filter(F.col("distance") <= core_radius + self._judge.max_distance)
             settled.append(near_core.withColumn("is_core", is_core))
-            unsettled = placed.filter(~is_core).drop("distance")
-            goes_on = [run for (run,) in unsettled.select("run").distinct().collect()]
-            depths |= {run: depths[run] + 1 for run in goes_on}
-            members = self._children(unsettled)
+            depths |= {run: depths[run] + 1 for run in level.measured["open_runs"]}
+            members = self._children(placed.filter(~is_core).drop("distance"))
         columns = ("path", "document", "copies", "shingles", "sketch", "is_core")
         return [part.select(*columns) for part in settled], list(depths.values())
 
     def _buckets(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """Return the members of the buckets of as many runs as the recall needs, none of them in a clique yet."""
+        """Return the members of the buckets of as many runs as the recall needs, none of them in a clique yet.
+
+        They are stored as one table. Otherwise each later plan would hold a scan per level several times over, and
+        every one of its tasks would report the metrics of them all.
+        """
         settled, depths = [], []
         while lacking := self._runs_lacking(depths):
             buckets, reached = self._settled_buckets(sets, range(len(depths), len(depths) + lacking), scratch)
             settled, depths = settled + buckets, depths + reached
-        return reduce(DataFrame.unionByName, settled).withColumn("clique", F.lit(None).cast("long"))
+        return scratch.store(reduce(DataFrame.unionByName, settled)).withColumn("clique", F.lit(None).cast("long"))
 
     def _cliques(self, docs: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
         """Return the ``clique`` of each set that lies close to the centre of a core too large for one tile."""
@@ -192,7 +202,7 @@ class ChosenPathJoin:
         if crowded.isEmpty():
             return crowded.select("document", "copies", "clique").limit(0)
         witnesses = first_rows(crowded, ["path"], [F.xxhash64("document")], _WITNESSES)
-        tiles = tiled(witnesses.union(crowded.withColumn("is_core", F.lit(False))), self.bucket_sets)
+        tiles = tiled(scratch.store(witnesses.union(crowded.withColumn("is_core", F.lit(False)))), self.bucket_sets)
         texts = lookup_join(_keyed_texts(docs), crowded.select("document"), ["document"], "left_semi")
         tiles = tiles.join(texts.dropDuplicates(["document"]), "document")
         close = per_tile(tiles, self._judge.clique, f"document {DOCUMENT_KEY}, copies long, clique long")
@@ -209,7 +219,9 @@ class ChosenPathJoin:
             digests, sets = self._sets(docs, scratch)
             members = self._buckets(sets, scratch)
             cliques = self._cliques(docs, members, scratch)
-            members = members.drop("clique").join(cliques.drop("copies"), "document", "left")
+            if not cliques.isEmpty():
+                # Tiling reads the members three times.
+                members = scratch.store(members.drop("clique").join(cliques.drop("copies"), "document", "left"))
             schema = f"document {DOCUMENT_KEY}, anchor {DOCUMENT_KEY}, links long"
             found = per_tile(self._candidates(docs, members, scratch), self._judge.link_counts, schema)
             found = scratch.store(found.unionByName(_links_within(cliques)))

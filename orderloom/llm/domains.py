@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,20 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return matrix_rows(_describe(texts)[1]).to_lists()
 
 
+def _examples(sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Return the domains and the feature matrix of a sample, in the order of ``domain`` and ``place``.
+
+    Each batch is copied straight to its rows. Sorting the table would copy all features several times, into memory
+    that Arrow keeps afterwards.
+    """
+    order = pc.sort_indices(sample, [("domain", "ascending"), ("place", "ascending")]).to_numpy()
+    rows, features, first = np.argsort(order), np.empty((len(sample), _FEATURES), np.float32), 0
+    for batch in sample["features"].chunks:
+        features[rows[first : first + len(batch)]] = batch.flatten().to_numpy().reshape(-1, _FEATURES)
+        first += len(batch)
+    return sample["domain"].to_numpy()[order], features
+
+
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
 
@@ -64,11 +79,10 @@ class DomainClassifier:
         describe = text_function(rows.sparkSession, _feature_lists, "array<float>")
         sample = bounded_sample(rows, training_rows, "text", "domain")
         sample = sample.select("domain", F.xxhash64("text").alias("place"), describe(F.col("text")).alias("features"))
-        sample = sample.toArrow().sort_by([("domain", "ascending"), ("place", "ascending")])
-        if not len(sample):
+        names, features = _examples(sample.toArrow())
+        if not len(names):
             return cls(("unknown",), np.zeros((_FEATURES, 1)))
-        domains, labels = np.unique(sample["domain"].to_numpy(), return_inverse=True)
-        features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+        domains, labels = np.unique(names, return_inverse=True)
         truth = np.eye(len(domains))[labels]
 
         def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:

@@ -7,6 +7,7 @@ from orderloom.llm import queries
 from orderloom.llm.arrays import Ragged
 from orderloom.llm.chosen_path import ChosenPathJoin
 from orderloom.llm.corpus import load
+from orderloom.llm.scratch import Scratch
 from orderloom.llm.tiles import overlaps, tiled
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, assert_rows_unchanged, documents, edited, nulls_first, prose
@@ -70,6 +71,26 @@ def test_a_large_tight_group_is_linked_whole(spark):
     assert_same_rows(found, [*((number, 0, 3000) for number in range(3001)), (3001, 3001, 0)])
 
 
+def test_deep_splits_leave_small_plans_and_few_files(spark, configure, monkeypatch, capsys):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    scans, level_files, store = [], [], Scratch.store
+
+    def watched(scratch, rows):
+        rows.explain()
+        scans.append(capsys.readouterr().out.count("FileScan"))
+        stored = store(scratch, rows)
+        if "distance" in rows.columns:
+            level_files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    rows = NEAR_COPIES + BOILERPLATE
+    found = ChosenPathJoin(bucket_sets=24, recall=0.999999).classes(documents(spark, rows))
+    assert_same_rows(found, brute_force_classes(rows))
+    assert len(level_files) > 2 and set(level_files) == {1}
+    assert max(scans) <= 2 * len(level_files)
+
+
 def test_tiles_pair_a_clique_with_the_rest_of_its_bucket_but_not_with_itself(spark):
     columns = ("id AS document", "1L AS path", "1L AS copies", "9L AS shingles", "array(0L) AS sketch")
     members = spark.range(403).selectExpr(*columns, "id > 0 AS is_core", "if(id > 2, 7L, NULL) AS clique")

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +84,12 @@ def test_the_query_brings_the_true_domains_near_their_weights(spark, large_dir):
     totals = dict(rated.groupBy("true").agg(F.sum(F.col("rate") * F.col("tokens"))).collect())
     shares = {domain: tokens / sum(totals.values()) for domain, tokens in totals.items()}
     assert shares == pytest.approx(recipe.DOMAIN_WEIGHTS, abs=0.03)
+
+
+def test_fitting_takes_its_sample_in_any_order_and_makes_no_copies_of_it_in_arrow(spark):
+    rows = [(text_of(domain, seed), domain) for seed in range(100) for domain in LETTERS]
+    labelled, pool = spark.createDataFrame(rows, ["text", "domain"]), pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    fitted = DomainClassifier.fit(labelled)
+    assert pool.total_bytes_allocated() - before < len(rows) * len(fitted.weights)
+    assert np.array_equal(fitted.weights, DomainClassifier.fit(labelled.repartition(3)).weights)
